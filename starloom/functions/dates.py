@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.values import ColumnOrName, checked_cast, column
 
-MICROS_PER_SECOND = 1_000_000
-MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
-
 
 @dataclass(frozen=True)
 class Period:
@@ -35,6 +32,11 @@ class Period:
         """How many days the period has."""
         return (self.last_day - self.first_day).days + 1
 
+    @property
+    def date_keys(self) -> tuple[int, int]:
+        """The first and the last day as yyyymmdd."""
+        return int(self.first_day.strftime("%Y%m%d")), int(self.last_day.strftime("%Y%m%d"))
+
     @property
     def start(self) -> Column:
         """The first instant of the period."""
@@ -131,7 +133,11 @@ def elapsed_days(start: ColumnOrName, end: ColumnOrName) -> Column:
     return towards_zero - (elapsed < F.make_dt_interval(towards_zero)).cast("int")
 
 
-def elapsed_micros(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """The exact number of microseconds from ``start`` to ``end``."""
-    seconds = (column(end) - column(start)).cast("decimal(20,6)")
-    return (seconds * MICROS_PER_SECOND).cast("bigint")
+def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The seconds from ``start`` to ``end`` as a decimal, exact to the microsecond."""
+    return (column(end) - column(start)).cast("decimal(18,6)")
+
+
+def in_hours(seconds: ColumnOrName) -> Column:
+    """Seconds as a floating-point number of hours."""
+    return column(seconds).cast("double") / 3_600

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import Period, date_key, date_names, date_parts, day_literal
@@ -14,14 +16,25 @@ def date_series(spark: SparkSession, period: Period) -> DataFrame:
     return offsets.select(F.date_add(day_literal(period.first_day), F.col("id").cast("int")).alias("full_date"))
 
 
-def covering_years(days: DataFrame, day: str) -> DataFrame:
-    """One row per day, as ``full_date``, of the whole years from the first to the last ``day``."""
-    span = days.agg(F.min(F.year(day)).alias("first"), F.max(F.year(day)).alias("last"))
-    years = span.select(F.explode(F.sequence("first", "last")).alias("year"))
-    whole_year = F.sequence(F.make_date("year", F.lit(1), F.lit(1)), F.make_date("year", F.lit(12), F.lit(31)))
-    return years.select(F.explode(whole_year).alias("full_date"))
+def whole_years(spark: SparkSession, first: int, last: int) -> DataFrame:
+    """One row per day, as ``full_date``, of the years ``first`` to ``last``, however remote they are."""
+    days = "sequence(make_date(int(id), 1, 1), make_date(int(id), 12, 31))"
+    return spark.range(first, last + 1, numPartitions=1).selectExpr(f"explode({days}) AS full_date")
 
 
 def with_calendar_columns(df: DataFrame, day: str = "full_date") -> DataFrame:
     """Add the key, names and numbers of ``day``."""
     return df.withColumns({"date_key": date_key(day), **date_names(day), **date_parts(day)})
+
+
+def fill_missing_days(daily: DataFrame, group: Sequence[str], day: str) -> DataFrame:
+    """Add a row of nulls for each day that a group lacks between its first and its last.
+
+    ``daily`` has at most one row per group and day, so the calendar bounds the size of a group.
+    """
+    next_day = F.lead(day).over(Window.partitionBy(*group).orderBy(day))
+    spans = daily.withColumn("_until", F.coalesce(F.date_sub(next_day, 1), day))
+    days = spans.withColumn("_day", F.explode(F.sequence(day, "_until")))
+    values = [name for name in daily.columns if name not in (*group, day)]
+    is_given = F.col("_day") == F.col(day)
+    return days.select(*group, F.col("_day").alias(day), *(F.when(is_given, F.col(name)).alias(name) for name in values))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.values import or_zero
+from starloom.operators.aggregates import measure_columns, summarize
 from starloom.operators.joins import enrich
 from starloom.operators.spec import TableSpec
 
@@ -18,41 +18,6 @@ VIOLATIONS = "violations"
 RULE_KINDS = ("null", "domain", "orphan")
 
 
-@dataclass(frozen=True)
-class ListedKeys:
-    """The keys of a parent table, given one by one in a frame of one column."""
-
-    keys: DataFrame
-
-    def flag_absent(self, df: DataFrame, name: str, flag: str) -> DataFrame:
-        """Add the column ``flag``: whether the parent lacks the value of ``name``."""
-        return _flag_member(df, name, self.keys, flag).withColumn(flag, ~F.col(flag))
-
-
-@dataclass(frozen=True)
-class NumberedKeys:
-    """The keys 1 to ``highest`` of a parent table, except the ``gaps``.
-
-    Gaps are few even when the parent is huge, so a child is checked without being shuffled.
-    """
-
-    highest: int
-    gaps: DataFrame
-
-    def flag_absent(self, df: DataFrame, name: str, flag: str) -> DataFrame:
-        """Add the column ``flag``: whether the parent lacks the value of ``name``."""
-        in_gap = _flag_member(df, name, self.gaps, flag)
-        return in_gap.withColumn(flag, F.col(flag) | ~F.col(name).between(1, self.highest))
-
-
-ParentKeys = ListedKeys | NumberedKeys
-
-
-def _flag_member(df: DataFrame, name: str, values: DataFrame, flag: str) -> DataFrame:
-    members = values.toDF(name).withColumn(flag, F.lit(True))
-    return enrich(df, members, name, flag).withColumn(flag, F.col(flag).isNotNull())
-
-
 def null_rules(spec: TableSpec) -> dict[str, Column]:
     """For each required column, the condition under which a row breaks NOT NULL."""
     return {field.name: F.isnull(field.name) for field in spec.fields if field.required}
@@ -61,58 +26,88 @@ def null_rules(spec: TableSpec) -> dict[str, Column]:
 def domain_rules(spec: TableSpec, optional_bounds: bool) -> dict[str, Column]:
     """For each bounded column, the condition under which a row is out of bounds."""
     return {
-        field.name: field.bound.broken_by(F.col(field.name))
+        field.name: field.bound.broken_by(field.name)
         for field in spec.fields
         if field.bound is not None and (optional_bounds or not field.bound.optional)
     }
 
 
-def with_violations(
-    df: DataFrame, spec: TableSpec, parents: Mapping[str, ParentKeys], optional_bounds: bool = False
-) -> DataFrame:
-    """Add the ``violations`` column, checking every row-level rule of ``spec`` in one pass."""
+def look_up_parents(
+    df: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]
+) -> tuple[DataFrame, dict[str, Column]]:
+    """Join every foreign key to its parent, without repeating a row.
+
+    Returns the joined rows and, for each foreign key, the condition on them under which it is an orphan.
+    """
     orphan_rules = {}
     for field in spec.foreign_keys:
-        df = parents[field.parent.name].flag_absent(df, field.name, f"_absent_{field.name}")
-        orphan_rules[field.name] = F.col(f"_absent_{field.name}") & F.isnotnull(field.name)
-    rules = zip(RULE_KINDS, (null_rules(spec), domain_rules(spec, optional_bounds), orphan_rules))
-    broken = [F.when(holds, f"{kind}:{name}") for kind, named in rules for name, holds in named.items()]
-    return df.select(*spec.columns, F.concat_ws(",", *broken).alias(VIOLATIONS))
+        key, found = field.parent.primary_key, f"_parent_{field.name}"
+        # The key is read back as an aggregate, so that a hot key on the left can still be split.
+        parent_keys = parents[field.parent.name].groupBy(key).agg(F.max(key).alias(found))
+        df = enrich(df, parent_keys, {field.name: found}, found)
+        orphan_rules[field.name] = F.isnotnull(field.name) & F.isnull(found)
+    return df, orphan_rules
 
 
-def violation_totals(checked: DataFrame, key: str) -> dict[str, int]:
-    """Count the rows of a ``with_violations`` result, its distinct keys and its faults by kind.
+def with_violations(
+    df: DataFrame, spec: TableSpec, orphan_rules: Mapping[str, Column], optional_bounds: bool = False
+) -> DataFrame:
+    """The declared columns and ``violations``, with every row-level rule checked in one pass.
 
-    Keys are counted exactly in 64-bit masks, which shrinks the shuffle of consecutive keys 64-fold.
+    ``orphan_rules`` gives, for each foreign key, the condition under which its parent row is missing.
     """
-    counts = {
-        "offered_rows": F.count("*"),
-        "distinct_keys": F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, int(`{key}` & 63))"))),
-        "rejected_rows": F.count_if(F.col(VIOLATIONS) != ""),
-        **{f"{kind}_rows": F.count_if(F.col(VIOLATIONS).contains(f"{kind}:")) for kind in RULE_KINDS},
-    }
-    blocks = checked.groupBy(F.shiftright(key, 6)).agg(*(count.alias(name) for name, count in counts.items()))
-    return blocks.agg(*(or_zero(F.sum(name)).alias(name) for name in counts)).first().asDict()
+    orphans_by_key = {field.name: orphan_rules[field.name] for field in spec.foreign_keys}
+    rules = zip(RULE_KINDS, (null_rules(spec), domain_rules(spec, optional_bounds), orphans_by_key))
+    broken = [F.when(holds, f"{kind}:{name}") for kind, named in rules for name, holds in named.items()]
+    return df.select(*spec.columns, F.concat_ws(",", *broken).alias(VIOLATIONS))
 
 
-def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
-    """One row that says how far ``key`` is from being a primary key.
+def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per column of ``keys`` that says how far it is from being a primary key, from one pass.
 
-    Columns: ``row_count``, ``null_rows``, ``repeated_values`` and the ``surplus_rows`` they cause.
+    Columns: ``column_name``, ``row_count``, ``null_rows``, ``repeated_values`` and their ``surplus_rows``.
     """
-    rows, filled = F.col("count"), F.isnotnull(key)
-    per_value = df.groupBy(key).count()
-    return per_value.agg(
-        or_zero(F.sum(rows)).alias("row_count"),
-        or_zero(F.sum(F.when(~filled, rows))).alias("null_rows"),
-        F.count_if(filled & (rows > 1)).alias("repeated_values"),
-        or_zero(F.sum(F.when(filled, rows - 1))).alias("surplus_rows"),
+    per_value = df.groupingSets([[key] for key in keys], *keys).agg(
+        F.count("*").alias("_rows"), *((F.grouping(key) == 0).alias(f"_counts_{key}") for key in keys)
     )
 
+    def findings(key: str) -> dict[str, Column]:
+        rows = F.when(F.col(f"_counts_{key}"), F.col("_rows"))
+        filled_rows = F.when(F.isnotnull(key), rows)
+        return {
+            "row_count": or_zero(F.sum(rows)),
+            "null_rows": or_zero(F.sum(F.when(F.isnull(key), rows))),
+            "repeated_values": F.count_if(filled_rows > 1),
+            "surplus_rows": or_zero(F.sum(filled_rows - 1)),
+        }
+
+    return measure_columns(per_value, {key: findings(key) for key in keys})
+
+
+def orphan_values(child: DataFrame, name: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """The non-null values of the column ``name`` that ``parent`` lacks, as ``missing_id``, with their ``row_count``."""
+    counted = summarize(child.where(F.isnotnull(name)), [F.col(name).alias("missing_id")], row_count=F.count("*"))
+    return counted.join(parent.select(F.col(parent_key).alias("missing_id")), "missing_id", "left_anti")
+
+
+def orphans(df: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per row and foreign key whose non-null value the parent lacks, from one pass over ``df``.
 
-def orphans(child: DataFrame, name: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """The rows of ``child`` whose column ``name`` holds a value that ``parent`` lacks; null passes."""
-    return child.where(F.isnotnull(name)).join(parent.select(F.col(parent_key).alias(name)), name, "left_anti")
+    Columns: ``column_name``, ``row_key``, ``parent_table`` and ``missing_value``.
+    """
+    joined, broken = look_up_parents(df, spec, parents)
+    findings = [
+        F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.col(spec.primary_key).alias("row_key"),
+            F.lit(field.parent.name).alias("parent_table"),
+            F.col(field.name).cast("bigint").alias("missing_value"),
+            broken[field.name].alias("broken"),
+        )
+        for field in spec.foreign_keys
+    ]
+    suspects = joined.where(F.array_contains(F.array(*broken.values()), True))
+    return suspects.select(F.inline(F.array(*findings))).where("broken").drop("broken")
 
 
 def null_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -126,12 +121,11 @@ def domain_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def _count_by_column(df: DataFrame, key: str, rules: Mapping[str, Column]) -> DataFrame:
-    findings = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count_if(broken).alias("bad_rows"),
-            F.min(F.when(broken, F.col(key))).cast("bigint").alias("first_row_key"),
-        )
-        for name, broken in rules.items()
-    ]
-    return df.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+    row_key = F.col(key).cast("bigint")
+    return measure_columns(
+        df,
+        {
+            name: {"bad_rows": F.count_if(broken), "first_row_key": F.min(F.when(broken, row_key))}
+            for name, broken in rules.items()
+        },
+    )

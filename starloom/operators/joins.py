@@ -1,4 +1,4 @@
-"""Lookups that keep every row of their left input.
+"""Lookups and filters by key.
 
 None of them forces a broadcast, because dimensions grow with the data: Spark broadcasts the right
 side when its measured size allows and shuffles otherwise. In a shuffled lookup, adaptive execution
@@ -46,7 +46,7 @@ def enrich(df: DataFrame, other: DataFrame, on: Names, columns: Names) -> DataFr
     clashes = sorted(added.keys() & set(df.columns))
     if clashes:
         raise ValueError(f"columns {clashes} exist on both sides; rename them")
-    return df.join(project(other, keys | added), list(keys), "left").select(*df.columns, *added)
+    return df.join(project(other, **keys, **added), list(keys), "left")
 
 
 def flatten(df: DataFrame, hops: Sequence[Hop]) -> DataFrame:
@@ -61,10 +61,10 @@ def flatten(df: DataFrame, hops: Sequence[Hop]) -> DataFrame:
 
 
 def bridge_join(
-    df: DataFrame, bridge: DataFrame, other: DataFrame, left_key: str, right_key: str, columns: Names
+    df: DataFrame, bridge: DataFrame, other: DataFrame, left_key: str, right_key: Names, columns: Names
 ) -> DataFrame:
     """Follow a many-to-many table: one row per link, and one for a row without any link."""
-    return flatten(df, [Hop(bridge, left_key, right_key), Hop(other, right_key, columns)])
+    return flatten(df, [Hop(bridge, left_key, list(_as_mapping(right_key))), Hop(other, right_key, columns)])
 
 
 def lookup_key(
@@ -74,7 +74,7 @@ def lookup_key(
     key: str,
     default: int | None = 1,
     on_duplicate: OnDuplicate = "fanout",
-    carry: Sequence[str] = (),
+    carry: Names = (),
 ) -> DataFrame:
     """Translate the business key ``on`` into the surrogate ``key``; a miss gives ``default``.
 
@@ -82,26 +82,41 @@ def lookup_key(
     (``fanout``), takes the lowest (``first``) or refuses (``error``). ``carry`` names further columns
     to take from the matching row; they stay null on a miss.
     """
-    keys = keys.select(on, key, *carry)
+    taken = {key: key} | _as_mapping(carry)
     if on_duplicate == "first":
-        keys = latest_per_key(keys, [on], [-F.col(key)])
+        keys = latest_per_key(keys.select(on, *taken.values()), [on], [-F.col(key)])
     elif on_duplicate == "error":
         repeated = keys.dropna(subset=on).groupBy(on).count().where(F.col("count") > 1).first()
         if repeated is not None:
             raise ValueError(f"{on} {repeated[on]} has {repeated['count']} values of {key}")
     elif on_duplicate != "fanout":
         raise ValueError(f"unknown on_duplicate {on_duplicate!r}")
-    return enrich(df, keys, on, [key, *carry]).withColumn(key, F.coalesce(key, F.lit(default)))
+    found = enrich(df, keys, on, taken)
+    return found if default is None else found.withColumn(key, F.coalesce(key, F.lit(default)))
 
 
-def map_attribute(
-    df: DataFrame, other: DataFrame, on: str, columns: Names, order_by: Sequence[str]
-) -> DataFrame:
+def map_attribute(df: DataFrame, other: DataFrame, on: str, columns: Names, order_by: Sequence[str]) -> DataFrame:
     """Like ``enrich``, but never repeats a row: of several matches the last by ``order_by`` wins."""
     needed = dict.fromkeys([on, *_as_mapping(columns).values(), *order_by])
     return enrich(df, latest_per_key(other.select(*needed), [on], order_by), on, columns)
 
 
+def having_keys(df: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``df`` whose ``key`` occurs in ``other``; null equals null."""
+    return _filter_by_keys(df, other, key, "left_semi")
+
+
+def lacking_keys(df: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``df`` whose ``key`` does not occur in ``other``; null equals null."""
+    return _filter_by_keys(df, other, key, "left_anti")
+
+
+def _filter_by_keys(df: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    # Spark cannot split a hot key on the right of such a join, so that side is made distinct.
+    keys = project(other, **{f"_other_{name}": name for name in key}).distinct()
+    return df.join(keys, F.expr(" AND ".join(f"`{name}` <=> `_other_{name}`" for name in key)), how)
+
+
 def as_of_join(
     df: DataFrame,
     versions: DataFrame,
@@ -112,15 +127,14 @@ def as_of_join(
 ) -> DataFrame:
     """Add ``columns`` of the latest version at or before each row's time, null if there is none.
 
-    ``at`` and ``version_at`` each name a time and an id that breaks ties in it. Both inputs are merged
-    into one timeline per key, so a key with many rows and many versions costs their sum, not their
-    product, and is spread over many tasks.
+    ``at`` and ``version_at`` each name a time and an id that breaks ties in it; a version without a time
+    holds from the beginning. Both inputs are merged into one timeline per key, so a key with many rows and
+    many versions costs their sum, not their product, and is spread over many tasks.
     """
 
     def timeline(rows: DataFrame, position: tuple[str, str], payload: str, names: Sequence[str]) -> DataFrame:
         time, tie = position
-        is_row = F.lit(payload == "row")
-        return project(rows, {"key": on, "time": time, "is_row": is_row, "tie": tie, payload: F.struct(*names)})
+        return project(rows, key=on, time=time, is_row=F.lit(payload == "row"), tie=tie, **{payload: F.struct(*names)})
 
     merged = stack(
         [timeline(df, at, "row", df.columns), timeline(versions.dropna(subset=on), version_at, "version", columns)]

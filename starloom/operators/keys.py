@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.running import row_number, with_running
+from starloom.operators.slices import SLICE, Slices
+
+# The low 33 bits of a monotonically increasing id are the row's position in its partition.
+_POSITION_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
 
 
 def assign_keys(
@@ -15,11 +20,31 @@ def assign_keys(
 ) -> DataFrame:
     """Put a key column first that numbers the rows from ``start``, without gaps, by ``order_by``.
 
-    The keys depend only on the order columns, never on how the input is laid out, and no task sees
-    more than a slice of the table. See ``with_running`` for ``spread_like``.
+    The rows are shuffled once, into slices of the sort order, and each task numbers its slice from the count
+    of the rows before it. The keys never depend on how the input is laid out, provided that rows which tie
+    in ``order_by`` are equal.
+
+    The order columns of ``df`` are read ahead to size and count the slices. If ``df`` is costly, ``spread_like``
+    names a cheaper frame to take the sample from: the leading order columns, distributed about as in ``df``.
     """
-    numbered = with_running(df, {name: row_number(start)}, order_by=order_by, spread_like=spread_like)
-    return numbered.select(name, *(other for other in df.columns if other != name))
+    sampled = df.select(*order_by) if spread_like is None else spread_like
+    if sampled.columns != list(order_by[: len(sampled.columns)]):
+        raise ValueError(f"spread_like must hold the leading columns of {list(order_by)}")
+    slices = Slices.sampled_from(sampled)
+    labelled = slices.label(df)
+
+    sizes = dict(labelled.groupBy(SLICE).count().collect()) if slices.count > 1 else {}
+    first_keys = list(accumulate((sizes.get(number, 0) for number in range(slices.count - 1)), initial=start))
+    first_key = F.get(F.from_json(F.lit(json.dumps(first_keys)), "array<bigint>"), SLICE)
+
+    in_order = slices.distribute(labelled).sortWithinPartitions(*order_by)
+    others = [other for other in df.columns if other != name]
+    return in_order.select((first_key + F.expr(_POSITION_IN_PARTITION)).alias(name), *others)
+
+
+def position_keys(table: DataFrame, business_key: str, name: str) -> DataFrame:
+    """Pairs of a unique ``business_key`` and its ascending position, from 1, in the column ``name``."""
+    return assign_keys(table.select(business_key), name, [business_key])
 
 
 def highest_key(df: DataFrame, name: str) -> int:

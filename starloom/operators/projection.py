@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starloom.functions.values import ColumnOrName, column, nullable_int
+from starloom.functions.values import ColumnOrName, nullable_int
 
 
-def project(df: DataFrame, columns: Mapping[str, ColumnOrName]) -> DataFrame:
-    """Pick, rename and order columns from a mapping of new name to old name or expression."""
-    return df.select(*(column(value).alias(name) for name, value in columns.items()))
+def project(df: DataFrame, *kept: str, **computed: ColumnOrName) -> DataFrame:
+    """Select the columns ``kept``, followed by new ones, each given as an old name or an expression."""
+    return df.select(*kept, *computed.values()).toDF(*kept, *computed)
 
 
 def drop_optional(df: DataFrame, *names: str) -> DataFrame:
@@ -26,8 +27,10 @@ def cast_keys(df: DataFrame, *names: str) -> DataFrame:
 
     A null id would otherwise miss its lookup and be booked on the fallback key unnoticed.
     """
+    types = dict(df.dtypes)
+    ids = {name: name if types[name] == "bigint" else nullable_int(name) for name in names}
     return df.withColumns(
-        {name: F.coalesce(nullable_int(name), F.raise_error(f"required id {name} is null")) for name in names}
+        {name: F.coalesce(value, F.raise_error(f"required id {name} is null")) for name, value in ids.items()}
     )
 
 
@@ -39,3 +42,14 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, str | int | float]) -> D
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def stack_named(label: str, frames: Mapping[str | int, DataFrame]) -> DataFrame:
+    """Union frames, with each one's key in a first column called ``label``."""
+    return stack(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that Spark knows to be empty, so that joins with it drop out of a plan."""
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    return spark.range(0).selectExpr(*nulls).limit(0)

@@ -1,10 +1,8 @@
 """Window functions over groups, or whole tables, that are too large for one task.
 
-A plain window sends each group to a single task. Here the sort order is first cut into slices of
-about equal size, at points taken from a sample, and the window runs per group and slice. Only the
-groups that straddle a cut need more: a summary of their part in each slice, which is carried into
-their other slices. The sample only balances the work, so it has no influence on the result, and the
-cuts are literals in the plan, so a task that is run again sees the same slices.
+A plain window sends each group to a single task. Here the sort order is first cut into slices of about equal
+size, and the window runs per group and slice. Only the groups that straddle a cut need more: a summary of
+their part in each slice, which is carried into their other slices.
 """
 
 from __future__ import annotations
@@ -14,14 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from starloom.functions.values import ColumnOrName, column
-
-# Several slices per shuffle partition even out the hashing of slices to partitions.
-_SLICES_PER_PARTITION = 4
-_MAX_SLICES = 2**16
-_SAMPLED_ROWS_PER_SLICE = 20
+from starloom.operators.slices import SLICE, Slices
 
 
 @dataclass(frozen=True)
@@ -128,14 +121,17 @@ def with_running(
     if sampled.columns != sort_columns[: len(sampled.columns)] or len(sampled.columns) < len(partition_by):
         raise ValueError(f"spread_like must hold the group and leading sort columns of {sort_columns}")
 
-    cuts, cut_count = _sample_cuts(sampled)
-    sliced = df.withColumn("_slice", _slice_number(F.struct(*sampled.columns), cuts, cut_count))
-    window = Window.partitionBy("_slice", *partition_by).orderBy(*order_by)
-    local = sliced.withColumns({f"_local_{name}": each.within_slice(window) for name, each in measures.items()})
+    slices = Slices.sampled_from(sampled)
+    labelled = slices.label(df)
+    window = Window.partitionBy(*partition_by, SLICE).orderBy(*order_by)
+    local = slices.distribute(labelled).withColumns(
+        {f"_local_{name}": each.within_slice(window) for name, each in measures.items()}
+    )
 
-    # At most two groups per slice straddle a cut, which bounds the broadcast.
-    carries = F.broadcast(_carries(sliced, measures, order_by, partition_by, cuts))
-    same_part = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in ("_slice", *partition_by)]
+    # At most two groups per slice touch a cut, and the number of slices is capped, which bounds the broadcast.
+    straddling = labelled.where(slices.touches_cut(partition_by)) if partition_by else labelled
+    carries = F.broadcast(_carries(straddling, measures, order_by, partition_by))
+    same_part = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in (SLICE, *partition_by)]
     return local.join(carries, same_part, "left").select(
         *(name for name in df.columns if name not in measures),
         *(
@@ -145,50 +141,17 @@ def with_running(
     )
 
 
-def _sample_cuts(keys: DataFrame) -> tuple[Column, int]:
-    """A sorted array literal of rows that cut ``keys`` into even slices, and its length."""
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
-    fraction = min(1.0, slices * _SAMPLED_ROWS_PER_SLICE / max(keys.count(), 1))
-    sample = F.sort_array(F.collect_list(F.struct(*keys.columns)))
-    picked = F.filter(sample, lambda _, index: (index + 1) % _SAMPLED_ROWS_PER_SLICE == 0)
-    as_json, count = keys.sample(fraction, seed=0).agg(F.to_json(picked), F.size(picked)).first()
-    return F.from_json(F.lit(as_json), ArrayType(keys.schema)), count
-
-
-def _slice_number(key: Column, cuts: Column, cut_count: int) -> Column:
-    """How many cuts lie at or before ``key``, found by binary search."""
-    steps = [2**power for power in reversed(range(max(cut_count, 1).bit_length()))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed),
-    )
-
-
 def _carries(
-    sliced: DataFrame,
-    measures: Mapping[str, Measure],
-    order_by: Sequence[str],
-    partition_by: Sequence[str],
-    cuts: Column,
+    labelled: DataFrame, measures: Mapping[str, Measure], order_by: Sequence[str], partition_by: Sequence[str]
 ) -> DataFrame:
-    """One row for each slice of each group that touches a cut, with what its other slices add."""
-    if partition_by:
-
-        def in_group_of(cut: Column) -> Column:
-            return F.struct(*(cut[name].alias(name) for name in partition_by)) == F.struct(*partition_by)
-
-        lower, upper = F.get(cuts, F.col("_slice") - 1), F.get(cuts, F.col("_slice"))
-        sliced = sliced.where(in_group_of(lower) | in_group_of(upper))
-
+    """One row for each slice of each group, with what the group's other slices add to it."""
     position = F.struct(*order_by)
-    summaries = sliced.groupBy("_slice", *partition_by).agg(
+    summaries = labelled.groupBy(SLICE, *partition_by).agg(
         *(each.summarize(position).alias(f"_summary_{name}") for name, each in measures.items())
     )
-    across_slices = Window.partitionBy(*partition_by).orderBy("_slice")
+    across_slices = Window.partitionBy(*partition_by).orderBy(SLICE)
     return summaries.select(
-        *(F.col(name).alias(f"_of_{name}") for name in ("_slice", *partition_by)),
+        *(F.col(name).alias(f"_of_{name}") for name in (SLICE, *partition_by)),
         *(
             each.carry(F.col(f"_summary_{name}"), across_slices).alias(f"_carry_{name}")
             for name, each in measures.items()

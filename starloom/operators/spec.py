@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,9 +18,9 @@ class MaxLength:
     in_bytes: bool = False
     optional: bool = False
 
-    def broken_by(self, value: Column) -> Column:
-        """Whether the text is too long; null for null."""
-        return (F.octet_length(value) if self.in_bytes else F.length(value)) > self.limit
+    def broken_by(self, name: str) -> Column:
+        """Whether the text in a column is too long; null for null."""
+        return (F.octet_length(name) if self.in_bytes else F.length(name)) > self.limit
 
 
 @dataclass(frozen=True)
@@ -29,14 +30,15 @@ class Between:
     An ``optional`` bound is always reported, but only enforced when a load asks for it.
     """
 
-    low: float
-    high: float
+    low: int | Decimal
+    high: int | Decimal
     also: tuple[int, ...] = ()
     optional: bool = False
 
-    def broken_by(self, value: Column) -> Column:
-        """Whether the number is out of range; null for null."""
-        return ~(value.between(self.low, self.high) | value.isin(*self.also))
+    def broken_by(self, name: str) -> Column:
+        """Whether the number in a column is out of range; null for null."""
+        exceptions = "".join(f" AND `{name}` <> {value}" for value in self.also)
+        return F.expr(f"`{name}` NOT BETWEEN {self.low} AND {self.high}{exceptions}")
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ class Field:
     """The table whose primary key this column must hold, if it is a foreign key."""
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TableSpec:
     """A table whose first column is its primary key and whose second is its business key."""
 

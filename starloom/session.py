@@ -1,17 +1,11 @@
-"""Session settings, and running independent Spark actions side by side."""
+"""Starting a Spark session."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 # No result depends on these settings; they only make large runs faster or steadier.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -20,12 +14,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Above 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Batch after batch runs the same plans, whose generated code should stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_MAX_CONCURRENT_ACTIONS = 8
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; ``settings`` override them."""
@@ -33,15 +27,3 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
-
-
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run ``action`` on every item at once, so that small jobs do not leave the cluster idle.
-
-    The threads inherit the caller's job group, so cancelling the caller cancels them too.
-    """
-    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
