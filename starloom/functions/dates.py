@@ -22,6 +22,15 @@ class Period:
         if self.first_day > self.last_day:
             raise ValueError(f"period starts on {self.first_day}, after its end on {self.last_day}")
 
+    def __str__(self) -> str:
+        return f"{self.first_day}..{self.last_day}"
+
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """Read a period that is written as in ``'2026-01-01..2026-06-30'``."""
+        first, last = text.split("..")
+        return cls(date.fromisoformat(first), date.fromisoformat(last))
+
     @classmethod
     def years(cls, first: int, last: int) -> Period:
         """The calendar years ``first`` to ``last``."""

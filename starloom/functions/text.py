@@ -29,4 +29,5 @@ def match_key(text: ColumnOrName) -> Column:
 
 def without_zero_fraction(text: ColumnOrName) -> Column:
     """Turn ``'17.0'`` into ``'17'``. Going through a float instead would corrupt ids above 2^53."""
-    return F.regexp_replace(text, r"(?<=\d)\.0*\s*$", "")
+    has_point = column(text).contains(".")
+    return F.when(has_point, F.regexp_replace(text, r"(?<=\d)\.0*\s*$", "")).otherwise(column(text))

@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.incremental.batches import yearly_batches
 from starloom.operators.aggregates import summarize
 from starloom.operators.keys import assign_keys
 from starloom.operators.projection import fill_defaults, project, stack
 from starloom.operators.ranking import latest_per_key
-from starloom.incremental.batches import yearly_batches
 from starloom.plans.concurrency import concurrently
-from starloom.plans.scratch import materialize, scratch_folder
+from starloom.plans.scratch import materialize, materialized, scratch_folder
 from starloom.sources.operational import Source, SourceLike, open_source
 from starloom.sources.tables import KeyedTable
 from starloom.warehouse.dimensions import DEFAULTS, UNKNOWN, describe_customers, dimension_rows
@@ -54,10 +54,10 @@ class CustomerDimension:
             edited=F.max("edited"),
             removed=F.max("removed"),
         )
-        rows = materialize(merged.select("customer_key", "customer_id", "attributes.*", "edited", "removed"))
         is_new = F.expr("customer_key IS NULL AND edited IS NOT NULL")
-        added = assign_keys(rows.where(is_new), "customer_key", ["customer_id"], self._table.next_key)
-        self._table.upsert(rows.where(~is_new).unionByName(added))
+        with materialized(merged.select("customer_key", "customer_id", "attributes.*", "edited", "removed")) as rows:
+            added = assign_keys(rows.where(is_new), "customer_key", ["customer_id"], self._table.next_key)
+            self._table.upsert(rows.where(~is_new).unionByName(added))
 
     def read(self) -> DataFrame:
         """The dimension's rows. A deleted customer stays, with ``deleted`` set."""
@@ -136,9 +136,7 @@ class CustomerKeys:
 
     def add_placeholders(self, rentals: DataFrame, payments: DataFrame) -> None:
         """Give the customers who occur in these facts, but have no key yet, the next keys."""
-        facts = stack(
-            [rentals.select("customer_id", "rental_date"), payments.select("customer_id", "payment_date")]
-        )
+        facts = stack([rentals.select("customer_id", "rental_date"), payments.select("customer_id", "payment_date")])
         seen = summarize(
             facts,
             ["customer_id"],
@@ -146,10 +144,10 @@ class CustomerKeys:
             rental_count=F.count("rental_date"),
             payment_count=F.count("payment_date"),
         )
-        unknown = materialize(seen.join(self._table.read(), "customer_id", "left_anti"))
-        keyed = assign_keys(unknown, "customer_key", ["customer_id"], self._table.next_key)
         unnamed = {"completed": F.lit(False), "first_name": F.lit(UNKNOWN), "last_name": F.lit(UNKNOWN)}
-        self._table.upsert(keyed.withColumns(unnamed))
+        with materialized(seen.join(self._table.read(), "customer_id", "left_anti")) as unknown:
+            keyed = assign_keys(unknown, "customer_key", ["customer_id"], self._table.next_key)
+            self._table.upsert(keyed.withColumns(unnamed))
 
     def complete(self, changes: DataFrame) -> None:
         """Give open placeholders the names of their latest edit, under the same key."""

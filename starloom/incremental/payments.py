@@ -13,6 +13,7 @@ from starloom.functions.dates import day_of, instant, period_start
 from starloom.functions.values import money, sum_money
 from starloom.incremental.batches import yearly_batches
 from starloom.operators.aggregates import summarize
+from starloom.operators.key_filters import StandingTable
 from starloom.operators.keys import position_keys
 from starloom.operators.projection import project, stack
 from starloom.operators.spec import TableSpec
@@ -26,14 +27,33 @@ from starloom.warehouse.schema import DIM_CUSTOMER, DIM_STAFF, FACT_PAYMENT, FAC
 Time = date | datetime | str
 
 
-def payment_parents(source: Source) -> Parents:
-    """The stored keys of the customers, clerks and rentals, one per source row, numbered by id."""
-    members = {DIM_CUSTOMER: source.customers, DIM_STAFF: source.staff, FACT_RENTAL: source.rentals}
+class PaymentKeys:
+    """The stored keys of customers, clerks and rentals, against which batch after batch of payments is resolved."""
 
-    def keys(spec: TableSpec) -> tuple[str, DataFrame]:
-        return spec.name, materialize(position_keys(members[spec], spec.business_key, spec.primary_key))
+    _MEMBERS = {DIM_CUSTOMER: "customers", DIM_STAFF: "staff", FACT_RENTAL: "rentals"}
 
-    return dict(concurrently(source.rentals.sparkSession, keys, members))
+    def __init__(self, spark: SparkSession, parents: Parents) -> None:
+        """``parents`` are the stored tables by name, such as those of a published warehouse."""
+
+        def standing(spec: TableSpec) -> tuple[str, StandingTable]:
+            return spec.name, StandingTable(parents[spec.name], spec.business_key)
+
+        self._parents = dict(concurrently(spark, standing, self._MEMBERS))
+
+    @classmethod
+    def numbered_by_id(cls, spark: SparkSession, source: Source) -> PaymentKeys:
+        """Store one key per source row, so that a film's categories repeat no payment."""
+
+        def keys(spec: TableSpec) -> tuple[str, DataFrame]:
+            members = source.table(cls._MEMBERS[spec])
+            return spec.name, materialize(position_keys(members, spec.business_key, spec.primary_key))
+
+        return cls(spark, dict(concurrently(spark, keys, cls._MEMBERS)))
+
+    def fact_rows(self, payments: DataFrame, first_key: int) -> DataFrame:
+        """The batch as rows of ``fact_payment``. A payment without a ``rental_id`` matches no rental."""
+        parents = {name: table.part_for(payments) for name, table in self._parents.items()}
+        return payment_rows(payments, parents, first_key, missing_rental_id=None)
 
 
 class Run(NamedTuple):
@@ -51,10 +71,9 @@ class PaymentFact:
     how far it has read are one commit, so a run that stops at any point is simply run again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, parents: Parents) -> None:
-        """Open the fact. ``parents`` are the stored tables, by name, that its keys come from."""
+    def __init__(self, spark: SparkSession, path: str, keys: PaymentKeys) -> None:
         self._table = StoredTable(spark, path, FACT_PAYMENT.schema.add("load_run", "integer"), identity="payment_key")
-        self._parents = parents
+        self._keys = keys
 
     def load(self, payments: DataFrame, until: Time | None = None) -> None:
         """Append the payments that arrived since the last run and before ``until``.
@@ -67,13 +86,12 @@ class PaymentFact:
     def write(self, payments: DataFrame, until: Time | None = None) -> Run:
         """The first half of ``load``: write the new rows where no reader sees them yet."""
         since = self._table.progress.get("read_until")
-        end = instant(until) if until else F.max("last_update") + F.expr("INTERVAL 1 MICROSECOND")
-        read_until = payments.agg((F.greatest(end, instant(since)) if since else end).cast("string")).first()[0]
-
-        arrived = payments.where(F.col("last_update") < instant(read_until)) if read_until else payments
-        arrived = arrived.where(F.col("last_update") >= instant(since)) if since else arrived
+        read_until = _end_of_run(payments, since, until)
+        arrival = F.col("last_update")
+        arrived = payments.where(arrival < instant(read_until)) if read_until else payments
+        arrived = arrived.where(arrival >= instant(since)) if since else arrived
         number = self._table.progress.get("runs", 0) + 1
-        rows = payment_rows(arrived, self._parents, self._table.next_key, missing_rental_id=None)
+        rows = self._keys.fact_rows(arrived, self._table.next_key)
         return Run(number, read_until, self._table.stage(rows.withColumn("load_run", F.lit(number))))
 
     def record(self, run: Run) -> None:
@@ -85,6 +103,12 @@ class PaymentFact:
         return self._table.read()
 
 
+def _end_of_run(payments: DataFrame, since: str | None, until: Time | None) -> str | None:
+    """The arrival time, excluded, up to which a run reads. It never moves back, and is None before any payment."""
+    end = instant(until) if until else F.max("last_update") + F.expr("INTERVAL 1 MICROSECOND")
+    return payments.agg((F.greatest(end, instant(since)) if since else end).cast("string")).first()[0]
+
+
 def fact_payment_incremental(
     spark: SparkSession,
     source: SourceLike,
@@ -97,12 +121,12 @@ def fact_payment_incremental(
     To rehearse a restart, the run ``interrupt_run`` is first stopped between writing and recording its rows.
     """
     tables = open_source(spark, source)
-    path, parents = target or scratch_folder(spark, "payments"), payment_parents(tables)
+    path, keys = target or scratch_folder(spark, "payments"), PaymentKeys.numbered_by_id(spark, tables)
     for number, until in enumerate([*cutoffs, None], start=1):
         if number == interrupt_run:
-            PaymentFact(spark, path, parents).write(tables.payments, until)
-        PaymentFact(spark, path, parents).load(tables.payments, until)
-    return PaymentFact(spark, path, parents).read()
+            PaymentFact(spark, path, keys).write(tables.payments, until)
+        PaymentFact(spark, path, keys).load(tables.payments, until)
+    return PaymentFact(spark, path, keys).read()
 
 
 def payments_by_month(spark: SparkSession, path: str) -> PartitionedTable:
@@ -124,7 +148,7 @@ def payment_month_reload(
     payments = open_source(spark, source).payments
     stored = payments_by_month(spark, target or scratch_folder(spark, "monthly-payments"))
     if not stored.exists:
-        stored.replace_all(payments.where(F.col("last_update") < instant(first_stored_at)))
+        stored.replace(payments.where(F.col("last_update") < instant(first_stored_at)))
     before = project(stored.read(), "payment_date", before="amount")
     stored.replace_partition(month.replace(day=1), payments)
     after = project(stored.read(), "payment_date", after="amount")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import enrich
+from starloom.operators.key_filters import StandingTable
 from starloom.operators.keys import assign_keys
-from starloom.plans.scratch import materialize
+from starloom.plans.scratch import materialized
 from starloom.sources.tables import KeyedTable
 from starloom.warehouse.facts import Parents, with_fact_columns
-from starloom.warehouse.schema import FACT_RENTAL
+from starloom.warehouse.schema import DIM_CUSTOMER, FACT_RENTAL
 
 
 class RentalFact:
@@ -20,7 +21,9 @@ class RentalFact:
         """Open the fact. ``dimensions`` are the stored tables, by name, that its keys come from."""
         schema = FACT_RENTAL.schema.add("first_batch", "long").add("last_batch", "long")
         self._table = KeyedTable(spark, path, ["rental_id"], schema, identity="rental_key")
-        self._inventory, self._dimensions = inventory, dimensions
+        self._dimensions = dimensions
+        self._inventory = StandingTable(inventory, "inventory_id")
+        self._customers = StandingTable(dimensions[DIM_CUSTOMER.name], "customer_id")
 
     def merge(self, rentals: DataFrame, batch: int) -> None:
         """Update the stored ones of these rentals under their keys, and insert the others under the next keys.
@@ -29,14 +32,14 @@ class RentalFact:
         """
         if self._table.has_batch(batch):
             return
-        matched = enrich(rentals, self._table.rows_for(rentals), "rental_id", ["rental_key", "first_batch"])
-        if self._table.exists:
-            matched = materialize(matched)
         number = F.lit(batch).cast("bigint")
-        new = matched.where("rental_key IS NULL").withColumn("first_batch", number)
-        inserted = assign_keys(new, "rental_key", ["rental_id"], self._table.next_key)
-        keyed = matched.where("rental_key IS NOT NULL").unionByName(inserted).withColumn("last_batch", number)
-        self._table.upsert(with_fact_columns(keyed, self._inventory, self._dimensions), batch)
+        dimensions = {**self._dimensions, DIM_CUSTOMER.name: self._customers.part_for(rentals)}
+        stored = self._table.rows_for(rentals)
+        with materialized(enrich(rentals, stored, "rental_id", ["rental_key", "first_batch"])) as matched:
+            new = matched.where("rental_key IS NULL").withColumn("first_batch", number)
+            inserted = assign_keys(new, "rental_key", ["rental_id"], self._table.next_key)
+            keyed = matched.where("rental_key IS NOT NULL").unionByName(inserted).withColumn("last_batch", number)
+            self._table.upsert(with_fact_columns(keyed, self._inventory.part_for(rentals), dimensions), batch)
 
     def read(self) -> DataFrame:
         """The fact's rows."""
@@ -44,5 +47,8 @@ class RentalFact:
 
     def changes_since(self, batch: int) -> DataFrame:
         """The fact's rows with their ``outcome``: 'inserted' or 'updated' by that batch or a later one, else 'kept'."""
-        outcome = f"CASE WHEN first_batch >= {batch} THEN 'inserted' WHEN last_batch >= {batch} THEN 'updated' ELSE 'kept' END"
+        outcome = f"""
+            CASE WHEN first_batch >= {batch} THEN 'inserted'
+                 WHEN last_batch >= {batch} THEN 'updated'
+                 ELSE 'kept' END"""
         return self._table.read().selectExpr(*FACT_RENTAL.columns, f"{outcome} AS outcome")

@@ -37,5 +37,6 @@ def with_cluster(
     if df.isEmpty():
         return df.withColumn(name, F.lit(1))
     points = df.withColumns({"features": array_to_vector(point), "weight": F.lit(1.0) if weight is None else weight})
-    model = KMeans(k=clusters, weightCol="weight", maxIter=iterations, tol=1e-3, seed=SEED).fit(points)
+    # The default solver fails if there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, weightCol="weight", maxIter=iterations, tol=1e-3, solver="row", seed=SEED).fit(points)
     return model.transform(points).select(*df.columns, (F.col("prediction") + 1).alias(name))

@@ -9,12 +9,22 @@ from pyspark.sql import functions as F
 
 from starloom.functions.values import ColumnOrName, or_zero
 
+_PART_GROUPS = 1_024
+
 
 def summarize(df: DataFrame, by: Sequence[ColumnOrName], **aggregates: Column) -> DataFrame:
     """One row per group, with a column for each named aggregate."""
     return df.groupBy(*by).agg(*(value.alias(name) for name, value in aggregates.items()))
 
 
+def summarize_in_parts(df: DataFrame, **aggregates: Column) -> DataFrame:
+    """A bounded number of partial results, for the caller to merge.
+
+    A whole-table aggregate would send the sketch of every one of a million tasks to a single one.
+    """
+    return summarize(df.withColumn("_part", F.spark_partition_id() % _PART_GROUPS), ["_part"], **aggregates)
+
+
 def summarize_for_lookup(df: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
     """Like ``summarize``, for a result that rows with a hot key will be joined to.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.aggregates import summarize, with_group_totals
+from starloom.operators.aggregates import summarize, summarize_for_lookup, with_group_totals
 from starloom.operators.baskets import Baskets
 from starloom.operators.joins import enrich
 from starloom.operators.projection import project, stack
@@ -17,13 +17,13 @@ def frequent_sets(baskets: Baskets, min_count: int) -> DataFrame:
 
     ``maximal`` marks those that no larger frequent set contains. Sets grow by one item per level, and only
     occurrences of frequent sets are grown, so the work follows the size of the answer. An occurrence in an ordinary
-    basket carries the ``rest`` of its basket; one in a bulk basket is only tried with the items that often
-    follow its last.
+    basket carries the ``rest`` of its basket; one in a bulk basket is only tried with the frequent partners of the
+    item that it gained ``last``.
     """
     occurrences = _grow_in_place(baskets.ordinary.selectExpr("slice(items, 1, 0) AS items", "items AS rest"))
     if baskets.bulk is not None:
-        followers = materialize(baskets.frequent_pairs(min_count).where("item < other"))
-        occurrences = stack([occurrences, baskets.bulk.selectExpr("array(item) AS items", "basket")])
+        followers = materialize(_followers(materialize(baskets.frequent_pairs(min_count))))
+        occurrences = stack([occurrences, baskets.bulk.selectExpr("array(item) AS items", "basket", "item AS last")])
 
     levels = []
     while True:
@@ -42,10 +42,16 @@ def _grow_in_place(occurrences: DataFrame) -> DataFrame:
     return picked.selectExpr("array_append(items, item) AS items", "slice(rest, position + 2, size(rest)) AS rest")
 
 
+def _followers(pairs: DataFrame) -> DataFrame:
+    """Each pair once, leading from the item with fewer partners, so that a bestseller is never tried with all of its."""
+    ranks = summarize_for_lookup(pairs, ["item"], rank=F.struct(F.count("*"), "item"))
+    ranked = enrich(enrich(pairs, ranks, "item", "rank"), ranks, {"other": "item"}, {"other_rank": "rank"})
+    return project(ranked.where("rank < other_rank"), last="item", item="other")
+
+
 def _grow_by_lookup(occurrences: DataFrame, followers: DataFrame, bulk: DataFrame) -> DataFrame:
-    in_bulk = occurrences.where("basket IS NOT NULL").selectExpr("items", "basket", "element_at(items, -1) AS last")
-    tried = in_bulk.join(project(followers, last="item", item="other"), "last")
-    return tried.join(bulk, ["basket", "item"], "left_semi").selectExpr("array_append(items, item) AS items", "basket")
+    held = occurrences.join(followers, "last").join(bulk, ["basket", "item"], "left_semi")
+    return held.selectExpr("sort_array(array_append(items, item)) AS items", "basket", "item AS last")
 
 
 def _with_maximal(sets: DataFrame) -> DataFrame:

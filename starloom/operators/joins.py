@@ -1,8 +1,8 @@
-"""Lookups and filters by key.
+"""Lookups that keep every row of their left input.
 
-None of them forces a broadcast, because dimensions grow with the data: Spark broadcasts the right
-side when its measured size allows and shuffles otherwise. In a shuffled lookup, adaptive execution
-splits the partition of a hot key, such as the walk-in customer or a missing id, over many tasks.
+No lookup forces a broadcast, because dimensions grow with the data: Spark broadcasts the right side when its
+measured size allows and shuffles otherwise. In a shuffled lookup, adaptive execution splits the partition of a
+hot key, such as the walk-in customer or a missing id, over many tasks.
 """
 
 from __future__ import annotations
@@ -101,22 +101,6 @@ def map_attribute(df: DataFrame, other: DataFrame, on: str, columns: Names, orde
     return enrich(df, latest_per_key(other.select(*needed), [on], order_by), on, columns)
 
 
-def having_keys(df: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``df`` whose ``key`` occurs in ``other``; null equals null."""
-    return _filter_by_keys(df, other, key, "left_semi")
-
-
-def lacking_keys(df: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``df`` whose ``key`` does not occur in ``other``; null equals null."""
-    return _filter_by_keys(df, other, key, "left_anti")
-
-
-def _filter_by_keys(df: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    # Spark cannot split a hot key on the right of such a join, so that side is made distinct.
-    keys = project(other, **{f"_other_{name}": name for name in key}).distinct()
-    return df.join(keys, F.expr(" AND ".join(f"`{name}` <=> `_other_{name}`" for name in key)), how)
-
-
 def as_of_join(
     df: DataFrame,
     versions: DataFrame,

@@ -122,14 +122,13 @@ def with_running(
         raise ValueError(f"spread_like must hold the group and leading sort columns of {sort_columns}")
 
     slices = Slices.sampled_from(sampled)
-    labelled = slices.label(df)
     window = Window.partitionBy(*partition_by, SLICE).orderBy(*order_by)
-    local = slices.distribute(labelled).withColumns(
+    local = slices.distribute(slices.label(df)).withColumns(
         {f"_local_{name}": each.within_slice(window) for name, each in measures.items()}
     )
 
-    # At most two groups per slice touch a cut, and the number of slices is capped, which bounds the broadcast.
-    straddling = labelled.where(slices.touches_cut(partition_by)) if partition_by else labelled
+    # At most two groups per slice hold a cut, and the number of slices is capped, which bounds the broadcast.
+    straddling = slices.label(slices.in_cut_groups(df, partition_by))
     carries = F.broadcast(_carries(straddling, measures, order_by, partition_by))
     same_part = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in (SLICE, *partition_by)]
     return local.join(carries, same_part, "left").select(

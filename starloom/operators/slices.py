@@ -13,11 +13,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 SLICE = "_slice"
 
-MIN_ROWS_PER_SLICE = 1_000
+MIN_ROWS_PER_SLICE = 2_000
 MAX_ROWS_PER_SLICE = 4_000_000
 MAX_SLICES = 2**16
 
@@ -28,51 +28,60 @@ _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 @dataclass(frozen=True)
 class Slices:
-    """``count`` ranges of the ascending order of ``columns``, nulls first, bounded by the array ``cuts``."""
+    """Ranges of the ascending order, nulls first, of the columns of ``key``, between ``cuts`` given as JSON rows."""
 
-    columns: Sequence[str]
-    count: int
-    cuts: Column
+    key: StructType
+    cuts: Sequence[str]
 
     @classmethod
     def sampled_from(cls, keys: DataFrame) -> Slices:
         """Slices that divide the rows of ``keys`` evenly: one per core, and more if they would be too large."""
         rows = keys.count()
         cores = keys.sparkSession.sparkContext.defaultParallelism
-        wanted = max(math.ceil(rows / MAX_ROWS_PER_SLICE), min(cores, math.ceil(rows / MIN_ROWS_PER_SLICE)), 1)
-        count = min(wanted, MAX_SLICES)
-        cuts = _cuts_as_json(keys, rows, count) if count > 1 else "[]"
-        return cls(keys.columns, count, F.sort_array(F.from_json(F.lit(cuts), ArrayType(keys.schema), _EXACT_TIMES)))
+        count = min(max(math.ceil(rows / MAX_ROWS_PER_SLICE), min(cores, rows // MIN_ROWS_PER_SLICE)), MAX_SLICES)
+        return cls(keys.schema, _sample_cuts(keys, rows, count) if count > 1 else [])
 
-    def label(self, df: DataFrame) -> DataFrame:
-        """Add each row's slice, from 0: the number of cuts at or before it, found by binary search."""
-        if self.count == 1:
-            return df.withColumn(SLICE, F.lit(0))
-        key = F.struct(*self.columns)
-        steps = F.lit([2**power for power in reversed(range((self.count - 1).bit_length()))])
-
-        def advance(passed: Column, step: Column) -> Column:
-            ahead = passed + step
-            return F.when(F.try_element_at(self.cuts, ahead) <= key, ahead).otherwise(passed)
+    @property
+    def count(self) -> int:
+        """The number of slices."""
+        return len(self.cuts) + 1
 
-        return df.withColumn(SLICE, F.aggregate(steps, F.lit(0), advance))
+    def label(self, df: DataFrame) -> DataFrame:
+        """Add each row's slice, from 0: the number of cuts at or before it.
+
+        The binary search takes one projection per bit, each with just the cuts it may probe. A loop inside one
+        expression would be interpreted row by row instead of compiled.
+        """
+        labelled = df.withColumns({SLICE: F.lit(0), "_key": F.struct(*self.key.names)})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            probed = self._literal(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            passed = F.equal_null(F.get(probed, SLICE) <= F.col("_key"), F.lit(True))
+            labelled = labelled.withColumn(SLICE, F.expr(f"2 * {SLICE}") + passed.cast("int"))
+        return labelled.drop("_key")
 
     def distribute(self, labelled: DataFrame) -> DataFrame:
         """Send each slice of a labelled frame to a partition of its own."""
         return labelled.repartitionById(self.count, SLICE)
 
-    def touches_cut(self, group: Sequence[str]) -> Column:
-        """Whether a labelled row's group, given by leading sort columns, may continue in another slice."""
-
-        def holds(cut: Column) -> Column:
-            return F.struct(*(cut[name].alias(name) for name in group)) == F.struct(*group)
+    def in_cut_groups(self, df: DataFrame, group: Sequence[str]) -> DataFrame:
+        """The rows of the groups, given by leading key columns, that hold a cut and so may span several slices."""
+        if not self.cuts:
+            return df.limit(0)
+        if not group:
+            return df
+        cuts = df.sparkSession.range(1, numPartitions=1).select(F.explode(self._literal(self.cuts)).alias("_cut"))
+        same_group = F.expr(" AND ".join(f"`{name}` <=> _cut.`{name}`" for name in group))
+        # There are fewer than MAX_SLICES cuts.
+        return df.join(F.broadcast(cuts), same_group, "left_semi")
 
-        return holds(F.get(self.cuts, F.col(SLICE) - 1)) | holds(F.get(self.cuts, SLICE))
+    def _literal(self, cuts: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self.key), _EXACT_TIMES)
 
 
-def _cuts_as_json(keys: DataFrame, rows: int, count: int) -> str:
-    """The ``count - 1`` evenly spaced rows of a sorted sample of bounded size."""
+def _sample_cuts(keys: DataFrame, rows: int, count: int) -> list[str]:
+    """Up to ``count - 1`` evenly spaced rows of a sorted sample of bounded size."""
     fraction = min(count * _SAMPLED_ROWS_PER_SLICE, _MAX_SAMPLED_ROWS, rows) / rows
-    sample = keys.sample(fraction, seed=0).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sample"))
+    sample = keys.sample(fraction, seed=0).selectExpr("sort_array(collect_list(struct(*))) AS sample")
     picked = f"transform(sequence(1L, {count - 1}L), cut -> get(sample, int(cut * size(sample) div {count})))"
-    return sample.select(F.to_json(F.array_compact(F.expr(picked)), _EXACT_TIMES)).first()[0]
+    as_json = F.transform(F.array_compact(F.expr(picked)), lambda cut: F.to_json(cut, _EXACT_TIMES))
+    return list(dict.fromkeys(sample.select(as_json).first()[0]))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir``, which lasts until the application exits."""
-    folder = Location(spark, _shared_folder(spark)) / f"starloom-{purpose}-{uuid.uuid4().hex}"
-    folder.make_temporary_folder()
-    return folder.path
+    return _shared_folder(spark).temporary_child(f"starloom-{purpose}").path
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -26,18 +25,27 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a checkpoint, the copy is columnar and tells Spark its size, so later steps read only the
     columns they need and choose their joins from a measurement.
     """
-    spark = df.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _written(df, scratch_folder(df.sparkSession, "step"))
 
 
-def _shared_folder(spark: SparkSession) -> str:
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the copy only lasts for the block, so a job that runs for months piles none up."""
+    with _shared_folder(df.sparkSession).short_lived_child("starloom-step") as folder:
+        yield _written(df, folder.path)
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
+def _shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
-    return context.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
+        folder = context.getCheckpointDir()
+    return Location(spark, folder)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import elapsed_seconds, in_hours, period_start
 from starloom.functions.sketches import distinct_sketch
-from starloom.operators.aggregates import summarize
+from starloom.operators.aggregates import summarize, summarize_in_parts
 from starloom.plans.scratch import scratch_folder
 from starloom.sources.operational import Source, SourceLike, open_source
 from starloom.sources.tables import StoredTable
@@ -68,10 +68,11 @@ def approx_dominant_ids(spark: SparkSession, source: SourceLike, min_share: floa
     """
     names = ("customer_id", "staff_id", "film_id", "store_id")
     reported, tracked = math.ceil(2 / min_share), math.ceil(20 / min_share)
-    sketches = ", ".join(f"'{name}', approx_top_k({name}, {reported}, {tracked})" for name in names)
-    found = summarize(
-        rentals_with_copy(open_source(spark, source)), [], total_rentals=F.count("*"), tops=F.expr(f"map({sketches})")
-    )
+    sketches = {name: F.expr(f"approx_top_k_accumulate({name}, {tracked})") for name in names}
+    parts = summarize_in_parts(rentals_with_copy(open_source(spark, source)), rentals=F.count("*"), **sketches)
+    tops = ", ".join(f"'{name}', approx_top_k_estimate(approx_top_k_combine({name}), {reported})" for name in names)
+    # Unlike a whole-table aggregate, a constant group yields no row when there are no sketches to combine.
+    found = summarize(parts, [F.lit(True)], total_rentals=F.sum("rentals"), tops=F.expr(f"map({tops})"))
     per_column = found.selectExpr("total_rentals", "explode(tops) AS (column_name, top)")
     ids = per_column.selectExpr("column_name", "inline(top) AS (id_value, rental_estimate)", "total_rentals")
     return ids.where(f"id_value IS NOT NULL AND rental_estimate >= total_rentals * {0.75 * min_share}")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, TimestampNTZType
 
 from starloom.operators.conform import try_exact_cast
+from starloom.operators.projection import project
 from starloom.operators.spec import Field
-from starloom.plans.concurrency import concurrently
-from starloom.sources.stores import TableStore
+from starloom.sources.tables import PartitionedTable
 
 BAD_COLUMN = "bad_column"
 ORIGINAL_TEXT = "original_text"
@@ -30,7 +30,7 @@ PAYMENT_DUMP = (
 
 
 class Ingested(NamedTuple):
-    """The two stored tables that a dump ends up in."""
+    """A dump as it is stored: the typed rows, and the unreadable ones with their text."""
 
     good: DataFrame
     bad: DataFrame
@@ -49,26 +49,20 @@ def read_dump(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFr
     # Every value is first read as text: an id like '17.0' must not pass through a floating-point number.
     as_text = ", ".join(f"`{name}` string" for name in (*names, "_malformed"))
     parsed = F.from_csv(ORIGINAL_TEXT, as_text, {"columnNameOfCorruptRecord": "_malformed", "escape": '"'})
-    texts = records.select(ORIGINAL_TEXT, F.inline(F.array(parsed)))
+    values = {each.name: try_exact_cast(F.col("_text")[each.name], StringType(), each.data_type) for each in fields}
+    typed = project(records.withColumn("_text", parsed), ORIGINAL_TEXT, "_text", **values)
 
-    values = {field.name: try_exact_cast(F.col(field.name), StringType(), field.data_type) for field in fields}
     faults = [
-        F.when(values[field.name].isNull() & (F.lit(field.required) | F.isnotnull(field.name)), field.name)
+        F.when(F.isnull(field.name) & (F.lit(field.required) | F.col("_text")[field.name].isNotNull()), field.name)
         for field in fields
     ]
-    return texts.select(
-        *(value.alias(name) for name, value in values.items()),
-        F.coalesce(*faults, F.when(F.isnotnull("_malformed"), WRONG_FIELD_COUNT)).alias(BAD_COLUMN),
-        ORIGINAL_TEXT,
-    )
-
-
-def ingest_dump(spark: SparkSession, path: str, fields: Sequence[Field], store: TableStore, name: str) -> Ingested:
-    """Store a dump's good rows as the table ``name``, and the others, with their text, as ``<name>_bad``."""
-    rows = read_dump(spark, path, fields)
-    tables = {
-        name: rows.where(F.isnull(BAD_COLUMN)).drop(BAD_COLUMN, ORIGINAL_TEXT),
-        f"{name}_bad": rows.where(F.isnotnull(BAD_COLUMN)),
-    }
-    concurrently(spark, lambda table: store.replace(table, tables[table]), tables)
-    return Ingested(*map(store.read, tables))
+    fault = F.coalesce(*faults, F.when(F.isnotnull("_text._malformed"), WRONG_FIELD_COUNT))
+    return typed.select(*names, fault.alias(BAD_COLUMN), ORIGINAL_TEXT)
+
+
+def ingest_dump(spark: SparkSession, path: str, fields: Sequence[Field], target: str) -> Ingested:
+    """Parse a dump once, and store its good rows and its bad rows in two folders, in place of earlier ones."""
+    is_bad = F.isnotnull(BAD_COLUMN)
+    stored = PartitionedTable(spark, target, "verdict", F.when(is_bad, "bad").otherwise("good"), regroup=False)
+    stored.replace(read_dump(spark, path, fields).withColumn(ORIGINAL_TEXT, F.when(is_bad, F.col(ORIGINAL_TEXT))))
+    return Ingested(stored.read_partition("good").drop(BAD_COLUMN, ORIGINAL_TEXT), stored.read_partition("bad"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -49,29 +51,33 @@ class Location:
         first = 0 if last is None else max(len(found) - last, 0)
         return [found[index].getPath().getName() for index in range(first, len(found))]
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application exits."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self._file_system.mkdirs(self._hadoop_path)
-        self._file_system.deleteOnExit(self._hadoop_path)
+    def temporary_child(self, prefix: str) -> Location:
+        """Make a new folder in this one, which is removed when the application exits."""
+        child = self / f"{prefix}-{uuid.uuid4().hex}"
+        child._file_system.mkdirs(child._hadoop_path)
+        child._file_system.deleteOnExit(child._hadoop_path)
+        return child
+
+    @contextmanager
+    def short_lived_child(self, prefix: str) -> Iterator[Location]:
+        """Make a new folder in this one, which is removed at the end of the block."""
+        child = self.temporary_child(prefix)
+        try:
+            yield child
+        finally:
+            child._file_system.delete(child._hadoop_path, True)
+            child._file_system.cancelDeleteOnExit(child._hadoop_path)
 
     def read_text(self) -> str:
         """The content of this file."""
-        stream = self._file_system.open(self._hadoop_path)
-        try:
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, text: str) -> None:
         """Create this file, which must be new. A reader finds all of ``text`` or no file."""
         draft = self._hadoop_path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._file_system.create(draft, False)
-        try:
+        with closing(self._file_system.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if self.exists() or not self._file_system.rename(draft, self._hadoop_path):
             raise FileExistsError(self.path)
 

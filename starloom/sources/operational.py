@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,6 +112,7 @@ class Source:
         self._names = names or {}
         self._verify = verify or bool(names)
         self._tables: dict[str, DataFrame] = {}
+        self._whole_tables: dict[str, DataFrame] = {}
 
     def __str__(self) -> str:
         return str(self._store)
@@ -118,7 +120,7 @@ class Source:
     def table(self, name: str) -> DataFrame:
         """The columns of a table that the jobs use. Its files are listed once, so all steps see the same rows."""
         if name not in self._tables:
-            wanted = StructType.fromDDL(COLUMNS[name])
+            wanted = _schema(name)
             found = self.whole(name) if self._verify else self._read(name, trust=True)
             given = {each.name: each.dataType for each in found.schema}
             as_wanted = found.schema == wanted
@@ -127,11 +129,13 @@ class Source:
 
     def whole(self, name: str) -> DataFrame:
         """A table with all its columns and their stored types."""
-        found = self._read(name, trust=False)
-        missing = [each for each in StructType.fromDDL(COLUMNS[name]).names if each not in found.columns]
-        if missing:
-            raise SourceError(f"table {name} in {self._store} lacks the columns {missing}")
-        return found
+        if name not in self._whole_tables:
+            found = self._read(name, trust=False)
+            missing = [each for each in _schema(name).names if each not in found.columns]
+            if missing:
+                raise SourceError(f"table {name} in {self._store} lacks the columns {missing}")
+            self._whole_tables[name] = found
+        return self._whole_tables[name]
 
     def lookup_tables(self) -> tuple[str, ...]:
         """The names of the one or three tables that hold the countries, languages and categories."""
@@ -140,7 +144,7 @@ class Source:
     def _read(self, name: str, trust: bool) -> DataFrame:
         stored = self._names.get(name, StoredAs(name))
         if self._store.exists(stored.table):
-            found = self._store.read(stored.table, StructType.fromDDL(COLUMNS[name]) if trust else None)
+            found = self._store.read(stored.table, _schema(name) if trust else None)
             return found.withColumnsRenamed(dict(stored.columns)) if stored.columns else found
         if name in LOOKUP_KINDS:
             lookups = self.table("lookup_names") if trust else self.whole("lookup_names")
@@ -157,6 +161,11 @@ def open_source(spark: SparkSession, source: SourceLike, verify: bool = False) -
     return source if isinstance(source, Source) else Source(FolderStore(spark, str(source)), verify=verify)
 
 
+@cache
+def _schema(name: str) -> StructType:
+    return StructType.fromDDL(COLUMNS[name])
+
+
 def _converted(wanted: StructField, given: Mapping[str, DataType]) -> Column | str:
     """Databases hand over years as dates and flags as booleans, and exports hand over nullable ids as floats."""
     found = given[wanted.name]

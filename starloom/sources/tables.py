@@ -6,18 +6,19 @@ import uuid
 from collections.abc import Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.operators.aggregates import summarize
-from starloom.operators.joins import having_keys, lacking_keys
+from starloom.operators.key_filters import having_keys, lacking_keys
 from starloom.operators.keys import highest_key
 from starloom.operators.projection import no_rows, stack
 from starloom.operators.ranking import latest_per_key
 from starloom.sources.files import CommitLog, Location, Record
 
 _DATA_PREFIX = "rows-"
+_VERSION = "_version"
 
 
 class Staged(NamedTuple):
@@ -115,7 +116,10 @@ class StoredTable:
     def _commit_rows(self, kept: Sequence[str], staged: Staged, batch: int | None, progress: Record) -> None:
         if self._identity is not None:
             progress = {**progress, "highest_key": max(self.next_key - 1, highest_key(staged.rows, self._identity))}
-        self._commit([*kept, staged.folder], staged.rows.schema, batch, progress)
+        self._commit([*kept, *self._parts(staged.folder)], staged.rows.schema, batch, progress)
+
+    def _parts(self, folder: str) -> list[str]:
+        return [folder]
 
     def _aligned(self, rows: DataFrame) -> DataFrame:
         schema = self.schema
@@ -126,18 +130,21 @@ class StoredTable:
             raise TypeError(f"{self._root.path} holds {schema.simpleString()}, not {aligned.schema.simpleString()}")
         return aligned
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Staged:
+    def _write(self, rows: DataFrame) -> Staged:
         folder = f"{_DATA_PREFIX}{uuid.uuid4().hex}"
-        path = (self._root / folder).path
-        rows.write.parquet(path, partitionBy=list(partition_by) or None)
-        return Staged(folder, self.spark.read.schema(rows.schema).parquet(path))
+        self._writer(rows).parquet((self._root / folder).path)
+        return Staged(folder, self._scan(self._parts(folder), rows.schema))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if self.schema is None:
+    def _scan(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        schema = schema or self.schema
+        if schema is None:
             raise FileNotFoundError(f"there is no table at {self._root.path}")
         if not folders:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*((self._root / folder).path for folder in folders))
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*((self._root / folder).path for folder in folders))
 
     def _commit(
         self, folders: Sequence[str], schema: StructType, batch: int | None = None, progress: Record | None = None
@@ -186,9 +193,10 @@ class KeyedTable(StoredTable):
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``keys``."""
         folders = self._state["folders"]
-        if len(folders) <= 1:
-            return having_keys(self._scan(folders), keys, self.key)
-        return self._newest(having_keys(self._versions(folders), keys, self.key))
+        if not folders:
+            return self.read()
+        found = having_keys(self._versions(folders), keys, self.key)
+        return self._newest(found) if len(folders) > 1 else found.drop(_VERSION)
 
     def upsert(self, rows: DataFrame | Staged, batch: int | None = None, **progress: Any) -> None:
         """Insert ``rows``, which hold each key once, in place of any stored rows of their keys."""
@@ -209,39 +217,44 @@ class KeyedTable(StoredTable):
         else:
             self._commit([base, self.stage(self._newest(self._versions(changes))).folder], self.schema)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.withColumn(_VERSION, F.lit(self._state["version"])).write
+
     def _versions(self, folders: Sequence[str]) -> DataFrame:
-        return stack(self._scan([folder]).withColumn("_age", F.lit(age)) for age, folder in enumerate(folders))
+        return self._scan(folders, self.schema.add(_VERSION, "integer"))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, self.key, ["_age"]).drop("_age")
+        return latest_per_key(versions, self.key, [_VERSION]).drop(_VERSION)
 
 
 class PartitionedTable(StoredTable):
-    """A table with one folder per value of an expression, each of which can be replaced alone."""
+    """A table with one folder per value of an expression, each of which can be read or replaced alone."""
 
-    def __init__(self, spark: SparkSession, path: str, name: str, value: Column) -> None:
-        """``value`` gives a row's partition, as a number or a date; the folders are called ``name=value``."""
-        super().__init__(spark, path)
-        self._name, self._value = name, value
+    def __init__(self, spark: SparkSession, path: str, name: str, value: Column, regroup: bool = True) -> None:
+        """``value`` gives a row's partition as a number, a date or a word; the folders are called ``name=value``.
 
-    def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content. A large partition is written by many tasks, a small one by one."""
-        labelled = rows.withColumn(self._name, self._value).hint("rebalance", self._name)
-        folder = self._write(labelled, [self._name]).folder
-        self._commit([f"{folder}/{name}" for name in (self._root / folder).names(f"{self._name}=*")], rows.schema)
+        With ``regroup``, rows are shuffled so that a large partition is written by many tasks and a small one by one.
+        """
+        super().__init__(spark, path)
+        self._name, self._value, self._regroup = name, value, regroup
 
     def replace_partition(self, value: Any, rows: DataFrame) -> None:
         """Make one partition hold exactly those of ``rows`` that belong in it; no other file is touched."""
-        labelled = self._aligned(rows).withColumn(self._name, self._value).where(F.col(self._name) == str(value))
-        folder = self._write(labelled, [self._name]).folder
-        written = [f"{folder}/{name}" for name in (self._root / folder).names(f"{self._name}=*")]
-        others = [each for each in self._state["folders"] if each not in self._folders_of(value)]
-        self._commit([*others, *written], self.schema)
+        staged = self.stage(rows.where(self._value == str(value)))
+        replaced = self._folders_of(value)
+        self._commit_rows([folder for folder in self._state["folders"] if folder not in replaced], staged, None, {})
 
     def read_partition(self, value: Any) -> DataFrame:
         """The rows of one partition, without listing or reading the others."""
         return self._scan(self._folders_of(value))
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        labelled = rows.withColumn(self._name, self._value)
+        return (labelled.hint("rebalance", self._name) if self._regroup else labelled).write.partitionBy(self._name)
+
+    def _parts(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in (self._root / folder).names(f"{self._name}=*")]
+
     def _folders_of(self, value: Any) -> list[str]:
         return [folder for folder in self._state["folders"] if folder.endswith(f"/{self._name}={value}")]
 

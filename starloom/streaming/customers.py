@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.values import flag_label
 from starloom.incremental.customers import EDIT_ORDER, EDITED_COLUMNS, IS_DELETE
+from starloom.operators.key_filters import having_keys
 from starloom.operators.projection import project, stack
 from starloom.sources.operational import COLUMNS
 from starloom.sources.tables import KeyedTable, StoredTable
@@ -33,10 +34,8 @@ class CustomerStream(StreamJob):
         """Merge those of a batch's edits that were not seen before."""
         if self._edits.has_batch(batch):
             return
-        # Asking the log for the batch's ids, rather than the reverse, lets Spark scan the log without shuffling it.
-        distinct = rows.distinct()
-        repeated = self._edits.read().join(distinct, "change_id", "left_semi")
-        new = self._edits.stage(distinct.join(repeated, "change_id", "left_anti"))
+        repeated = having_keys(self._edits.read(), rows, ["change_id"])
+        new = self._edits.stage(rows.distinct().join(repeated, "change_id", "left_anti"))
 
         if not self._customers.has_batch(batch):
             state = F.struct(*EDIT_ORDER, "op", "logged_at", *EDITED_COLUMNS)

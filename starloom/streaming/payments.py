@@ -7,29 +7,30 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import hour_start
 from starloom.functions.values import or_zero, sum_money
+from starloom.incremental.payments import PaymentKeys
 from starloom.operators.aggregates import summarize
 from starloom.operators.joins import enrich
+from starloom.operators.key_filters import StandingTable
 from starloom.operators.projection import project, stack
-from starloom.plans.scratch import materialize
+from starloom.plans.scratch import materialize, materialized
 from starloom.sources.operational import Source
 from starloom.sources.tables import KeyedTable, StoredTable
 from starloom.streaming.job import StreamJob
-from starloom.warehouse.facts import Parents, payment_rows
 from starloom.warehouse.schema import FACT_PAYMENT
 
 
 class PaymentFactStream(StreamJob):
-    """Appends arriving payments to the payment fact, with their keys resolved against stored ``parents``."""
+    """Appends arriving payments to the payment fact, with their keys resolved against stored ``keys``."""
 
-    def __init__(self, spark: SparkSession, target: str, parents: Parents) -> None:
+    def __init__(self, spark: SparkSession, target: str, keys: PaymentKeys) -> None:
         super().__init__(spark, target)
-        self._parents = parents
+        self._keys = keys
         self._fact = StoredTable(spark, f"{target}/fact_payment", FACT_PAYMENT.schema, identity="payment_key")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Number a batch of payments from the next free key and append it."""
         if not self._fact.has_batch(batch):
-            self._fact.append(payment_rows(rows, self._parents, self._fact.next_key, missing_rental_id=None), batch)
+            self._fact.append(self._keys.fact_rows(rows, self._fact.next_key), batch)
 
     def result(self) -> DataFrame:
         """The payment fact."""
@@ -41,11 +42,12 @@ class StoreRevenueStream(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str, source: Source) -> None:
         super().__init__(spark, target)
-        self._stores = materialize(source.rentals.join(source.inventory, "inventory_id").select("rental_id", "store_id"))
+        stores = source.rentals.join(source.inventory, "inventory_id").select("rental_id", "store_id")
+        self._stores = StandingTable(materialize(stores), "rental_id")
         self._totals = KeyedTable(
             spark,
             f"{target}/store_revenue",
-            ["store_id", "hour_start"],
+            ["hour_start", "store_id"],
             "store_id bigint, hour_start timestamp_ntz, payment_count bigint, revenue decimal(18,2)",
         )
 
@@ -53,14 +55,15 @@ class StoreRevenueStream(StreamJob):
         """Add a batch of payments to the hours that it touches."""
         if self._totals.has_batch(batch):
             return
-        of_batch = summarize(
-            enrich(rows, self._stores, "rental_id", "store_id"),
+        hours = summarize(
+            enrich(rows, self._stores.part_for(rows), "rental_id", "store_id"),
             ["store_id", hour_start("payment_date").alias("hour_start")],
             payment_count=F.count("*"),
             revenue=sum_money("amount"),
         )
-        totals = self._totals.combined(of_batch, payment_count=F.sum("payment_count"), revenue=sum_money("revenue"))
-        self._totals.upsert(totals, batch)
+        with materialized(hours) as of_batch:
+            totals = self._totals.combined(of_batch, payment_count=F.sum("payment_count"), revenue=sum_money("revenue"))
+            self._totals.upsert(totals, batch)
 
     def result(self) -> DataFrame:
         """One row per store and hour with payments; those without a store form a null store."""
@@ -99,7 +102,8 @@ class CounterPaymentStream(StreamJob):
             return
         arrived = rows.where("payment_date IS NOT NULL").drop("rental_date")
         payments = stack([arrived, self._waiting.before_batch(batch)])
-        rentals = stack([self._rentals.rows_for(arrived), rows.where("rental_date IS NOT NULL").select("rental_id", "rental_date")])
+        begun = rows.where("rental_date IS NOT NULL").select("rental_id", "rental_date")
+        rentals = stack([self._rentals.rows_for(arrived), begun])
         checkouts = rentals.select("rental_id", "rental_date")
 
         if not self._waiting.has_batch(batch):

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import instant, plus_days
 from starloom.operators.aggregates import summarize
 from starloom.operators.joins import enrich
+from starloom.operators.key_filters import StandingTable
 from starloom.operators.projection import project, stack
 from starloom.plans.scratch import materialize
 from starloom.sources.operational import Source
 from starloom.sources.tables import KeyedTable, StoredTable
-from starloom.sources.views import copies_of_listed_films
 from starloom.streaming.job import StreamJob
 from starloom.warehouse.facts import late_return_flag, rental_times
 
@@ -23,8 +23,14 @@ RENTAL_EVENTS = (
 """A checkout has all but ``return_date``; a return has only that and ``rental_id``."""
 
 
-def _checkouts(events: DataFrame) -> DataFrame:
-    return events.where("rental_date IS NOT NULL").drop("return_date")
+def _copies(source: Source) -> StandingTable:
+    copies = enrich(source.inventory, source.films, "film_id", "rental_duration")
+    return StandingTable(materialize(copies), "inventory_id")
+
+
+def _checkouts(events: DataFrame, copies: StandingTable) -> DataFrame:
+    checkouts = events.where("rental_date IS NOT NULL").drop("return_date")
+    return enrich(checkouts, copies.part_for(checkouts), "inventory_id", ["film_id", "store_id", "rental_duration"])
 
 
 def _returns(events: DataFrame) -> DataFrame:
@@ -32,13 +38,13 @@ def _returns(events: DataFrame) -> DataFrame:
 
 
 class RentalFactStream(StreamJob):
-    """Stores a rental at its checkout and sets its days out and late flag on its return, in whichever order they come."""
+    """Stores a rental at checkout and sets its days out and late flag on return, in whichever order the two come."""
 
     _FROM_EVENTS = ("customer_id", "film_id", "store_id", "rental_duration", "rental_date", "return_date")
 
     def __init__(self, spark: SparkSession, target: str, source: Source) -> None:
         super().__init__(spark, target)
-        self._copies = materialize(enrich(source.inventory, source.films, "film_id", "rental_duration"))
+        self._copies = _copies(source)
         self._fact = KeyedTable(
             spark,
             f"{target}/rentals",
@@ -52,8 +58,7 @@ class RentalFactStream(StreamJob):
         """Merge a batch of ``RENTAL_EVENTS`` with what is stored about their rentals."""
         if self._fact.has_batch(batch):
             return
-        checkouts = enrich(_checkouts(rows), self._copies, "inventory_id", ["film_id", "store_id", "rental_duration"])
-        parts = stack([self._fact.rows_for(rows), checkouts, _returns(rows)])
+        parts = stack([self._fact.rows_for(rows), _checkouts(rows, self._copies), _returns(rows)])
         rentals = summarize(parts, ["rental_id"], **{name: F.max(name) for name in self._FROM_EVENTS})
         self._fact.upsert(rentals.withColumns(rental_times()).withColumn("is_late_return", late_return_flag()), batch)
 
@@ -72,12 +77,11 @@ class OverdueAlertStream(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str, source: Source) -> None:
         super().__init__(spark, target)
-        self._copies = materialize(copies_of_listed_films(source, "rental_duration"))
+        self._copies = _copies(source)
         alert = "rental_id bigint, customer_id bigint, film_id bigint, store_id bigint, deadline timestamp_ntz"
         self._alerts = StoredTable(spark, f"{target}/alerts", alert)
-        self._watched = StoredTable(
-            spark, f"{target}/watched", f"{alert}, rental_date timestamp_ntz, return_date timestamp_ntz, alerted_in bigint"
-        )
+        times = "rental_date timestamp_ntz, return_date timestamp_ntz"
+        self._watched = StoredTable(spark, f"{target}/watched", f"{alert}, {times}, alerted_in bigint")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Advance the clock over a batch of ``RENTAL_EVENTS`` and append the alerts that fall due."""
@@ -94,13 +98,11 @@ class OverdueAlertStream(StreamJob):
         earlier = F.lit(self._watched.progress.get("clock")).cast("timestamp_ntz")
         clock = events.agg(F.greatest(F.max("rental_date"), F.max("return_date"), earlier).cast("string")).first()[0]
 
-        checkouts = enrich(_checkouts(events), self._copies, "inventory_id", ["film_id", "store_id", "rental_duration"])
-        timed = checkouts.withColumn("deadline", plus_days("rental_date", F.col("rental_duration") + 1))
+        deadline = plus_days("rental_date", F.col("rental_duration") + 1)
         incomplete = F.expr("rental_date IS NULL OR return_date IS NULL")
         watched = self._watched.read().where(incomplete)
-        rentals = summarize(
-            stack([watched, timed, _returns(events)]), ["rental_id"], **{name: F.max(name) for name in watched.columns[1:]}
-        )
+        parts = stack([watched, _checkouts(events, self._copies).withColumn("deadline", deadline), _returns(events)])
+        rentals = summarize(parts, ["rental_id"], **{name: F.max(name) for name in watched.columns[1:]})
 
         passed = F.col("deadline") < instant(clock) if clock else F.lit(False)
         due = passed & F.expr("return_date IS NULL OR return_date >= deadline")
@@ -118,7 +120,7 @@ class ShelfAvailabilityStream(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str, source: Source) -> None:
         super().__init__(spark, target)
-        self._inventory = source.inventory
+        self._inventory = StandingTable(source.inventory, "inventory_id")
         self._copies = KeyedTable(
             spark,
             f"{target}/copies",
@@ -128,20 +130,21 @@ class ShelfAvailabilityStream(StreamJob):
         )
         self._shelves = KeyedTable(spark, f"{target}/shelves", self._SHELF)
         if not self._shelves.exists:
-            stocked = summarize(source.inventory, self._SHELF, copy_count=F.count("*"))
-            self._shelves.append(stocked.selectExpr("*", "0L AS out_count", "CAST(NULL AS TIMESTAMP_NTZ) AS last_rented"))
+            untouched = {"out_count": F.lit(0).cast("bigint"), "last_rented": F.lit(None).cast("timestamp_ntz")}
+            self._shelves.append(summarize(source.inventory, self._SHELF, copy_count=F.count("*"), **untouched))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Move the copies of a batch of rentals to their new state, and their shelves by the difference."""
         if self._copies.has_batch(batch):
             return
         stored = project(self._copies.rows_for(rows), "inventory_id", "latest", before="latest")
-        lent = rows.selectExpr("inventory_id", "struct(rental_date, rental_id, return_date IS NOT NULL AS returned) AS latest")
+        state = F.struct("rental_date", "rental_id", F.isnotnull("return_date").alias("returned"))
+        states = stack([stored, project(rows, "inventory_id", latest=state)])
         step = F.expr("int(NOT max(latest).returned) - coalesce(int(NOT max(before).returned), 0)")
-        copies = self._copies.stage(summarize(stack([stored, lent]), ["inventory_id"], latest=F.max("latest"), step=step))
+        copies = self._copies.stage(summarize(states, ["inventory_id"], latest=F.max("latest"), step=step))
 
         if not self._shelves.has_batch(batch):
-            moved = copies.rows.join(self._inventory, "inventory_id")
+            moved = copies.rows.join(self._inventory.part_for(rows), "inventory_id")
             shelves = self._shelves.combined(
                 project(moved, *self._SHELF, out_count="step", last_rented="latest.rental_date"),
                 copy_count=F.max("copy_count"),

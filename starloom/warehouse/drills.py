@@ -9,7 +9,7 @@ from starloom.functions.dates import Period
 from starloom.operators.projection import project, stack_named
 from starloom.plans.scratch import scratch_folder
 from starloom.sources.operational import SourceLike, open_source
-from starloom.warehouse.publishing import LoadRefused, Warehouse, control_totals
+from starloom.warehouse.publishing import LoadRefused, Warehouse, audited, control_totals
 from starloom.warehouse.refresh import Refresh, load_strictly, refresh
 from starloom.warehouse.schema import CALENDAR, TABLES
 
@@ -33,14 +33,11 @@ def _attempt(warehouse: Warehouse, tables: dict[str, DataFrame]) -> DataFrame:
     except LoadRefused as refusal:
         audits, published = refusal.audits, False
 
-    def by_table(count: str) -> str:
-        return "map(" + ", ".join(f"'{each.table_name}', {getattr(each, count)}L" for each in audits) + ")[table_name]"
-
     counts = ("offered_rows", "null_rows", "domain_rows", "orphan_rows")
     return project(
         control_totals(warehouse.published().tables()),
         "table_name",
-        **{count: F.expr(by_table(count)) for count in counts},
+        **{count: audited(audits, count) for count in counts},
         published=F.lit(published),
         visible_rows="row_count",
     )
