@@ -10,6 +10,6 @@ from pyspark.sql import functions as F
 
 def yearly_batches(log: DataFrame, arrival: str) -> Iterator[tuple[int, DataFrame]]:
     """Each calendar year in which rows arrived, oldest first, with those rows."""
-    year_of_row = F.year(arrival)
-    for (year,) in sorted(log.select(year_of_row).distinct().collect()):
-        yield year, log.where(year_of_row == year)
+    for (year,) in sorted(log.select(F.year(arrival)).distinct().collect()):
+        start, end = (f"make_timestamp_ntz({each}, 1, 1, 0, 0, 0)" for each in (year, year + 1))
+        yield year, log.where(f"{arrival} >= {start} AND {arrival} < {end}")

@@ -49,6 +49,7 @@ class CustomerDimension:
         """Apply a batch of edits. New customers continue the numbering, by their id."""
         merged = self._table.combined(
             self._latest_states(changes),
+            keys=changes,
             customer_key=F.max("customer_key"),
             attributes=F.max_by(F.struct(*_ATTRIBUTES), F.struct("edited", "customer_key")),
             edited=F.max("edited"),

@@ -185,14 +185,14 @@ class DailyTakings:
             largest_amount=money(F.max("amount")),
             batch_count=F.lit(1),
         )
-        totals = self._table.combined(
+        self._table.accumulate(
             of_batch,
+            batch,
             payment_count=F.sum("payment_count"),
             revenue=sum_money("revenue"),
             largest_amount=F.max("largest_amount"),
             batch_count=F.sum("batch_count").cast("int"),
         )
-        self._table.upsert(totals, batch)
 
     def read(self) -> DataFrame:
         """The totals, with the number of batches that went into each."""

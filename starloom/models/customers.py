@@ -70,11 +70,11 @@ def churn_snapshot(visits: DataFrame, today: Column) -> DataFrame:
     ).where("recent_rentals > 0")
 
 
-def customer_segments(spark: SparkSession, source: SourceLike, segments: int = 5, as_of: date = REPORT_DAY) -> DataFrame:
+def customer_segments(spark: SparkSession, source: SourceLike, count: int = 5, as_of: date = REPORT_DAY) -> DataFrame:
     """Group customers by k-means on the standardized logarithms of their recency, frequency and money spent."""
     customers = materialize(customer_measures(open_source(spark, source), as_of))
     scales = customers.selectExpr(*(f"struct(avg({axis}), stddev_pop({axis}))" for axis in _SEGMENT_AXES)).first()
     point = [
         (F.expr(axis) - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(_SEGMENT_AXES, scales)
     ]
-    return with_cluster(customers, "segment", F.array(*point), segments)
+    return with_cluster(customers, "segment", F.array(*point), count)

@@ -21,6 +21,7 @@ FORECAST_PERIOD = Period(date(2026, 12, 1), date(2026, 12, 28))
 _LEVEL_DAYS = 8 * 7
 _SHARE_DAYS = 26 * 7
 _YEAR_DAYS = 52 * 7
+_PLAUSIBLE_CHANGE = (0.5, 2.0)
 
 
 def store_revenue_forecast(spark: SparkSession, source: SourceLike, period: Period = FORECAST_PERIOD) -> DataFrame:
@@ -55,7 +56,9 @@ def store_revenue_forecast(spark: SparkSession, source: SourceLike, period: Peri
 
 def _seasonal_change(chain: DataFrame, period: Period) -> DataFrame:
     """One value: the same days of earlier years against the weeks before them, or 1 without such a history."""
-    days_in = f"pmod(-days_ago, {_YEAR_DAYS})"
-    season = F.expr(f"median(revenue) FILTER (WHERE {days_in} < {period.day_count})")
-    lead_up = F.expr(f"median(revenue) FILTER (WHERE days_ago > {_YEAR_DAYS} AND {days_in} >= {_YEAR_DAYS - _LEVEL_DAYS})")
-    return chain.agg(F.least(F.greatest(F.coalesce(ratio(season, lead_up), F.lit(1.0)), F.lit(0.5)), F.lit(2.0)))
+    revenue, day_of_season = F.col("revenue"), F.pmod(-F.col("days_ago"), _YEAR_DAYS)
+    in_season = day_of_season < period.day_count
+    in_lead_up = (day_of_season >= _YEAR_DAYS - _LEVEL_DAYS) & (F.col("days_ago") > _YEAR_DAYS)
+    change = ratio(F.median(F.when(in_season, revenue)), F.median(F.when(in_lead_up, revenue)))
+    low, high = map(F.lit, _PLAUSIBLE_CHANGE)
+    return chain.agg(F.least(F.greatest(F.coalesce(change, F.lit(1.0)), low), high))

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import instant
+from starloom.functions.dates import day_of, instant
 from starloom.functions.values import or_zero
 from starloom.models.learning import with_probability
 from starloom.operators.aggregates import summarize
@@ -28,10 +28,11 @@ _FEATURES = (
 
 
 def late_return_model(spark: SparkSession, source: SourceLike, cutoff: date = date(2026, 1, 1)) -> DataFrame:
-    """Learn from the rentals finished before the cutoff, and score the returned ones begun since, beside the outcome."""
-    cases = materialize(with_track_record(_returned_rentals(open_source(spark, source))))
-    training = cases.where(F.col("known_at") < instant(cutoff))
-    scored = with_probability(cases.where(F.col("rental_date") >= instant(cutoff)), training, _FEATURES, "is_late_return")
+    """Learn from the rentals finished before the cutoff, and score those begun and returned since."""
+    cases = materialize(_with_track_record(_returned_rentals(open_source(spark, source))))
+    earlier = cases.where(F.col("known_at") < instant(cutoff))
+    later = cases.where(F.col("rental_date") >= instant(cutoff))
+    scored = with_probability(later, earlier, _FEATURES, "is_late_return")
     return scored.select("rental_id", "is_late_return", "probability")
 
 
@@ -50,17 +51,17 @@ def _returned_rentals(source: Source) -> DataFrame:
     )
 
 
-def with_track_record(cases: DataFrame) -> DataFrame:
+def _with_track_record(cases: DataFrame) -> DataFrame:
     """Add the customer's outcomes that were known before the day of checkout, which never include the rental's own.
 
     They are summed per day first, so the calendar bounds a customer's window.
     """
-    events = cases.selectExpr(
-        "customer_id",
-        "stack(2, date(known_at), 1, is_late_return, stretch, date(rental_date), 0, 0, 0D) AS (day, returns, late, stretch)",
-    )
-    measures = ("returns", "late", "stretch")
-    days = summarize(events, ["customer_id", "day"], **{name: F.sum(name) for name in measures})
+    checkouts = cases.withColumn("day", day_of("rental_date"))
+    # The second event adds nothing, but gives the day of checkout a row to be joined to.
+    both_days = "stack(2, date(known_at), 1, is_late_return, stretch, day, 0, 0, 0D) AS (day, returns, late, stretch)"
+    sums = {name: F.sum(name) for name in ("returns", "late", "stretch")}
+    days = summarize(checkouts.selectExpr("customer_id", both_days), ["customer_id", "day"], **sums)
+
     earlier = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    record = project(days, "customer_id", "day", **{f"past_{name}": or_zero(F.sum(name).over(earlier)) for name in measures})
-    return cases.withColumn("day", F.expr("date(rental_date)")).join(record, ["customer_id", "day"])
+    past = {f"past_{name}": or_zero(total.over(earlier)) for name, total in sums.items()}
+    return checkouts.join(project(days, "customer_id", "day", **past), ["customer_id", "day"])

@@ -49,11 +49,10 @@ def film_recommendations(
     size = F.lit(float(max(history.count(), 1)))
 
     wanted = explode_range(_interests(tasted, size), "position", F.lit(1), F.col("seen") + count)
-    offers = project(
-        wanted.join(_charts(tasted, size), [*_CHART, "position"]), "customer_id", "film_id", score=F.expr("demand * boost")
-    )
+    offers = wanted.join(_charts(tasted, size), [*_CHART, "position"])
+    rented = history.withColumn("rented", F.lit(True))
     films = summarize(
-        stack([offers, history]), ["customer_id", "film_id"], score=F.max("score"), seen=F.count("store_id")
+        stack([offers, rented]), ["customer_id", "film_id"], score=F.expr("max(demand * boost)"), seen=F.count("rented")
     )
     best = top_per_group(films.where("seen = 0"), ["customer_id"], [F.desc("score"), "film_id"], count)
     return best.select("customer_id", "place", "film_id", "score")
@@ -104,16 +103,17 @@ def _charts(tasted: DataFrame, size: Column) -> DataFrame:
 
 
 def _interests(tasted: DataFrame, size: Column) -> DataFrame:
-    """The charts that each customer draws on, with their ``boost`` and at most how many of their films were ``seen``."""
+    """The charts that each customer draws on, with a ``boost`` and at most how many films in it were ``seen``."""
     own = materialize(summarize(tasted, ["customer_id", "store_id", "taste"], seen=F.count("*")))
     by_store = summarize(own, ["customer_id", "store_id"], seen=F.sum("seen"))
     customers = summarize(
         by_store, ["customer_id"], store_id=F.max_by("store_id", F.struct("seen", "store_id")), seen=F.sum("seen")
     ).withColumns({"in_store": F.lit(True), "boost": F.lit(1.0)})
 
+    # There is one share per taste, which bounds the broadcast.
     shares = summarize(own, ["taste"], taste_share=F.sum("seen") / size)
     liking = summarize(own, ["customer_id", "taste"], seen=F.sum("seen")).join(F.broadcast(shares), "taste")
-    boosted = project(liking, "customer_id", "taste", "seen", boost=F.expr(f"1 + seen / ({_PRIOR_FILMS} * taste_share)"))
+    boosted = liking.selectExpr("customer_id", "taste", "seen", f"1 + seen / ({_PRIOR_FILMS} * taste_share) AS boost")
     favourites = top_per_group(boosted, ["customer_id"], [F.desc("seen"), F.desc("boost"), "taste"], _FAVOURITE_TASTES)
     at_home = favourites.join(customers.drop("seen", "boost"), "customer_id")
     return stack([at_home, _keyed(customers, _ANY_TASTE), _keyed(customers, _WHOLE_CHAIN)])

@@ -33,20 +33,25 @@ class Baskets:
 
     def __init__(self, rows: DataFrame, basket: Sequence[str], item: str) -> None:
         """``basket`` names the columns, never null, that the rows of one basket share."""
-        basket = list(basket)
         lines = project(rows, *basket, item=item)
-        crowded = materialize(lines.groupBy(*basket).count().where(f"count > {MAX_ORDINARY_ROWS}").drop("count"))
+        # One row more than an ordinary basket may have is enough to tell a bulk one, which is then read again whole.
+        heads = top_per_group(lines, basket, ["item"], MAX_ORDINARY_ROWS + 1)
+        grouped = summarize(heads, basket, items=F.sort_array(F.collect_set("item")), rows=F.count("*"))
+        is_bulk = F.col("rows") > MAX_ORDINARY_ROWS
+        self._all = materialize(
+            project(grouped, items=F.when(~is_bulk, F.col("items")), basket=F.when(is_bulk, F.struct(*basket)))
+        )
+        self.ordinary = self._all.select("items").dropna()
         self.bulk: DataFrame | None = None
-        if not crowded.isEmpty():
-            in_bulk = lines.join(crowded, basket, "left_semi")
-            self.bulk = materialize(project(in_bulk, basket=F.struct(*basket), item="item").distinct())
-            lines = materialize(lines.join(crowded, basket, "left_anti"))
-        self._crowded = crowded
-        self.ordinary = materialize(summarize(lines, basket, items=F.sort_array(F.collect_set("item"))).select("items"))
+        bulk_baskets = self._all.select("basket").dropna()
+        if not bulk_baskets.isEmpty():
+            in_bulk = project(lines, basket=F.struct(*basket), item="item").join(bulk_baskets, "basket", "left_semi")
+            # Without the hint, ``distinct`` would reuse the join's shuffle and keep a whole basket in one task.
+            self.bulk = materialize(in_bulk.hint("rebalance", "basket", "item").distinct())
 
     def count(self) -> int:
         """The number of baskets."""
-        return self.ordinary.count() + (0 if self.bulk is None else self._crowded.count())
+        return self._all.count()
 
     def item_counts(self) -> DataFrame:
         """For each ``item``, the number of ``baskets`` that hold it."""
@@ -55,7 +60,7 @@ class Baskets:
         return summarize_for_lookup(items, ["item"], baskets=F.count("*"))
 
     def ordinary_pairs(self) -> DataFrame:
-        """Each ``item`` and ``other`` that share ordinary baskets, in both directions, with that number ``together``."""
+        """Each ``item`` and ``other``, in both directions, with the number of ordinary baskets ``together``."""
         firsts = self.ordinary.selectExpr("items", "posexplode(items) AS (position, item)")
         pairs = firsts.selectExpr("item", "explode(slice(items, position + 2, size(items))) AS other")
         counted = summarize(pairs, ["item", "other"], together=F.count("*"))
@@ -65,7 +70,7 @@ class Baskets:
         """For each ``item``, the ``count`` others that share most baskets with it, ties to the lower, by ``place``."""
         candidates = self._pairs_with_bulk()
         if self.bulk is not None:
-            # Partners met only in bulk baskets rank alike for a whole profile. One spare stands in for the item itself.
+            # Partners met only in bulk baskets rank alike for a whole profile; one of them may be the item itself.
             lowest = top_per_group(self._profiles, ["profile"], ["item"], count + 1)
             offered = self._overlaps.join(project(lowest, other_profile="profile", other="item"), "other_profile")
             best = materialize(top_per_group(offered, ["profile"], [F.desc("shared"), "other"], count + 1))
@@ -86,8 +91,10 @@ class Baskets:
         """For each ``item`` that shares a basket, the number of distinct ``partners``."""
         counts = project(self._pairs_with_bulk().where("shared = 0"), "item", partners=F.lit(1))
         if self.bulk is not None:
-            sizes = summarize_for_lookup(project(self._profiles, other_profile="profile"), ["other_profile"], size=F.count("*"))
-            reach = summarize_for_lookup(self._overlaps.join(sizes, "other_profile"), ["profile"], partners=F.sum("size") - 1)
+            others = project(self._profiles, other_profile="profile")
+            sizes = summarize_for_lookup(others, ["other_profile"], size=F.count("*"))
+            met = self._overlaps.join(sizes, "other_profile")
+            reach = summarize_for_lookup(met, ["profile"], partners=F.sum("size") - 1)
             counts = stack([counts, self._profiles.join(reach, "profile").select("item", "partners")])
         return summarize(counts, ["item"], partners=F.sum("partners")).where("partners > 0")
 

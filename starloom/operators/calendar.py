@@ -35,6 +35,6 @@ def fill_missing_days(daily: DataFrame, group: Sequence[str], day: str) -> DataF
     next_day = F.lead(day).over(Window.partitionBy(*group).orderBy(day))
     spans = daily.withColumn("_until", F.coalesce(F.date_sub(next_day, 1), day))
     days = spans.withColumn("_day", F.explode(F.sequence(day, "_until")))
-    values = [name for name in daily.columns if name not in (*group, day)]
     is_given = F.col("_day") == F.col(day)
-    return days.select(*group, F.col("_day").alias(day), *(F.when(is_given, F.col(name)).alias(name) for name in values))
+    values = [F.when(is_given, F.col(name)).alias(name) for name in daily.columns if name not in (*group, day)]
+    return days.select(*group, F.col("_day").alias(day), *values)

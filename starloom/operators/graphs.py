@@ -32,10 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    def order(name: str) -> str:
-        return f"named_struct('hash', xxhash64({name}, {seed}), 'id', {name})"
-
-    offers = edges.selectExpr("explode(array(node, other)) AS node", f"least({order('node')}, {order('other')}) AS best")
+    ranks = [F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("id")) for end in edges.columns]
+    offers = project(edges, node=F.explode(F.array(*edges.columns)), best=F.least(*ranks))
     return summarize(offers, ["node"], component=F.min("best")["id"])
 
 

@@ -16,7 +16,7 @@ from starloom.functions.values import or_zero
 from starloom.operators.aggregates import summarize
 from starloom.operators.projection import project
 from starloom.operators.ranges import explode_range
-from starloom.operators.running import max_before, total, with_running
+from starloom.operators.running import following, max_before, total, with_running
 from starloom.plans.scratch import materialize
 
 
@@ -57,9 +57,9 @@ def overlapping_pairs(periods: DataFrame, group: str, row_id: str) -> DataFrame:
     A null ``end`` is endless. In the order of their starts, the later partners of a period are the unbroken run
     of periods that start before it ends. A sweep finds the bounds of each run, and only real pairs are generated.
     """
-    lasting = periods.where("end IS NULL OR start < end")
     # At one time, ends sort before starts, so periods that only touch are no pair.
-    events = lasting.selectExpr("*", "stack(2, false, start, 1, end IS NULL, end, 0) AS (endless, time, opens)")
+    both_ends = "stack(2, false, start, 1, end IS NULL, end, 0) AS (endless, time, opens)"
+    events = materialize(_overlapping(periods, group, row_id)).selectExpr("*", both_ends)
     swept = with_running(
         events, {"started": total("opens")}, partition_by=[group], order_by=["endless", "time", "opens", row_id]
     )
@@ -69,3 +69,16 @@ def overlapping_pairs(periods: DataFrame, group: str, row_id: str) -> DataFrame:
     of_later = {f"later_{name}": name for name in periods.columns if name != group}
     later = project(runs, group, partner="position", **of_later)
     return earlier.join(later, [group, "partner"]).select(*periods.columns, *of_later)
+
+
+def _overlapping(periods: DataFrame, group: str, row_id: str) -> DataFrame:
+    """The periods, usually few, that overlap any other."""
+    swept = with_running(
+        periods.where("end IS NULL OR start < end"),
+        {"reach": max_before(F.struct(F.isnull("end").alias("endless"), "end")), "next_start": following("start")},
+        partition_by=[group],
+        order_by=["start", row_id],
+    )
+    overlaps_earlier = F.expr("reach.endless OR reach.end > start")
+    overlaps_later = F.expr("next_start IS NOT NULL AND (end IS NULL OR end > next_start)")
+    return swept.where(overlaps_earlier | overlaps_later).select(*periods.columns)

@@ -43,7 +43,7 @@ def _grow_in_place(occurrences: DataFrame) -> DataFrame:
 
 
 def _followers(pairs: DataFrame) -> DataFrame:
-    """Each pair once, leading from the item with fewer partners, so that a bestseller is never tried with all of its."""
+    """Each pair once, led by the item with fewer partners, so that a bestseller has few followers."""
     ranks = summarize_for_lookup(pairs, ["item"], rank=F.struct(F.count("*"), "item"))
     ranked = enrich(enrich(pairs, ranks, "item", "rank"), ranks, {"other": "item"}, {"other_rank": "rank"})
     return project(ranked.where("rank < other_rank"), last="item", item="other")

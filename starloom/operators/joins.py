@@ -115,15 +115,10 @@ def as_of_join(
     holds from the beginning. Both inputs are merged into one timeline per key, so a key with many rows and
     many versions costs their sum, not their product, and is spread over many tasks.
     """
-
-    def timeline(rows: DataFrame, position: tuple[str, str], payload: str, names: Sequence[str]) -> DataFrame:
-        time, tie = position
-        return project(rows, key=on, time=time, is_row=F.lit(payload == "row"), tie=tie, **{payload: F.struct(*names)})
-
-    merged = stack(
-        [timeline(df, at, "row", df.columns), timeline(versions.dropna(subset=on), version_at, "version", columns)]
-    )
+    time, tie = at
+    as_rows = project(versions.dropna(subset=on), on, **dict(zip(at, version_at)), _version=F.struct(*columns))
+    timeline = stack([df, as_rows]).withColumn("_is_row", F.isnull("_version"))
     filled = with_running(
-        merged, {"version": last_known("version")}, partition_by=["key"], order_by=["time", "is_row", "tie"]
+        timeline, {"_version": last_known("_version")}, partition_by=[on], order_by=[time, "_is_row", tie]
     )
-    return filled.where("is_row").select("row.*", "version.*")
+    return filled.where("_is_row").select(*df.columns, "_version.*")

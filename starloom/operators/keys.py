@@ -16,28 +16,35 @@ _POSITION_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
 
 
 def assign_keys(
-    df: DataFrame, name: str, order_by: Sequence[str], start: int = 1, spread_like: DataFrame | None = None
+    df: DataFrame,
+    name: str,
+    order_by: Sequence[str],
+    start: int = 1,
+    *,
+    spread_like: DataFrame | None = None,
+    count_like: DataFrame | None = None,
 ) -> DataFrame:
     """Put a key column first that numbers the rows from ``start``, without gaps, by ``order_by``.
 
-    The rows are shuffled once, into slices of the sort order, and each task numbers its slice from the count
-    of the rows before it. The keys never depend on how the input is laid out, provided that rows which tie
-    in ``order_by`` are equal.
+    The rows are shuffled once, into slices of the sort order, and each task numbers its slice from the count of
+    the rows before it, so they come out sorted by their key. The keys never depend on how the input is laid out,
+    provided that rows which tie in ``order_by`` are equal.
 
-    The order columns of ``df`` are read ahead to size and count the slices. If ``df`` is costly, ``spread_like``
-    names a cheaper frame to take the sample from: the leading order columns, distributed about as in ``df``.
+    ``df`` is read ahead to cut and to count the slices. If it is costly, cheaper frames can stand in:
+    ``spread_like`` holds only leading order columns, distributed about as in ``df``, and ``count_like`` has exactly
+    as many rows as ``df`` for each value of those, as ``df`` does before lookups that repeat no row.
     """
     sampled = df.select(*order_by) if spread_like is None else spread_like
     if sampled.columns != list(order_by[: len(sampled.columns)]):
         raise ValueError(f"spread_like must hold the leading columns of {list(order_by)}")
     slices = Slices.sampled_from(sampled)
-    labelled = slices.label(df)
 
-    sizes = dict(labelled.groupBy(SLICE).count().collect()) if slices.count > 1 else {}
+    counted = df if count_like is None else count_like
+    sizes = dict(slices.label(counted).groupBy(SLICE).count().collect()) if slices.count > 1 else {}
     first_keys = list(accumulate((sizes.get(number, 0) for number in range(slices.count - 1)), initial=start))
     first_key = F.get(F.from_json(F.lit(json.dumps(first_keys)), "array<bigint>"), SLICE)
 
-    in_order = slices.distribute(labelled).sortWithinPartitions(*order_by)
+    in_order = slices.distribute(slices.label(df)).sortWithinPartitions(*order_by)
     others = [other for other in df.columns if other != name]
     return in_order.select((first_key + F.expr(_POSITION_IN_PARTITION)).alias(name), *others)
 

@@ -9,7 +9,7 @@ CHUNK_LENGTH = 10_000
 
 
 def explode_range(df: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
-    """Repeat each row for every integer from ``first`` to ``last``, in the column ``name``; not at all if there is none.
+    """Repeat each row for every integer, if there is any, from ``first`` to ``last``, in the column ``name``.
 
     A long range is cut into chunks that are dealt out to all cores before they grow, so no row expands in one task.
     """

@@ -10,7 +10,7 @@ from starloom.functions.values import sum_money
 from starloom.operators.aggregates import summarize, with_group_totals
 from starloom.operators.graphs import connected_components
 from starloom.operators.joins import enrich
-from starloom.operators.projection import project, stack
+from starloom.operators.projection import project
 from starloom.sources.operational import SourceLike, open_source
 
 
@@ -25,14 +25,17 @@ def people(customers: DataFrame) -> DataFrame:
     by_name = project(
         customers, "customer_id", "address_id", first_name=match_key("first_name"), last_name=match_key("last_name")
     )
-    links = stack(
-        with_group_totals(values.dropna(), values.columns[1:], lowest=F.min("customer_id")).select("customer_id", "lowest")
-        for values in (by_email, by_name)
-    )
+    links = _links_to_lowest(by_email).union(_links_to_lowest(by_name))
     linked = enrich(customers.select("customer_id"), connected_components(links), {"customer_id": "node"}, "component")
     return project(linked, "customer_id", person=F.coalesce("component", "customer_id"))
 
 
+def _links_to_lowest(accounts: DataFrame) -> DataFrame:
+    """Each ``customer_id`` with the lowest one that is equal to it in all other columns, none of them null."""
+    grouped = with_group_totals(accounts.dropna(), accounts.columns[1:], lowest=F.min("customer_id"))
+    return grouped.select("customer_id", "lowest")
+
+
 def duplicate_customer_groups(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Give every account its person's lowest ``customer_id``, number of accounts and total payments."""
     tables = open_source(spark, source)

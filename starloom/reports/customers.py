@@ -54,12 +54,13 @@ def customer_invoices(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 def customer_ledger(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Every payment as a statement line with the customer's running total; a long ledger is spread over many tasks."""
-    lines = with_running(
-        open_source(spark, source).payments.select("payment_id", "customer_id", "payment_date", "amount"),
-        {"line_number": row_number(), "running_total": total("amount"), "previous_payment_date": previous("payment_date")},
-        partition_by=["customer_id"],
-        order_by=["payment_date", "payment_id"],
-    )
+    payments = open_source(spark, source).payments.select("payment_id", "customer_id", "payment_date", "amount")
+    measures = {
+        "line_number": row_number(),
+        "running_total": total("amount"),
+        "previous_payment_date": previous("payment_date"),
+    }
+    lines = with_running(payments, measures, partition_by=["customer_id"], order_by=["payment_date", "payment_id"])
     return lines.withColumns({"amount": money("amount"), "running_total": money("running_total")})
 
 
@@ -112,7 +113,7 @@ def cohort_retention(spark: SparkSession, source: SourceLike, calendar: Period =
     rentals = open_source(spark, source).rentals.where(calendar.contains("rental_date"))
     # The months of the calendar bound both the set per customer and the map per cohort.
     customers = summarize(rentals, ["customer_id"], months=F.collect_set(month_index("rental_date")))
-    visits = customers.selectExpr("array_min(months) AS cohort", "months").selectExpr("cohort", "explode(months) AS month")
+    visits = customers.withColumn("cohort", F.array_min("months")).withColumn("month", F.explode("months"))
     cells = summarize(visits, ["cohort", "month"], customers=F.count("*"))
     cohorts = summarize(cells, ["cohort"], active=F.map_from_entries(F.collect_list(F.struct("month", "customers"))))
     months = cohorts.withColumn("month", F.explode(F.sequence("cohort", month_index(day_literal(calendar.last_day)))))

@@ -9,7 +9,7 @@ from starloom.functions.dates import Period, date_names, day_of, month_index, pe
 from starloom.functions.values import money, share, sum_money
 from starloom.operators.aggregates import count_masked, id_block, id_mask, summarize, with_group_totals
 from starloom.operators.calendar import fill_missing_days
-from starloom.operators.joins import enrich
+from starloom.operators.joins import Hop, enrich, flatten
 from starloom.operators.projection import fill_defaults, project
 from starloom.sources.operational import Source, SourceLike, open_source
 from starloom.sources.views import payments_with_copy
@@ -78,23 +78,24 @@ def revenue_by_geography(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Revenue by the customer's city, rolled up to countries and the whole chain. Unknown places are a null group."""
     tables = open_source(spark, source)
     # A customer lives in one city, so after this step customers can be added up instead of counted distinct.
-    customers = summarize(tables.payments, ["customer_id"], payments=F.count("*"), revenue=F.sum("amount"))
-    homes = enrich(enrich(customers, tables.customers, "customer_id", "address_id"), tables.addresses, "address_id", "city_id")
-    per_city = summarize(homes, ["city_id"], payments=F.sum("payments"), customers=F.count("*"), revenue=F.sum("revenue"))
-
-    cities = enrich(tables.cities, tables.country, {"country_id": "lookup_id"}, {"country": "name"})
-    placed = enrich(per_city.withColumnRenamed("city_id", "given_city_id"), cities, {"given_city_id": "city_id"}, cities.columns)
-    levels = placed.rollup("country_id", "city_id").agg(
-        F.expr("element_at(array('city', 'country', 'total'), grouping(country_id) + grouping(city_id) + 1) AS geo_level"),
+    customers = summarize(
+        tables.payments, ["customer_id"], payment_count=F.count("*"), customer_count=F.lit(1), revenue=F.sum("amount")
+    )
+    totals = {name: F.sum(name) for name in ("payment_count", "customer_count")} | {"revenue": sum_money("revenue")}
+    homes = [Hop(tables.customers, "customer_id", []), Hop(tables.addresses, "address_id", {"home_id": "city_id"})]
+    per_city = summarize(flatten(customers, homes), ["home_id"], **totals)
+
+    places = [
+        Hop(tables.cities, {"home_id": "city_id"}, ["city_id", "city", "country_id"]),
+        Hop(tables.country, {"country_id": "lookup_id"}, {"country": "name"}),
+    ]
+    rolled_up = flatten(per_city, places).rollup("country_id", "city_id")
+    return rolled_up.agg(
+        F.expr("CASE grouping_id() WHEN 0 THEN 'city' WHEN 1 THEN 'country' ELSE 'total' END AS geo_level"),
         F.expr("if(country_id IS NULL, NULL, max(country)) AS country"),
         F.expr("if(city_id IS NULL, NULL, max(city)) AS city"),
-        F.sum("payments").alias("payment_count"),
-        F.sum("customers").alias("customer_count"),
-        sum_money("revenue").alias("revenue"),
-    )
-    return levels.select(
-        "geo_level", "country_id", "city_id", "country", "city", "payment_count", "customer_count", "revenue"
-    )
+        *(total.alias(name) for name, total in totals.items()),
+    ).select("geo_level", "country_id", "city_id", "country", "city", *totals)
 
 
 def revenue_cube(spark: SparkSession, source: SourceLike) -> DataFrame:

@@ -5,7 +5,9 @@ WITH busy AS (
     WHERE year(payment_date) BETWEEN 2005 AND 2026
     GROUP BY ALL
 ), days AS (
-    SELECT store_id, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM busy GROUP BY store_id
+    SELECT store_id, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day
+    FROM busy
+    GROUP BY store_id
 ), series AS (
     SELECT d.store_id, d.day AS payment_day, coalesce(revenue, 0)::DECIMAL(18,2) AS revenue
     FROM days d LEFT JOIN busy b ON b.store_id IS NOT DISTINCT FROM d.store_id AND b.day = d.day

@@ -74,7 +74,8 @@ def rental_wide_export(
 
     # The joins that may shuffle come first, while the rows are still narrow.
     wide = enrich(star["fact_rental"], takings, "rental_key", ["paid", "last_paid"])
-    wide = enrich(wide, star["dim_customer"], "customer_key", {"customer_id": "customer_id", "customer_country": "country"})
+    of_customer = {"customer_id": "customer_id", "customer_country": "country"}
+    wide = enrich(wide, star["dim_customer"], "customer_key", of_customer)
     wide = enrich(wide, star["dim_film"], "film_key", ["title", "category_name"])
     wide = enrich(wide, star["dim_store"], "store_key", {"store_id": "store_id", "store_city": "city"})
     wide = enrich(wide, star["dim_staff"], "staff_key", "staff_id")

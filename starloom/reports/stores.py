@@ -28,7 +28,8 @@ def store_performance(spark: SparkSession, source: SourceLike) -> DataFrame:
         revenue=F.sum("revenue"),
     )
     stock = summarize(tables.inventory, ["store_id"], copy_count=F.count("*"))
-    parts = enrich(stack([trade, stock, tables.stores.select("store_id")]), tables.stores, "store_id", {"listed": "store_id"})
+    listed = tables.stores.select("store_id")
+    parts = enrich(stack([trade, stock, listed]), listed, "store_id", {"listed": "store_id"})
 
     sums = {name: F.sum(name) for name in ("copy_count", "rental_count", "open_count", "payment_count", "revenue")}
     blocks = summarize(parts, [F.col("listed").alias("store_id"), "block"], customers=F.bit_or("customers"), **sums)

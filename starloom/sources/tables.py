@@ -15,6 +15,7 @@ from starloom.operators.key_filters import having_keys, lacking_keys
 from starloom.operators.keys import highest_key
 from starloom.operators.projection import no_rows, stack
 from starloom.operators.ranking import latest_per_key
+from starloom.plans.scratch import materialized
 from starloom.sources.files import CommitLog, Location, Record
 
 _DATA_PREFIX = "rows-"
@@ -204,10 +205,21 @@ class KeyedTable(StoredTable):
         if len(self._state["folders"]) > self.MAX_CHANGE_FOLDERS + 1:
             self._compact()
 
-    def combined(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
-        """For each key of ``rows``, the ``aggregates`` over those rows and the stored one: a merge, ready to upsert."""
-        both = stack([self.rows_for(rows), rows]) if self._state["folders"] else rows
-        return summarize(both, self.key, **aggregates)
+    def combined(self, rows: DataFrame, keys: DataFrame | None = None, **aggregates: Column) -> DataFrame:
+        """For each key of ``rows``, the ``aggregates`` over those rows and the stored one, ready to upsert.
+
+        If ``rows`` is costly, ``keys`` names a cheaper frame with the same keys.
+        """
+        stored = self.rows_for(rows if keys is None else keys)
+        return summarize(stack([stored, rows]), self.key, **aggregates)
+
+    def accumulate(self, subtotals: DataFrame, batch: int, **aggregates: Column) -> None:
+        """Fold one batch's ``subtotals``, a row per key, into the stored totals."""
+        if not self.exists:
+            self.upsert(subtotals, batch)
+            return
+        with materialized(subtotals) as rows:
+            self.upsert(self.combined(rows, **aggregates), batch)
 
     def _compact(self) -> None:
         base, *changes = self._state["folders"]

@@ -12,7 +12,7 @@ from starloom.operators.aggregates import summarize
 from starloom.operators.joins import enrich
 from starloom.operators.key_filters import StandingTable
 from starloom.operators.projection import project, stack
-from starloom.plans.scratch import materialize, materialized
+from starloom.plans.scratch import materialize
 from starloom.sources.operational import Source
 from starloom.sources.tables import KeyedTable, StoredTable
 from starloom.streaming.job import StreamJob
@@ -61,9 +61,7 @@ class StoreRevenueStream(StreamJob):
             payment_count=F.count("*"),
             revenue=sum_money("amount"),
         )
-        with materialized(hours) as of_batch:
-            totals = self._totals.combined(of_batch, payment_count=F.sum("payment_count"), revenue=sum_money("revenue"))
-            self._totals.upsert(totals, batch)
+        self._totals.accumulate(hours, batch, payment_count=F.sum("payment_count"), revenue=sum_money("revenue"))
 
     def result(self) -> DataFrame:
         """One row per store and hour with payments; those without a store form a null store."""

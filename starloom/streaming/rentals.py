@@ -99,15 +99,18 @@ class OverdueAlertStream(StreamJob):
         clock = events.agg(F.greatest(F.max("rental_date"), F.max("return_date"), earlier).cast("string")).first()[0]
 
         deadline = plus_days("rental_date", F.col("rental_duration") + 1)
-        incomplete = F.expr("rental_date IS NULL OR return_date IS NULL")
-        watched = self._watched.read().where(incomplete)
+        # A rental that came back exactly at its deadline still waits for the clock to pass that.
+        unsettled = F.expr(
+            "rental_date IS NULL OR return_date IS NULL OR (return_date >= deadline AND alerted_in IS NULL)"
+        )
+        watched = self._watched.read().where(unsettled)
         parts = stack([watched, _checkouts(events, self._copies).withColumn("deadline", deadline), _returns(events)])
         rentals = summarize(parts, ["rental_id"], **{name: F.max(name) for name in watched.columns[1:]})
 
         passed = F.col("deadline") < instant(clock) if clock else F.lit(False)
         due = passed & F.expr("return_date IS NULL OR return_date >= deadline")
         marked = rentals.withColumn("alerted_in", F.coalesce("alerted_in", F.when(due, batch)))
-        self._watched.replace(marked.where(incomplete | (F.col("alerted_in") == batch)), batch, clock=clock)
+        self._watched.replace(marked.where(unsettled | (F.col("alerted_in") == batch)), batch, clock=clock)
 
 
 class ShelfAvailabilityStream(StreamJob):

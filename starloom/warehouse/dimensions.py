@@ -102,11 +102,8 @@ def described(spec: TableSpec, source: Source, rows: DataFrame | None = None) ->
 def dimension_rows(spec: TableSpec, source: Source, rows: DataFrame | None = None) -> DataFrame:
     """The complete rows of a dimension, built from its members or from other ``rows`` like them."""
     rows = members(spec, source) if rows is None else rows
-    key, business_key = spec.primary_key, spec.business_key
-    if spec is DIM_FILM:
-        # Every category link takes a key, so films are numbered after their joins; others need not wait for them.
-        order = [business_key, "category_id"]
-        keyed = assign_keys(described(spec, source, rows), key, order, spread_like=rows.select(business_key))
-    else:
-        keyed = described(spec, source, assign_keys(rows, key, [business_key]))
+    ids = rows.select(spec.business_key)
+    # Every category link of a film takes a key; the other dimensions have exactly one row per member.
+    order, count_like = ([*ids.columns, "category_id"], None) if spec is DIM_FILM else (ids.columns, ids)
+    keyed = assign_keys(described(spec, source, rows), spec.primary_key, order, spread_like=ids, count_like=count_like)
     return fill_defaults(keyed.select(*spec.columns), DEFAULTS[spec])

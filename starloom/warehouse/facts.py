@@ -32,13 +32,13 @@ from starloom.warehouse.schema import (
 
 Parents = Mapping[str, DataFrame]
 
-VERDICT = "verdict"
-"""If a dimension has this column, the facts get that of their parent row too, which saves a join to check them."""
+IS_REJECTED = "is_rejected"
+"""If a dimension has this flag, facts take it along with the key, which saves a second join to check them."""
 
 
-def parent_verdict(dimension: TableSpec) -> str:
-    """The column in which a fact holds the verdict on its row of a dimension; null if it fell back."""
-    return f"{dimension.name}_{VERDICT}"
+def parent_is_rejected(dimension: TableSpec) -> str:
+    """The column in which a fact holds that flag of its row in a dimension; it is null if the key fell back."""
+    return f"{dimension.name}_{IS_REJECTED}"
 
 
 def rental_times() -> dict[str, Column]:
@@ -56,13 +56,11 @@ def late_return_flag() -> Column:
 
 
 def rental_rows(
-    rentals: DataFrame, inventory: DataFrame, parents: Parents, film_keys: OnDuplicate = "fanout", first_key: int = 1
+    rentals: DataFrame, inventory: DataFrame, parents: Parents, film_keys: OnDuplicate = "fanout"
 ) -> DataFrame:
     """The rows of ``fact_rental``, numbered by rental and film key. A rental's store is that of its copy."""
-    of_copies = _with_copy_keys(rentals, inventory, parents, film_keys)
-    # Only the film lookup changes the number of rows, so counting them for the keys need not repeat the others.
-    numbered = assign_keys(of_copies, "rental_key", ["rental_id", "film_key"], first_key, rentals.select("rental_id"))
-    return _declared(_with_people_keys(numbered, parents), FACT_RENTAL)
+    repeated = _with_copy_keys(rentals, inventory, parents, film_keys)
+    return _completed(FACT_RENTAL, rentals, repeated, "film_key", parents)
 
 
 def with_fact_columns(rentals: DataFrame, inventory: DataFrame, parents: Parents) -> DataFrame:
@@ -86,11 +84,23 @@ def payment_rows(
         payment_date_key=date_key("payment_date"),
         amount=payments["amount"].cast(MONEY),
     )
-    linked = lookup_key(paid, parents[FACT_RENTAL.name], "rental_id", "rental_key", default=None)
+    repeated = lookup_key(paid, parents[FACT_RENTAL.name], "rental_id", "rental_key", default=None)
+    return _completed(FACT_PAYMENT, payments, repeated, "rental_key", parents, first_key)
+
+
+def _completed(
+    spec: TableSpec, source_rows: DataFrame, repeated: DataFrame, repeated_by: str, parents: Parents, first_key: int = 1
+) -> DataFrame:
+    """Add the customer, clerk and primary keys. Numbering comes last, so that the files are sorted by id."""
     numbered = assign_keys(
-        linked, "payment_key", ["payment_id", "rental_key"], first_key, payments.select("payment_id")
+        _with_people_keys(repeated, parents),
+        spec.primary_key,
+        [spec.business_key, repeated_by],
+        first_key,
+        spread_like=source_rows.select(spec.business_key),
+        count_like=repeated,
     )
-    return _declared(_with_people_keys(numbered, parents), FACT_PAYMENT)
+    return numbered.select(*spec.columns, *(name for name in numbered.columns if name.endswith(IS_REJECTED)))
 
 
 def _with_copy_keys(rentals: DataFrame, inventory: DataFrame, parents: Parents, film_keys: OnDuplicate) -> DataFrame:
@@ -114,10 +124,6 @@ def _with_key(
 ) -> DataFrame:
     dimension = parents[spec.name]
     carry = {name: name for name in attributes}
-    if VERDICT in dimension.columns:
-        carry[parent_verdict(spec)] = VERDICT
+    if IS_REJECTED in dimension.columns:
+        carry[parent_is_rejected(spec)] = IS_REJECTED
     return lookup_key(df, dimension, spec.business_key, spec.primary_key, FALLBACK_KEY, on_duplicate, carry)
-
-
-def _declared(df: DataFrame, spec: TableSpec) -> DataFrame:
-    return df.select(*spec.columns, *(name for name in df.columns if name.endswith(f"_{VERDICT}")))

@@ -51,7 +51,8 @@ def assert_matches_sql(df: DataFrame, sql: str, folder: str | Path) -> None:
     with connect(folder) as connection:
         expected = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(each), str(each).lower()) for each in expected.types]
-        assert df.dtypes == list(zip(expected.columns, types)), f"found {df.dtypes}, expected {expected.columns} {types}"
+        columns = list(zip(expected.columns, types))
+        assert df.dtypes == columns, f"found {df.dtypes}, expected {columns}"
         assert_same_rows(rows_of(df), in_order(expected.fetchall()))
 
 

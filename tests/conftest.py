@@ -16,7 +16,7 @@ from tests.tables import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session in a zone with daylight saving, on which no result may depend."""
+    """A session that tries a task twice, in a zone with daylight saving, on which no result may depend."""
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
@@ -24,7 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[8]", settings)
+    session = build_session("local[8,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -46,7 +46,8 @@ def odd_rows(seed: int) -> Rows:
     """All operational tables."""
     draw = _Draw(seed)
     lookups = _lookups()
-    cities = [(each, draw.one("Port", "Port", "Vale", "Ford", "c" * 51), draw.one(1, 1, 1, 1, 2, 2, 3, 4)) for each in range(8)]
+    city_names = ("Port", "Port", "Vale", "Ford", "c" * 51)
+    cities = [(each, draw.choice(city_names), draw.one(1, 1, 1, 1, 2, 2, 3, 4)) for each in range(8)]
     addresses = [
         (each, draw.one('1, "Elm" St', "2 Oak St"), draw.one("North", "West", "", None), draw.link(cities))
         for each in draw.ids(14)
@@ -154,7 +155,8 @@ def _payments(draw: _Draw, rentals: list[tuple], customers: list[tuple], staff:
     for payment_id in draw.ids(420):
         rental_id, taken, _, customer_id, _, staff_id, _ = draw.one(rentals[0], *draw.sample(rentals, 3))
         if draw.random() < 0.25:
-            rental_id, customer_id, staff_id = draw.one(None, None, _MISSING, rental_id), draw.link(customers), draw.link(staff)
+            rental_id = draw.one(None, None, _MISSING, rental_id)
+            customer_id, staff_id = draw.link(customers), draw.link(staff)
         paid = taken + draw.one(1, 1, 1, -1) * draw.span()
         payments.append((payment_id, customer_id, staff_id, rental_id, draw.choice(_AMOUNTS), paid, draw.time()))
     return payments

@@ -77,7 +77,8 @@ def write_tables(folder: Path, tables: Rows) -> str:
     """Write every operational table, without rows unless given, and return the folder. Times and money may be text."""
     folder.mkdir(exist_ok=True)
     for name in COLUMNS.keys() - LOOKUP_KINDS:
-        schema = pa.schema((column, _TYPES[kind]) for column, kind in re.findall(r"(\w+) (\S+?)(?:, |$)", COLUMNS[name]))
+        columns = re.findall(r"(\w+) (\S+?)(?:, |$)", COLUMNS[name])
+        schema = pa.schema((column, _TYPES[kind]) for column, kind in columns)
         rows = [dict(zip(schema.names, map(_typed, row, schema.types), strict=True)) for row in tables.get(name, [])]
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
     return str(folder)

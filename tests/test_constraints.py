@@ -37,7 +37,8 @@ def parents(spark):
 
 
 def test_conform_matches_by_name_and_fills_only_omitted_columns(spark):
-    batch = spark.createDataFrame([(float("nan"), "x", "a", f"{2**53 + 1}.0")], "shelf double, extra string, label string, box string")
+    row = (float("nan"), "x", "a", f"{2**53 + 1}.0")
+    batch = spark.createDataFrame([row], "shelf double, extra string, label string, box string")
     once = conform(batch, BOXES.fields)
     assert once.schema.simpleString() == BOXES.schema.simpleString()
     assert rows_of(once) == rows_of(conform(once, BOXES.fields)) == [(2**53 + 1, "a", None, 0)]

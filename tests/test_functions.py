@@ -34,7 +34,8 @@ def test_elapsed_time_equals_pythons_across_daylight_saving(spark):
 
 
 def test_calendar_attributes_of_an_hour_that_the_session_zone_skips(spark):
-    times = spark.createDataFrame([("2026-03-08 02:30:01",), (None,)], "t string").select(dates.as_timestamp("t").alias("t"))
+    texts = spark.createDataFrame([("2026-03-08 02:30:01",), (None,)], "t string")
+    times = texts.select(dates.as_timestamp("t").alias("t"))
     attributes = [*dates.date_parts("t").values(), *dates.date_names("t").values()]
     found = times.select(dates.date_key("t"), dates.hour_start("t").cast("string"), *attributes).collect()
     assert list(map(tuple, found)) == [(20260308, "2026-03-08 02:00:00", 8, 3, 1, 2026, "Sunday", "March"), (None,) * 8]
@@ -54,7 +55,8 @@ def test_period():
 
 
 def test_strip_text_removes_what_python_strips(spark):
-    padding = [chr(point) for point in range(sys.maxunicode) if chr(point).isspace()] + ["\N{ZERO WIDTH SPACE}", "﻿"]
+    padding = [chr(point) for point in range(sys.maxunicode) if chr(point).isspace()]
+    padding += ["\N{ZERO WIDTH SPACE}", "\N{ZERO WIDTH NO-BREAK SPACE}"]
     texts = [f"{each}{each}a{each}b{each}" for each in padding]
     assert evaluate(spark, "t string", [(text,) for text in texts], strip_text("t")) == [text.strip() for text in texts]
 

@@ -47,7 +47,8 @@ def test_a_stopped_payment_run_shows_no_rows_and_uses_no_keys(spark, tmp_path):
     fact().write(source.payments)
     assert fact().read().isEmpty()
     fact().load(source.payments)
-    assert rows_of(fact().read().select("payment_key", "payment_id", "load_run")) == [(n, 20 + n, 2) for n in range(1, 6)]
+    stored = fact().read().select("payment_key", "payment_id", "load_run")
+    assert rows_of(stored) == [(key, 20 + key, 2) for key in range(1, 6)]
 
 
 def test_merged_rentals_keep_their_keys(spark, tmp_path):

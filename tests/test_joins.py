@@ -67,10 +67,9 @@ def test_key_filters_match_null_with_null(copies, film_keys, monkeypatch, limit)
 @pytest.mark.usefixtures("tiny_limits")
 def test_as_of_join_takes_the_version_in_force_even_if_it_holds_null(spark):
     rows = spark.createDataFrame([(1, 4, 1), (1, 5, 2), (1, 9, 3), (2, 9, 4), (None, 9, 5)], "who int, at int, id int")
-    versions = spark.createDataFrame(
-        [(1, None, None, "first"), (1, 5, 8, "won"), (1, 5, 7, "lost"), (1, 8, 1, None), (2, 10, 1, "late"), (None, 0, 1, "x")],
-        "who int, since int, edit int, state string",
-    )
+    edits = [(1, None, None, "first"), (1, 5, 8, "won"), (1, 5, 7, "lost"), (1, 8, 1, None)]
+    edits += [(2, 10, 1, "too late"), (None, 0, 1, "nobody's")]
+    versions = spark.createDataFrame(edits, "who int, since int, edit int, state string")
     found = joins.as_of_join(rows, versions, "who", ("at", "id"), ("since", "edit"), ["state"])
     assert rows_of(found.select("id", "state")) == [(1, "first"), (2, "won"), (3, None), (4, None), (5, None)]
 

@@ -18,13 +18,15 @@ from tests.comparison import assert_matches_sql, connect
 
 RENTALS = f"({expected_sql('rentals_with_copy')})"
 PAYMENTS = f"({expected_sql('payments_with_copy')})"
-HISTORY = f"SELECT DISTINCT customer_id, film_id FROM {RENTALS} JOIN films USING (film_id) WHERE rental_date < '2026-07-01'"
+HISTORY = f"""SELECT DISTINCT customer_id, film_id FROM {RENTALS} JOIN films USING (film_id)
+              WHERE rental_date < '2026-07-01'"""
 
 # For each model: its prediction, and the SQL of all its other columns.
 CASES = {
     late_return_model: (
         "probability",
-        f"""SELECT rental_id, (days_out > rental_duration)::INT AS is_late_return FROM {RENTALS} JOIN films USING (film_id)
+        f"""SELECT rental_id, (days_out > rental_duration)::INT AS is_late_return
+            FROM {RENTALS} JOIN films USING (film_id)
             WHERE return_date IS NOT NULL AND rental_date >= '2026-01-01'""",
     ),
     customer_churn_model: (
@@ -56,8 +58,8 @@ def sample(request, samples):
 
 
 def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
-    positives = outcomes.sum()
-    return (scores.rank()[outcomes == 1].sum() - positives * (positives + 1) / 2) / positives / (len(outcomes) - positives)
+    ranks = scores.rank()
+    return 0.5 + (ranks[outcomes == 1].mean() - ranks[outcomes == 0].mean()) / len(ranks)
 
 
 def altered(source, folder, table: str, sql: str) -> str:
@@ -108,11 +110,12 @@ def test_a_rentals_own_return_does_not_move_its_probability(spark, samples, tmp_
     ids = [each for (each,) in connect(source).execute(f"SELECT rental_id FROM rentals WHERE {recent}").fetchall()]
 
     def probabilities(folder: str) -> dict[int, float]:
-        return {row.rental_id: row.probability for row in late_return_model(spark, folder).collect() if row.rental_id in ids}
+        scored = late_return_model(spark, folder).collect()
+        return {row.rental_id: row.probability for row in scored if row.rental_id in ids}
 
     expected = probabilities(source)
-    assert len(expected) > 10
-    assert probabilities(altered(source, tmp_path, "rentals", f"SELECT * REPLACE ({early}) FROM rentals")) == pytest.approx(expected)
+    changed = altered(source, tmp_path, "rentals", f"SELECT * REPLACE ({early}) FROM rentals")
+    assert len(expected) > 10 and probabilities(changed) == pytest.approx(expected)
 
 
 def test_late_returns_are_ranked_and_calibrated(spark, sample):
@@ -182,5 +185,5 @@ def test_recommendations_beat_the_bestsellers(spark, sample):
     bestsellers = history.groupby("film_id").size().sort_values(ascending=False, kind="stable").index.to_numpy()
     returning = seen.keys() & later.keys()
     hits = sum(bool(offered.get(each, set()) & later[each]) for each in returning)
-    naive = sum(bool(set(bestsellers[~np.isin(bestsellers, list(seen[each]))][:10]) & later[each]) for each in returning)
-    assert hits >= 1.1 * naive
+    naive = {each: set(bestsellers[~np.isin(bestsellers, list(seen[each]))][:10]) for each in returning}
+    assert hits >= 1.1 * sum(bool(naive[each] & later[each]) for each in returning)

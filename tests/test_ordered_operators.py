@@ -20,7 +20,8 @@ pytestmark = pytest.mark.usefixtures("tiny_limits")
 def events():
     draw = random.Random(0)
     groups = ["hot"] * 6 + [None, "", "a", 'quote"', "é", "😀"]
-    return [(draw.choice(groups), draw.choice([None, -1, 0, 2**62]), each, draw.choice([None, -2, 5])) for each in range(400)]
+    times, values = [None, -1, 0, 2**62], [None, -2, 5]
+    return [(draw.choice(groups), draw.choice(times), each, draw.choice(values)) for each in range(400)]
 
 
 def frame(spark, events):
@@ -70,7 +71,8 @@ def test_running_measures_equal_plain_windows(spark, events, monkeypatch, group)
 
 def test_one_group_is_spread_over_all_cores(spark):
     ledger = spark.range(20_000).selectExpr("id", "1 AS customer", "TIMESTAMP_NTZ '2026-03-08 02:30:00.000001' AS time")
-    lines = running.with_running(ledger, {"line": running.row_number()}, partition_by=["customer"], order_by=["time", "id"])
+    measures = {"line": running.row_number()}
+    lines = running.with_running(ledger, measures, partition_by=["customer"], order_by=["time", "id"])
     per_task = lines.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count_if(F.col("line") > 0))
     assert max(rows for _, rows in per_task.collect()) < 20_000 / 5
 

@@ -22,8 +22,9 @@ NOTES = TableSpec("notes", (Field("key", LongType()), Field("id", LongType()), F
 
 def test_a_failed_replace_leaves_the_earlier_rows(spark, tmp_path):
     StoredTable(spark, str(tmp_path)).replace(spark.range(2))
+    failing = spark.range(9).selectExpr("if(id = 8, raise_error('broken row'), id) AS id")
     with pytest.raises(Exception, match="broken row"):
-        StoredTable(spark, str(tmp_path)).replace(spark.range(9).selectExpr("if(id = 8, raise_error('broken row'), id) id"))
+        StoredTable(spark, str(tmp_path)).replace(failing)
     assert rows_of(StoredTable(spark, str(tmp_path)).read()) == [(0,), (1,)]
 
 

@@ -8,10 +8,11 @@ from decimal import Decimal as D
 import pytest
 
 from starloom.functions.dates import Period
+from starloom.quality.rejections import rejected_rows
 from starloom.sources.operational import open_source
 from starloom.warehouse import loading
 from starloom.warehouse.publishing import LoadRefused, Warehouse, control_totals
-from starloom.warehouse.refresh import Refresh, full_refresh, load_strictly, refresh, rejected_rows
+from starloom.warehouse.refresh import Refresh, full_refresh, load_strictly, refresh
 from starloom.warehouse.schema import DIM_CUSTOMER, FACT_PAYMENT, FACT_RENTAL, TABLES
 from tests.comparison import rows_of
 from tests.tables import SMALL_CHAIN, with_rows, write_tables
@@ -48,8 +49,6 @@ EXPECTED = {
     ],
 }
 
-HOMELESS_CUSTOMER = (40, "Di", "Oz", None, 1, 99)
-
 
 @pytest.fixture(scope="module")
 def clean_source(tmp_path_factory):
@@ -109,13 +108,15 @@ def test_a_rental_outside_the_calendar_does_not_take_its_payments_along(spark, c
 
 
 def test_a_null_required_id_fails_the_load(spark, tmp_path):
-    source = write_tables(tmp_path, with_rows(SMALL_CHAIN, rentals=[(17, "2026-01-01", 1, None, None, 5, "2026-01-01")]))
+    anonymous = (17, "2026-01-01", 1, None, None, 5, "2026-01-01")
+    source = write_tables(tmp_path, with_rows(SMALL_CHAIN, rentals=[anonymous]))
     with pytest.raises(Exception, match="required id customer_id is null"):
         loading.fact_rental(spark, source)
 
 
-def test_a_second_refresh_replaces_the_first_and_a_refused_one_changes_nothing(spark, tmp_path, clean_source, warehouse):
-    dirty = write_tables(tmp_path / "dirty", with_rows(SMALL_CHAIN, customers=[HOMELESS_CUSTOMER, (2**40, "E", "F", None, 1, 1)]))
+def test_a_refresh_replaces_the_last_unless_it_is_refused(spark, tmp_path, clean_source, warehouse):
+    without_address, beyond_id_range = (40, "Di", "Oz", None, 1, 99), (2**40, "Em", "Fa", None, 1, 1)
+    dirty = write_tables(tmp_path / "dirty", with_rows(SMALL_CHAIN, customers=[without_address, beyond_id_range]))
     path, clean = str(tmp_path / "warehouse"), rows_of(control_totals(warehouse.published().tables()))
     full_refresh(spark, dirty, path)
     full_refresh(spark, clean_source, path)
