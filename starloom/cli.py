@@ -10,7 +10,7 @@ from datetime import date
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.dates import Period
 from starloom.jobs import JOBS, Job
@@ -18,26 +18,42 @@ from starloom.session import build_session
 from starloom.sources.jdbc import Database
 from starloom.sources.operational import SINGULAR_NAMES, Source
 from starloom.sources.stores import FolderStore
+from starloom.warehouse.database import database_totals, refresh_database
 
 _READERS = {Period: Period.parse, date: date.fromisoformat, int: int, float: float}
+_TO_DATABASE = "refresh_database"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show its result or write it as Parquet."""
     chosen = _parser().parse_args(arguments)
-    spark = build_session()
-    job = JOBS[chosen.job]
-    result = job(spark, _source(spark, chosen), **{name: getattr(chosen, name) for name in _defaults(job)})
+    result = _run(build_session(), chosen)
     if chosen.output:
         result.write.parquet(chosen.output)
     else:
         result.show(chosen.show, truncate=False)
 
 
+def _run(spark: SparkSession, chosen: argparse.Namespace) -> DataFrame:
+    is_database = chosen.source.startswith("jdbc:")
+    store = _database(spark, chosen.source, chosen.jdbc_options) if is_database else FolderStore(spark, chosen.source)
+    source = Source(store, SINGULAR_NAMES if chosen.singular_names else None)
+    if chosen.job == _TO_DATABASE:
+        target = _database(spark, chosen.target_url, chosen.target_options or chosen.jdbc_options)
+        refresh_database(source, target, chosen.calendar, chosen.staging, chosen.strict)
+        return database_totals(target)
+    job = JOBS[chosen.job]
+    return job(spark, source, **{name: getattr(chosen, name) for name in _defaults(job)})
+
+
+def _database(spark: SparkSession, url: str, options: Path | None) -> Database:
+    return Database(spark, url, json.loads(options.read_text()) if options else None)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starloom", description="Build and query the rental warehouse.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in {_TO_DATABASE: refresh_database, **JOBS}.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.add_argument("source", help="the folder of the operational tables, or a JDBC URL")
@@ -45,6 +61,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--singular-names", action="store_true", help="the tables are called rental, film, ...")
         command.add_argument("--output", help="a new path to write the result to")
         command.add_argument("--show", type=int, default=20, help="rows to print if there is no --output")
+        if name == _TO_DATABASE:
+            command.add_argument("target_url", help="the JDBC URL of the warehouse database")
+            command.add_argument("--target-options", type=Path, help="its options, if they differ from the source's")
         for option, default in _defaults(job).items():
             flag = f"--{option.replace('_', '-')}"
             command.add_argument(flag, default=default, help="default: %(default)s", **_read_like(default))
@@ -61,11 +80,3 @@ def _read_like(default: Any) -> dict[str, Any]:
     if isinstance(default, tuple):
         return {"nargs": "*", **_read_like(default[0])}
     return {"type": _READERS.get(type(default), str)}
-
-
-def _source(spark: SparkSession, chosen: argparse.Namespace) -> Source:
-    names = SINGULAR_NAMES if chosen.singular_names else None
-    if not chosen.source.startswith("jdbc:"):
-        return Source(FolderStore(spark, chosen.source), names)
-    options = json.loads(chosen.jdbc_options.read_text()) if chosen.jdbc_options else None
-    return Source(Database(spark, chosen.source, options), names)

@@ -70,8 +70,3 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
 def share(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part`` over ``whole``, null unless the whole is positive (refunds can make it negative)."""
     return F.when(column(whole) > 0, ratio(part, whole))
-
-
-def names_where(conditions: dict[str, Column]) -> Column:
-    """An array of the names whose condition is true, in the order given."""
-    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))

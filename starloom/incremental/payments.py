@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -109,24 +108,18 @@ def _end_of_run(payments: DataFrame, since: str | None, until: Time | None) -> s
     return payments.agg((F.greatest(end, instant(since)) if since else end).cast("string")).first()[0]
 
 
-def fact_payment_incremental(
-    spark: SparkSession,
-    source: SourceLike,
-    target: str | None = None,
-    cutoffs: Sequence[date] = (date(2026, 1, 1), date(2026, 12, 1)),
-    interrupt_run: int | None = 2,
+def load_new_payments(
+    spark: SparkSession, source: SourceLike, target: str | None = None, until: Time | None = None
 ) -> DataFrame:
-    """Load the payment fact in one run per cutoff and a last run for the rest.
+    """Append to the stored payment fact what has arrived since its last run and before ``until``.
 
-    To rehearse a restart, the run ``interrupt_run`` is first stopped between writing and recording its rows.
+    Keys are positions by id, which stay valid while new customers, clerks and rentals get higher ids and none is
+    removed. Otherwise give ``PaymentFact`` the keys of tables that are merged rather than rebuilt.
     """
     tables = open_source(spark, source)
-    path, keys = target or scratch_folder(spark, "payments"), PaymentKeys.numbered_by_id(spark, tables)
-    for number, until in enumerate([*cutoffs, None], start=1):
-        if number == interrupt_run:
-            PaymentFact(spark, path, keys).write(tables.payments, until)
-        PaymentFact(spark, path, keys).load(tables.payments, until)
-    return PaymentFact(spark, path, keys).read()
+    fact = PaymentFact(spark, target or scratch_folder(spark, "payments"), PaymentKeys.numbered_by_id(spark, tables))
+    fact.load(tables.payments, until)
+    return fact.read()
 
 
 def payments_by_month(spark: SparkSession, path: str) -> PartitionedTable:

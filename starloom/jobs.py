@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from starloom.incremental import calendar, history
 from starloom.incremental import customers as customer_merges
+from starloom.incremental import drills as incremental_drills
 from starloom.incremental import payments as payment_merges
 from starloom.models import categories, forecast, late_returns, recommendations
 from starloom.models import customers as customer_models
@@ -23,7 +24,7 @@ Job = Callable[..., DataFrame]
 _MODULES = (
     *(extract, refresh, loading, drills, steps),
     *(constraints, audits, source_keys, transactions, duplicates, arrivals, rejections),
-    *(calendar, customer_merges, history, payment_merges),
+    *(calendar, customer_merges, history, payment_merges, incremental_drills),
     *(revenue, star, stores, films, stock, returns, customers, baskets, estimates),
     *(late_returns, customer_models, recommendations, forecast, categories),
 )

@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     moves = []
     while not remaining.isEmpty():
         moves.append(materialize(_moves(remaining, seed=len(moves))))
-        remaining = materialize(_contract(remaining, moves[-1]))
+        remaining = materialize(_shrunk(remaining, moves[-1]))
     if not moves:
         return remaining.toDF("node", "component")
     return reduce(_follow, reversed(moves))
@@ -37,7 +37,7 @@ def _moves(edges: DataFrame, seed: int) -> DataFrame:
     return summarize(offers, ["node"], component=F.min("best")["id"])
 
 
-def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
+def _shrunk(edges: DataFrame, moves: DataFrame) -> DataFrame:
     moved = enrich(edges, moves, "node", {"left": "component"})
     moved = enrich(moved, moves, {"other": "node"}, {"right": "component"}).where("left <> right")
     return project(moved, node=F.least("left", "right"), other=F.greatest("left", "right")).distinct()

@@ -1,4 +1,4 @@
-SELECT floor((epoch_us(last_update) - epoch_us(payment_date)) / 86400000000)::INT AS delay_days,
+SELECT (last_update::DATE - payment_date::DATE - (last_update::TIME < payment_date::TIME)::INT)::INT AS delay_days,
        count(*) AS payment_count, sum(amount)::DECIMAL(18,2) AS revenue,
        count(*) FILTER (date_trunc('month', last_update) > payment_date) AS crossed_month,
        sum(count(*)) OVER (ORDER BY delay_days) / sum(count(*)) OVER () AS share_arrived

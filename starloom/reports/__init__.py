@@ -2,5 +2,5 @@
 
 Unless a report says otherwise, every payment counts once, refunds and double submissions included, and rows that
 reach no store form a null store. Reports aggregate before they rank or accumulate, so a plain window only ever
-sees a group that the calendar or the number of stores bounds.
+sees a group that the calendar, the stores or their clerks bound.
 """

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegralType, StructField, StructType
 
 from starloom.functions.values import checked_cast, nullable_int
+from starloom.plans.scratch import materialize
 from starloom.sources.stores import FolderStore, TableStore
 
 LOOKUP_KINDS = ("country", "language", "category")
@@ -118,13 +119,13 @@ class Source:
         return str(self._store)
 
     def table(self, name: str) -> DataFrame:
-        """The columns of a table that the jobs use. Its files are listed once, so all steps see the same rows."""
+        """The columns of a table that the jobs use. A live table is copied first, so all steps see the same rows."""
         if name not in self._tables:
-            wanted = _schema(name)
             found = self.whole(name) if self._verify else self._read(name, trust=True)
-            given = {each.name: each.dataType for each in found.schema}
-            as_wanted = found.schema == wanted
-            self._tables[name] = found if as_wanted else found.select(*(_converted(each, given) for each in wanted))
+            if found.schema != _schema(name):
+                given = {each.name: each.dataType for each in found.schema}
+                found = found.select(*(_converted(each, given) for each in _schema(name)))
+            self._tables[name] = materialize(found) if self._store.is_live else found
         return self._tables[name]
 
     def whole(self, name: str) -> DataFrame:

@@ -1,5 +1,5 @@
 -- Every rental with the film and store of its copy and its whole days out.
 SELECT r.*, i.film_id, i.store_id,
-       floor((epoch_us(r.return_date) - epoch_us(r.rental_date)) / 86400000000)::INT AS days_out
+       (return_date::DATE - rental_date::DATE - (return_date::TIME < rental_date::TIME)::INT)::INT AS days_out
 FROM rentals r
 LEFT JOIN inventory i USING (inventory_id)

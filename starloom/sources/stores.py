@@ -18,6 +18,9 @@ from starloom.sources.tables import StoredTable
 class TableStore(Protocol):
     """A folder or a database."""
 
+    is_live: bool
+    """Whether the rows of a frame that was read from it can still change."""
+
     def exists(self, name: str) -> bool:
         """Whether the table is there."""
 
@@ -37,6 +40,8 @@ class TableStore(Protocol):
 class FolderStore:
     """The tables under one path: those that this library wrote, and plain ``<name>.parquet`` datasets."""
 
+    is_live = False
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._root = Location(spark, path)

@@ -1,6 +1,6 @@
 """The rows of the five dimensions.
 
-A missing link never removes a row, and rows that would break a constraint stay: judging them is the work of
+A missing link never removes a row, and rows that would break a constraint stay: rejecting them is the work of
 the refresh. Surrogate keys number the rows by business key, so every rebuild gives the same keys.
 """
 

@@ -1,4 +1,4 @@
-"""Loading single tables, without judging their rows. The validated rebuild of all seven is in ``refresh``.
+"""Loading single tables, without checking their rows. The validated rebuild of all seven is in ``refresh``.
 
 Each job replaces its table under ``target``, or in a scratch folder if there is none, and returns it as stored.
 """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
@@ -54,3 +55,10 @@ def tiny_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(ranges, "CHUNK_LENGTH", 2)
     monkeypatch.setattr(key_filters, "MAX_BROADCAST_KEYS", 30)
     monkeypatch.setattr(baskets, "MAX_ORDINARY_ROWS", 4)
+
+
+@pytest.fixture
+def database_url(spark: SparkSession, tmp_path: Path) -> Callable[[str], str]:
+    """Makes URLs of databases that live inside Spark's own process."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return lambda name: f"jdbc:derby:memory:{tmp_path}/{name};create=true"

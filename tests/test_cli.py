@@ -33,3 +33,11 @@ def test_a_report_reads_the_warehouse_that_a_refresh_published(tmp_path, capsys,
     main(["rental_wide_export", empty_source, "--warehouse", warehouse, "--target", str(tmp_path / "export")])
     years = sorted(folder.name for folder in (tmp_path / "export").glob("rental_year=*"))
     assert years == ["rental_year=2005", "rental_year=2008", "rental_year=2026"]
+
+
+def test_a_refresh_into_a_database_takes_its_options_from_a_file(tmp_path, capsys, database_url):
+    # The account is made up for the test.
+    (tmp_path / "options.json").write_text('{"user": "loader"}')
+    source = write_tables(tmp_path / "source", SMALL_CHAIN)
+    main(["refresh_database", source, database_url("target"), "--target-options", str(tmp_path / "options.json")])
+    assert "1008.97" in capsys.readouterr().out

@@ -21,7 +21,7 @@ from tests.tables import SMALL_CHAIN, write_tables
         "dim_customer_upsert",
         "dim_customer_history",
         "inferred_customers",
-        "fact_payment_incremental",
+        "load_new_payments",
         "revenue_summary_merge",
     ],
 )

@@ -55,7 +55,8 @@ def plan_of(capsys):
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_need_no_python_and_no_product_of_tables(cluster, odd_source, plan_of, name):
-    assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoop", plan_of(JOBS[name](cluster, odd_source)))
+    plan = plan_of(JOBS[name](cluster, odd_source))
+    assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoop", plan)
 
 
 def test_a_report_reads_only_its_columns_and_filters_at_the_scan(spark, odd_source, plan_of):

@@ -77,13 +77,6 @@ def test_a_dump_is_parted_into_typed_rows_and_unreadable_lines(spark, tmp_path):
     assert rows_of(bad.select("original_text", "bad_column")) == list(zip(lines[2:], reasons))
 
 
-@pytest.fixture
-def database_url(spark, tmp_path):
-    """Makes URLs of databases that live inside Spark's own process."""
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return lambda name: f"jdbc:derby:memory:{tmp_path}/{name};create=true"
-
-
 def test_values_survive_a_database(spark, database_url, odd_source):
     source, database = open_source(spark, odd_source), Database(spark, database_url("copy"), connections=3)
     for name in ("payments", "customers", "films"):
@@ -93,6 +86,14 @@ def test_values_survive_a_database(spark, database_url, odd_source):
         assert rows_of(Source(database).table(name)) == rows_of(source.table(name))
 
 
+def test_a_job_keeps_the_rows_that_it_first_read_from_a_database(spark, database_url, odd_source):
+    stores, database = open_source(spark, odd_source).stores, Database(spark, database_url("live"))
+    database.append("stores", stores)
+    read = Source(database).stores
+    database.empty("stores")
+    assert rows_of(read) == rows_of(stores)
+
+
 def test_refresh_between_databases_keeps_definitions_and_foreign_keys(spark, database_url, tmp_path):
     files = open_source(spark, write_tables(tmp_path / "source", SMALL_CHAIN))
     operational, target = Database(spark, database_url("source")), Database(spark, database_url("target"))

@@ -71,7 +71,9 @@ def test_published_rows(warehouse, name):
     assert rows_of(warehouse.published().tables()[name]) == EXPECTED[name]
 
 
-def test_published_tables_have_the_declared_types_and_can_be_queried_in_sql(spark, warehouse):
+def test_catalog_tables_have_the_declared_types_and_follow_the_published_load(spark, tmp_path, warehouse):
+    Warehouse(spark, str(tmp_path)).register("chain")
+    assert spark.table("chain.dim_date").isEmpty()
     warehouse.register("chain")
     for spec in TABLES:
         assert spark.table(f"chain.{spec.name}").schema.simpleString() == spec.schema.simpleString()
