@@ -55,7 +55,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in {_TO_DATABASE: refresh_database, **JOBS}.items():
         text = inspect.getdoc(job)
-        command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
+        summary = text.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(
+            name, help=summary, description=text, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         command.add_argument("source", help="the folder of the operational tables, or a JDBC URL")
         command.add_argument("--jdbc-options", type=Path, help="a JSON file with the user, password and other options")
         command.add_argument("--singular-names", action="store_true", help="the tables are called rental, film, ...")

@@ -79,7 +79,11 @@ class CustomerDimension:
 
 
 def dim_customer_upsert(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
-    """Merge the log of edits into the stored customer dimension, a year at a time, keeping surrogate keys stable."""
+    """Merge the log of edits into the stored customer dimension, a year at a time, keeping surrogate keys stable.
+
+    Each customer shows the latest edit that is not a delete. One whose very last edit is a delete keeps the row and
+    key, with ``deleted`` set.
+    """
     tables = open_source(spark, source)
     dimension = CustomerDimension(spark, tables, target or scratch_folder(spark, "customers"))
     for _, changes in yearly_batches(tables.customer_changes, "logged_at"):
@@ -162,7 +166,10 @@ class CustomerKeys:
 
 
 def inferred_customers(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
-    """Give customers whose facts came first a placeholder instead of key 1, and complete it from the log of edits."""
+    """Give customers whose facts came first a placeholder instead of key 1, and complete it from the log of edits.
+
+    Returns the placeholders. Those that no edit has named yet are not ``completed`` and are called 'Unknown'.
+    """
     tables = open_source(spark, source)
     keys = CustomerKeys(spark, tables.customers, target or scratch_folder(spark, "customer-keys"))
     keys.add_placeholders(tables.rentals, tables.payments)

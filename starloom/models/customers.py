@@ -71,7 +71,10 @@ def churn_snapshot(visits: DataFrame, today: Column) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, source: SourceLike, count: int = 5, as_of: date = REPORT_DAY) -> DataFrame:
-    """Group customers by k-means on the standardized logarithms of their recency, frequency and money spent."""
+    """Group customers by k-means on the standardized logarithms of their recency, frequency and money spent.
+
+    The segments are numbered from 1, in no particular order.
+    """
     customers = materialize(customer_measures(open_source(spark, source), as_of))
     scales = customers.selectExpr(*(f"struct(avg({axis}), stddev_pop({axis}))" for axis in _SEGMENT_AXES)).first()
     point = [

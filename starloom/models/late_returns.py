@@ -28,7 +28,11 @@ _FEATURES = (
 
 
 def late_return_model(spark: SparkSession, source: SourceLike, cutoff: date = date(2026, 1, 1)) -> DataFrame:
-    """Learn from the rentals finished before the cutoff, and score those begun and returned since."""
+    """Predict late returns: learn from the rentals finished before the cutoff, and score those begun since.
+
+    ``probability`` rests only on what the clerk could know at checkout: the customer's earlier returns, the film's
+    allowance and the weekday. ``is_late_return`` is what then happened.
+    """
     cases = materialize(_with_track_record(_returned_rentals(open_source(spark, source))))
     earlier = cases.where(F.col("known_at") < instant(cutoff))
     later = cases.where(F.col("rental_date") >= instant(cutoff))

@@ -16,7 +16,10 @@ from starloom.sources.views import rentals_with_film
 
 
 def duplicate_payments(spark: SparkSession, source: SourceLike, max_gap_seconds: int = 60) -> DataFrame:
-    """Find payments that a till submitted again: same payer, clerk, rental and amount, shortly after the last."""
+    """Find payments that a till submitted again: same payer, clerk, rental and amount, shortly after the last.
+
+    Each is listed with the like payment just before it, which may be a repeat itself; the first is never listed.
+    """
     payments = open_source(spark, source).payments.drop("last_update")
     in_sequence = with_running(
         payments,
@@ -36,7 +39,12 @@ def duplicate_payments(spark: SparkSession, source: SourceLike, max_gap_seconds:
 
 
 def overlapping_rentals(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Find the pairs of rentals that claim one physical copy at the same time."""
+    """Find the pairs of rentals that claim one physical copy at the same time.
+
+    An open rental holds its copy without end, and a return frees it at that instant. Each pair comes once, the
+    lower id first, with the time that the two share. If the customer is the same, the rental was probably entered
+    twice.
+    """
     rentals = open_source(spark, source).rentals
     periods = project(rentals, "rental_id", "inventory_id", "customer_id", start="rental_date", end="return_date")
     return overlapping_pairs(periods, "inventory_id", "rental_id").selectExpr(
@@ -50,7 +58,11 @@ def overlapping_rentals(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def rental_billing_status(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Reconcile every rental with its payments: 'unpaid', 'unpriced', 'short', 'exact' or 'above' the film's rate."""
+    """Reconcile every rental with its payments: 'unpaid', 'unpriced', 'short', 'exact' or 'above' the film's rate.
+
+    Refunds and repeats count towards ``paid``. Two further counts show payments by someone other than the renter,
+    and payments dated before the checkout.
+    """
     tables = open_source(spark, source)
     checkouts = project(tables.rentals, "rental_id", "rental_date", renter_id="customer_id")
     paid = project(

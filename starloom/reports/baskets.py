@@ -41,7 +41,10 @@ def films_rented_together(spark: SparkSession, source: SourceLike, count: int =
 
 
 def frequent_film_sets(spark: SparkSession, source: SourceLike, min_baskets: int = 5) -> DataFrame:
-    """All sets of films, of any size, that enough baskets hold: the candidates for bundles."""
+    """All sets of films, of any size, that enough baskets hold: the candidates for bundles.
+
+    ``film_ids`` lists a set in ascending order, and ``maximal`` marks the sets that no larger one contains.
+    """
     sets = frequent_sets(checkout_baskets(open_source(spark, source)), min_baskets)
     return sets.selectExpr(
         "array_join(CAST(items AS ARRAY<STRING>), ',') AS film_ids",
@@ -52,7 +55,11 @@ def frequent_film_sets(spark: SparkSession, source: SourceLike, min_baskets: int
 
 
 def film_anchor_rank(spark: SparkSession, source: SourceLike, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Score films by how central they are among films rented together, to choose titles that every store stocks."""
+    """Score films by how central they are among films rented together, to choose titles that every store stocks.
+
+    The score is PageRank, with the number of shared baskets as the weight between two films, and the scores add up
+    to 1. A film that never shared a basket gets no row.
+    """
     baskets = checkout_baskets(open_source(spark, source))
     ranked = baskets.partner_counts().join(page_rank(baskets, iterations, damping), "item")
     return project(ranked, film_id="item", neighbour_count="partners", score="score")

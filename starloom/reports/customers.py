@@ -25,7 +25,10 @@ _SCORES = 5
 
 
 def customer_invoices(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """One invoice per customer and month, numbered without gaps, with charges, refunds and the total so far."""
+    """One invoice per customer and month, numbered without gaps, with charges, refunds and the total so far.
+
+    Invoices are numbered by month, then customer, and unknown customers get theirs too. Refunds keep their sign.
+    """
     tables = open_source(spark, source)
     payments = tables.payments.withColumn("month_start", period_start("payment_date", "month"))
     order = ["month_start", "customer_id"]
@@ -53,7 +56,10 @@ def customer_invoices(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def customer_ledger(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Every payment as a statement line with the customer's running total; a long ledger is spread over many tasks."""
+    """Every payment as a statement line with the customer's running total; a long ledger is spread over many tasks.
+
+    A customer's lines are ordered by time, then id, so payments at one instant get separate totals.
+    """
     payments = open_source(spark, source).payments.select("payment_id", "customer_id", "payment_date", "amount")
     measures = {
         "line_number": row_number(),
@@ -109,7 +115,11 @@ def customer_value_scores(spark: SparkSession, source: SourceLike, as_of: date =
 
 
 def cohort_retention(spark: SparkSession, source: SourceLike, calendar: Period = CALENDAR) -> DataFrame:
-    """How many of each month's first-time renters rent again in each later month of the calendar."""
+    """How many of each month's first-time renters rent again in each later month of the calendar.
+
+    Rentals outside the calendar are ignored altogether, so a till with a reset clock starts no cohort. Months in
+    which nobody came back get a row too.
+    """
     rentals = open_source(spark, source).rentals.where(calendar.contains("rental_date"))
     # The months of the calendar bound both the set per customer and the map per cohort.
     customers = summarize(rentals, ["customer_id"], months=F.collect_set(month_index("rental_date")))

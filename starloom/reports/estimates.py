@@ -40,7 +40,11 @@ def renters_by_grain(sketches: DataFrame) -> DataFrame:
 
 
 def approx_active_customers(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
-    """Store a sketch of renters per store and month, and estimate distinct renters at four grains from those alone."""
+    """Store a sketch of renters per store and month, and estimate distinct renters at four grains from those alone.
+
+    The grains are 'store_month', 'store_year', 'chain_month' and 'chain_year'. A customer counts once in a wider
+    group, and the estimates have a standard error below 1%.
+    """
     stored = StoredTable(spark, target or scratch_folder(spark, "renter-sketches"))
     stored.replace(renter_sketches(open_source(spark, source)))
     return renters_by_grain(stored.read())
@@ -49,7 +53,10 @@ def approx_active_customers(spark: SparkSession, source: SourceLike, target: str
 def approx_rental_hours_quantiles(
     spark: SparkSession, source: SourceLike, percentiles: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
-    """Estimate the median and the tail of hours out for each store."""
+    """Estimate the median and the tail of hours out for each store.
+
+    Each estimate is the time out of one of the store's returned rentals, within 0.05% of the wanted rank.
+    """
     returned = rentals_with_copy(open_source(spark, source)).where("return_date IS NOT NULL")
     hours = in_hours(elapsed_seconds("rental_date", "return_date"))
     estimates = F.percentile_approx(hours, [percent / 100 for percent in percentiles], _QUANTILE_ACCURACY)

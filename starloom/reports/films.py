@@ -18,7 +18,11 @@ from starloom.sources.views import payments_with_copy, rentals_of_listed_films,
 
 
 def film_performance(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Each film's copies, rentals, mean days out, revenue, and that revenue over the cost of its stock."""
+    """Each film's copies, rentals, mean days out, revenue, and that revenue over the cost of its stock.
+
+    Films that were never rented get a row too, and categories repeat nothing. Only returned rentals go into the
+    mean.
+    """
     tables = open_source(spark, source)
     trade = summarize(
         trade_by_rental(tables).where("rental_date IS NOT NULL"),
@@ -54,7 +58,11 @@ def top_films_per_category(spark: SparkSession, source: SourceLike, count: int =
 def film_revenue_concentration(
     spark: SparkSession, source: SourceLike, tier_a_percent: int = 80, tier_b_percent: int = 95
 ) -> DataFrame:
-    """Order the catalogue by revenue and cut it into the films that earn the first 80%, the next 15% and the rest."""
+    """Order the catalogue by revenue and cut it into the films that earn the first 80%, the next 15% and the rest.
+
+    These are the tiers 'A', 'B' and 'C'. The film that crosses a limit still belongs to the better tier, ties go to
+    the lower id, and without a positive total all films are 'C'.
+    """
     tables = open_source(spark, source)
     earned = summarize(payments_with_copy(tables), ["film_id"], earned=F.sum("amount"))
     films = materialize(project(enrich(tables.films, earned, "film_id", "earned"), "film_id", revenue=money("earned")))

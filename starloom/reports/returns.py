@@ -18,7 +18,11 @@ from starloom.sources.views import rentals_of_listed_films, rentals_with_film
 
 
 def return_timeliness(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Open, returned and late rentals per store and month of checkout. Only a returned rental can be late."""
+    """Open, returned and late rentals per store and month of checkout. Only a returned rental can be late.
+
+    A rental is late if its days out exceed its film's allowance, and ``days_late`` sums the excess. ``late_rate``
+    is over the returned rentals.
+    """
     rentals = rentals_with_film(open_source(spark, source), "rental_duration")
     excess = elapsed_days("rental_date", "return_date") - F.col("rental_duration")
     months = summarize(
@@ -34,7 +38,11 @@ def return_timeliness(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def overdue_rentals(spark: SparkSession, source: SourceLike, as_of: date = REPORT_DAY) -> DataFrame:
-    """Rentals still out beyond their allowance, which the late flag never shows, with contact and value at risk."""
+    """Rentals still out beyond their allowance, which the late flag never shows, with contact and value at risk.
+
+    The state is that at the start of the day ``as_of``, so a later return still counts as out. Rentals of unknown
+    films have no allowance and are left out.
+    """
     tables = open_source(spark, source)
     now = instant(as_of)
     rentals = rentals_of_listed_films(tables, "title", "rental_duration", "replacement_cost")

@@ -36,7 +36,11 @@ def _store_revenue(source: Source, calendar: Period, period: Column) -> DataFram
 
 
 def store_revenue_growth(spark: SparkSession, source: SourceLike, calendar: Period = CALENDAR) -> DataFrame:
-    """Each store's monthly revenue against the month before, the year before and the year to date."""
+    """Each store's monthly revenue against the month before, the year before and the year to date.
+
+    Only months with payments get a row. An earlier month without any counts as 0, and growth is null unless the
+    earlier revenue is positive.
+    """
     month = period_start("payment_date", "month").alias("month_start")
     months = _store_revenue(open_source(spark, source), calendar, month).withColumn("index", month_index("month_start"))
     of_store = Window.partitionBy("store_id").orderBy("index")
@@ -62,7 +66,10 @@ def store_revenue_growth(spark: SparkSession, source: SourceLike, calendar: Peri
 
 
 def store_daily_revenue_trend(spark: SparkSession, source: SourceLike, calendar: Period = CALENDAR) -> DataFrame:
-    """Each store's daily revenue without gaps, with 7-day and 28-day means once the series is that long."""
+    """Each store's daily revenue without gaps, with 7-day and 28-day means once the series is that long.
+
+    A store's series runs from its first to its last day with payments, and days without any count as 0.
+    """
     days = _store_revenue(open_source(spark, source), calendar, day_of("payment_date").alias("payment_day"))
     series = fill_missing_days(days, ["store_id"], "payment_day").withColumn("revenue", money("revenue"))
     of_store = Window.partitionBy("store_id").orderBy("payment_day")

@@ -35,7 +35,10 @@ _EXPORTED_COLUMNS = (
 
 
 def star_revenue_report(spark: SparkSession, source: SourceLike, warehouse: str | None = None) -> DataFrame:
-    """Revenue, the part of it from late rentals, and distinct customers by quarter, store and category."""
+    """Revenue, the part of it from late rentals, and distinct customers by quarter, store and category.
+
+    Payments without a published rental have a null store and category, so revenue adds up to the fact's total.
+    """
     star = published_or_refreshed(spark, source, warehouse).tables()
     rentals = enrich(star["fact_rental"], star["dim_store"], "store_key", "store_id")
     rentals = enrich(rentals, star["dim_film"], "film_key", "category_name")

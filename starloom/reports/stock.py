@@ -26,7 +26,11 @@ def _times_out(source: Source, period: Period) -> DataFrame:
 
 
 def copy_utilization(spark: SparkSession, source: SourceLike, period: Period = REPORT_YEAR) -> DataFrame:
-    """The share of the period for which each copy was out, and when it was last rented, to reveal idle stock."""
+    """The share of the period for which each copy was out, and when it was last rented, to reveal idle stock.
+
+    Overlapping rentals count once, and a rental begun earlier counts for its part of the period. ``rental_count``
+    counts the checkouts in the period, and ``last_rented`` is the latest before its end.
+    """
     tables = open_source(spark, source)
     out = project(_times_out(tables, period), "inventory_id", seconds=elapsed_seconds("start", "end"))
     begun = tables.rentals.where(F.col("rental_date") < period.end).select("inventory_id", "rental_date")
@@ -49,7 +53,10 @@ def copy_utilization(spark: SparkSession, source: SourceLike, period: Period = R
 
 
 def shelf_stockouts(spark: SparkSession, source: SourceLike, period: Period = REPORT_YEAR) -> DataFrame:
-    """For each film and store: the most copies out at once, and how long and how often all of them were out."""
+    """For each film and store: the most copies out at once, and how long and how often all of them were out.
+
+    Only time within the period counts. A stockout goes on if a copy is lent again at the instant of its return.
+    """
     tables = open_source(spark, source)
     shelves = summarize_for_lookup(tables.inventory, _SHELF, copy_count=F.count("*"))
     changes = levels(_times_out(tables, period).join(tables.inventory, "inventory_id"), _SHELF)
@@ -92,7 +99,11 @@ def copies_out_daily(spark: SparkSession, source: SourceLike, period: Period = S
 
 
 def stock_rebalancing(spark: SparkSession, source: SourceLike, period: Period = REPORT_YEAR) -> DataFrame:
-    """Spread each film's copies over its stores in proportion to their rentals, by the largest remainder method."""
+    """Spread each film's copies over its stores in proportion to their rentals, by the largest remainder method.
+
+    Only stores that have the film take part, and equal remainders go to the lower store id. A film without rentals
+    in the period stays where it is. Each film's ``copies_to_move`` add up to 0.
+    """
     tables = open_source(spark, source)
     demand = summarize(tables.rentals.where(period.contains("rental_date")), ["inventory_id"], rentals=F.count("*"))
     shelves = summarize(

@@ -16,7 +16,11 @@ _WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday",
 
 
 def store_performance(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Compare all listed stores by stock, rentals, customers and revenue; what reaches none forms a null store."""
+    """Compare all listed stores by stock, rentals, customers and revenue; what reaches none forms a null store.
+
+    A rental belongs to the store that owns its copy, and a payment to the store of its rental. ``open_count``
+    counts the rentals without a return, and ``customer_count`` the distinct renters.
+    """
     tables = open_source(spark, source)
     trade = summarize(
         trade_by_rental(tables),
@@ -46,7 +50,11 @@ def store_performance(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def staff_performance(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Rank the clerks of each store by their takings, beside the rentals they handled and those of other stores."""
+    """Rank the clerks of each store by their takings, beside the rentals they handled and those of other stores.
+
+    Every listed clerk gets a row, under the employing store. Equal takings share a rank, and ``store_share`` is
+    null unless the store's clerks took more than they refunded.
+    """
     tables = open_source(spark, source)
     lent = summarize(rentals_with_copy(tables), ["staff_id", F.col("store_id").alias("owner_id")], rentals=F.count("*"))
     taken = summarize(tables.payments, ["staff_id"], payments=F.count("*"), revenue=F.sum("amount"))

@@ -5,7 +5,7 @@ The jobs therefore keep their state in the stored tables that they produce. Each
 batch query, in which adaptive execution still splits hot keys; Spark turns that off for stateful streams.
 
 After a stop, Spark offers the last batch again under the same number. Every table commits that number with its
-rows, and a job with several tables writes each before the one it is computed from, so a batch counts exactly once.
+rows, so the job writes only the tables that still lack the batch, and each batch counts exactly once.
 """
 
 from __future__ import annotations

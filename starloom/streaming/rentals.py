@@ -116,7 +116,8 @@ class OverdueAlertStream(StreamJob):
 class ShelfAvailabilityStream(StreamJob):
     """Keeps the number of copies on the shelf current for each film and store, from a stream of rental rows.
 
-    A copy is out if its latest rental, by checkout time and then id, has no return.
+    A copy is out if its latest rental, by checkout time and then id, has no return. Beside that rental, each copy
+    notes the ``step`` (1, 0 or -1) by which its last batch changed the number of copies out.
     """
 
     _SHELF = ["film_id", "store_id"]
@@ -147,14 +148,10 @@ class ShelfAvailabilityStream(StreamJob):
         copies = self._copies.stage(summarize(states, ["inventory_id"], latest=F.max("latest"), step=step))
 
         if not self._shelves.has_batch(batch):
-            moved = copies.rows.join(self._inventory.part_for(rows), "inventory_id")
-            shelves = self._shelves.combined(
-                project(moved, *self._SHELF, out_count="step", last_rented="latest.rental_date"),
-                copy_count=F.max("copy_count"),
-                out_count=F.sum("out_count"),
-                last_rented=F.max("last_rented"),
-            )
-            self._shelves.upsert(shelves, batch)
+            moved = copies.rows.join(self._inventory.part_for(copies.rows), "inventory_id")
+            changes = summarize(moved, self._SHELF, out_count=F.sum("step"), last_rented=F.max("latest.rental_date"))
+            kept = {name: F.max(name) for name in ("copy_count", "last_rented")}
+            self._shelves.accumulate(changes, batch, out_count=F.sum("out_count"), **kept)
         self._copies.upsert(copies, batch)
 
     def result(self) -> DataFrame:

@@ -14,7 +14,7 @@ from starloom.models.customers import customer_churn_model, customer_segments
 from starloom.models.forecast import store_revenue_forecast
 from starloom.models.late_returns import late_return_model
 from starloom.models.recommendations import film_recommendations
-from tests.comparison import assert_matches_sql, connect
+from tests.comparison import assert_matches_sql, assert_same_rows, connect, rows_of
 
 RENTALS = f"({expected_sql('rentals_with_copy')})"
 PAYMENTS = f"({expected_sql('payments_with_copy')})"
@@ -187,3 +187,10 @@ def test_recommendations_beat_the_bestsellers(spark, sample):
     hits = sum(bool(offered.get(each, set()) & later[each]) for each in returning)
     naive = {each: set(bestsellers[~np.isin(bestsellers, list(seen[each]))][:10]) for each in returning}
     assert hits >= 1.1 * sum(bool(naive[each] & later[each]) for each in returning)
+
+
+def test_the_tops_of_the_charts_give_the_same_lists_as_scoring_every_film(spark, samples):
+    source = str(samples / "sf0.01")
+    (films,) = connect(source).execute("SELECT count(*) FROM films").fetchone()
+    exhaustive = film_recommendations(spark, source, count=films).where("place <= 10")
+    assert_same_rows(rows_of(film_recommendations(spark, source)), rows_of(exhaustive))
