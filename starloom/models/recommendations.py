@@ -13,7 +13,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import instant
@@ -23,6 +23,7 @@ from starloom.operators.projection import project, stack
 from starloom.operators.ranges import explode_range
 from starloom.operators.ranking import top_per_group
 from starloom.operators.running import row_number, with_running
+from starloom.operators.slices import slice_count
 from starloom.plans.scratch import materialize
 from starloom.sources.operational import SourceLike, open_source
 from starloom.sources.views import rentals_of_listed_films
@@ -45,8 +46,9 @@ def film_recommendations(
     """Give everyone who rented before the cutoff ``count`` films that others rented by then and they did not."""
     rentals = rentals_of_listed_films(open_source(spark, source)).where(F.col("rental_date") < instant(cutoff))
     history = materialize(rentals.select("customer_id", "film_id", "store_id").distinct())
-    tasted = history.join(_film_tastes(history), "film_id")
-    size = F.lit(float(max(history.count(), 1)))
+    size = history.count()
+    tastes = _film_tastes(history, slice_count(spark, size)) if size else project(history, "film_id", taste=F.lit(1))
+    tasted = history.join(tastes, "film_id")
 
     wanted = explode_range(_interests(tasted, size), "position", F.lit(1), F.col("seen") + count)
     offers = wanted.join(_charts(tasted, size), [*_CHART, "position"])
@@ -58,10 +60,8 @@ def film_recommendations(
     return best.select("customer_id", "place", "film_id", "score")
 
 
-def _film_tastes(history: DataFrame) -> DataFrame:
+def _film_tastes(history: DataFrame, blocks: int) -> DataFrame:
     """Each ``film_id`` with its ``taste``, from 1."""
-    if history.isEmpty():
-        return project(history, "film_id", taste=F.lit(1))
     parts = F.ceil(F.count("*") / _MAX_ROWS_PER_FACTOR)
     sized = with_group_totals(with_group_totals(history, ["film_id"], film_parts=parts), ["customer_id"], parts=parts)
     # ALS needs 32-bit ids. A hash collision only blurs a taste.
@@ -73,7 +73,6 @@ def _film_tastes(history: DataFrame) -> DataFrame:
             "1F AS rating",
         )
     )
-    blocks = history.sparkSession.sparkContext.defaultParallelism
     als = ALS(rank=16, maxIter=5, implicitPrefs=True, alpha=10, numUserBlocks=blocks, numItemBlocks=blocks, seed=SEED)
     factors = als.fit(ratings).itemFactors.toDF("item", "factors")
 
@@ -84,7 +83,7 @@ def _film_tastes(history: DataFrame) -> DataFrame:
     return materialize(clustered.select("film_id", "taste"))
 
 
-def _charts(tasted: DataFrame, size: Column) -> DataFrame:
+def _charts(tasted: DataFrame, size: int) -> DataFrame:
     """The films of each chart with their ``demand`` and ``position``."""
     shelves = summarize(tasted, ["store_id", "taste", "film_id"], renters=F.count("*"))
     shelves = with_group_totals(shelves, ["film_id"], chain_demand=F.sum("renters") / size)
@@ -102,7 +101,7 @@ def _charts(tasted: DataFrame, size: Column) -> DataFrame:
     )
 
 
-def _interests(tasted: DataFrame, size: Column) -> DataFrame:
+def _interests(tasted: DataFrame, size: int) -> DataFrame:
     """The charts that each customer draws on, with a ``boost`` and at most how many films in it were ``seen``."""
     own = materialize(summarize(tasted, ["customer_id", "store_id", "taste"], seen=F.count("*")))
     by_store = summarize(own, ["customer_id", "store_id"], seen=F.sum("seen"))

@@ -148,6 +148,7 @@ def _carries(
     summaries = labelled.groupBy(SLICE, *partition_by).agg(
         *(each.summarize(position).alias(f"_summary_{name}") for name, each in measures.items())
     )
+    # This window sees one row per slice, so it is small even without a group.
     across_slices = Window.partitionBy(*partition_by).orderBy(SLICE)
     return summaries.select(
         *(F.col(name).alias(f"_of_{name}") for name in (SLICE, *partition_by)),

@@ -11,13 +11,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 SLICE = "_slice"
 
-MIN_ROWS_PER_SLICE = 2_000
+MIN_ROWS_PER_SLICE = 500
 MAX_ROWS_PER_SLICE = 4_000_000
 MAX_SLICES = 2**16
 
@@ -26,6 +26,16 @@ _MAX_SAMPLED_ROWS = 1_000_000
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+def slice_count(spark: SparkSession, rows: int) -> int:
+    """Into how many tasks to divide that many rows.
+
+    The number and the size of slices grow together, so a large cluster does not turn a modest table into thousands
+    of tiny files. There are more slices than cores only where they would otherwise be too large.
+    """
+    worthwhile = min(math.isqrt(rows // MIN_ROWS_PER_SLICE), spark.sparkContext.defaultParallelism)
+    return min(max(worthwhile, math.ceil(rows / MAX_ROWS_PER_SLICE), 1), MAX_SLICES)
+
+
 @dataclass(frozen=True)
 class Slices:
     """Ranges of the ascending order, nulls first, of the columns of ``key``, between ``cuts`` given as JSON rows."""
@@ -35,10 +45,9 @@ class Slices:
 
     @classmethod
     def sampled_from(cls, keys: DataFrame) -> Slices:
-        """Slices that divide the rows of ``keys`` evenly: one per core, and more if they would be too large."""
+        """Slices that divide the rows of ``keys`` evenly."""
         rows = keys.count()
-        cores = keys.sparkSession.sparkContext.defaultParallelism
-        count = min(max(math.ceil(rows / MAX_ROWS_PER_SLICE), min(cores, rows // MIN_ROWS_PER_SLICE)), MAX_SLICES)
+        count = slice_count(keys.sparkSession, rows)
         return cls(keys.schema, _sample_cuts(keys, rows, count) if count > 1 else [])
 
     @property

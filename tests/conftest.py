@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -48,13 +48,18 @@ def empty_source(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture
-def tiny_limits(monkeypatch: pytest.MonkeyPatch) -> None:
+def _tiny_limits() -> Iterator[None]:
     """Make a few rows take the paths that are meant for billions: slices, chunks, shuffled keys and bulk baskets."""
-    monkeypatch.setattr(slices, "MIN_ROWS_PER_SLICE", 3)
-    monkeypatch.setattr(ranges, "CHUNK_LENGTH", 2)
-    monkeypatch.setattr(key_filters, "MAX_BROADCAST_KEYS", 30)
-    monkeypatch.setattr(baskets, "MAX_ORDINARY_ROWS", 4)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(slices, "MIN_ROWS_PER_SLICE", 3)
+        patch.setattr(ranges, "CHUNK_LENGTH", 2)
+        patch.setattr(key_filters, "MAX_BROADCAST_KEYS", 30)
+        patch.setattr(baskets, "MAX_ORDINARY_ROWS", 4)
+        yield
+
+
+tiny_limits = pytest.fixture(_tiny_limits, name="tiny_limits")
+tiny_limits_for_class = pytest.fixture(_tiny_limits, name="tiny_limits_for_class", scope="class")
 
 
 @pytest.fixture

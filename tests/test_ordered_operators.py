@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Window
@@ -77,6 +78,13 @@ def test_one_group_is_spread_over_all_cores(spark):
     assert max(rows for _, rows in per_task.collect()) < 20_000 / 5
 
 
+@pytest.mark.parametrize(("rows", "count"), [(0, 1), (1_000, 1), (2 * 10**7, 200), (10**11, 25_000), (10**13, 65_536)])
+def test_slices_on_a_large_cluster_are_neither_tiny_nor_countless(monkeypatch, rows, count):
+    monkeypatch.setattr(slices, "MIN_ROWS_PER_SLICE", 500)
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=8_000))
+    assert slices.slice_count(cluster, rows) == count
+
+
 def test_explode_range(spark):
     ranges = spark.createDataFrame([(1, 5), (7, 7), (3, 2), (4, None)], "first bigint, last bigint")
     numbers = explode_range(ranges, "n", F.col("first"), F.col("last")).select("n")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -15,6 +17,8 @@ from starloom.operators.constraints import look_up_parents
 from starloom.operators.joins import enrich, lookup_key
 from starloom.operators.key_filters import having_keys
 from starloom.operators.keys import assign_keys
+from starloom.warehouse.refresh import refresh
+from starloom.warehouse.schema import FACTS
 from tests.comparison import rows_of
 from tests.test_constraints import BOXES
 
@@ -79,6 +83,15 @@ def test_a_batch_is_looked_up_without_shuffling_the_table(cluster, tmp_path, pla
     assert "hashpartitioning" not in plan and "GreaterThanOrEqual(id,9990)" in plan
 
 
+def test_published_facts_are_sorted_files_with_disjoint_keys(spark, samples):
+    load = refresh(spark, str(samples / "sf0.01"))
+    for spec in FACTS:
+        files = Path(load.path(spec), "verdict=loaded").glob("*.parquet")
+        runs = sorted(pq.read_table(file)[spec.primary_key].to_pylist() for file in files)
+        keys = [key for run in runs for key in run]
+        assert len(runs) > 1 and keys == sorted(keys)
+
+
 def test_keys_are_the_same_when_every_task_fails_once(spark):
     def fail_at_first(batches):
         yield from batches
