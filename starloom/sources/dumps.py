@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, TimestampNTZType
 
@@ -43,8 +43,7 @@ def read_dump(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFr
     required and missing, and is null for a good row. ``original_text`` is the line as it was written.
     """
     names = [field.name for field in fields]
-    lines = spark.read.text(path).toDF(ORIGINAL_TEXT)
-    records = lines.where(~F.replace(ORIGINAL_TEXT, F.lit('"')).isin(",".join(names), ""))
+    records = spark.read.text(path).toDF(ORIGINAL_TEXT).where(~_is_header(names))
 
     # Every value is first read as text: an id like '17.0' must not pass through a floating-point number.
     as_text = ", ".join(f"`{name}` string" for name in (*names, "_malformed"))
@@ -60,6 +59,15 @@ def read_dump(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFr
     return typed.select(*names, fault.alias(BAD_COLUMN), ORIGINAL_TEXT)
 
 
+def _is_header(names: Sequence[str]) -> Column:
+    """Fails on a header in another order, under which one id would be read as another without any error."""
+    found = F.split(F.translate(ORIGINAL_TEXT, '" ', ""), ",")
+    declared = F.lit(list(names))
+    has_all_names = F.col(ORIGINAL_TEXT).contains(names[0]) & (F.size(F.array_except(declared, found)) == 0)
+    misordered = F.raise_error(F.concat(F.lit(f"expected the columns {','.join(names)}, found "), ORIGINAL_TEXT))
+    return F.when(~has_all_names, False).when(found == declared, True).otherwise(misordered)
+
+
 def ingest_dump(spark: SparkSession, path: str, fields: Sequence[Field], target: str) -> Ingested:
     """Parse a dump once, and store its good rows and its bad rows in two folders, in place of earlier ones."""
     is_bad = F.isnotnull(BAD_COLUMN)

@@ -77,6 +77,12 @@ def test_a_dump_is_parted_into_typed_rows_and_unreadable_lines(spark, tmp_path):
     assert rows_of(bad.select("original_text", "bad_column")) == list(zip(lines[2:], reasons))
 
 
+def test_a_dump_with_its_columns_in_another_order_is_refused(spark, tmp_path):
+    (tmp_path / "dump.csv").write_text(",".join(sorted(field.name for field in PAYMENT_DUMP)))
+    with pytest.raises(Exception, match="found amount,customer_id"):
+        ingest_dump(spark, str(tmp_path / "dump.csv"), PAYMENT_DUMP, str(tmp_path / "payments"))
+
+
 def test_values_survive_a_database(spark, database_url, odd_source):
     source, database = open_source(spark, odd_source), Database(spark, database_url("copy"), connections=3)
     for name in ("payments", "customers", "films"):
