@@ -39,14 +39,19 @@ def assign_keys(
         raise ValueError(f"spread_like must hold the leading columns of {list(order_by)}")
     slices = Slices.sampled_from(sampled)
 
-    counted = df if count_like is None else count_like
-    sizes = dict(slices.label(counted).groupBy(SLICE).count().collect()) if slices.count > 1 else {}
-    first_keys = list(accumulate((sizes.get(number, 0) for number in range(slices.count - 1)), initial=start))
-    first_key = F.get(F.from_json(F.lit(json.dumps(first_keys)), "array<bigint>"), SLICE)
-
     in_order = slices.distribute(slices.label(df)).sortWithinPartitions(*order_by)
     others = [other for other in df.columns if other != name]
-    return in_order.select((first_key + F.expr(_POSITION_IN_PARTITION)).alias(name), *others)
+    if slices.count == 1:
+        return in_order.select((start + F.expr(_POSITION_IN_PARTITION)).alias(name), *others)
+
+    sizes = dict(slices.label(df if count_like is None else count_like).groupBy(SLICE).count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(slices.count)), initial=start))
+    first_keys = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")
+    numbered = in_order.withColumn(name, F.get(first_keys, SLICE) + F.expr(_POSITION_IN_PARTITION))
+
+    key, next_slice_starts = F.col(name), F.get(first_keys, F.col(SLICE) + 1)
+    overrun = F.raise_error(f"more rows than were counted need a {name}; does a table that is looked up repeat an id?")
+    return numbered.select(F.when(key < next_slice_starts, key).otherwise(overrun).alias(name), *others)
 
 
 def position_keys(table: DataFrame, business_key: str, name: str) -> DataFrame:

@@ -47,6 +47,12 @@ def test_a_misleading_sample_changes_no_key(spark):
     assert rows_of(keyed) == [(each + 1, each) for each in range(100)]
 
 
+def test_a_wrong_count_fails_rather_than_repeating_a_key(spark):
+    ids = spark.range(100)
+    with pytest.raises(Exception, match="more rows than were counted"):
+        assign_keys(ids.union(spark.range(1)), "key", ["id"], spread_like=ids, count_like=ids).collect()
+
+
 def test_the_sample_must_hold_the_leading_columns(spark, events):
     df = frame(spark, events)
     with pytest.raises(ValueError, match="leading"):

@@ -108,13 +108,17 @@ def test_refresh_between_databases_keeps_definitions_and_foreign_keys(spark, dat
         theirs = {ours: column for column, ours in stored.columns.items()}
         operational.append(stored.table, files.whole(name).withColumnsRenamed(theirs))
     refresh_database(Source(operational, SINGULAR_NAMES), target)
+    refresh_database(Source(operational, SINGULAR_NAMES), target)
 
     statement = spark._jvm.java.sql.DriverManager.getConnection(database_url("target")).createStatement()
-    statement.execute('ALTER TABLE dim_film ALTER COLUMN "film_key" NOT NULL')
-    statement.execute('ALTER TABLE dim_film ADD PRIMARY KEY ("film_key")')
-    statement.execute('ALTER TABLE fact_rental ADD CONSTRAINT to_film FOREIGN KEY ("film_key") REFERENCES dim_film')
-    refresh_database(Source(operational, SINGULAR_NAMES), target)
-    statement.execute("ALTER TABLE fact_rental DROP CONSTRAINT to_film")
+    for change, complaint in {
+        'UPDATE fact_rental SET "film_key" = 9': "foreign key",
+        'UPDATE fact_payment SET "payment_key" = 1': "duplicate key",
+        'UPDATE dim_store SET "city" = NULL': "NULL value",
+        """UPDATE dim_film SET "rating" = 'eleven long'""": "truncation",
+    }.items():
+        with pytest.raises(Exception, match=complaint):
+            statement.execute(change)
 
     expected = refresh(spark, files).tables()
     assert rows_of(database_totals(target)) == rows_of(control_totals(expected))
