@@ -1,6 +1,6 @@
 """Plain SQL statements of what the jobs return, which the tests run on DuckDB.
 
-Each statement lies in the ``sql`` folder of its job's package, in a file named after the job. A line
+Each statement lies in the ``sql`` folder of its job's package, in a file named for what it computes. A line
 ``-- uses: a, b`` makes the statements ``a`` and ``b`` available to it as tables.
 """
 

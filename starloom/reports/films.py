@@ -14,7 +14,7 @@ from starloom.operators.ranking import top_per_group
 from starloom.operators.running import row_number, total, with_running
 from starloom.plans.scratch import materialize
 from starloom.sources.operational import SourceLike, open_source
-from starloom.sources.views import payments_with_copy, rentals_of_listed_films, trade_by_rental
+from starloom.sources.views import payments_with_copy, trade_by_rental
 
 
 def film_performance(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -48,11 +48,11 @@ def top_films_per_category(spark: SparkSession, source: SourceLike, count: int =
     """The most rented films of each category and quarter, ties to the lower id. Unlinked films have category null."""
     tables = open_source(spark, source)
     quarter = period_start("rental_date", "quarter").alias("quarter_start")
-    rented = summarize(rentals_of_listed_films(tables), [quarter, "film_id"], rental_count=F.count("*"))
+    rentals = tables.rentals.join(tables.inventory, "inventory_id")
+    rented = summarize(rentals, [quarter, "film_id"], rental_count=F.count("*")).join(tables.films, "film_id")
     by_category = enrich(rented, tables.film_categories.distinct(), "film_id", "category_id")
     best = top_per_group(by_category, ["quarter_start", "category_id"], [F.desc("rental_count"), "film_id"], count)
-    titled = enrich(best, tables.films, "film_id", "title")
-    return titled.select("quarter_start", "category_id", "place", "film_id", "title", "rental_count")
+    return best.select("quarter_start", "category_id", "place", "film_id", "title", "rental_count")
 
 
 def film_revenue_concentration(

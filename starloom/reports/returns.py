@@ -45,8 +45,9 @@ def overdue_rentals(spark: SparkSession, source: SourceLike, as_of: date = REPOR
     """
     tables = open_source(spark, source)
     now = instant(as_of)
-    rentals = rentals_of_listed_films(tables, "title", "rental_duration", "replacement_cost")
-    out = rentals.where((F.col("rental_date") < now) & (F.isnull("return_date") | (F.col("return_date") > now)))
+    is_out = (F.col("rental_date") < now) & (F.isnull("return_date") | (F.col("return_date") > now))
+    # Few rentals are out, so they fetch their films themselves instead of every copy carrying a title.
+    out = tables.rentals.where(is_out).join(tables.inventory, "inventory_id").join(tables.films, "film_id")
     overdue = out.withColumn("days_overdue", elapsed_days("rental_date", now) - F.col("rental_duration"))
     return enrich(overdue.where("days_overdue >= 1"), tables.customers, "customer_id", "email").selectExpr(
         "rental_id",
@@ -68,9 +69,10 @@ def rental_duration_percentiles(spark: SparkSession, source: SourceLike) -> Data
 
     They are read off a histogram by days, so a film's rentals are never gathered or sorted.
     """
-    rentals = rentals_of_listed_films(open_source(spark, source), "rental_duration").where("return_date IS NOT NULL")
+    tables = open_source(spark, source)
+    rentals = tables.rentals.where("return_date IS NOT NULL").join(tables.inventory, "inventory_id")
     days = elapsed_days("rental_date", "return_date").alias("days")
-    histogram = summarize(rentals, ["film_id", "rental_duration", days], rentals=F.count("*"))
+    histogram = summarize(rentals, ["film_id", days], rentals=F.count("*"))
     of_film = Window.partitionBy("film_id")
     cumulative = histogram.withColumns(
         {"reached": F.sum("rentals").over(of_film.orderBy("days")), "returned": F.sum("rentals").over(of_film)}
@@ -79,7 +81,8 @@ def rental_duration_percentiles(spark: SparkSession, source: SourceLike) -> Data
         name: F.expr(f"min(days) FILTER (WHERE reached * 100 >= returned * {percent})")
         for name, percent in {"median_days": 50, "p90_days": 90, "p99_days": 99}.items()
     }
-    return summarize(cumulative, ["film_id", "rental_duration"], returned_count=F.sum("rentals"), **percentiles)
+    per_film = summarize(cumulative, ["film_id"], returned_count=F.sum("rentals"), **percentiles)
+    return tables.films.select("film_id", "rental_duration").join(per_film, "film_id")
 
 
 def return_survival_curve(spark: SparkSession, source: SourceLike, as_of: date = REPORT_DAY) -> DataFrame:

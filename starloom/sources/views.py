@@ -23,14 +23,10 @@ def rentals_with_film(source: Source, *film_columns: str) -> DataFrame:
     return enrich(source.rentals, copies, "inventory_id", [*_OF_COPY, *film_columns])
 
 
-def copies_of_listed_films(source: Source, *film_columns: str) -> DataFrame:
-    """Only the copies whose film is listed, with columns of that film."""
-    return source.inventory.join(source.films.select("film_id", *film_columns), "film_id")
-
-
 def rentals_of_listed_films(source: Source, *film_columns: str) -> DataFrame:
     """Only the rentals whose copy names a listed film, with the ids of the copy and columns of the film."""
-    return source.rentals.join(copies_of_listed_films(source, *film_columns), "inventory_id")
+    copies = source.inventory.join(source.films.select("film_id", *film_columns), "film_id")
+    return source.rentals.join(copies, "inventory_id")
 
 
 def payments_with_copy(source: Source) -> DataFrame:

@@ -20,6 +20,7 @@ from starloom.operators.joins import OnDuplicate, enrich, lookup_key
 from starloom.operators.keys import assign_keys
 from starloom.operators.projection import cast_keys, fill_defaults, project
 from starloom.operators.spec import TableSpec
+from starloom.plans.scratch import materialize
 from starloom.warehouse.schema import (
     DIM_CUSTOMER,
     DIM_FILM,
@@ -59,13 +60,13 @@ def rental_rows(
     rentals: DataFrame, inventory: DataFrame, parents: Parents, film_keys: OnDuplicate = "fanout"
 ) -> DataFrame:
     """The rows of ``fact_rental``, numbered by rental and film key. A rental's store is that of its copy."""
-    repeated = _with_copy_keys(rentals, inventory, parents, film_keys)
+    repeated = _with_copies(rentals, materialize(_copy_keys(inventory, parents, film_keys)))
     return _completed(FACT_RENTAL, rentals, repeated, "film_key", parents)
 
 
 def with_fact_columns(rentals: DataFrame, inventory: DataFrame, parents: Parents) -> DataFrame:
     """Add all columns of ``fact_rental`` but ``rental_key``. A rental takes its film's lowest key and stays one row."""
-    return _with_people_keys(_with_copy_keys(rentals, inventory, parents, "first"), parents)
+    return _with_people_keys(_with_copies(rentals, _copy_keys(inventory, parents, "first")), parents)
 
 
 def payment_rows(
@@ -103,14 +104,17 @@ def _completed(
     return numbered.select(*spec.columns, *(name for name in numbered.columns if name.endswith(IS_REJECTED)))
 
 
-def _with_copy_keys(rentals: DataFrame, inventory: DataFrame, parents: Parents, film_keys: OnDuplicate) -> DataFrame:
+def _copy_keys(inventory: DataFrame, parents: Parents, film_keys: OnDuplicate) -> DataFrame:
     """Films and stores are resolved per copy, so the rentals are joined once for both."""
-    copies = cast_keys(inventory, "inventory_id", "film_id", "store_id")
+    ids = ("inventory_id", "film_id", "store_id")
+    copies = cast_keys(inventory.select(*ids), *ids)
     copies = _with_key(copies, parents, DIM_FILM, "rental_duration", on_duplicate=film_keys)
-    copies = _with_key(copies, parents, DIM_STORE)
+    return _with_key(copies, parents, DIM_STORE).drop("film_id", "store_id")
 
+
+def _with_copies(rentals: DataFrame, copies: DataFrame) -> DataFrame:
     timed = cast_keys(rentals, "rental_id", "inventory_id", "customer_id", "staff_id").withColumns(rental_times())
-    found = enrich(timed, copies, "inventory_id", [name for name in copies.columns if name not in inventory.columns])
+    found = enrich(timed, copies, "inventory_id", copies.drop("inventory_id").columns)
     flagged = found.withColumn("is_late_return", late_return_flag())
     return fill_defaults(flagged, {"film_key": FALLBACK_KEY, "store_key": FALLBACK_KEY})
 

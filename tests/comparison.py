@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from starloom.expected_sql import expected_sql
 from starloom.sources.operational import COLUMNS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -23,6 +24,12 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stated_rows(name: str, folder: str | Path) -> list[tuple]:
+    """The rows of one of the library's SQL statements over the tables in the folder."""
+    with connect(folder) as connection:
+        return connection.execute(expected_sql(name)).fetchall()
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """The rows as tuples, in an order that does not depend on how they were computed."""
     return in_order(zip(*(column.to_pylist() for column in df.toArrow().columns)))

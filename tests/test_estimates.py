@@ -6,12 +6,9 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from starloom.expected_sql import expected_sql
 from starloom.quality.source_keys import source_key_profile
 from starloom.reports import estimates
-from tests.comparison import connect, rows_of
-
-RENTALS = f"({expected_sql('rentals_with_copy')})"
+from tests.comparison import rows_of, stated_rows
 
 
 @pytest.fixture(params=["sf0.1", "odd"])
@@ -24,27 +21,14 @@ def is_near(estimate: int, truth: int) -> bool:
 
 
 def test_active_customers(spark, source):
-    truth = {
-        (f"{scope}_{unit}", store, start): counts
-        for scope, column in (("store", "store_id"), ("chain", "NULL"))
-        for unit in ("month", "year")
-        for store, start, *counts in connect(source).execute(
-            f"SELECT {column}, date_trunc('{unit}', rental_date)::DATE, count(*), count(DISTINCT customer_id) "
-            f"FROM {RENTALS} GROUP BY ALL"
-        ).fetchall()
-    }
+    truth = {row[:3]: row[3:] for row in stated_rows("exact_active_customers", source)}
     found = {row[:3]: row[3:] for row in rows_of(estimates.approx_active_customers(spark, source))}
     assert found.keys() == truth.keys()
     assert all(found[key][0] == rentals and is_near(found[key][1], people) for key, (rentals, people) in truth.items())
 
 
 def test_rental_hours_quantiles(spark, source):
-    hours = dict(
-        connect(source).execute(
-            "SELECT store_id, list_sort(list((epoch_us(return_date) - epoch_us(rental_date)) / 3.6e9)) "
-            f"FROM {RENTALS} WHERE return_date IS NOT NULL GROUP BY ALL"
-        ).fetchall()
-    )
+    hours = dict(stated_rows("sorted_rental_hours", source))
     found = rows_of(estimates.approx_rental_hours_quantiles(spark, source))
     assert {row[:2] for row in found} == {(store, percent) for store in hours for percent in (50, 90, 99)}
     for store, percent, count, estimate in found:
@@ -54,13 +38,8 @@ def test_rental_hours_quantiles(spark, source):
 
 
 def test_dominant_ids(spark, source):
-    connection = connect(source)
-    (total,) = connection.execute("SELECT count(*) FROM rentals").fetchone()
-    truth = {
-        (name, value): count
-        for name in ("customer_id", "staff_id", "film_id", "store_id")
-        for value, count in connection.execute(f"SELECT {name}, count({name}) FROM {RENTALS} GROUP BY ALL").fetchall()
-    }
+    truth = {(name, value): count for name, value, count in stated_rows("rentals_by_id", source)}
+    total = sum(count for (name, _), count in truth.items() if name == "customer_id")
     found = {row[:2]: row[2:] for row in rows_of(estimates.approx_dominant_ids(spark, source))}
     assert found.keys() >= {key for key, count in truth.items() if count >= 0.01 * total}
     for key, (estimate, reported_total) in found.items():
@@ -68,10 +47,7 @@ def test_dominant_ids(spark, source):
 
 
 def test_source_key_profile(spark, source):
-    truth = connect(source).execute(
-        "SELECT table_name, column_name, count(*), count(*) - count(id), min(id), max(id), count(DISTINCT id) "
-        f"FROM ({expected_sql('source_ids')}) GROUP BY ALL ORDER BY ALL"
-    ).fetchall()
+    truth = sorted(stated_rows("exact_key_profile", source))
     found = rows_of(source_key_profile(spark, source))
     assert [row[:-1] for row in found] == [row[:-1] for row in truth]
     assert all(is_near(estimated[-1], exact[-1]) for estimated, exact in zip(found, truth))

@@ -14,41 +14,15 @@ from starloom.models.customers import customer_churn_model, customer_segments
 from starloom.models.forecast import store_revenue_forecast
 from starloom.models.late_returns import late_return_model
 from starloom.models.recommendations import film_recommendations
-from tests.comparison import assert_matches_sql, assert_same_rows, connect, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, connect, rows_of, stated_rows
 
-RENTALS = f"({expected_sql('rentals_with_copy')})"
-PAYMENTS = f"({expected_sql('payments_with_copy')})"
-HISTORY = f"""SELECT DISTINCT customer_id, film_id FROM {RENTALS} JOIN films USING (film_id)
-              WHERE rental_date < '2026-07-01'"""
-
-# For each model: its prediction, and the SQL of all its other columns.
+# For each model: its prediction, and the statement of all its other columns.
 CASES = {
-    late_return_model: (
-        "probability",
-        f"""SELECT rental_id, (days_out > rental_duration)::INT AS is_late_return
-            FROM {RENTALS} JOIN films USING (film_id)
-            WHERE return_date IS NOT NULL AND rental_date >= '2026-01-01'""",
-    ),
-    customer_churn_model: (
-        "probability",
-        """SELECT customer_id, count(*) FILTER (rental_date < '2026-07-01') AS recent_rentals,
-                  (max(rental_date) < '2026-07-01')::INT AS churned
-           FROM rentals WHERE rental_date >= '2025-07-01' AND rental_date < '2027-01-01'
-           GROUP BY ALL HAVING recent_rentals > 0""",
-    ),
-    customer_segments: ("segment", expected_sql("customer_measures")),
-    store_revenue_forecast: (
-        "forecast",
-        f"""SELECT s.store_id, forecast_day, coalesce(sum(amount), 0)::DECIMAL(18,2) AS revenue
-            FROM (SELECT store_id, DATE '2026-12-01' + unnest(range(28))::INT AS forecast_day FROM stores) s
-            LEFT JOIN {PAYMENTS} p ON p.store_id = s.store_id AND payment_date::DATE = forecast_day GROUP BY ALL""",
-    ),
-    film_category_suggestion: (
-        "suggested_category_id",
-        """SELECT film_id, min(category_id) AS category_id FROM films LEFT JOIN film_categories USING (film_id)
-           WHERE description <> '' GROUP BY ALL
-           HAVING count(DISTINCT category_id) = 0 OR (count(DISTINCT category_id) = 1 AND film_id % 5 = 0)""",
-    ),
+    late_return_model: ("probability", "late_return_cases"),
+    customer_churn_model: ("probability", "churn_cases"),
+    customer_segments: ("segment", "customer_measures"),
+    store_revenue_forecast: ("forecast", "forecast_cases"),
+    film_category_suggestion: ("suggested_category_id", "category_cases"),
 }
 
 
@@ -73,9 +47,9 @@ def altered(source, folder, table: str, sql: str) -> str:
 
 @pytest.mark.parametrize("model", CASES, ids=lambda model: model.__name__)
 def test_every_case_of_the_odd_tables_gets_a_prediction(spark, odd_source, model):
-    prediction, sql = CASES[model]
+    prediction, statement = CASES[model]
     result = model(spark, odd_source)
-    assert_matches_sql(result.drop(prediction), sql, odd_source)
+    assert_matches_sql(result.drop(prediction), expected_sql(statement), odd_source)
     values = result.select(prediction).toPandas()[prediction]
     assert len(values) > 0 and np.isfinite(values).all() and (values >= 0).all()
 
@@ -142,11 +116,7 @@ def test_segments_are_compact(spark, sample):
 
 def test_the_forecast_beats_repeating_the_last_week(spark, sample):
     days = store_revenue_forecast(spark, sample).toPandas().astype({"revenue": float})
-    last_week = connect(sample).execute(
-        f"SELECT (store_id, isodow(payment_date)), sum(amount)::DOUBLE FROM {PAYMENTS} "
-        "WHERE payment_date::DATE BETWEEN '2026-11-24' AND '2026-11-30' GROUP BY ALL"
-    )
-    repeated = dict(last_week.fetchall())
+    repeated = {(store, weekday): revenue for store, weekday, revenue in stated_rows("last_week_revenue", sample)}
     naive = [repeated.get((store, day.isoweekday()), 0) for store, day in zip(days.store_id, days.forecast_day)]
     assert (days.forecast - days.revenue).abs().sum() <= 0.95 * (naive - days.revenue).abs().sum()
     assert days.forecast.sum() == pytest.approx(days.revenue.sum(), rel=0.2)
@@ -158,6 +128,11 @@ def test_held_out_films_get_their_category(spark, samples, scale, accuracy):
     assert (held_out.category_id == held_out.suggested_category_id).mean() >= accuracy
 
 
+def films_rented(source: str, in_history: bool) -> pd.DataFrame:
+    rows = [row[:2] for row in stated_rows("films_rented", source) if row[2] == in_history]
+    return pd.DataFrame(rows, columns=["customer_id", "film_id"])
+
+
 def films_by_customer(frame: pd.DataFrame) -> dict[int, set[int]]:
     return frame.groupby("customer_id").film_id.agg(set).to_dict()
 
@@ -173,15 +148,15 @@ def assert_complete_lists(lists: pd.DataFrame, history: pd.DataFrame) -> None:
 
 @pytest.mark.usefixtures("tiny_limits")
 def test_customers_of_the_odd_tables_get_all_films_that_remain(spark, odd_source):
-    assert_complete_lists(film_recommendations(spark, odd_source).toPandas(), connect(odd_source).execute(HISTORY).df())
+    assert_complete_lists(film_recommendations(spark, odd_source).toPandas(), films_rented(odd_source, in_history=True))
 
 
 def test_recommendations_beat_the_bestsellers(spark, sample):
-    lists, history = film_recommendations(spark, sample).toPandas(), connect(sample).execute(HISTORY).df()
+    lists, history = film_recommendations(spark, sample).toPandas(), films_rented(sample, in_history=True)
     assert_complete_lists(lists, history)
 
     seen, offered = films_by_customer(history), films_by_customer(lists)
-    later = films_by_customer(connect(sample).execute(HISTORY.replace("rental_date <", "rental_date >=")).df())
+    later = films_by_customer(films_rented(sample, in_history=False))
     bestsellers = history.groupby("film_id").size().sort_values(ascending=False, kind="stable").index.to_numpy()
     returning = seen.keys() & later.keys()
     hits = sum(bool(offered.get(each, set()) & later[each]) for each in returning)
