@@ -1,4 +1,4 @@
--- uses: foreign_key_values, row_checks
+-- uses: foreign_key_values, checked_rows
 SELECT table_name, column_name, row_key, parent_table, parent_key AS missing_value
 FROM foreign_key_values f
-ANTI JOIN row_checks p ON p.table_name = f.parent_table AND p.row_key = f.parent_key
+ANTI JOIN checked_rows p ON p.table_name = f.parent_table AND p.row_key = f.parent_key

@@ -1,9 +1,9 @@
 -- Every row of the seven tables with the kinds of rule that it breaks.
--- uses: column_checks, foreign_key_values
+-- uses: checked_cells, foreign_key_values
 WITH own AS (
     SELECT table_name, row_key, bool_or(required AND value IS NULL) AS has_null,
            count(*) FILTER (out_of_bounds AND NOT optional_bound) > 0 AS out_of_bounds
-    FROM column_checks
+    FROM checked_cells
     GROUP BY ALL
 ), linked AS (
     SELECT f.table_name, f.row_key, bool_or(p.row_key IS NULL) AS parent_missing,

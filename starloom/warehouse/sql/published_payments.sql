@@ -1,3 +1,3 @@
--- uses: fact_payment, row_checks
+-- uses: fact_payment, checked_rows
 SELECT * FROM fact_payment
-WHERE payment_key IN (SELECT row_key FROM row_checks WHERE table_name = 'fact_payment' AND loaded)
+WHERE payment_key IN (SELECT row_key FROM checked_rows WHERE table_name = 'fact_payment' AND loaded)
