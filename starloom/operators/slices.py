@@ -44,10 +44,10 @@ class Slices:
     cuts: Sequence[str]
 
     @classmethod
-    def sampled_from(cls, keys: DataFrame) -> Slices:
-        """Slices that divide the rows of ``keys`` evenly."""
+    def sampled_from(cls, keys: DataFrame, at_least: int = 1) -> Slices:
+        """Slices that divide the rows of ``keys`` evenly. Wide rows may ask for ``at_least`` so many."""
         rows = keys.count()
-        count = slice_count(keys.sparkSession, rows)
+        count = max(slice_count(keys.sparkSession, rows), min(at_least, rows, MAX_SLICES))
         return cls(keys.schema, _sample_cuts(keys, rows, count) if count > 1 else [])
 
     @property
