@@ -43,7 +43,7 @@ def offsets_of(lengths: Column) -> Column:
     """
 
     def totals(numbers: Column, start: Column) -> Column:
-        return F.aggregate(numbers, F.array(start), lambda so_far, n: F.array_append(so_far, F.element_at(so_far, -1) + n))
+        return F.aggregate(numbers, F.array(start), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n))
 
     def from_blocks(blocks: Column) -> Column:
         zero = F.lit(0).cast("long")

@@ -37,7 +37,8 @@ class HashFilter:
         return self._join(df, column, "left_anti")
 
     def _join(self, df: DataFrame, column: str, how: str) -> DataFrame:
-        return df.join(F.broadcast(self.masks), F.expr(f"{_slot(column)} = _slot AND ({_bits(column)} & ~_mask) = 0"), how)
+        has_bits = F.expr(f"{_slot(column)} = _slot AND ({_bits(column)} & ~_mask) = 0")
+        return df.join(F.broadcast(self.masks), has_bits, how)
 
 
 def _slot(column: str) -> str:

@@ -74,8 +74,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     @F.arrow_udf("lang_pred string, score double")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         languages, tables, letters = shared.value
+        received = LanguageModel(languages, tables)
         for texts in batches:
-            yield pa.concat_arrays([_identify(texts[rows], LanguageModel(languages, tables), letters) for rows in slices(texts)])
+            yield pa.concat_arrays([_identify(texts[rows], received, letters) for rows in slices(texts)])
 
     verdict = identify(or_empty("text"))
     return docs.withColumns({"lang_pred": verdict["lang_pred"], "score": verdict["score"]})
@@ -94,18 +95,17 @@ def _feature_counts(sample: DataFrame) -> DataFrame:
     letters = sample.sparkSession.sparkContext.broadcast(_letter_table())
 
     def spell(batch: pa.RecordBatch) -> dict[str, object]:
-        spelled = [letters.value[_code_points(text)].tobytes().decode("utf-32-le") for text in batch["text"].to_pylist()]
-        return {"lang": batch["lang"], "text": spelled}
+        folded = (letters.value[_code_points(text)] for text in batch["text"].to_pylist())
+        return {"lang": batch["lang"], "text": [points.tobytes().decode("utf-32-le") for points in folded]}
 
     words = project(map_slices(sample, spell, "lang string, text string"), "lang", word=F.explode(F.split("text", " ")))
     words = words.where("word <> ''").groupBy("lang", "word").count().withColumn("word", F.expr("' ' || word || ' '"))
-    grams = (
-        f"flatten(transform(sequence(1, least({LONGEST_GRAM}, size(letters))), size -> transform("
-        "sequence(1, size(letters) - size + 1), at -> (size AS size, array_join(slice(letters, at, size), '') AS feature))))"
-    )
+    gram = "(size AS size, array_join(slice(letters, at, size), '') AS feature)"
+    of_size = f"transform(sequence(1, size(letters) - size + 1), at -> {gram})"
+    grams = f"flatten(transform(sequence(1, least({LONGEST_GRAM}, size(letters))), size -> {of_size}))"
     features = F.inline(F.expr(f"array_append({grams}, ({_WORD} AS size, word AS feature))"))
-    exploded = words.withColumn("letters", F.split("word", "")).select("lang", "count", features).where("feature <> ' '")
-    return summarize(exploded, ["lang", "size", "feature"], count=F.sum("count"))
+    exploded = words.withColumn("letters", F.split("word", "")).select("lang", "count", features)
+    return summarize(exploded.where("feature <> ' '"), ["lang", "size", "feature"], count=F.sum("count"))
 
 
 def _as_model(features: pa.Table) -> LanguageModel:
@@ -117,7 +117,8 @@ def _as_model(features: pa.Table) -> LanguageModel:
         chosen = sizes == size
         spellings = features["feature"].filter(chosen).to_pylist()
         bounds = bounds_of([len(spelling) for spelling in spellings])
-        hashes, row = np.unique(_Substrings(_code_points("".join(spellings))).hashes(bounds[:-1], bounds[1:]), return_inverse=True)
+        text = _Substrings(_code_points("".join(spellings)))
+        hashes, row = np.unique(text.hashes(bounds[:-1], bounds[1:]), return_inverse=True)
         table = np.full((len(languages), len(hashes)), weights[chosen].min() - _ABSENCE_PENALTY, np.float32)
         table[language[chosen], row] = weights[chosen]
         tables[size] = (pd.Index(hashes), table)

@@ -141,7 +141,7 @@ def _spans(text: Column, recognizers: Sequence[Recognizer], min_score: float) ->
 def _recognized(text: Column, recognizer: Recognizer) -> Column:
     """All matches of a recognizer; those that it does not confirm have no score.
 
-    No function gives the places of all matches, so they follow from the lengths of the matches and of what lies between.
+    No function gives the places of all matches, so they follow from the lengths of the matches and the gaps.
     """
 
     def located(matches: Column, between: Column) -> Column:

@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from starloom.llm.columns import in_fold
 from starloom.llm.decontamination import find_contamination
+from starloom.llm.documents import join_documents
 from starloom.llm.jaccard import Similarity, near_duplicate_groups
 from starloom.llm.language import identify_languages, train_language_model
+from starloom.llm.licenses import scan_licenses
+from starloom.llm.lm_scoring import score_documents
 from starloom.llm.packing import pack, tokenize_pieces
 from starloom.llm.pii import find_personal_data
+from starloom.llm.substrings import remove_repeats
+from starloom.llm.unigrams import unigram_scores
 from starloom.operators.projection import project
 
 # The kinds of personal data that are counted one by one.
@@ -45,26 +50,52 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names, its most restrictive terms, and its notices as ``license:start:end``."""
+    return project(
+        scan_licenses(read_table(spark, folder)),
+        "doc_id",
+        "terms",
+        licenses=F.array_join("licenses", ","),
+        n_notices=F.size("notices").cast("long"),
+        notices=_listed(F.col("notices"), "license"),
+        containment=F.array_min("notices.containment"),
+    )
+
+
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of each document, where documents are linked if they share 90% of their three-word shingles."""
     return near_duplicate_groups(read_table(spark, folder), Similarity(3, Fraction(9, 10)))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in 20 that came before, and a digest of the words that are left."""
+    kept = F.array_join(F.array_remove(F.split("text", r"[\x20\x09-\x0D]"), ""), " ")
+    cleaned = remove_repeats(read_table(spark, folder))
+    return project(cleaned, "doc_id", "n_words", "n_removed", kept_sha256=F.sha2(kept, 256))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability by attention and by word counts; neither saw the ``held_out`` seventh."""
+    docs, held_out = read_table(spark, folder), in_fold(F.col("doc_id"), 7, 2)
+    baseline = unigram_scores(docs, held_out)
+    return join_documents(score_documents(docs, held_out), baseline).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords", "perplexity"
+    )
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """The personal data in each document as ``kind:start:end``, with counts and a digest of the ``BASE_KINDS``."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
     return project(
         find_personal_data(read_table(spark, folder)),
         "doc_id",
         **{f"n_{kind}": F.size(of_kinds(kind)).cast("long") for kind in BASE_KINDS},
-        base_sha256=F.sha2(listed(of_kinds(*BASE_KINDS)), 256),
-        spans=listed(F.col("spans")),
+        base_sha256=F.sha2(_listed(of_kinds(*BASE_KINDS), "kind"), 256),
+        spans=_listed(F.col("spans"), "kind"),
     )
 
 
@@ -76,3 +107,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The packed pieces of ``docs``, with a checksum in place of their ids."""
     return pack(tokenize_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def _listed(spans: Column, label: str) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"])), ",")
