@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.operators.aggregates import summarize_for_lookup, with_group_totals
 from starloom.operators.baskets import Baskets
 from starloom.operators.projection import project, stack
-from starloom.plans.scratch import materialize
+from starloom.plans.scratch import Relay, materialize
 
 _ITERATIONS_PER_WRITE = 5
 
@@ -28,12 +28,13 @@ def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
     items = links.select("item").distinct()
     equal_share = 1 / max(items.count(), 1)
     scores = summarize_for_lookup(links, ["item"], score=F.lit(equal_share))
+    steps = Relay()
     for iteration in range(1, iterations + 1):
         received = _received(links.join(scores, "item"))
         scores = summarize_for_lookup(received, ["item"], score=(1 - damping) * equal_share + damping * F.sum("amount"))
         # Pools read the scores three times, so their plan would triple with every iteration that is not written.
         if iteration < iterations and (baskets.bulk is not None or iteration % _ITERATIONS_PER_WRITE == 0):
-            scores = materialize(scores)
+            scores = steps.advance(scores)
     return scores
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.operators.aggregates import summarize
 from starloom.operators.joins import enrich
 from starloom.operators.projection import project
-from starloom.plans.scratch import materialize
+from starloom.plans.scratch import Relay, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,11 +21,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     by a constant factor whatever its shape. So even a long chain takes a logarithmic number of ever cheaper steps,
     and a hub is only ever the key of an aggregation or a lookup.
     """
-    remaining = materialize(edges.toDF("node", "other").where("node <> other"))
+    edge_sets = Relay()
+    remaining = edge_sets.advance(edges.toDF("node", "other").where("node <> other"))
     moves = []
     while not remaining.isEmpty():
         moves.append(materialize(_moves(remaining, seed=len(moves))))
-        remaining = materialize(_shrunk(remaining, moves[-1]))
+        remaining = edge_sets.advance(_shrunk(remaining, moves[-1]))
     if not moves:
         return remaining.toDF("node", "component")
     return reduce(_follow, reversed(moves))

@@ -6,25 +6,38 @@ count the keys first, broadcast them if they are few enough, and fall back on a
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType, StringType
 
 from starloom.operators.projection import project
 
 MAX_BROADCAST_KEYS = 1_000_000
+MAX_FILES_FOR_ONE_RANGE = 64
+
+_RANGES = 32
 
 
 def having_keys(df: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of ``df`` whose ``key`` occurs in ``other``; null equals null.
 
-    The range of the first key column also reaches the scan, which skips old files where ids grow with time.
+    The range of the first key column also reaches the scan, which skips old files where ids grow with time. Over many
+    files it is narrowed to the stretches that hold keys, so that one very late row does not open all the years between.
     """
-    first = F.col(key[0])
-    count, *bounds = other.agg(F.count("*"), F.min(first).cast("string"), F.max(first).cast("string")).first()
-    low, high = (F.lit(bound).cast(df.schema[key[0]].dataType) for bound in bounds)
-    return _join_keys(df.where(first.between(low, high) | first.isNull()), other, key, count, "left_semi")
+    first, kind = F.col(key[0]), df.schema[key[0]].dataType
+    ends = [F.min(first).cast("string"), F.max(first).cast("string")]
+    count, *bounds = other.agg(F.count("*"), *ends).first()
+    ranges = [bounds]
+    if bounds[0] != bounds[1] and not isinstance(kind, StringType) and len(df.inputFiles()) > MAX_FILES_FOR_ONE_RANGE:
+        low, high = (_as_number(F.lit(bound).cast(kind), kind) for bound in bounds)
+        stretches = other.groupBy(F.width_bucket(_as_number(first, kind), low, high, _RANGES))
+        ranges = [stretch[1:] for stretch in stretches.agg(*ends).collect()]
+    touched = (first.between(*(F.lit(bound).cast(kind) for bound in each)) for each in ranges)
+    return _join_keys(df.where(reduce(operator.or_, touched, first.isNull())), other, key, count, "left_semi")
 
 
 def lacking_keys(df: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -44,6 +57,10 @@ class StandingTable:
         return self._rows if self._is_small else having_keys(self._rows, batch, [self._key])
 
 
+def _as_number(value: Column, kind: DataType) -> Column:
+    return (value if isinstance(kind, NumericType) else value.cast("timestamp")).cast("double")
+
+
 def _join_keys(df: DataFrame, other: DataFrame, key: Sequence[str], count: int, how: str) -> DataFrame:
     keys = project(other, **{f"_other_{name}": name for name in key})
     # Spark cannot split a hot key on the right of such a join, so shuffled keys are made distinct.

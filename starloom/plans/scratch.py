@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.sources.files import Location
+from starloom.sources.files import Location, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -31,8 +31,27 @@ def materialize(df: DataFrame) -> DataFrame:
 @contextmanager
 def materialized(df: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the copy only lasts for the block, so a job that runs for months piles none up."""
-    with _shared_folder(df.sparkSession).short_lived_child("starloom-step") as folder:
+    folder = _shared_folder(df.sparkSession).temporary_child("starloom-step")
+    try:
         yield _written(df, folder.path)
+    finally:
+        folder.remove()
+
+
+class Relay:
+    """The steps of a loop, each computed from the one before. Only the latest is kept, until the application exits."""
+
+    def __init__(self) -> None:
+        self._latest: OwnFolder | None = None
+
+    def advance(self, df: DataFrame) -> DataFrame:
+        """Write the next step and remove the copy of the last, which must not be read again."""
+        folder = _shared_folder(df.sparkSession).temporary_child("starloom-step")
+        written = _written(df, folder.path)
+        if self._latest is not None:
+            self._latest.remove()
+        self._latest = folder
+        return written
 
 
 def _written(df: DataFrame, folder: str) -> DataFrame:

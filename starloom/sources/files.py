@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from bisect import bisect_left
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -37,6 +37,11 @@ class Location:
     def _file_system(self) -> Any:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._hadoop_path.getName()
+
     def exists(self) -> bool:
         """Whether anything is there."""
         return self._file_system.exists(self._hadoop_path)
@@ -45,28 +50,22 @@ class Location:
         """The bytes of all files at or below this location."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
-    def names(self, pattern: str, last: int | None = None) -> list[str]:
-        """The sorted names in this folder that match a glob pattern, or only the ``last`` few of them."""
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names in this folder that match a glob pattern."""
         found = self._file_system.globStatus((self / pattern)._hadoop_path) or []
-        first = 0 if last is None else max(len(found) - last, 0)
-        return [found[index].getPath().getName() for index in range(first, len(found))]
+        return [status.getPath().getName() for status in found]
 
-    def temporary_child(self, prefix: str) -> Location:
-        """Make a new folder in this one, which is removed when the application exits."""
-        child = self / f"{prefix}-{uuid.uuid4().hex}"
+    def new_child(self, prefix: str) -> OwnFolder:
+        """Make a new folder in this one."""
+        child = OwnFolder(self.spark, (self / f"{prefix}-{uuid.uuid4().hex}").path)
         child._file_system.mkdirs(child._hadoop_path)
-        child._file_system.deleteOnExit(child._hadoop_path)
         return child
 
-    @contextmanager
-    def short_lived_child(self, prefix: str) -> Iterator[Location]:
-        """Make a new folder in this one, which is removed at the end of the block."""
-        child = self.temporary_child(prefix)
-        try:
-            yield child
-        finally:
-            child._file_system.delete(child._hadoop_path, True)
-            child._file_system.cancelDeleteOnExit(child._hadoop_path)
+    def temporary_child(self, prefix: str) -> OwnFolder:
+        """Make a new folder in this one, which is removed when the application exits at the latest."""
+        child = self.new_child(prefix)
+        child._file_system.deleteOnExit(child._hadoop_path)
+        return child
 
     def read_text(self) -> str:
         """The content of this file."""
@@ -82,6 +81,15 @@ class Location:
             raise FileExistsError(self.path)
 
 
+class OwnFolder(Location):
+    """A folder that this run made itself, and so may remove."""
+
+    def remove(self) -> None:
+        """Remove it now."""
+        self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)
+
+
 class CommitLog:
     """Numbered JSON records in ``_commits``, of which the latest says which data folders are current.
 
@@ -93,12 +101,14 @@ class CommitLog:
         self._folder = root / "_commits"
 
     def latest(self) -> Record:
-        """The current record."""
-        names = self._folder.names("*.json", last=1)
-        return self.record(int(names[0].removesuffix(".json")) if names else 0)
-
-    def record(self, version: int) -> Record:
-        """The record of a version. That of version 0, before the first commit, holds nothing else."""
+        """The current record. Before the first commit it has version 0 and holds nothing else.
+
+        Versions have no gaps, so the last is found by bisection, without listing them.
+        """
+        beyond = 1
+        while self._file(beyond).exists():
+            beyond *= 2
+        version = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda each: not self._file(each).exists()) - 1
         return json.loads(self._file(version).read_text()) if version else {"version": 0}
 
     def commit(self, previous: Record, **changes: Any) -> Record:

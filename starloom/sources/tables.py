@@ -34,21 +34,33 @@ class StoredTable:
 
     A write may carry a ``batch`` number. The table remembers the numbers with the rows, so that a job
     can ask ``has_batch`` after a stop and never applies a batch twice.
+
+    Appended folders are merged in tiers, ``FOLDERS_PER_TIER`` at a time. Their number, and the number of times that
+    a row is written again, thus grow with the logarithm of the number of appends.
     """
 
+    FOLDERS_PER_TIER = 8
+
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str | None = None, identity: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        identity: str | None = None,
+        order_by: Sequence[str] = (),
     ) -> None:
         """Open the table as it stands.
 
         ``schema`` is what it has, without rows, until it is first written. ``identity`` names a surrogate key
-        whose highest stored value is noted with every commit, so that ``next_key`` needs no scan.
+        whose highest stored value is noted with every commit, so that ``next_key`` needs no scan. Merged files
+        hold disjoint ranges of ``order_by``, so that a lookup by its first column skips most of them.
         """
         self.spark = spark
         self._identity = identity
+        self._order_by = list(order_by)
         self._root = Location(spark, path)
         self._log = CommitLog(self._root)
-        self._state = {"folders": [], "batches": [], "progress": {}, **self._log.latest()}
+        self._state = {"folders": [], "tiers": {}, "batches": [], "progress": {}, **self._log.latest()}
         self._declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     @property
@@ -89,12 +101,6 @@ class StoredTable:
         """The current rows."""
         return self._scan(self._state["folders"])
 
-    def before_batch(self, batch: int) -> DataFrame:
-        """The rows without the effect of ``batch``, which is either still to come or was the last commit."""
-        if not self.has_batch(batch):
-            return self.read()
-        return self._scan(self._log.record(self._state["version"] - 1).get("folders", []))
-
     def create(self) -> None:
         """Store the declared schema, without rows, unless the table exists."""
         if not self.exists:
@@ -108,6 +114,7 @@ class StoredTable:
         """Add rows, without deduplication."""
         staged = rows if isinstance(rows, Staged) else self.stage(rows)
         self._commit_rows(self._state["folders"], staged, batch, progress)
+        self._tidy()
 
     def replace(self, rows: DataFrame | Staged, batch: int | None = None, **progress: Any) -> None:
         """Make ``rows`` the whole content. They may be computed from the earlier content."""
@@ -119,6 +126,23 @@ class StoredTable:
             progress = {**progress, "highest_key": max(self.next_key - 1, highest_key(staged.rows, self._identity))}
         self._commit([*kept, *self._parts(staged.folder)], staged.rows.schema, batch, progress)
 
+    def _tidy(self) -> None:
+        """Merge the latest folders for as long as enough of them are of one tier."""
+        while True:
+            folders, tiers = self._state["folders"], self._state["tiers"]
+            tier = tiers.get(folders[-1], 0)
+            peers = [folder for folder in folders if tiers.get(folder, 0) == tier]
+            if len(peers) < self.FOLDERS_PER_TIER:
+                return
+            merged = self._write(self._arranged(self._scan(peers))).folder
+            others = [folder for folder in folders if folder not in peers]
+            self._commit([*others, merged], self.schema, tiers={merged: tier + 1})
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        if not self._order_by:
+            return rows.hint("rebalance")
+        return rows.repartitionByRange(*self._order_by).sortWithinPartitions(*self._order_by)
+
     def _parts(self, folder: str) -> list[str]:
         return [folder]
 
@@ -148,13 +172,20 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*((self._root / folder).path for folder in folders))
 
     def _commit(
-        self, folders: Sequence[str], schema: StructType, batch: int | None = None, progress: Record | None = None
+        self,
+        folders: Sequence[str],
+        schema: StructType,
+        batch: int | None = None,
+        progress: Record | None = None,
+        tiers: Record | None = None,
     ) -> None:
         if batch is not None and self.has_batch(batch):
             raise ValueError(f"batch {batch} is already part of {self._root.path}")
+        tiers = {**self._state["tiers"], **(tiers or {})}
         self._state = self._log.commit(
             self._state,
             folders=list(folders),
+            tiers={folder: tiers[folder] for folder in folders if folder in tiers},
             schema=schema.jsonValue(),
             batches=self._state["batches"] if batch is None else _with_number(self._state["batches"], batch),
             progress={**self.progress, **(progress or {})},
@@ -180,7 +211,7 @@ class KeyedTable(StoredTable):
         schema: StructType | str | None = None,
         identity: str | None = None,
     ) -> None:
-        super().__init__(spark, path, schema, identity)
+        super().__init__(spark, path, schema, identity, order_by=key)
         self.key = list(key)
 
     def read(self) -> DataFrame:
@@ -202,8 +233,6 @@ class KeyedTable(StoredTable):
     def upsert(self, rows: DataFrame | Staged, batch: int | None = None, **progress: Any) -> None:
         """Insert ``rows``, which hold each key once, in place of any stored rows of their keys."""
         self.append(rows, batch, **progress)
-        if len(self._state["folders"]) > self.MAX_CHANGE_FOLDERS + 1:
-            self._compact()
 
     def combined(self, rows: DataFrame, keys: DataFrame | None = None, **aggregates: Column) -> DataFrame:
         """For each key of ``rows``, the ``aggregates`` over those rows and the stored one, ready to upsert.
@@ -221,13 +250,18 @@ class KeyedTable(StoredTable):
         with materialized(subtotals) as rows:
             self.upsert(self.combined(rows, **aggregates), batch)
 
-    def _compact(self) -> None:
+    def _tidy(self) -> None:
         base, *changes = self._state["folders"]
-        changed_bytes = sum((self._root / folder).size() for folder in changes)
-        if changed_bytes > self.MAX_CHANGE_SHARE * (self._root / base).size():
-            self.replace(self.read())
-        else:
-            self._commit([base, self.stage(self._newest(self._versions(changes))).folder], self.schema)
+        if len(changes) <= self.MAX_CHANGE_FOLDERS:
+            return
+        sizes = [(self._root / folder).size() for folder in changes]
+        if sum(sizes) > self.MAX_CHANGE_SHARE * (self._root / base).size():
+            self.replace(self._arranged(self.read()))
+            return
+        # A folder that outweighs all later ones together is left alone, so old changes are not written over and over.
+        first = next((at for at in range(len(sizes) - 2) if sizes[at] <= sum(sizes[at + 1 :])), len(sizes) - 2)
+        merged = self.stage(self._arranged(self._newest(self._versions(changes[first:]))))
+        self._commit([base, *changes[:first], merged.folder], self.schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.withColumn(_VERSION, F.lit(self._state["version"])).write
@@ -260,6 +294,9 @@ class PartitionedTable(StoredTable):
         """The rows of one partition, without listing or reading the others."""
         return self._scan(self._folders_of(value))
 
+    def _tidy(self) -> None:
+        """Partitions are only ever rewritten on request."""
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         labelled = rows.withColumn(self._name, self._value)
         return (labelled.hint("rebalance", self._name) if self._regroup else labelled).write.partitionBy(self._name)

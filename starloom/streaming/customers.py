@@ -23,7 +23,7 @@ class CustomerStream(StreamJob):
     def __init__(self, spark: SparkSession, target: str, customers: DataFrame) -> None:
         """Open the tables; new ones start from ``customers``."""
         super().__init__(spark, target)
-        self._edits = StoredTable(spark, f"{target}/edits", COLUMNS["customer_changes"])
+        self._edits = StoredTable(spark, f"{target}/edits", COLUMNS["customer_changes"], order_by=["change_id"])
         self._customers = KeyedTable(
             spark, f"{target}/customers", ["customer_id"], f"{COLUMNS['customer_changes']}, change_count bigint"
         )

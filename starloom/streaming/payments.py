@@ -10,7 +10,7 @@ from starloom.functions.values import or_zero, sum_money
 from starloom.incremental.payments import PaymentKeys
 from starloom.operators.aggregates import summarize
 from starloom.operators.joins import enrich
-from starloom.operators.key_filters import StandingTable
+from starloom.operators.key_filters import StandingTable, having_keys
 from starloom.operators.projection import project, stack
 from starloom.plans.scratch import materialize
 from starloom.sources.operational import Source
@@ -25,7 +25,9 @@ class PaymentFactStream(StreamJob):
     def __init__(self, spark: SparkSession, target: str, keys: PaymentKeys) -> None:
         super().__init__(spark, target)
         self._keys = keys
-        self._fact = StoredTable(spark, f"{target}/fact_payment", FACT_PAYMENT.schema, identity="payment_key")
+        self._fact = StoredTable(
+            spark, f"{target}/fact_payment", FACT_PAYMENT.schema, identity="payment_key", order_by=["payment_key"]
+        )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Number a batch of payments from the next free key and append it."""
@@ -71,7 +73,8 @@ class StoreRevenueStream(StreamJob):
 class CounterPaymentStream(StreamJob):
     """Matches rentals with the payments made within an hour of their checkout, whichever of the two arrives first.
 
-    A payment is held back only until its rental has arrived; from then on it is just part of that rental's totals.
+    A payment that comes before its rental is appended to a log, in which each rental looks once, on its arrival. So
+    payments whose rental never comes cost later batches nothing.
     """
 
     def __init__(self, spark: SparkSession, target: str, window_minutes: int = 60) -> None:
@@ -84,9 +87,8 @@ class CounterPaymentStream(StreamJob):
             "rental_id bigint, rental_date timestamp_ntz, payment_count bigint, paid decimal(18,2), "
             "first_payment_date timestamp_ntz",
         )
-        self._waiting = StoredTable(
-            spark, f"{target}/waiting_payments", "rental_id bigint, payment_date timestamp_ntz, amount decimal(5,2)"
-        )
+        payment = "rental_id bigint, payment_date timestamp_ntz, amount decimal(5,2)"
+        self._waiting = StoredTable(spark, f"{target}/waiting_payments", payment, order_by=["rental_id"])
 
     @staticmethod
     def merged(rentals: DataFrame, payments: DataFrame) -> DataFrame:
@@ -95,19 +97,19 @@ class CounterPaymentStream(StreamJob):
         return stack([rentals.select("rental_id", "rental_date"), for_rentals])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """Store a batch's rentals, and settle its payments and the waiting ones against all rentals so far."""
+        """Store a batch's rentals, with the payments that waited for them, and settle or log its own payments."""
         if self._rentals.has_batch(batch):
             return
         arrived = rows.where("payment_date IS NOT NULL").drop("rental_date")
-        payments = stack([arrived, self._waiting.before_batch(batch)])
         begun = rows.where("rental_date IS NOT NULL").select("rental_id", "rental_date")
+        waited = having_keys(self._waiting.read(), begun, ["rental_id"])
         rentals = stack([self._rentals.rows_for(arrived), begun])
         checkouts = rentals.select("rental_id", "rental_date")
 
         if not self._waiting.has_batch(batch):
-            self._waiting.replace(payments.join(checkouts, "rental_id", "left_anti"), batch)
+            self._waiting.append(arrived.join(checkouts, "rental_id", "left_anti"), batch)
 
-        matches = payments.join(checkouts, "rental_id").where(self._at_counter)
+        matches = stack([arrived, waited]).join(checkouts, "rental_id").where(self._at_counter)
         added = project(matches, "rental_id", payment_count=F.lit(1), paid="amount", first_payment_date="payment_date")
         totals = summarize(
             stack([rentals, added]),

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import instant, plus_days
 from starloom.operators.aggregates import summarize
 from starloom.operators.joins import enrich
-from starloom.operators.key_filters import StandingTable
+from starloom.operators.key_filters import StandingTable, having_keys
 from starloom.operators.projection import project, stack
 from starloom.plans.scratch import materialize
 from starloom.sources.operational import Source
@@ -71,47 +73,43 @@ class OverdueAlertStream(StreamJob):
     """Appends one alert when the stream's clock passes a rental's deadline without a return.
 
     Events must come in the order of their times, and the clock is the greatest time so far. The deadline is the
-    first instant at which a return would be late. Only rentals that still wait for their checkout or their return
-    are watched, so the state is as large as the stock that is out, not as the history.
+    first instant at which a return would be late. Deadlines and returns are only ever appended. A batch reads the
+    deadlines between the last clock and its own, and the returns of just those rentals.
     """
 
     def __init__(self, spark: SparkSession, target: str, source: Source) -> None:
         super().__init__(spark, target)
         self._copies = _copies(source)
         alert = "rental_id bigint, customer_id bigint, film_id bigint, store_id bigint, deadline timestamp_ntz"
-        self._alerts = StoredTable(spark, f"{target}/alerts", alert)
-        times = "rental_date timestamp_ntz, return_date timestamp_ntz"
-        self._watched = StoredTable(spark, f"{target}/watched", f"{alert}, {times}, alerted_in bigint")
+        returned = "rental_id bigint, return_date timestamp_ntz"
+        self._alerts = StoredTable(spark, f"{target}/alerts", alert, order_by=["deadline"])
+        self._deadlines = StoredTable(spark, f"{target}/deadlines", alert, order_by=["deadline"])
+        self._returns = StoredTable(spark, f"{target}/returns", returned, order_by=["rental_id"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Advance the clock over a batch of ``RENTAL_EVENTS`` and append the alerts that fall due."""
-        if not self._watched.has_batch(batch):
-            self._watch(rows, batch)
-        if not self._alerts.has_batch(batch):
-            self._alerts.append(self._watched.read().where(f"alerted_in = {batch}"), batch)
+        if self._alerts.has_batch(batch):
+            return
+        earlier = instant(self._alerts.progress.get("clock", date.min))
+        clock = rows.agg(F.greatest(F.max("rental_date"), F.max("return_date"), earlier).cast("string")).first()[0]
+        deadline = plus_days("rental_date", F.col("rental_duration") + 1)
+        begun = _checkouts(rows, self._copies).withColumn("deadline", deadline)
+        passed = F.col("deadline") < instant(clock)
+
+        if not self._returns.has_batch(batch):
+            self._returns.append(_returns(rows), batch)
+        if not self._deadlines.has_batch(batch):
+            self._deadlines.append(begun.where(~passed), batch)
+
+        due = stack([self._deadlines.read().where(F.col("deadline") >= earlier), begun]).where(passed)
+        returns = project(having_keys(self._returns.read(), due, ["rental_id"]), "return_date", returned="rental_id")
+        in_time = F.expr("returned = rental_id AND return_date < deadline")
+        self._alerts.append(due.join(returns, in_time, "left_anti"), batch, clock=clock)
 
     def result(self) -> DataFrame:
         """All alerts so far. A later return withdraws none."""
         return self._alerts.read()
 
-    def _watch(self, events: DataFrame, batch: int) -> None:
-        earlier = F.lit(self._watched.progress.get("clock")).cast("timestamp_ntz")
-        clock = events.agg(F.greatest(F.max("rental_date"), F.max("return_date"), earlier).cast("string")).first()[0]
-
-        deadline = plus_days("rental_date", F.col("rental_duration") + 1)
-        # A rental that came back exactly at its deadline still waits for the clock to pass that.
-        unsettled = F.expr(
-            "rental_date IS NULL OR return_date IS NULL OR (return_date >= deadline AND alerted_in IS NULL)"
-        )
-        watched = self._watched.read().where(unsettled)
-        parts = stack([watched, _checkouts(events, self._copies).withColumn("deadline", deadline), _returns(events)])
-        rentals = summarize(parts, ["rental_id"], **{name: F.max(name) for name in watched.columns[1:]})
-
-        passed = F.col("deadline") < instant(clock) if clock else F.lit(False)
-        due = passed & F.expr("return_date IS NULL OR return_date >= deadline")
-        marked = rentals.withColumn("alerted_in", F.coalesce("alerted_in", F.when(due, batch)))
-        self._watched.replace(marked.where(unsettled | (F.col("alerted_in") == batch)), batch, clock=clock)
-
 
 class ShelfAvailabilityStream(StreamJob):
     """Keeps the number of copies on the shelf current for each film and store, from a stream of rental rows.

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from starloom.operators.spec import Field, TableSpec
-from starloom.plans.scratch import scratch_folder
-from starloom.sources.files import ConcurrentWrite
+from starloom.plans.scratch import Relay, scratch_folder
+from starloom.sources.files import ConcurrentWrite, Location
 from starloom.sources.stores import FolderStore, append_rows, create_tables, key_map
 from starloom.sources.tables import KeyedTable, PartitionedTable, StoredTable
 from tests.comparison import in_order, rows_of
@@ -82,6 +82,22 @@ def test_upserts_equal_a_dictionary_through_compactions(spark, tmp_path, monkeyp
     assert table.has_batch(0)
 
 
+def test_fifty_appends_leave_few_folders_and_are_found_without_a_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Location, "names", None)
+    for batch in range(50):
+        StoredTable(spark, str(tmp_path), order_by=["id"]).append(spark.range(batch, batch + 1, numPartitions=1), batch)
+    table = StoredTable(spark, str(tmp_path))
+    assert len(table.folders) == 6 + 2 and all(map(table.has_batch, range(50)))
+    assert rows_of(table.read()) == [(number,) for number in range(50)]
+
+
+def test_a_loop_keeps_only_its_latest_step(spark):
+    steps = Relay()
+    first = steps.advance(spark.range(3))
+    file = Location(spark, first.inputFiles()[0])
+    assert rows_of(steps.advance(first.selectExpr("id + 1"))) == [(1,), (2,), (3,)] and not file.exists()
+
+
 def test_replacing_a_partition_touches_no_other_file(spark, tmp_path):
     def files():
         return {file: file.stat().st_mtime_ns for folder in table.folders for file in Path(folder).glob("*.parquet")}
