@@ -15,6 +15,7 @@ from starloom.plans.scratch import materialize
 from starloom.reports.customers import customer_measures
 from starloom.reports.periods import REPORT_DAY
 from starloom.sources.operational import SourceLike, open_source
+from starloom.warehouse.schema import CALENDAR
 
 _ACTIVE_MONTHS = 12
 _HORIZON_MONTHS = 6
@@ -55,8 +56,9 @@ def churn_snapshot(visits: DataFrame, today: Column) -> DataFrame:
     def in_months(first: int, end: int) -> Column:
         return (day >= F.add_months(today, first)) & (day < F.add_months(today, end))
 
-    # Three years of history are enough, and keep the rentals of a till with a reset clock from aging a customer.
-    past_day = F.when(in_months(-3 * _ACTIVE_MONTHS, 0), day)
+    # A day before the warehouse's calendar comes from a till with a reset clock, and must not age a customer.
+    plausible = (day >= day_literal(CALENDAR.first_day)) | in_months(-_ACTIVE_MONTHS, 0)
+    past_day = F.when(plausible & (day < today), day)
     return summarize(
         visits,
         ["customer_id"],

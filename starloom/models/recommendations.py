@@ -1,8 +1,7 @@
 """Films to recommend to each customer.
 
 A film's score is its demand in the customer's usual store, multiplied up if it belongs to one of the customer's
-favourite tastes. Tastes are groups of films that the same people rent, found by clustering the film factors of an
-implicit-feedback ALS model (Hu, Koren and Volinsky, 2008).
+favourite tastes. Tastes are groups of films that the same people rent, as ``tastes`` finds them.
 
 Within one store and taste, all customers thus order the films alike. A customer's best films therefore lie at the
 top of a few shared charts, and are found exactly without scoring every customer against every film.
@@ -12,28 +11,23 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import instant
-from starloom.models.learning import SEED, with_cluster
+from starloom.models.tastes import film_tastes
 from starloom.operators.aggregates import summarize, with_group_totals
 from starloom.operators.projection import project, stack
 from starloom.operators.ranges import explode_range
 from starloom.operators.ranking import top_per_group
 from starloom.operators.running import row_number, with_running
-from starloom.operators.slices import slice_count
 from starloom.plans.scratch import materialize
 from starloom.sources.operational import SourceLike, open_source
 from starloom.sources.views import rentals_of_listed_films
 
-_TASTES = 24
 _FAVOURITE_TASTES = 4
 # A customer's own films count against this many of average taste.
 _PRIOR_FILMS = 15
-# ALS handles one customer or film in one task, so one with more rows is learnt as several.
-_MAX_ROWS_PER_FACTOR = 100_000
 # In a chart's key, ``taste`` 0 stands for all tastes, and ``in_store`` false for the whole chain.
 _CHART = ["in_store", "store_id", "taste"]
 _ANY_TASTE = {"taste": 0}
@@ -47,8 +41,7 @@ def film_recommendations(
     rentals = rentals_of_listed_films(open_source(spark, source)).where(F.col("rental_date") < instant(cutoff))
     history = materialize(rentals.select("customer_id", "film_id", "store_id").distinct())
     size = history.count()
-    tastes = _film_tastes(history, slice_count(spark, size)) if size else project(history, "film_id", taste=F.lit(1))
-    tasted = history.join(tastes, "film_id")
+    tasted = history.join(film_tastes(history), "film_id")
 
     wanted = explode_range(_interests(tasted, size), "position", F.lit(1), F.col("seen") + count)
     offers = wanted.join(_charts(tasted, size), [*_CHART, "position"])
@@ -60,29 +53,6 @@ def film_recommendations(
     return best.select("customer_id", "place", "film_id", "score")
 
 
-def _film_tastes(history: DataFrame, blocks: int) -> DataFrame:
-    """Each ``film_id`` with its ``taste``, from 1."""
-    parts = F.ceil(F.count("*") / _MAX_ROWS_PER_FACTOR)
-    sized = with_group_totals(with_group_totals(history, ["film_id"], film_parts=parts), ["customer_id"], parts=parts)
-    # ALS needs 32-bit ids. A hash collision only blurs a taste.
-    ratings = materialize(
-        sized.selectExpr(
-            "film_id",
-            "hash(customer_id, pmod(hash(film_id), parts)) AS user",
-            "hash(film_id, pmod(hash(customer_id), film_parts)) AS item",
-            "1F AS rating",
-        )
-    )
-    als = ALS(rank=16, maxIter=5, implicitPrefs=True, alpha=10, numUserBlocks=blocks, numItemBlocks=blocks, seed=SEED)
-    factors = als.fit(ratings).itemFactors.toDF("item", "factors")
-
-    films = materialize(summarize(ratings, ["film_id"], item=F.min("item"), renters=F.count("*")).join(factors, "item"))
-    measured = films.withColumn("length", F.expr("sqrt(aggregate(factors, 1E-12, (sum, each) -> sum + each * each))"))
-    direction = F.expr("transform(factors, each -> each / length)")
-    clustered = with_cluster(measured, "taste", direction, _TASTES, weight=F.sqrt("renters"), iterations=10)
-    return materialize(clustered.select("film_id", "taste"))
-
-
 def _charts(tasted: DataFrame, size: int) -> DataFrame:
     """The films of each chart with their ``demand`` and ``position``."""
     shelves = summarize(tasted, ["store_id", "taste", "film_id"], renters=F.count("*"))

@@ -169,3 +169,14 @@ def test_the_tops_of_the_charts_give_the_same_lists_as_scoring_every_film(spark,
     (films,) = connect(source).execute("SELECT count(*) FROM films").fetchone()
     exhaustive = film_recommendations(spark, source, count=films).where("place <= 10")
     assert_same_rows(rows_of(film_recommendations(spark, source)), rows_of(exhaustive))
+
+
+def test_recommendations_do_not_depend_on_how_the_work_is_divided(spark, samples, monkeypatch):
+    source = str(samples / "sf0.01")
+    usual = rows_of(film_recommendations(spark, source))
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", "5")
+    other.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    other.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("starloom.operators.slices.MIN_ROWS_PER_SLICE", 3)
+    assert rows_of(film_recommendations(other, source)) == usual
