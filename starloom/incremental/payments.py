@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import day_of, instant, period_start
@@ -13,11 +13,11 @@ from starloom.functions.values import money, sum_money
 from starloom.incremental.batches import yearly_batches
 from starloom.operators.aggregates import summarize
 from starloom.operators.key_filters import StandingTable
-from starloom.operators.keys import position_keys
+from starloom.operators.keys import assign_keys
 from starloom.operators.projection import project, stack
 from starloom.operators.spec import TableSpec
 from starloom.plans.concurrency import concurrently
-from starloom.plans.scratch import materialize, scratch_folder
+from starloom.plans.scratch import materialize, materialized, scratch_folder
 from starloom.sources.operational import Source, SourceLike, open_source
 from starloom.sources.tables import KeyedTable, PartitionedTable, Staged, StoredTable
 from starloom.warehouse.facts import Parents, payment_rows
@@ -40,12 +40,20 @@ class PaymentKeys:
         self._parents = dict(concurrently(spark, standing, self._MEMBERS))
 
     @classmethod
-    def numbered_by_id(cls, spark: SparkSession, source: Source) -> PaymentKeys:
-        """Store one key per source row, so that a film's categories repeat no payment."""
+    def numbered_by_id(cls, spark: SparkSession, source: Source, path: str | None = None) -> PaymentKeys:
+        """Store one key per source row, so that a film's categories repeat no payment.
+
+        Keys that are already stored under ``path`` stay. New ids, however low, get the next keys in ascending order.
+        """
+        folder = path or scratch_folder(spark, "keys")
 
         def keys(spec: TableSpec) -> tuple[str, DataFrame]:
-            members = source.table(cls._MEMBERS[spec])
-            return spec.name, materialize(position_keys(members, spec.business_key, spec.primary_key))
+            key, member = spec.primary_key, [spec.business_key]
+            table = StoredTable(spark, f"{folder}/{spec.name}", spec.schema[:2], identity=key, order_by=member)
+            ids = source.table(cls._MEMBERS[spec]).select(*member)
+            new = materialize(ids.join(table.read(), member, "left_anti")) if table.exists else ids
+            table.append(assign_keys(new, key, member, table.next_key))
+            return spec.name, table.read()
 
         return cls(spark, dict(concurrently(spark, keys, cls._MEMBERS)))
 
@@ -74,6 +82,11 @@ class PaymentFact:
         self._table = StoredTable(spark, path, FACT_PAYMENT.schema.add("load_run", "integer"), identity="payment_key")
         self._keys = keys
 
+    @property
+    def read_until(self) -> str | None:
+        """The arrival time, excluded, up to which payments are stored."""
+        return self._table.progress.get("read_until")
+
     def load(self, payments: DataFrame, until: Time | None = None) -> None:
         """Append the payments that arrived since the last run and before ``until``.
 
@@ -84,11 +97,8 @@ class PaymentFact:
 
     def write(self, payments: DataFrame, until: Time | None = None) -> Run:
         """The first half of ``load``: write the new rows where no reader sees them yet."""
-        since = self._table.progress.get("read_until")
-        read_until = _end_of_run(payments, since, until)
-        arrival = F.col("last_update")
-        arrived = payments.where(arrival < instant(read_until)) if read_until else payments
-        arrived = arrived.where(arrival >= instant(since)) if since else arrived
+        read_until = _end_of_run(payments, self.read_until, until)
+        arrived = payments.where(_arrived(self.read_until, read_until))
         number = self._table.progress.get("runs", 0) + 1
         rows = self._keys.fact_rows(arrived, self._table.next_key)
         return Run(number, read_until, self._table.stage(rows.withColumn("load_run", F.lit(number))))
@@ -102,6 +112,11 @@ class PaymentFact:
         return self._table.read()
 
 
+def _arrived(since: Time | None, until: Time | None = None) -> Column:
+    arrival = F.col("last_update")
+    return (arrival >= instant(since) if since else F.lit(True)) & (arrival < instant(until) if until else F.lit(True))
+
+
 def _end_of_run(payments: DataFrame, since: str | None, until: Time | None) -> str | None:
     """The arrival time, excluded, up to which a run reads. It never moves back, and is None before any payment."""
     end = instant(until) if until else F.max("last_update") + F.expr("INTERVAL 1 MICROSECOND")
@@ -113,12 +128,12 @@ def load_new_payments(
 ) -> DataFrame:
     """Append to the stored payment fact what has arrived since its last run and before ``until``.
 
-    Keys are positions by id, which stay valid while new customers, clerks and rentals get higher ids and none is
-    removed. Otherwise give ``PaymentFact`` the keys of tables that are merged rather than rebuilt.
+    The keys of customers, clerks and rentals are stored in the folder ``keys`` of the target and only ever added to,
+    so a stored key always names the same member. A payment that arrives before its rental stays without its key.
     """
-    tables = open_source(spark, source)
-    fact = PaymentFact(spark, target or scratch_folder(spark, "payments"), PaymentKeys.numbered_by_id(spark, tables))
-    fact.load(tables.payments, until)
+    tables, target = open_source(spark, source), target or scratch_folder(spark, "payments")
+    fact = PaymentFact(spark, target, PaymentKeys.numbered_by_id(spark, tables, f"{target}/keys"))
+    fact.load(tables.rows_where("payments", _arrived(fact.read_until, until)), until)
     return fact.read()
 
 
@@ -156,20 +171,34 @@ def payment_month_reload(
 
 
 class DailyTakings:
-    """A stored summary of payments per day and clerk. A batch rewrites only the days that it touches."""
+    """A stored summary of payments per day and clerk. A batch rewrites only the days that it touches.
+
+    Its rows and the latest ``last_update`` that they cover are one commit, so every payment counts exactly once.
+    """
 
     _SCHEMA = (
         "payment_day date, staff_id bigint, payment_count bigint, revenue decimal(18,2), "
-        "largest_amount decimal(18,2), batch_count int"
+        "largest_amount decimal(18,2), batch_count int, last_year int"
     )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = KeyedTable(spark, path, ["payment_day", "staff_id"], self._SCHEMA)
 
-    def merge(self, payments: DataFrame, batch: int) -> None:
-        """Add a batch of payments to the totals, unless a batch of that number is already in them."""
-        if self._table.has_batch(batch):
-            return
+    @property
+    def read_until(self) -> str | None:
+        """The arrival time, excluded, up to which payments are counted."""
+        return self._table.progress.get("read_until")
+
+    def merge(self, payments: DataFrame) -> None:
+        """Add those of the payments that arrived after all earlier ones, in one batch per year of arrival."""
+        for year, batch in yearly_batches(payments.where(_arrived(self.read_until)), "last_update"):
+            self._merge_year(batch, year)
+
+    def read(self) -> DataFrame:
+        """The totals, with the number of years of arrival that went into each as ``batch_count``."""
+        return self._table.read().drop("last_year")
+
+    def _merge_year(self, payments: DataFrame, year: int) -> None:
         of_batch = summarize(
             payments,
             [day_of("payment_date").alias("payment_day"), "staff_id"],
@@ -177,27 +206,28 @@ class DailyTakings:
             revenue=sum_money("amount"),
             largest_amount=money(F.max("amount")),
             batch_count=F.lit(1),
+            last_year=F.lit(year),
+            last_update=F.max("last_update"),
         )
-        self._table.accumulate(
-            of_batch,
-            batch,
-            payment_count=F.sum("payment_count"),
-            revenue=sum_money("revenue"),
-            largest_amount=F.max("largest_amount"),
-            batch_count=F.sum("batch_count").cast("int"),
-        )
-
-    def read(self) -> DataFrame:
-        """The totals, with the number of batches that went into each."""
-        return self._table.read()
-
-
-def revenue_summary_merge(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
-    """Build the stored daily takings per clerk from the payments, one batch per year of arrival.
+        with materialized(of_batch) as subtotals:
+            totals = self._table.combined(
+                subtotals,
+                payment_count=F.sum("payment_count"),
+                revenue=sum_money("revenue"),
+                largest_amount=F.max("largest_amount"),
+                batch_count=F.expr(f"int(sum(batch_count) - count_if(last_year = {year}) + 1)"),
+                last_year=F.max("last_year"),
+            )
+            self._table.upsert(totals, read_until=_end_of_run(subtotals, None, None))
+
+
+def revenue_summary_merge(
+    spark: SparkSession, source: SourceLike, target: str | None = None, until: Time | None = None
+) -> DataFrame:
+    """Bring the stored daily takings per clerk up to date with the payments that have arrived since its last run.
 
-    A year is merged once. To follow a year that is still running, hand ``DailyTakings`` smaller batches.
+    While the source is being written to, give ``until`` a time up to which it is complete.
     """
     takings = DailyTakings(spark, target or scratch_folder(spark, "daily-takings"))
-    for year, payments in yearly_batches(open_source(spark, source).payments, "last_update"):
-        takings.merge(payments, batch=year)
+    takings.merge(open_source(spark, source).rows_where("payments", _arrived(takings.read_until, until)))
     return takings.read()

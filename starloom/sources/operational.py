@@ -121,13 +121,21 @@ class Source:
     def table(self, name: str) -> DataFrame:
         """The columns of a table that the jobs use. A live table is copied first, so all steps see the same rows."""
         if name not in self._tables:
-            found = self.whole(name) if self._verify else self._read(name, trust=True)
-            if found.schema != _schema(name):
-                given = {each.name: each.dataType for each in found.schema}
-                found = found.select(*(_converted(each, given) for each in _schema(name)))
-            self._tables[name] = materialize(found) if self._store.is_live else found
+            self._tables[name] = self._steady(self._typed(name))
         return self._tables[name]
 
+    def rows_where(self, name: str, condition: Column) -> DataFrame:
+        """Like ``table``, but a live table is filtered where it lies, before it is copied."""
+        if name in self._tables:
+            return self._tables[name].where(condition)
+        return self._steady(self._typed(name).where(condition))
+
+    def with_tables(self, **tables: DataFrame) -> Source:
+        """This source with other rows, in the columns that the jobs use, for some of its tables."""
+        changed = Source(self._store, self._names, self._verify)
+        changed._tables, changed._whole_tables = self._tables | tables, self._whole_tables | tables
+        return changed
+
     def whole(self, name: str) -> DataFrame:
         """A table with all its columns and their stored types."""
         if name not in self._whole_tables:
@@ -142,6 +150,16 @@ class Source:
         """The names of the one or three tables that hold the countries, languages and categories."""
         return ("lookup_names",) if self._store.exists("lookup_names") else LOOKUP_KINDS
 
+    def _typed(self, name: str) -> DataFrame:
+        found = self.whole(name) if self._verify else self._read(name, trust=True)
+        if found.schema == _schema(name):
+            return found
+        given = {each.name: each.dataType for each in found.schema}
+        return found.select(*(_converted(each, given) for each in _schema(name)))
+
+    def _steady(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows) if self._store.is_live else rows
+
     def _read(self, name: str, trust: bool) -> DataFrame:
         stored = self._names.get(name, StoredAs(name))
         if self._store.exists(stored.table):

@@ -5,12 +5,19 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.incremental.payments import PaymentFact, PaymentKeys, payment_month_reload
+from starloom.expected_sql import expected_sql
+from starloom.incremental.payments import (
+    PaymentFact,
+    PaymentKeys,
+    load_new_payments,
+    payment_month_reload,
+    revenue_summary_merge,
+)
 from starloom.incremental.rentals import RentalFact
 from starloom.jobs import JOBS
 from starloom.sources.operational import open_source
 from starloom.warehouse.loading import TableLoader
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_sql, rows_of
 from tests.tables import SMALL_CHAIN, write_tables
 
 
@@ -30,6 +37,27 @@ def test_a_second_run_changes_nothing(spark, tmp_path, odd_source, name):
     assert first and rows_of(JOBS[name](spark, odd_source, str(tmp_path))) == first
 
 
+def as_of_july(source):
+    arrived = "last_update < TIMESTAMP_NTZ '2026-07-01'"
+    return source.with_tables(payments=source.payments.where(arrived), rentals=source.rentals.where(arrived))
+
+
+def test_the_summary_follows_a_source_that_grows_within_a_year(spark, samples, tmp_path):
+    source = open_source(spark, str(samples / "sf0.01"))
+    revenue_summary_merge(spark, as_of_july(source), str(tmp_path))
+    summary = revenue_summary_merge(spark, source, str(tmp_path))
+    assert_matches_sql(summary, expected_sql("revenue_summary_merge"), samples / "sf0.01")
+
+
+def test_a_stored_key_names_the_same_rental_after_late_rentals_arrive(spark, samples, tmp_path):
+    source = open_source(spark, str(samples / "sf0.01"))
+    first = load_new_payments(spark, as_of_july(source), str(tmp_path))
+    fact = load_new_payments(spark, source, str(tmp_path))
+    assert fact.count() == source.payments.count() and first.exceptAll(fact).isEmpty()
+    pairs = set(rows_of(fact.join(source.payments, "payment_id").select("rental_key", "rental_id").dropna()))
+    assert len({key for key, _ in pairs}) == len({rental for _, rental in pairs}) == len(pairs)
+
+
 def test_reloading_a_month_again_changes_nothing(spark, tmp_path, odd_source):
     first = rows_of(payment_month_reload(spark, odd_source, str(tmp_path)))
     assert [str(row[0]) for row in first if row[1:3] != row[3:]] == ["2026-06-01"]
