@@ -4,6 +4,10 @@ An ordinary basket is an array of a few items, whose pairs are a small constant
 basket, such as a stock transfer booked as one checkout, is never collected or paired. Its items are instead grouped
 into *profiles*: the items that lie in exactly the same bulk baskets. Two items share as many bulk baskets as
 their profiles do, so one bulk basket of a million items is a single profile rather than 10^12 pairs.
+
+Where bulk baskets overlap at random, nearly every item is a profile of its own. Profiles therefore meet in the cells
+of a grid of blocks, which spreads each basket over many tasks. A task counts the meetings of its cell and reduces them
+at once to what is asked for, so they are neither shuffled nor stored.
 """
 
 from __future__ import annotations
@@ -15,13 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.values import or_zero
-from starloom.operators.aggregates import summarize, summarize_for_lookup
+from starloom.operators.aggregates import summarize, summarize_for_lookup, with_group_totals
 from starloom.operators.joins import enrich
 from starloom.operators.projection import project, stack
 from starloom.operators.ranking import top_per_group
 from starloom.plans.scratch import materialize
 
 MAX_ORDINARY_ROWS = 32
+PROFILES_PER_BLOCK = 256
 
 
 class Baskets:
@@ -72,7 +77,9 @@ class Baskets:
         if self.bulk is not None:
             # Partners met only in bulk baskets rank alike for a whole profile; one of them may be the item itself.
             lowest = top_per_group(self._profiles, ["profile"], ["item"], count + 1)
-            offered = self._overlaps.join(project(lowest, other_profile="profile", other="item"), "other_profile")
+            by_overlap = [F.desc("shared"), "other_profile"]
+            closest = top_per_group(self._overlaps(), ["profile"], by_overlap, count + 1)
+            offered = closest.join(project(lowest, other_profile="profile", other="item"), "other_profile")
             best = materialize(top_per_group(offered, ["profile"], [F.desc("shared"), "other"], count + 1))
             candidates = _with_bulk_only(candidates, self._profiles.join(best, "profile"))
         ranked = top_per_group(candidates, ["item"], [F.desc("together"), "other"], count)
@@ -83,7 +90,7 @@ class Baskets:
         pairs = self._pairs_with_bulk()
         if self.bulk is not None:
             others = project(self._profiles, other_profile="profile", other="item")
-            often = self._overlaps.where(F.col("shared") >= min_count)
+            often = self._overlaps(min_count)
             pairs = _with_bulk_only(pairs, self._profiles.join(often, "profile").join(others, "other_profile"))
         return pairs.where(F.col("together") >= min_count).select("item", "other", "together")
 
@@ -91,10 +98,7 @@ class Baskets:
         """For each ``item`` that shares a basket, the number of distinct ``partners``."""
         counts = project(self._pairs_with_bulk().where("shared = 0"), "item", partners=F.lit(1))
         if self.bulk is not None:
-            others = project(self._profiles, other_profile="profile")
-            sizes = summarize_for_lookup(others, ["other_profile"], size=F.count("*"))
-            met = self._overlaps.join(sizes, "other_profile")
-            reach = summarize_for_lookup(met, ["profile"], partners=F.sum("size") - 1)
+            reach = summarize_for_lookup(self._overlaps(), ["profile"], partners=F.sum("other_size") - 1)
             counts = stack([counts, self._profiles.join(reach, "profile").select("item", "partners")])
         return summarize(counts, ["item"], partners=F.sum("partners")).where("partners > 0")
 
@@ -103,23 +107,44 @@ class Baskets:
         pairs = self.ordinary_pairs()
         if self.bulk is None:
             return pairs.withColumn("shared", F.lit(0))
-        pairs = enrich(pairs, self._profiles, "item", "profile")
-        pairs = enrich(pairs, self._profiles, {"other": "item"}, {"other_profile": "profile"})
-        pairs = enrich(pairs, self._overlaps, ["profile", "other_profile"], "shared")
-        return project(pairs, "item", "other", together=F.col("together") + or_zero("shared"), shared=or_zero("shared"))
+        pairs = materialize(pairs.where("item < other"))
+        # A pair is looked for in the baskets of the item that has fewer, so a bestseller's are not gone through.
+        sized = pairs.join(self._profiles.select("item", "baskets"), "item")
+        sized = sized.join(project(self._profiles, other="item", other_baskets="baskets"), "other")
+        turned = "if(baskets <= other_baskets, array(item, other), array(other, item))"
+        sought = sized.selectExpr("item", "other", f"{turned}[0] AS rarer", f"{turned}[1] AS commoner")
+        met = sought.join(project(self.bulk, "basket", rarer="item"), "rarer")
+        met = met.join(project(self.bulk, "basket", commoner="item"), ["basket", "commoner"], "left_semi")
+        counted = enrich(pairs, summarize(met, ["item", "other"], shared=F.count("*")), ["item", "other"], "shared")
+        totals = counted.withColumns({"together": F.col("together") + or_zero("shared"), "shared": or_zero("shared")})
+        return totals.selectExpr("stack(2, item, other, other, item) AS (item, other)", "together", "shared")
 
     @cached_property
     def _profiles(self) -> DataFrame:
-        """Each ``item`` of a bulk basket with its ``profile``, a 128-bit fingerprint of the set of those baskets."""
+        """Each ``item`` of bulk ``baskets`` with its ``profile``, named by its lowest item, and that one's ``size``."""
         halves = [F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low")]
-        return materialize(summarize(self.bulk, ["item"], profile=F.struct(*halves)))
-
-    @cached_property
-    def _overlaps(self) -> DataFrame:
-        """Each ``profile`` and ``other_profile``, itself included, with the number of their ``shared`` baskets."""
-        held = self.bulk.join(self._profiles, "item").select("basket", "profile").distinct()
-        met = held.join(project(held, "basket", other_profile="profile"), "basket")
-        return materialize(summarize(met, ["profile", "other_profile"], shared=F.count("*")))
+        items = summarize(self.bulk, ["item"], fingerprint=F.struct(*halves), baskets=F.count("*"))
+        named = with_group_totals(items, ["fingerprint"], profile=F.min("item"), size=F.count("*"))
+        return materialize(named.drop("fingerprint"))
+
+    def _overlaps(self, at_least: int = 1) -> DataFrame:
+        """Each ``profile`` and ``other_profile``, itself included, with ``at_least`` so many ``shared`` baskets."""
+        profiles = self._profiles.where(f"item = profile AND baskets >= {at_least}")
+        blocks = profiles.count() // PROFILES_PER_BLOCK + 1
+        held = self.bulk.join(profiles, "item").withColumn("block", F.pmod(F.xxhash64("profile"), F.lit(blocks)))
+        lists = summarize(held, ["basket", "block"], members=F.collect_list(F.struct("profile", "size")))
+        lists = materialize(lists)
+        present = summarize_for_lookup(lists, ["basket"], blocks=F.collect_list("block"))
+        spread = lists.join(present, "basket").hint("rebalance", "basket", "block")
+        rows = project(spread, "basket", "block", "members", other_block=F.explode("blocks"))
+        cells = rows.join(project(lists, "basket", other_block="block", others="members"), ["basket", "other_block"])
+
+        # Cells are small until they are expanded, so their tasks are counted here and not left to adaptive execution.
+        tasks = min(blocks**2, int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        cell = ["block", "other_block"]
+        met = cells.repartition(tasks, *cell).selectExpr(*cell, "others", "explode(members.profile) AS profile")
+        met = met.selectExpr(*cell, "profile", "inline(others) AS (other_profile, other_size)")
+        return summarize(met, met.columns, shared=F.count("*")).where(F.col("shared") >= at_least).drop(*cell)
 
 
 def _with_bulk_only(pairs: DataFrame, in_bulk: DataFrame) -> DataFrame:

@@ -33,6 +33,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at three scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -54,7 +56,9 @@ def _tiny_limits() -> Iterator[None]:
         patch.setattr(slices, "MIN_ROWS_PER_SLICE", 3)
         patch.setattr(ranges, "CHUNK_LENGTH", 2)
         patch.setattr(key_filters, "MAX_BROADCAST_KEYS", 30)
+        patch.setattr(key_filters, "MAX_FILES_FOR_ONE_RANGE", 1)
         patch.setattr(baskets, "MAX_ORDINARY_ROWS", 4)
+        patch.setattr(baskets, "PROFILES_PER_BLOCK", 4)
         yield
 
 

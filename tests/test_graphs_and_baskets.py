@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, permutations
 
+import numpy as np
 import pytest
 
 from starloom.operators import baskets
@@ -38,6 +39,7 @@ def checkouts():
 @pytest.fixture(params=[1, 4, 100], ids=["nearly all bulk", "mixed", "all ordinary"])
 def mined(request, spark, monkeypatch, checkouts):
     monkeypatch.setattr(baskets, "MAX_ORDINARY_ROWS", request.param)
+    monkeypatch.setattr(baskets, "PROFILES_PER_BLOCK", 5)
     rows = [(number, film) for number, films in enumerate(checkouts) for film in films]
     return Baskets(spark.createDataFrame(rows, "checkout int, film long"), ["checkout"], "film")
 
@@ -91,3 +93,20 @@ def test_a_basket_with_billions_of_pairs_is_never_paired(spark):
     ]
     assert rows_of(huge.partner_counts().groupBy("partners").count()) == [(99_999, 100_000)]
     assert frequent_sets(huge, 2).isEmpty()
+
+
+def test_overlapping_bulk_baskets_are_exact_although_their_pairs_are_never_stored(spark, monkeypatch):
+    draw, stored = random.Random(1), []
+    held = np.array([[draw.random() < 0.5 for _ in range(600)] for _ in range(20)])
+    write = baskets.materialize
+    monkeypatch.setattr(baskets, "materialize", lambda df: stored.append(write(df)) or stored[-1])
+    mined = Baskets(spark.createDataFrame(np.argwhere(held).tolist(), "checkout int, film long"), ["checkout"], "film")
+
+    together = (held.T.astype(int) @ held) * (1 - np.eye(600, dtype=int))
+    best = np.argsort(-together, kind="stable")[:, :3].tolist()
+    places = [(film, place, other) for film, others in enumerate(best) for place, other in enumerate(others, start=1)]
+    expected = [(film, place, other, together[film, other]) for film, place, other in places]
+    assert rows_of(mined.top_partners(3)) == expected
+    assert rows_of(mined.partner_counts()) == list(enumerate((together > 0).sum(axis=1)))
+    assert mined.frequent_pairs(11).count() == (together >= 11).sum()
+    assert max(df.count() for df in stored) <= held.sum()
