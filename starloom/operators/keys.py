@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.slices import SLICE, Slices
@@ -30,30 +28,40 @@ def assign_keys(
     the rows before it, so they come out sorted by their key. The keys never depend on how the input is laid out,
     provided that rows which tie in ``order_by`` are equal.
 
-    ``df`` is read ahead to cut and to count the slices. If it is costly, cheaper frames can stand in:
-    ``spread_like`` holds only leading order columns, distributed about as in ``df``, and ``count_like`` has exactly
-    as many rows as ``df`` for each value of those, as ``df`` does before lookups that repeat no row.
+    ``df`` is read ahead to cut the slices, unless ``spread_like`` stands in: it holds only leading order columns,
+    distributed about as in ``df``. The slices are counted from the shuffle itself, so a costly ``df`` is computed
+    once. That second read is saved by ``count_like``, which has exactly as many rows as ``df`` for each value of those
+    columns, as ``df`` does before lookups that repeat no row.
     """
     sampled = df.select(*order_by) if spread_like is None else spread_like
     if sampled.columns != list(order_by[: len(sampled.columns)]):
         raise ValueError(f"spread_like must hold the leading columns of {list(order_by)}")
     slices = Slices.sampled_from(sampled)
 
-    in_order = slices.distribute(slices.label(df)).sortWithinPartitions(*order_by)
+    sliced = slices.distribute(slices.label(df))
     others = [other for other in df.columns if other != name]
     if slices.count == 1:
-        return in_order.select((start + F.expr(_POSITION_IN_PARTITION)).alias(name), *others)
+        position = start + F.expr(_POSITION_IN_PARTITION)
+        return sliced.sortWithinPartitions(*order_by).select(position.alias(name), *others)
 
-    sizes = dict(slices.label(df if count_like is None else count_like).groupBy(SLICE).count().collect())
-    starts = list(accumulate((sizes.get(number, 0) for number in range(slices.count)), initial=start))
-    first_keys = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")
-    numbered = in_order.withColumn(name, F.get(first_keys, SLICE) + F.expr(_POSITION_IN_PARTITION))
+    # There are at most MAX_SLICES ranges of keys, which bounds the window and the broadcast.
+    ranges = _key_ranges(sliced if count_like is None else slices.label(count_like), start)
+    in_order = sliced.sortWithinPartitions(*order_by).withColumn("_position", F.expr(_POSITION_IN_PARTITION))
+    numbered = in_order.join(F.broadcast(ranges), SLICE, "left")
 
-    key, next_slice_starts = F.col(name), F.get(first_keys, F.col(SLICE) + 1)
+    key, next_slice_starts = F.col("_first_key") + F.col("_position"), F.col("_end_key")
     overrun = F.raise_error(f"more rows than were counted need a {name}; does a table that is looked up repeat an id?")
     return numbered.select(F.when(key < next_slice_starts, key).otherwise(overrun).alias(name), *others)
 
 
+def _key_ranges(labelled: DataFrame, start: int) -> DataFrame:
+    # This is true of every row. It reads all columns, so that Spark prunes none and reuses the rows' own shuffle.
+    every_row = F.xxhash64(*labelled.columns) >= -(2**63)
+    sizes = labelled.groupBy(SLICE).agg(F.count_if(every_row).alias("rows"))
+    end = F.sum("rows").over(Window.orderBy(SLICE)) + start
+    return sizes.select(SLICE, (end - F.col("rows")).alias("_first_key"), end.alias("_end_key"))
+
+
 def position_keys(table: DataFrame, business_key: str, name: str) -> DataFrame:
     """Pairs of a unique ``business_key`` and its ascending position, from 1, in the column ``name``."""
     return assign_keys(table.select(business_key), name, [business_key])
