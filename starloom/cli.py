@@ -40,7 +40,7 @@ def _run(spark: SparkSession, chosen: argparse.Namespace) -> DataFrame:
     source = Source(store, SINGULAR_NAMES if chosen.singular_names else None)
     if chosen.job == _TO_DATABASE:
         target = _database(spark, chosen.target_url, chosen.target_options or chosen.jdbc_options)
-        refresh_database(source, target, chosen.calendar, chosen.staging, chosen.strict)
+        refresh_database(source, target, **{name: getattr(chosen, name) for name in _defaults(refresh_database)})
         return database_totals(target)
     job = JOBS[chosen.job]
     return job(spark, source, **{name: getattr(chosen, name) for name in _defaults(job)})

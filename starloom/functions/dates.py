@@ -61,6 +61,11 @@ class Period:
         """An array of the period's days."""
         return F.sequence(day_literal(self.first_day), day_literal(self.last_day))
 
+    def year_earlier(self) -> Period:
+        """The same days of the year before; 29 February becomes the 28th."""
+        days = (self.first_day, self.last_day)
+        return Period(*(date(day.year - 1, day.month, min(day.day, 28 if day.month == 2 else 31)) for day in days))
+
     def contains(self, time: ColumnOrName) -> Column:
         """Whether a time or date falls in the period."""
         return (column(time) >= self.start) & (column(time) < self.end)

@@ -17,12 +17,12 @@ from starloom.models import customers as customer_models
 from starloom.quality import arrivals, audits, constraints, duplicates, rejections, source_keys, transactions
 from starloom.reports import baskets, customers, estimates, films, returns, revenue, star, stock, stores
 from starloom.sources import extract
-from starloom.warehouse import drills, loading, refresh, steps
+from starloom.warehouse import corrections, drills, loading, refresh, steps, update
 
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(extract, refresh, loading, drills, steps),
+    *(extract, refresh, update, corrections, loading, drills, steps),
     *(constraints, audits, source_keys, transactions, duplicates, arrivals, rejections),
     *(calendar, customer_merges, history, payment_merges, incremental_drills),
     *(revenue, star, stores, films, stock, returns, customers, baskets, estimates),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.values import or_zero
 from starloom.operators.aggregates import measure_columns, summarize
 from starloom.operators.joins import enrich
-from starloom.operators.spec import TableSpec
+from starloom.operators.spec import Bound, TableSpec
 
 VIOLATIONS = "violations"
 """The column that lists a row's broken rules, as in ``'null:city,domain:email'``; '' for a clean row."""
@@ -50,14 +50,23 @@ def look_up_parents(
 
 
 def with_violations(
-    df: DataFrame, spec: TableSpec, orphan_rules: Mapping[str, Column], optional_bounds: bool = False
+    df: DataFrame,
+    spec: TableSpec,
+    orphan_rules: Mapping[str, Column],
+    optional_bounds: bool = False,
+    limits: Mapping[str, Bound] | None = None,
 ) -> DataFrame:
     """The declared columns and ``violations``, with every row-level rule checked in one pass.
 
-    ``orphan_rules`` gives, for each foreign key, the condition under which its parent row is missing.
+    ``orphan_rules`` gives, for each foreign key, the condition under which its parent row is missing. ``limits``
+    are further bounds by column, such as those of the table that the rows will go to.
     """
     orphans_by_key = {field.name: orphan_rules[field.name] for field in spec.foreign_keys}
-    rules = zip(RULE_KINDS, (null_rules(spec), domain_rules(spec, optional_bounds), orphans_by_key))
+    bounds = domain_rules(spec, optional_bounds)
+    for name in spec.columns:
+        if limits and name in limits:
+            bounds[name] = limits[name].broken_by(name) | bounds.get(name, F.lit(False))
+    rules = zip(RULE_KINDS, (null_rules(spec), bounds, orphans_by_key))
     broken = [F.when(holds, f"{kind}:{name}") for kind, named in rules for name, holds in named.items()]
     return df.select(*spec.columns, F.concat_ws(",", *broken).alias(VIOLATIONS))
 

@@ -12,14 +12,17 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 @dataclass(frozen=True)
 class MaxLength:
-    """The longest text allowed, in Unicode code points or in UTF-8 bytes."""
+    """The longest text allowed, in Unicode code points, in UTF-8 bytes or in UTF-16 units."""
 
     limit: int
     in_bytes: bool = False
     optional: bool = False
+    in_utf16: bool = False
 
     def broken_by(self, name: str) -> Column:
         """Whether the text in a column is too long; null for null."""
+        if self.in_utf16:
+            return F.octet_length(F.encode(name, "UTF-16BE")) > 2 * self.limit
         return (F.octet_length(name) if self.in_bytes else F.length(name)) > self.limit
 
 
@@ -41,13 +44,16 @@ class Between:
         return F.expr(f"`{name}` NOT BETWEEN {self.low} AND {self.high}{exceptions}")
 
 
+Bound = MaxLength | Between
+
+
 @dataclass(frozen=True)
 class Field:
     """A column. ``default`` applies when a batch omits the column, not when it holds null."""
 
     name: str
     data_type: DataType
-    bound: MaxLength | Between | None = None
+    bound: Bound | None = None
     required: bool = True
     default: int | str | None = None
     parent: TableSpec | None = None

@@ -8,12 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.values import money, sum_money
+from starloom.functions.dates import Period
+from starloom.functions.values import money, or_zero, ratio, sum_money
 from starloom.operators.aggregates import count_masked, id_block, id_mask, summarize
 from starloom.operators.joins import enrich
-from starloom.plans.scratch import scratch_folder
+from starloom.operators.projection import stack
+from starloom.operators.running import total, with_running
+from starloom.plans.scratch import materialize, scratch_folder
+from starloom.reports.periods import ALL_TIME, REPORT_SEASON
 from starloom.sources.operational import SourceLike
 from starloom.warehouse.refresh import published_or_refreshed
+from starloom.warehouse.schema import DIM_FILM, DIM_STORE, FACT_PAYMENT, FACT_RENTAL
 
 _EXPORTED_COLUMNS = (
     "rental_key",
@@ -34,12 +39,16 @@ _EXPORTED_COLUMNS = (
 )
 
 
-def star_revenue_report(spark: SparkSession, source: SourceLike, warehouse: str | None = None) -> DataFrame:
+def star_revenue_report(
+    spark: SparkSession, source: SourceLike, warehouse: str | None = None, period: Period = ALL_TIME
+) -> DataFrame:
     """Revenue, the part of it from late rentals, and distinct customers by quarter, store and category.
 
-    Payments without a published rental have a null store and category, so revenue adds up to the fact's total.
+    Payments without a published rental have a null store and category, so revenue adds up to the fact's total
+    for the ``period``.
     """
-    star = published_or_refreshed(spark, source, warehouse).tables()
+    load = published_or_refreshed(spark, source, warehouse)
+    star = {**load.tables(), FACT_PAYMENT.name: load.table(FACT_PAYMENT, period)}
     rentals = enrich(star["fact_rental"], star["dim_store"], "store_key", "store_id")
     rentals = enrich(rentals, star["dim_film"], "film_key", "category_name")
     payments = enrich(star["fact_payment"], rentals, "rental_key", ["store_id", "category_name", "is_late_return"])
@@ -64,14 +73,89 @@ def star_revenue_report(spark: SparkSession, source: SourceLike, warehouse: str
     )
 
 
+def star_store_report(
+    spark: SparkSession, source: SourceLike, warehouse: str | None = None, period: Period = REPORT_SEASON
+) -> DataFrame:
+    """Each store's rentals, customers, late rate and revenue in the ``period``, beside those of the year before.
+
+    Category repeats count once. ``returning_count`` counts the customers who rented there in both periods, and
+    payments that reach no published rental form a row without a store.
+    """
+    load, periods = published_or_refreshed(spark, source, warehouse), (period, period.year_earlier())
+    now, before = (F.col("rental_date_key").between(*each.date_keys) for each in periods)
+    returned = now & F.isnotnull("return_date_key")
+    visitors = summarize(
+        load.table(FACT_RENTAL, *periods).dropDuplicates(["rental_id"]),
+        ["store_key", "customer_key"],
+        rentals=F.count_if(now),
+        prior=F.count_if(before),
+        returned=F.count_if(returned),
+        late=F.count_if(returned & (F.col("is_late_return") == 1)),
+    )
+    payments = enrich(load.table(FACT_PAYMENT, *periods), load.table(FACT_RENTAL), "rental_key", "store_key")
+    payments = summarize(payments, ["payment_id", "payment_date_key", "amount"], store_key=F.max("store_key"))
+    paid_on = F.col("payment_date_key")
+    paid, paid_before = (F.when(paid_on.between(*each.date_keys), F.col("amount")) for each in periods)
+    totals = summarize(
+        stack([load.table(DIM_STORE), visitors, payments]),
+        ["store_key"],
+        rental_count=or_zero(F.sum("rentals")),
+        customer_count=F.expr("count_if(rentals > 0)"),
+        returning_count=F.expr("count_if(rentals > 0 AND prior > 0)"),
+        late_rate=ratio(F.sum("late"), F.sum("returned")),
+        revenue=sum_money(paid),
+        prior_rental_count=or_zero(F.sum("prior")),
+        prior_revenue=sum_money(paid_before),
+    )
+    described = ["store_id", "manager_name", "city"]
+    return enrich(totals, load.table(DIM_STORE), "store_key", described).select(*described, *totals.columns[1:])
+
+
+def star_film_report(
+    spark: SparkSession, source: SourceLike, warehouse: str | None = None, period: Period = REPORT_SEASON
+) -> DataFrame:
+    """Each film's rentals and revenue in the ``period``, idle titles too, and its rank by revenue in each category.
+
+    A film counts fully in each of its categories, but only once in a category that it is linked to twice.
+    """
+    load = published_or_refreshed(spark, source, warehouse)
+    pair, films = ["film_id", "category_name"], load.table(DIM_FILM)
+    keys = films.select("film_key", *pair)
+    rentals = load.table(FACT_RENTAL, period).join(keys, "film_key").dropDuplicates([*pair, "rental_id"])
+    trade = summarize(
+        rentals,
+        pair,
+        rental_count=F.count("*"),
+        store_count=F.count_distinct("store_key"),
+        late_count=F.expr("count_if(is_late_return = 1)"),
+        mean_days_out=F.avg("rental_duration_days"),
+    )
+    rented = load.table(FACT_RENTAL).select("rental_key", "film_key")
+    payments = load.table(FACT_PAYMENT, period).join(rented, "rental_key").join(keys, "film_key")
+    takings = summarize(payments.dropDuplicates([*pair, "payment_id"]), pair, revenue=F.sum("amount"))
+
+    report = summarize(films, pair, title=F.max("title")).join(trade, pair, "left").join(takings, pair, "left")
+    report = report.fillna(0, ["rental_count", "store_count", "late_count"]).withColumn("revenue", money("revenue"))
+    report = materialize(report)
+    levels = summarize(report, ["category_name", "revenue"], films=F.count("*")).withColumn("fall", -F.col("revenue"))
+    levels = with_running(levels, {"through": total("films")}, partition_by=["category_name"], order_by=["fall"])
+    ranks = levels.selectExpr("category_name", "revenue", "through - films + 1 AS category_rank")
+    return report.join(ranks, ["category_name", "revenue"]).select(*report.columns, "category_rank")
+
+
 def rental_wide_export(
-    spark: SparkSession, source: SourceLike, warehouse: str | None = None, target: str | None = None
+    spark: SparkSession,
+    source: SourceLike,
+    warehouse: str | None = None,
+    target: str | None = None,
+    period: Period = ALL_TIME,
 ) -> DataFrame:
-    """Export both facts and all dimensions as one flat row per rental, for tools that cannot join.
+    """Export both facts and all dimensions as one flat row per rental of the ``period``, for tools that cannot join.
 
     ``target`` must be a new path. It becomes a plain Parquet dataset with one folder per rental year.
     """
-    star = published_or_refreshed(spark, source, warehouse).tables()
+    load = published_or_refreshed(spark, source, warehouse)
+    star = {**load.tables(), FACT_RENTAL.name: load.table(FACT_RENTAL, period)}
     days = star["dim_date"]
     takings = summarize(star["fact_payment"], ["rental_key"], paid=F.sum("amount"), last_paid=F.max("payment_date_key"))
 

@@ -33,6 +33,8 @@ from starloom.warehouse.schema import (
 
 Parents = Mapping[str, DataFrame]
 
+MISSING_RENTAL_ID = -1
+
 IS_REJECTED = "is_rejected"
 """If a dimension has this flag, facts take it along with the key, which saves a second join to check them."""
 
@@ -70,12 +72,22 @@ def with_fact_columns(rentals: DataFrame, inventory: DataFrame, parents: Parents
 
 
 def payment_rows(
-    payments: DataFrame, parents: Parents, first_key: int = 1, missing_rental_id: int | None = -1
+    payments: DataFrame, parents: Parents, first_key: int = 1, missing_rental_id: int | None = MISSING_RENTAL_ID
 ) -> DataFrame:
     """The rows of ``fact_payment``: one per payment and key of its rental, or one without a rental key.
 
     A payment without a ``rental_id`` is looked up as ``missing_rental_id``, unless that is None.
     """
+    repeated = _with_rental_keys(payments, parents, missing_rental_id)
+    return _completed(FACT_PAYMENT, payments, repeated, "rental_key", parents, first_key)
+
+
+def with_payment_columns(payments: DataFrame, parents: Parents) -> DataFrame:
+    """The rows of ``fact_payment`` without their ``payment_key``."""
+    return _with_people_keys(_with_rental_keys(payments, parents, MISSING_RENTAL_ID), parents)
+
+
+def _with_rental_keys(payments: DataFrame, parents: Parents, missing_rental_id: int | None) -> DataFrame:
     paid = project(
         cast_keys(payments, "payment_id", "customer_id", "staff_id"),
         "payment_id",
@@ -85,23 +97,21 @@ def payment_rows(
         payment_date_key=date_key("payment_date"),
         amount=payments["amount"].cast(MONEY),
     )
-    repeated = lookup_key(paid, parents[FACT_RENTAL.name], "rental_id", "rental_key", default=None)
-    return _completed(FACT_PAYMENT, payments, repeated, "rental_key", parents, first_key)
+    return lookup_key(paid, parents[FACT_RENTAL.name], "rental_id", "rental_key", default=None)
 
 
 def _completed(
     spec: TableSpec, source_rows: DataFrame, repeated: DataFrame, repeated_by: str, parents: Parents, first_key: int = 1
 ) -> DataFrame:
     """Add the customer, clerk and primary keys. Numbering comes last, so that the files are sorted by id."""
-    numbered = assign_keys(
-        _with_people_keys(repeated, parents),
+    rows = _with_people_keys(repeated, parents)
+    return assign_keys(
+        rows.select(*spec.columns[1:], *(name for name in rows.columns if name.endswith(IS_REJECTED))),
         spec.primary_key,
         [spec.business_key, repeated_by],
         first_key,
         spread_like=source_rows.select(spec.business_key),
-        count_like=repeated,
     )
-    return numbered.select(*spec.columns, *(name for name in numbered.columns if name.endswith(IS_REJECTED)))
 
 
 def _copy_keys(inventory: DataFrame, parents: Parents, film_keys: OnDuplicate) -> DataFrame:

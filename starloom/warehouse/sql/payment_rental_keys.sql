@@ -1,2 +1,2 @@
--- uses: rental_keys
-SELECT payment_id, rental_id, rental_key FROM payments LEFT JOIN rental_keys USING (rental_id)
+-- uses: fact_payment
+SELECT payment_id, rental_id, rental_key FROM payments JOIN fact_payment USING (payment_id)

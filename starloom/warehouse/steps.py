@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import Period, as_date, as_timestamp, date_key, date_names, date_parts, elapsed_days
 from starloom.functions.text import join_text, strip_text
-from starloom.functions.values import flag_label, nullable_int, or_zero, sentinel_key
+from starloom.functions.values import flag_label, or_zero, sentinel_key
 from starloom.operators.aggregates import summarize
 from starloom.operators.calendar import date_series
 from starloom.operators.joins import enrich, lookup_key, map_attribute
 from starloom.operators.keys import position_keys
-from starloom.operators.projection import cast_keys, drop_optional, fill_defaults, project
+from starloom.operators.projection import drop_optional, fill_defaults, project
 from starloom.sources.operational import SourceLike, open_source
-from starloom.sources.stores import create_tables, key_map
+from starloom.sources.stores import key_map
 from starloom.warehouse.dimensions import DEFAULTS, UNKNOWN, described, with_geography
 from starloom.warehouse.facts import late_return_flag
 from starloom.warehouse.loading import TableLoader
-from starloom.warehouse.schema import CALENDAR, DIM_CUSTOMER, DIM_FILM, FALLBACK_KEY, TABLES
+from starloom.warehouse.schema import CALENDAR, DIM_FILM, FALLBACK_KEY
 
 
 def whole_table(spark: SparkSession, source: SourceLike, table: str = "rentals") -> DataFrame:
@@ -42,14 +42,6 @@ def calendar_coverage(spark: SparkSession, source: SourceLike, calendar: Period
     return project(days, "full_date", rental_count=or_zero("rental_count"))
 
 
-def reloaded_customers(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
-    """Create the warehouse tables and load the customers twice: the second load replaces the first, keys and all."""
-    loader = TableLoader(spark, source, target)
-    create_tables(loader.store, TABLES)
-    loader.dimension(DIM_CUSTOMER)
-    return loader.dimension(DIM_CUSTOMER)
-
-
 def stored_film_keys(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
     """Load the films and read back the pairs of key and id that the rental fact looks up."""
     loader = TableLoader(spark, source, target)
@@ -63,17 +55,6 @@ def film_price_list(spark: SparkSession, source: SourceLike) -> DataFrame:
     return project(films, "film_id", "title", days_allowed="rental_duration", fee="rental_rate")
 
 
-def required_rental_ids(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """The four ids of each rental as 64-bit integers; a missing one fails the job, as it fails the load."""
-    ids = ("rental_id", "inventory_id", "customer_id", "staff_id")
-    return cast_keys(open_source(spark, source).whole("rentals"), *ids).select(*ids)
-
-
-def optional_rental_ids(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Each payment's rental id as an integer that stays null for a counter purchase."""
-    return project(open_source(spark, source).whole("payments"), "payment_id", rental_id=nullable_int("rental_id"))
-
-
 def rental_lookup_ids(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The id under which each payment looks for its rental: -1 for a counter purchase."""
     return project(open_source(spark, source).payments, "payment_id", "rental_id", lookup_id=sentinel_key("rental_id"))
@@ -153,9 +134,10 @@ def rental_customer_keys(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def payment_rental_keys(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Each payment's rental id beside that rental's key; there is no fallback, so a miss stays null."""
-    tables = open_source(spark, source)
-    found = lookup_key(tables.payments, rental_keys(spark, tables), "rental_id", "rental_key", default=None)
+    """Each payment's rental id beside every key that the stored rental fact has for it; a miss stays null."""
+    loader = TableLoader(spark, source)
+    keys = project(loader.rentals(), "rental_key", lookup_id="rental_id")
+    found = lookup_key(rental_lookup_ids(spark, loader.source), keys, "lookup_id", "rental_key", default=None)
     return found.select("payment_id", "rental_id", "rental_key")
 
 

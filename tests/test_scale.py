@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import Period
 from starloom.jobs import JOBS
 from starloom.operators.aggregates import with_group_totals
 from starloom.operators.constraints import look_up_parents
@@ -83,13 +84,33 @@ def test_a_batch_is_looked_up_without_shuffling_the_table(cluster, tmp_path, pla
     assert "hashpartitioning" not in plan and "GreaterThanOrEqual(id,9990)" in plan
 
 
-def test_published_facts_are_sorted_files_with_disjoint_keys(spark, samples):
+def test_one_late_key_does_not_open_the_files_in_between(cluster, tmp_path, plan_of):
+    cluster.range(70_000, numPartitions=70).write.parquet(str(tmp_path / "table"))
+    keys = cluster.range(69_990, 69_999).union(cluster.range(5, 6))
+    found = having_keys(cluster.read.parquet(str(tmp_path / "table")), keys, ["id"])
+    assert "LessThanOrEqual(id,5)" in plan_of(found) and "GreaterThanOrEqual(id,69990)" in plan_of(found)
+    assert rows_of(found) == rows_of(keys)
+
+
+def test_published_facts_are_sorted_files_by_year_and_a_period_reads_only_its_own(spark, samples, plan_of):
     load = refresh(spark, str(samples / "sf0.01"))
     for spec in FACTS:
-        files = Path(load.path(spec), "verdict=loaded").glob("*.parquet")
-        runs = sorted(pq.read_table(file)[spec.primary_key].to_pylist() for file in files)
-        keys = [key for run in runs for key in run]
-        assert len(runs) > 1 and keys == sorted(keys)
+        years = list(Path(load.path(spec), "verdict=loaded").glob("fact_year=*"))
+        assert len(years) > 1
+        for year in years:
+            runs = sorted(pq.read_table(file)[spec.primary_key].to_pylist() for file in year.glob("*.parquet"))
+            keys = [key for run in runs for key in run]
+            assert keys == sorted(keys)
+        plan = plan_of(load.table(spec, Period.years(2025, 2025)))
+        assert re.search(r"PartitionFilters: .*fact_year#\d+ >= 2025.*fact_year#\d+ <= 2025", plan)
+
+
+def test_numbering_runs_the_join_beneath_it_once(cluster, plan_of):
+    ids = cluster.range(20_000).selectExpr("-id AS id")
+    keyed = assign_keys(ids.join(ids.selectExpr("id", "id * 2 AS twice"), "id", "left"), "key", ["id"], spread_like=ids)
+    assert len(keyed.collect()) == 20_000
+    final = plan_of(keyed).split("== Initial Plan ==")[0]
+    assert final.count("SortMergeJoin") == final.count("ReusedExchange") == 1
 
 
 def test_keys_are_the_same_when_every_task_fails_once(spark):

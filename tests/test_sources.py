@@ -7,18 +7,19 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.sources.dumps import PAYMENT_DUMP, ingest_dump
 from starloom.sources.extract import LANDED_TABLES, extract_sources, land
 from starloom.sources.jdbc import Database
 from starloom.sources.operational import SINGULAR_NAMES, Source, SourceError, StoredAs, open_source
 from starloom.sources.stores import FolderStore
-from starloom.warehouse.database import database_totals, refresh_database
-from starloom.warehouse.publishing import control_totals
+from starloom.warehouse.database import database_totals, load_database, refresh_database
+from starloom.warehouse.publishing import LoadRefused, control_totals
 from starloom.warehouse.refresh import refresh
-from starloom.warehouse.schema import TABLES
+from starloom.warehouse.schema import DIM_STAFF, FACT_PAYMENT, TABLES
 from tests.comparison import rows_of
-from tests.tables import SMALL_CHAIN, write_tables
+from tests.tables import SMALL_CHAIN, with_rows, write_tables
 
 
 def test_extracting_again_replaces_the_landed_copy(spark, tmp_path, odd_source):
@@ -115,7 +116,7 @@ def test_refresh_between_databases_keeps_definitions_and_foreign_keys(spark, dat
         'UPDATE fact_rental SET "film_key" = 9': "foreign key",
         'UPDATE fact_payment SET "payment_key" = 1': "duplicate key",
         'UPDATE dim_store SET "city" = NULL': "NULL value",
-        """UPDATE dim_film SET "rating" = 'eleven long'""": "truncation",
+        f"""UPDATE dim_film SET "rating" = '{"😀" * 11}'""": "truncation",
     }.items():
         with pytest.raises(Exception, match=complaint):
             statement.execute(change)
@@ -124,3 +125,47 @@ def test_refresh_between_databases_keeps_definitions_and_foreign_keys(spark, dat
     assert rows_of(database_totals(target)) == rows_of(control_totals(expected))
     for spec in TABLES:
         assert rows_of(target.read(spec.name)) == rows_of(expected[spec.name])
+
+
+def test_an_outlying_id_does_not_unbalance_the_connections(spark, database_url):
+    database = Database(spark, database_url("ids"), connections=4)
+    with_outliers = f"decode(id, -3, NULL, -2, {2**62}, -1, -{2**40}, id) AS id"
+    database.append("ids", spark.range(-3, 2_000).selectExpr(with_outliers))
+    sizes = [count for _, count in database.read("ids").groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and sum(sizes) == 2_003 and max(sizes) < 750
+
+
+def test_times_and_ids_are_filtered_in_the_database_and_text_in_spark(spark, database_url, odd_source, capsys):
+    files, database = open_source(spark, odd_source), Database(spark, database_url("filters"))
+    for name in ("payments", "customers"):
+        database.append(name, files.table(name))
+    recent = F.expr("last_update >= TIMESTAMP_NTZ '2026-07-01 00:00:00.000001' AND payment_id > 0")
+    assert rows_of(Source(database).rows_where("payments", recent)) == rows_of(files.payments.where(recent)) != []
+    database.read("payments").where(recent).explain("formatted")
+    assert "*GreaterThanOrEqual(last_update" in capsys.readouterr().out
+    database.read("customers").where("email = 'x'").explain("formatted")
+    assert "EqualTo" not in capsys.readouterr().out
+
+
+def test_an_id_too_wide_for_an_existing_table_is_found_before_anything_is_emptied(spark, database_url, tmp_path):
+    target = Database(spark, database_url("narrow"))
+    texts = ", ".join(f"{name} VARCHAR(50)" for name in ("first_name", "last_name", "email", "active_status"))
+    statement = spark._jvm.java.sql.DriverManager.getConnection(database_url("narrow")).createStatement()
+    ids = '"staff_key" BIGINT PRIMARY KEY, staff_id SMALLINT, store_id INT'
+    statement.execute(f"CREATE TABLE dim_staff ({ids}, {texts})")
+    refresh_database(open_source(spark, write_tables(tmp_path / "small", SMALL_CHAIN)), target)
+    before = rows_of(database_totals(target))
+
+    added = {
+        "staff": [(32_767, 7, "Fay", "Ito", None, 1, 3), (32_768, 7, "Gus", "Orr", None, 1, 3)],
+        "payments": [(26, 10, 32_768, None, "1.00", "2026-01-01", "2026-01-01")],
+    }
+    grown = open_source(spark, write_tables(tmp_path / "grown", with_rows(SMALL_CHAIN, **added)))
+    with pytest.raises(LoadRefused, match="dim_staff"):
+        load_database(refresh(spark, grown), target, strict=True)
+    assert rows_of(database_totals(target)) == before
+
+    load = refresh_database(grown, target)
+    assert rows_of(load.rejected(DIM_STAFF).select("staff_id", "violations")) == [(32_768, "domain:staff_id")]
+    assert rows_of(load.rejected(FACT_PAYMENT).select("payment_id", "violations")) == [(26, "orphan:staff_key")]
+    assert rows_of(target.read("dim_staff").select("staff_id")) == [(5,), (6,), (32_767,)]

@@ -14,6 +14,7 @@ from starloom.warehouse import loading
 from starloom.warehouse.publishing import LoadRefused, Warehouse, control_totals
 from starloom.warehouse.refresh import Refresh, full_refresh, load_strictly, refresh
 from starloom.warehouse.schema import DIM_CUSTOMER, FACT_PAYMENT, FACT_RENTAL, TABLES
+from starloom.warehouse.steps import payment_rental_keys
 from tests.comparison import rows_of
 from tests.tables import SMALL_CHAIN, with_rows, write_tables
 
@@ -149,3 +150,25 @@ def test_a_resumed_run_reuses_finished_tables_only_under_the_same_settings(
     full_refresh(spark, clean_source, str(tmp_path), film_keys=film_keys, resume=True)
     assert len(list((tmp_path / "fact_rental").iterdir())) == (1 if reused else 2)
     assert visible(spark, tmp_path) == rows_of(control_totals(warehouse.published().tables()))
+
+
+def test_payments_are_linked_to_the_stored_rental_fact(spark, tmp_path):
+    sentinel = (-1, "2005-05-01", 2, 10, None, 5, "2005-05-01")
+    source = write_tables(tmp_path, with_rows(SMALL_CHAIN, film_categories=[(100, 5)], rentals=[sentinel]))
+    pairs = [(21, 2), (21, 3), (22, 2), (22, 3), (23, 1), (24, None), (25, 6)]
+    for job in (payment_rental_keys, loading.fact_payment):
+        assert rows_of(job(spark, source).select("payment_id", "rental_key")) == pairs
+
+
+def test_a_catalog_reader_sees_each_published_refresh_and_no_refused_one(spark, tmp_path, clean_source):
+    def payments():
+        return rows_of(spark.sql("SELECT * FROM lasting.fact_payment"))
+
+    path = str(tmp_path / "warehouse")
+    full_refresh(spark, clean_source, path, Period(date(2005, 5, 25), date(2005, 5, 31)), database="lasting")
+    assert payments() == [EXPECTED["fact_payment"][1]]
+    with pytest.raises(LoadRefused):
+        full_refresh(spark, clean_source, path, Period.years(2005, 2005), strict=True)
+    assert payments() == [EXPECTED["fact_payment"][1]]
+    full_refresh(spark, clean_source, path)
+    assert payments() == EXPECTED["fact_payment"]
