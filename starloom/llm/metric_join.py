@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.columns import let
-from starloom.operators.aggregates import summarize
+from starloom.operators.aggregates import summarize, summarize_for_lookup
 from starloom.operators.projection import project
 from starloom.plans.scratch import materialize
 
@@ -83,7 +83,7 @@ def _placed(members: DataFrame, threshold: Fraction, depth: int) -> DataFrame:
     """Add the ``cells`` that each member goes to, and whether it is linked to the ``first_pivot`` (``core``)."""
     lot = F.pmod(F.xxhash64("node", F.lit(depth)), F.lit(PIVOTS))
     drawn = summarize(members.withColumn("lot", lot), ["region", "lot"], pivot=F.min(F.struct("node", "elements")))
-    pivots = summarize(drawn, ["region"], pivots=F.sort_array(F.collect_list("pivot")))
+    pivots = summarize_for_lookup(drawn, ["region"], pivots=F.sort_array(F.collect_list("pivot")))
 
     def similarity(pivot: Column) -> Column:
         both = F.size("elements") + F.size(pivot["elements"])
@@ -117,7 +117,8 @@ def _tiles(crowded: DataFrame) -> DataFrame:
     def blocks_of(chosen: Column) -> Column:
         return F.ceil(2 * F.sum(_load() * chosen.cast("int")))
 
-    blocks = summarize(crowded, ["region"], cores=blocks_of(F.col("core")), fringes=blocks_of(~F.col("core")))
+    core = F.col("core")
+    blocks = summarize_for_lookup(crowded, ["region"], cores=blocks_of(core), fringes=blocks_of(~core))
     block = "if(core, fringes + pmod(xxhash64(node), cores), pmod(xxhash64(node), fringes))"
     partners = "array_remove(sequence(0L, if(core, fringes, fringes + cores) - 1), block)"
     blocked = crowded.join(blocks.where("fringes > 0"), "region").withColumn("block", F.expr(block))
