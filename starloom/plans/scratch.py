@@ -65,6 +65,6 @@ def _shared_folder(spark: SparkSession) -> Location:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
+        context.setCheckpointDir(Location(spark, tempfile.gettempdir()).temporary_child("starloom").path)
         folder = context.getCheckpointDir()
     return Location(spark, folder)

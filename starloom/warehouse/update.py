@@ -36,7 +36,6 @@ class Update(Refresh):
             raise ValueError("the warehouse repeats rentals by category; rebuild it with film_keys='first'")
         calendar = Period(*self._stored.table(DIM_DATE).agg(F.min("full_date"), F.max("full_date")).first())
         super().__init__(source, warehouse, calendar, "first", optional_bounds)
-        self._settings["update_of"] = self._stored.folders
         self._load.folders[DIM_DATE.name] = self._stored.folders[DIM_DATE.name]
 
     def load_dimensions(self) -> None:
