@@ -65,7 +65,9 @@ def bounds_of(counts: Any) -> np.ndarray:
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For each start, the ``count`` integers from it on, all in one array."""
     bounds = bounds_of(counts)
-    return np.repeat(starts - bounds[:-1], counts) + np.arange(bounds[-1])
+    numbers = np.repeat(starts - bounds[:-1], counts)
+    numbers += np.arange(bounds[-1])
+    return numbers
 
 
 def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

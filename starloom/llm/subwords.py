@@ -9,15 +9,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from starloom.llm.batches import as_binaries, as_bytes, bounds_of, from_binaries, ranges
+from starloom.llm.batches import as_binaries, bounds_of, from_binaries, ranges
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 ID_TYPE = "<u4"
 SLICE_BYTES = 2**22
 MAX_REMEMBERED_WORDS = 690_000
+MAX_REMEMBERED_BYTES = 2**24
 
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 """Gives the ids of all texts in one array, and the bounds between the texts."""
@@ -74,47 +76,52 @@ class SubwordEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._remembered: dict[bytes, bytes] = {}
+        self._words = pa.array([], pa.large_binary())
+        self._ids, self._sizes = np.empty(0, ID_TYPE), np.empty(0, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds between the texts. Null has no ids."""
         data, text_bounds = from_binaries(texts, np.uint8)
         cuts = _safe_cuts(data, text_bounds)
-        words = as_binaries(data, cuts).dictionary_encode()
-        encoded = self._lookup(as_bytes(words.dictionary))
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // np.dtype(ID_TYPE).itemsize
-        order = words.indices.to_numpy()
-        counts = sizes[order]
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[ranges(bounds_of(sizes)[order], counts)]
+        words = pc.dictionary_encode(as_binaries(data, cuts), memory_pool=pa.system_memory_pool())
+        numbers = self._remember(words.dictionary.cast(pa.large_binary()))[words.indices.to_numpy()]
+        counts = self._sizes[numbers]
+        ids = self._ids[ranges(bounds_of(self._sizes)[numbers], counts)]
+        if len(self._words) > MAX_REMEMBERED_WORDS or self._words.nbytes > MAX_REMEMBERED_BYTES:
+            self._forget_latest()
         return ids, bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
 
-    def _lookup(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._remembered.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            places = new[first : first + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._tokenize([words[place] for place in places])):
-                encoded[place] = self._remembered[words[place]] = ids
-            if len(self._remembered) > MAX_REMEMBERED_WORDS:
-                self._forget_latest()
-        return encoded
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct words among the remembered ones, to which new ones are added."""
+        # Arrow's default pool would keep the memory of its hash tables, which NumPy could then not use.
+        pool = pa.system_memory_pool()
+        numbers = pc.index_in(words, self._words, memory_pool=pool).fill_null(-1).to_numpy().copy()
+        new = words.filter(numbers < 0)
+        numbers[numbers < 0] = np.arange(len(new)) + len(self._words)
+        encoded = [self._tokenize(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
+        self._ids, self._sizes = (np.concatenate(parts) for parts in zip((self._ids, self._sizes), *encoded))
+        self._words = pa.concat_arrays([self._words, new], pool)
+        return numbers
 
     def _forget_latest(self) -> None:
         """Make room. Frequent words are met early, so the latest are the least likely to come again."""
-        for _ in range(len(self._remembered) // 8):
-            self._remembered.popitem()
-
-    def _tokenize(self, words: list[bytes]) -> list[bytes]:
-        texts = [[word.decode() for word in words]]
+        fitting = np.searchsorted(np.cumsum(pc.binary_length(self._words).to_numpy() + 8), MAX_REMEMBERED_BYTES)
+        kept = min(fitting, MAX_REMEMBERED_WORDS) * 7 // 8
+        self._words, self._sizes = self._words[:kept], self._sizes[:kept]
+        self._ids = self._ids[: self._sizes.sum()]
+
+    def _tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has, which follows from the bytes that the tokens stand for."""
+        texts = [words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()]
         (encoding,) = self._tokenizer.encode_batch_fast(texts, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, ID_TYPE)
-        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of([len(word) for word in words]))
-        return as_bytes(as_binaries(ids, bounds))
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(pc.binary_length(words)))
+        return ids, np.diff(bounds).astype(np.int32)
 
 
 def _safe_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Places that no token spans: where white space begins, where punctuation follows a word, and between texts."""
-    places = np.flatnonzero((_BLANK | _CLOSING).take(data[2:])) + 2
+    places = np.flatnonzero((_BLANK | _CLOSING)[data[2:]]) + 2
     before = data[places - 1]
     after_space = (before <= ord(" ")) | ((before > 127) & _WITHIN_WIDE_SPACE[data[places - 2]])
     cut = np.zeros(len(data) + 1, bool)

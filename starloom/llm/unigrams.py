@@ -55,9 +55,12 @@ def unigram_scores(docs: DataFrame, held_out: Column) -> DataFrame:
 
 
 def _count_words(batch: pa.RecordBatch) -> dict[str, Any]:
-    hashes = [Words.of(batch["text"][rows], BY_WHITESPACE_LOWER).hashes() for rows in slices(batch["text"])]
-    words, counts = np.unique(np.concatenate(hashes), return_counts=True)
-    return {"word": words.view(np.int64), "count": counts}
+    texts = batch["text"]
+    hashes = np.concatenate([Words.of(texts[rows], BY_WHITESPACE_LOWER).hashes() for rows in slices(texts)])
+    hashes.sort()
+    edges = np.ones(len(hashes) + 1, bool)
+    edges[1:-1] = hashes[1:] != hashes[:-1]
+    return {"word": hashes[edges[:-1]].view(np.int64), "count": np.diff(np.flatnonzero(edges))}
 
 
 def _with_frequent_words(docs: DataFrame, counts: DataFrame) -> DataFrame:

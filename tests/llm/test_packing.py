@@ -21,7 +21,8 @@ from starloom.llm.subwords import SubwordEncoder, read_tokenizer
 from tests.comparison import in_order, rows_of
 from tests.llm.corpus import ODD_ROWS, frame, prose
 
-ATOMS = [*"   \n\n\t\r.,!?:;'\"-aB7éà😀\x00\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000", "'s", "'ll", "the", "<|endoftext|>"]
+ATOMS = [*"   \n\n\t\r.,!?:;'\"-aB7éà😀\x00\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000"]
+ATOMS += ["'s", "'ll", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
