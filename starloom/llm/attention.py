@@ -7,13 +7,14 @@ next token's class, and the token's share within its class comes from counts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from starloom.llm.batches import bounds_of, ranges
+from starloom.llm.batches import ranges
 
 _SAFE_EXPONENT = np.float32(30)
 _SMOOTHING = 0.01
@@ -96,9 +97,14 @@ class Windows(NamedTuple):
         inputs = rows(np.roll(vocabulary.embedding.take(ids), 1))
         return cls(inputs, rows(vocabulary.token_class.take(ids)), counted, document)
 
-    def only(self, rows: np.ndarray | slice) -> Windows:
-        """Some of the rows."""
-        return Windows(*(field[rows] for field in self))
+    def batches(self, size: int) -> Iterator[Windows]:
+        """The rows, ``size`` at a time."""
+        return (Windows(*(field[at : at + size] for field in self)) for at in range(0, len(self.inputs), size))
+
+    def shuffled(self, seed: int) -> Windows:
+        """The rows in a random order."""
+        order = np.random.default_rng(seed).permutation(len(self.inputs))
+        return Windows(*(field.take(order, axis=0) for field in self))
 
 
 class Weights(NamedTuple):
@@ -134,6 +140,7 @@ def initial_weights(architecture: Architecture, vocabulary: Vocabulary) -> np.nd
 class _Activations(NamedTuple):
     tokens: np.ndarray
     queries: np.ndarray
+    keys: np.ndarray
     attention: np.ndarray
     gathered: np.ndarray
     hidden: np.ndarray
@@ -160,20 +167,20 @@ class Network:
     def gradient(self, windows: Windows) -> np.ndarray:
         """That of the summed negative log probabilities, laid out like ``flat``."""
         weights = self._weights
-        tokens, queries, attention, gathered, hidden, odds = self._forward(windows.inputs)
+        tokens, queries, keys, attention, gathered, hidden, odds = self._forward(windows.inputs)
         counted = windows.counted.ravel().astype(odds.dtype)
         d_logits = np.multiply(odds, (counted / _row_sums(odds))[:, None], out=odds)
         d_logits.ravel()[_cells(windows.targets, odds)] -= counted
-        d_hidden = d_logits @ weights.output.T
+        d_hidden = d_logits @ _transposed(weights.output)
         d_hidden *= hidden > 0
-        d_gathered = (d_hidden @ weights.value.T).reshape(tokens.shape)
-        d_scores = d_gathered @ tokens.mT
+        d_gathered = (d_hidden @ _transposed(weights.value)).reshape(tokens.shape)
+        d_scores = d_gathered @ keys
         d_scores -= _row_sums(d_scores * attention)[..., None]
         d_scores *= attention
         d_queries = _rows(d_scores @ tokens)
         d_tokens = attention.mT @ d_gathered
         d_tokens += d_scores.mT @ queries
-        d_tokens += (d_queries @ (self._scale * weights.query_key.T) + d_hidden).reshape(tokens.shape)
+        d_tokens += (d_queries @ _transposed(self._scale * weights.query_key) + d_hidden).reshape(tokens.shape)
         cells = self._embedding_cells.take(windows.inputs, axis=0)
         gradients = Weights(
             embedding=np.bincount(cells.ravel(), d_tokens.ravel(), weights.embedding.size),
@@ -190,7 +197,8 @@ class Network:
         tokens = weights.embedding.take(inputs, axis=0)
         tokens += weights.position
         queries = (_rows(tokens) @ (self._scale * weights.query_key)).reshape(tokens.shape)
-        attention = _exp(queries @ tokens.mT)
+        keys = _transposed(tokens)
+        attention = _exp(queries @ keys)
         attention *= self._causal
         attention /= _row_sums(attention)[..., None]
         gathered = _rows(attention @ tokens)
@@ -199,7 +207,7 @@ class Network:
         np.maximum(hidden, 0, out=hidden)
         logits = hidden @ weights.output
         logits += weights.bias
-        return _Activations(tokens, queries, attention, gathered, hidden, _exp(logits))
+        return _Activations(tokens, queries, keys, attention, gathered, hidden, _exp(logits))
 
 
 class Adam:
@@ -221,7 +229,14 @@ class Adam:
 
 
 def _exp(values: np.ndarray) -> np.ndarray:
-    return np.exp(values.clip(-_SAFE_EXPONENT, _SAFE_EXPONENT, out=values), out=values)
+    if max(values.max(), -values.min()) > _SAFE_EXPONENT:
+        values.clip(-_SAFE_EXPONENT, _SAFE_EXPONENT, out=values)
+    return np.exp(values, out=values)
+
+
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    """A copy, by which a product of small matrices is three times as fast as by a view."""
+    return np.ascontiguousarray(matrices.mT)
 
 
 def _rows(values: np.ndarray) -> np.ndarray:

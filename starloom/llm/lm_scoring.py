@@ -52,8 +52,7 @@ class AttentionModel:
         """That of each document, from overlapping windows that score each of its tokens once."""
         network = Network(self.architecture, self.weights)
         windows = Windows.of(ids, bounds, self.vocabulary, self.architecture.context, self.architecture.overlap)
-        firsts = range(0, len(windows.inputs), _WINDOWS_PER_BATCH)
-        batches = (windows.only(slice(first, first + _WINDOWS_PER_BATCH)) for first in firsts)
+        batches = windows.batches(_WINDOWS_PER_BATCH)
         by_window = np.concatenate([network.log_probabilities(batch).sum(axis=1) for batch in batches])
         within_classes = np.add.reduceat(self.vocabulary.within_class.take(ids), bounds[:-1])
         return (np.bincount(windows.document, by_window) + within_classes) / np.log(10)
@@ -130,9 +129,8 @@ def _improved(model: AttentionModel, share: DataFrame, rate: float) -> Attention
         optimizer, tokens = Adam(network.flat, rate), 0
         for ids, bounds in _id_slices(batches, model.id_type):
             windows = Windows.of(ids, bounds, model.vocabulary, model.architecture.context, overlap=0)
-            shuffled = np.random.default_rng(tokens).permutation(len(windows.inputs))
-            for rows in np.array_split(shuffled, -(-len(shuffled) // _WINDOWS_PER_BATCH)):
-                optimizer.step(network.gradient(windows.only(rows)))
+            for batch in windows.shuffled(seed=tokens).batches(_WINDOWS_PER_BATCH):
+                optimizer.step(network.gradient(batch))
             tokens += len(ids)
         if tokens:
             yield pa.record_batch({"tokens": [tokens], "weights": [network.flat]})
