@@ -13,7 +13,7 @@ from starloom.functions.values import money, sum_money
 from starloom.incremental.batches import yearly_batches
 from starloom.operators.aggregates import summarize
 from starloom.operators.key_filters import StandingTable
-from starloom.operators.keys import assign_keys
+from starloom.operators.keys import assign_keys, position_keys
 from starloom.operators.projection import project, stack
 from starloom.operators.spec import TableSpec
 from starloom.plans.concurrency import concurrently
@@ -40,12 +40,18 @@ class PaymentKeys:
         self._parents = dict(concurrently(spark, standing, self._MEMBERS))
 
     @classmethod
-    def numbered_by_id(cls, spark: SparkSession, source: Source, path: str | None = None) -> PaymentKeys:
-        """Store one key per source row, so that a film's categories repeat no payment.
+    def numbered_by_id(cls, spark: SparkSession, source: Source) -> PaymentKeys:
+        """One key per row of a source that stands still, so that a film's categories repeat no payment."""
 
-        Keys that are already stored under ``path`` stay. New ids, however low, get the next keys in ascending order.
-        """
-        folder = path or scratch_folder(spark, "keys")
+        def keys(spec: TableSpec) -> tuple[str, DataFrame]:
+            members = source.table(cls._MEMBERS[spec])
+            return spec.name, materialize(position_keys(members, spec.business_key, spec.primary_key))
+
+        return cls(spark, dict(concurrently(spark, keys, cls._MEMBERS)))
+
+    @classmethod
+    def extended(cls, spark: SparkSession, source: Source, folder: str) -> PaymentKeys:
+        """The same for a source that grows: keys stored in ``folder`` stay, and new ids, however low, get the next."""
 
         def keys(spec: TableSpec) -> tuple[str, DataFrame]:
             key, member = spec.primary_key, [spec.business_key]
@@ -132,7 +138,7 @@ def load_new_payments(
     so a stored key always names the same member. A payment that arrives before its rental stays without its key.
     """
     tables, target = open_source(spark, source), target or scratch_folder(spark, "payments")
-    fact = PaymentFact(spark, target, PaymentKeys.numbered_by_id(spark, tables, f"{target}/keys"))
+    fact = PaymentFact(spark, target, PaymentKeys.extended(spark, tables, f"{target}/keys"))
     fact.load(tables.rows_where("payments", _arrived(fact.read_until, until)), until)
     return fact.read()
 
