@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starloom.llm.batches import bounds_of, map_slices, ranges, slices
 from starloom.llm.columns import or_empty
 from starloom.llm.documents import identified
-from starloom.operators.aggregates import summarize
+from starloom.operators.aggregates import summarize, with_group_totals
 from starloom.operators.projection import project
 from starloom.plans.scratch import materialized
 
@@ -85,7 +85,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _sample(rows: DataFrame, max_documents: int) -> DataFrame:
     with materialized(rows.select("doc_key", "lang")) as keys:
         turn = (F.col("doc_key") / 2.0**64 + 0.5) * F.col("count")
-        in_turn = keys.join(keys.groupBy("lang").count(), "lang").orderBy(turn, "doc_key")
+        # A turn is about the row's rank in its language, so few rows are left for the one task that picks the first.
+        early = with_group_totals(keys, ["lang"], count=F.count("*")).where(turn <= 2 * max_documents)
+        in_turn = early.orderBy(turn, "doc_key")
         chosen = rows.sparkSession.createDataFrame(in_turn.select("doc_key").limit(max_documents).toArrow())
     return rows.join(F.broadcast(chosen), "doc_key", "left_semi").select("lang", "text")
 
