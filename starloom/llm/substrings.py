@@ -5,7 +5,7 @@ window is the least hash among its shingles (a minimizer), which equal windows s
 the first block of text that has it. Consecutive windows of a copied passage thus go to one shard, which indexes the
 passages that it gets and streams them through the index. Text whose anchor is unique repeats nothing and stays put.
 
-The windows of an anchor that is too frequent for any one shard are compared by their hashes in an aggregation instead.
+The windows of an anchor that is too frequent for any one shard are spread and compared by their own hashes instead.
 """
 
 from __future__ import annotations
@@ -25,14 +25,16 @@ from starloom.llm.batches import (
     as_bytes,
     as_lists,
     bounds_of,
+    from_binaries,
     map_slices,
     ranges,
     shingle_hashes,
+    slices,
 )
 from starloom.llm.documents import IDENTITY, identified, join_documents
 from starloom.llm.fm_index import SEPARATOR, FMIndex
 from starloom.llm.hash_filter import HashFilter
-from starloom.operators.aggregates import summarize, summarize_for_lookup
+from starloom.operators.aggregates import summarize
 from starloom.operators.projection import project
 from starloom.plans.scratch import materialize, materialized
 
@@ -41,6 +43,12 @@ SHARD_WORDS = 300_000
 MAX_ANCHOR_COPIES = 1_000
 
 _BLOCK_WORDS = 512
+_SIFTED_BYTES = 2**23
+_INTERVALS = "doc_id long, doc_key long, start long, end long"
+# In the order in which windows are sorted: equal ones together, from the earliest on.
+_HASHED_WINDOW = np.dtype(
+    [("content", "<i8"), ("owner", "<i8"), ("has_id", "?"), ("doc_id", "<i8"), ("doc_key", "<i8"), ("start", "<i4")]
+)
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -135,13 +143,12 @@ def _repeats_in_shards(texts: DataFrame, routes: DataFrame, window: int) -> Data
     def search(shard: pa.Table) -> pa.Table:
         return _search_shard(shard.combine_chunks().to_batches()[0], window)
 
-    windows = routes.agg(F.sum("windows")).first()[0] or 0
-    shards = max(math.ceil(windows / SHARD_WORDS), int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shards = _shard_count(routes)
     routed = join_documents(texts, routes.select(*IDENTITY, "runs"))
     passages = map_slices(routed, cut_out, "doc_id long, doc_key long, start int, owner long, text binary")
     sharded = passages.withColumn("shard", F.pmod(F.xxhash64("owner"), F.lit(shards)).cast("int")).drop("owner")
     by_shard = sharded.repartitionById(shards, "shard").groupBy("shard")
-    return by_shard.applyInArrow(search, "doc_id long, doc_key long, start long, end long")
+    return by_shard.applyInArrow(search, _INTERVALS)
 
 
 def _search_shard(passages: pa.RecordBatch, window: int) -> pa.Table:
@@ -151,9 +158,7 @@ def _search_shard(passages: pa.RecordBatch, window: int) -> pa.Table:
     spelled = as_binaries(data[data != ord(" ")], bounds_of(words.ends - words.starts))
     symbols = np.insert(spelled.dictionary_encode().indices.to_numpy() + 1, words.bounds[1:], SEPARATOR)
 
-    ids = passages["doc_id"]
-    identity = np.column_stack([ids.is_valid().cast(pa.int64()), ids.fill_null(0), passages["doc_key"]])
-    document = np.unique(identity, axis=0, return_inverse=True)[1].ravel()
+    document = np.unique(_sortable_identity(passages), axis=0, return_inverse=True)[1].ravel()
     origins = ranges((document << 32) + passages["start"].to_numpy(), words.counts + 1)
 
     lengths, earliest = FMIndex(symbols, origins, window).matching_statistics(symbols)
@@ -164,19 +169,67 @@ def _search_shard(passages: pa.RecordBatch, window: int) -> pa.Table:
 
 
 def _repeats_of_hot_anchors(texts: DataFrame, routes: DataFrame, window: int) -> DataFrame:
-    def hash_windows(batch: pa.RecordBatch) -> dict[str, Any]:
-        words, passages = Words.of(batch["text"], BY_WHITESPACE), _passages(batch["runs"])
-        row, start = np.repeat(passages.row, passages.windows), ranges(passages.start, passages.windows)
-        content = shingle_hashes(words.hashes(), window)[words.bounds[row] + start].view(np.int64)
-        owner = np.repeat(passages.owner, passages.windows)
-        return {**_identity(batch, row), "start": start, "owner": owner, "content": content}
-
-    routed = join_documents(texts, routes.select(*IDENTITY, "runs"))
-    windows = map_slices(routed, hash_windows, "doc_id long, doc_key long, start long, owner long, content long")
-    origin = F.struct(*IDENTITY, "start")
-    earliest = summarize_for_lookup(windows, ["owner", "content"], earliest=F.min(origin))
-    later = windows.join(earliest, ["owner", "content"]).where(origin > F.col("earliest"))
-    return project(later, *IDENTITY, "start", end=F.col("start") + window)
+    """Each task settles the repeats among its own windows. Only the earliest of each kind go on, packed by shard."""
+    shards = _shard_count(routes)
+
+    def sift(batch: pa.RecordBatch) -> dict[str, Any]:
+        windows = np.concatenate([_hashed_windows(batch[rows], window) for rows in slices(batch["text"])])
+        later = _has_earlier_twin(windows)
+        earliest = windows[~later]
+        earliest = earliest[np.argsort(earliest["content"] % shards)]
+        numbers, counts = np.unique(earliest["content"] % shards, return_counts=True)
+        packs = as_binaries(earliest.view(np.uint8), bounds_of(counts) * earliest.itemsize)
+        parts = {"settled": _intervals(windows[later], window), "packs": pa.table({"shard": numbers, "pack": packs})}
+        return {name: _as_one_list(table) for name, table in parts.items()}
+
+    def compare(shard: pa.Table) -> pa.Table:
+        windows, _ = from_binaries(shard["pack"].combine_chunks(), _HASHED_WINDOW)
+        return _intervals(windows[_has_earlier_twin(windows)], window)
+
+    routed = join_documents(HashFilter.of(routes, "doc_key").maybe(texts, "doc_key"), routes.select(*IDENTITY, "runs"))
+    schema = f"settled array<struct<{_INTERVALS}>>, packs array<struct<shard int, pack binary>>"
+    sifted = materialize(map_slices(routed, sift, schema, max_bytes=_SIFTED_BYTES))
+    by_shard = sifted.select(F.inline("packs")).repartitionById(shards, "shard").groupBy("shard")
+    return sifted.select(F.inline("settled")).union(by_shard.applyInArrow(compare, _INTERVALS))
+
+
+def _hashed_windows(batch: pa.RecordBatch, window: int) -> np.ndarray:
+    words, passages = Words.of(batch["text"], BY_WHITESPACE), _passages(batch["runs"])
+    row, start = np.repeat(passages.row, passages.windows), ranges(passages.start, passages.windows)
+    content = shingle_hashes(words.hashes(), window)[words.bounds[row] + start].view(np.int64)
+    columns = [content, np.repeat(passages.owner, passages.windows), *_sortable_identity(batch)[row].T, start]
+    return np.asarray(np.rec.fromarrays(columns, _HASHED_WINDOW))
+
+
+def _has_earlier_twin(windows: np.ndarray) -> np.ndarray:
+    """A repeated row brings the same window at the same place, which is not earlier."""
+    order = np.lexsort([windows[name] for name in reversed(_HASHED_WINDOW.names)])
+    kinds = windows[["content", "owner"]][order]
+    first = np.ones(len(windows), bool)
+    first[1:] = kinds[1:] != kinds[:-1]
+    earliest = np.empty_like(order)
+    earliest[order] = order[first][np.cumsum(first) - 1]
+    return windows != windows[earliest]
+
+
+def _intervals(windows: np.ndarray, window: int) -> pa.Table:
+    """The words that these windows cover, with one interval for windows that follow each other."""
+    edges = np.ones(len(windows) + 1, bool)
+    edges[1:-1] = (np.diff(windows["start"]) != 1) | (np.diff(windows["doc_key"]) != 0)
+    first, last = windows[edges[:-1]], windows[edges[1:]]
+    doc_id, doc_key, start = (first[name].astype(np.int64) for name in (*IDENTITY, "start"))
+    end = last["start"].astype(np.int64) + window
+    return pa.table({"doc_id": pa.array(doc_id, mask=~first["has_id"]), "doc_key": doc_key, "start": start, "end": end})
+
+
+def _as_one_list(table: pa.Table) -> pa.Array:
+    rows = pa.StructArray.from_arrays([column.combine_chunks() for column in table.columns], table.column_names)
+    return as_lists(rows, np.array([0, len(rows)]))
+
+
+def _shard_count(routes: DataFrame) -> int:
+    windows = routes.agg(F.sum("windows")).first()[0] or 0
+    return max(math.ceil(windows / SHARD_WORDS), int(routes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _cut(batch: pa.RecordBatch) -> dict[str, Any]:
@@ -213,3 +266,9 @@ def _stretches(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _identity(batch: pa.RecordBatch, rows: np.ndarray | None = None) -> dict[str, pa.Array]:
     return {name: batch[name] if rows is None else batch[name].take(rows) for name in IDENTITY}
+
+
+def _sortable_identity(batch: pa.RecordBatch) -> np.ndarray:
+    """For each row: whether it has an id, the id, and the key."""
+    ids = batch["doc_id"]
+    return np.column_stack([ids.is_valid().cast(pa.int64()), ids.fill_null(0), batch["doc_key"]])

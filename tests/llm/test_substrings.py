@@ -57,7 +57,8 @@ def repetitive():
     texts += [prose(draw, 900, vocabulary=2) for _ in range(4)]
     texts += [book, book[9_000:12_000], ["é" * 40 + str(number % 25) for number in range(60)]]
     draw.shuffle(texts)
-    return [*((number, draw.choice([" ", "\r\n"]).join(words)) for number, words in enumerate(texts)), *ODD_ROWS]
+    rows = [(number, draw.choice([" ", "\r\n"]).join(words)) for number, words in enumerate(texts)]
+    return [*rows, *[(-9, " ".join(passage[20:]))] * 4, (None, " ".join(passage[:25])), *ODD_ROWS]
 
 
 @pytest.mark.parametrize(
