@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,6 +84,8 @@ class Recognizer:
     """That of a confirmed match without context. From ``MIN_SCORE + DOUBT`` on, no context can dismiss it."""
     supporting_words: Sequence[str]
     confirm: Callable[[Column], Column] = F.isnotnull
+    needs: str = "[0-9]"
+    """A pattern for a character that every confirmed match has. A text without one is not searched."""
 
 
 # Possessive quantifiers and look-behinds keep the time linear, and the stack flat, on long runs of letters or digits.
@@ -92,6 +95,7 @@ RECOGNIZERS = (
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         0.9,
         ("contact", "email", "mail", "write"),
+        needs="@",
     ),
     Recognizer("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", 0.7, ("address", "client", "host", "ip"), _is_ip),
     Recognizer("card", r"[0-9](?:[ -]?[0-9])++", 0.8, ("card", "credit", "mastercard", "visa"), _card_of(16, 19)),
@@ -134,8 +138,11 @@ def redact_personal_data(
 
 
 def _spans(text: Column, recognizers: Sequence[Recognizer], min_score: float) -> Column:
-    found = F.concat(*(_recognized(text, recognizer) for recognizer in recognizers))
-    return F.filter(found, lambda span: span["score"] >= min_score)
+    found = [
+        F.when(text.rlike(needs), F.concat(*(_recognized(text, one) for one in group))).otherwise(F.array())
+        for needs, group in groupby(recognizers, lambda recognizer: recognizer.needs)
+    ]
+    return F.filter(F.concat(*found), lambda span: span["score"] >= min_score)
 
 
 def _recognized(text: Column, recognizer: Recognizer) -> Column:
@@ -156,7 +163,7 @@ def _recognized(text: Column, recognizer: Recognizer) -> Column:
 
     def spans(matches: Column) -> Column:
         found = let(F.split(text, recognizer.pattern), lambda between: located(matches, between))
-        return F.when(F.size(matches) > 0, found.cast(_SPANS)).otherwise(F.array().cast(_SPANS))
+        return F.when(F.size(matches) > 0, found.cast(_SPANS)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), spans)
 
