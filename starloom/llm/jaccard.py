@@ -28,7 +28,7 @@ from starloom.operators.aggregates import summarize
 from starloom.operators.graphs import connected_components
 from starloom.operators.joins import enrich
 from starloom.operators.projection import project
-from starloom.plans.scratch import materialize
+from starloom.plans.scratch import materialize, materialized
 
 
 @dataclass(frozen=True)
@@ -78,24 +78,46 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> tupl
     The first frame gives each row's ``doc_id`` its ``representative_id``, the least id with the same shingles; rows
     without shingles are left out. The second has a ``left_id`` and a ``right_id`` for every two linked representatives.
     """
-    sketches = materialize(_sketches(docs, similarity)).where("n_shingles > 0")
-    nodes = materialize(summarize(sketches, ["node"], representative_id=F.min("doc_id")))
-    pairs = join_regions(_first_regions(docs, sketches, similarity), similarity.threshold, spanning=False)
+    rows, pairs = _joined(docs, similarity, spanning=False)
+    nodes = materialize(summarize(rows.where("n_shingles > 0"), ["node"], representative_id=F.min("doc_id")))
     pairs = project(pairs, node=F.least("node", "other"), other=F.greatest("node", "other")).distinct()
     pairs = enrich(pairs, nodes, "node", {"one": "representative_id"})
     pairs = enrich(pairs, nodes, {"other": "node"}, {"two": "representative_id"})
     links = project(pairs, left_id=F.least("one", "two"), right_id=F.greatest("one", "two"))
-    return sketches.join(nodes, "node").select("doc_id", "representative_id"), links
+    return rows.join(nodes, "node").select("doc_id", "representative_id"), links
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``IDENTITY``, ``n_shingles`` and ``group``."""
-    sketches = materialize(_sketches(docs, similarity))
-    ties = join_regions(_first_regions(docs, sketches, similarity), similarity.threshold, spanning=True)
-    rows = sketches.join(connected_components(ties), "node", "left")
+    rows, ties = _joined(docs, similarity, spanning=True)
+    rows = rows.join(connected_components(ties), "node", "left")
     return materialize(project(rows, *IDENTITY, "n_shingles", group=F.coalesce("component", "node")))
 
 
+def _joined(docs: DataFrame, similarity: Similarity, spanning: bool) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``IDENTITY``, ``n_shingles`` and ``node``, and the pairs of nodes that ``join_regions`` finds."""
+    with materialized(_sketches(docs, similarity)) as sketches:
+        rows, members = materialize(sketches.drop("parts")), materialize(_first_regions(sketches))
+    nodes = materialize(summarize(rows, ["node"], doc_key=F.min("doc_key"), size=F.max("n_shingles")))
+    shared_regions = materialize(members.groupBy("region").count().where("count > 1"))
+    members = members.join(shared_regions, "region", "left_semi").join(nodes.drop("doc_key"), "node")
+
+    def elements(batch: pa.RecordBatch) -> dict[str, Any]:
+        sets = shingle_sets(batch["text"], similarity.width)
+        return {
+            "node": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
+            "elements": as_lists(np.concatenate(sets).view(np.int64), bounds_of([len(shingles) for shingles in sets])),
+        }
+
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        """Sets are larger than their texts, so they are made again for the nodes that need them and not stored."""
+        examples = HashFilter.of(nodes.join(wanted, "node", "left_semi"), "doc_key")
+        texts = examples.maybe(identified(docs), "doc_key").select("text")
+        return map_slices(texts, elements, "node binary, elements array<long>").dropDuplicates(["node"])
+
+    return rows, join_regions(members, sets_of, similarity.threshold, spanning)
+
+
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batch: pa.RecordBatch) -> dict[str, Any]:
         sets = shingle_sets(batch["text"], similarity.width)
@@ -112,28 +134,12 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return map_slices(identified(docs), sketch, schema)
 
 
-def _first_regions(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """Regions of nodes with their ``elements``, such that every two linked nodes are together in one."""
+def _first_regions(sketches: DataFrame) -> DataFrame:
+    """Regions of nodes, such that every two linked nodes are together in one."""
     parts = project(sketches, "doc_id", "node", part=F.explode("parts"))
-    pivots = summarize(parts, ["part"], region=F.min(F.coalesce("doc_id", F.lit(0))), holders=F.count("*"))
+    pivots = summarize(parts, ["part"], region=F.min(F.coalesce("doc_id", F.xxhash64("node"))), holders=F.count("*"))
     pivots = materialize(pivots.where("holders > 1").drop("holders"))
-    sharing = HashFilter.of(pivots, "part").maybe(parts, "part").join(pivots, "part")
-    members = materialize(sharing.select("region", "node").distinct())
-    shared_regions = materialize(members.groupBy("region").count().where("count > 1"))
-    members = members.join(shared_regions, "region", "left_semi")
-
-    def elements(batch: pa.RecordBatch) -> dict[str, Any]:
-        sets = shingle_sets(batch["text"], similarity.width)
-        return {
-            "node": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
-            "elements": as_lists(np.concatenate(sets).view(np.int64), bounds_of([len(shingles) for shingles in sets])),
-        }
-
-    # Sets are larger than their texts, so they are made again for the nodes that need them instead of being stored.
-    examples = summarize(sketches, ["node"], doc_key=F.min("doc_key")).join(members, "node", "left_semi")
-    texts = HashFilter.of(examples, "doc_key").maybe(identified(docs), "doc_key").select("text")
-    sets = map_slices(texts, elements, "node binary, elements array<long>").dropDuplicates(["node"])
-    return members.join(sets, "node")
+    return HashFilter.of(pivots, "part").maybe(parts, "part").join(pivots, "part").select("region", "node").distinct()
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:

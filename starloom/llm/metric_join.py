@@ -8,7 +8,7 @@ divides the regions that are too large for a task, and the task divides the rest
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starloom.llm.columns import let
 from starloom.operators.aggregates import summarize, summarize_for_lookup
 from starloom.operators.projection import project
-from starloom.plans.scratch import materialize
+from starloom.plans.scratch import materialize, materialized
 
 PIVOTS = 8
 TASK_SETS = 2048
@@ -35,25 +35,31 @@ _ROUNDING = 1e-9
 _MATRIX_CELLS = 2**22
 
 
-def join_regions(members: DataFrame, threshold: Fraction, spanning: bool) -> DataFrame:
+def join_regions(
+    members: DataFrame, sets_of: Callable[[DataFrame], DataFrame], threshold: Fraction, spanning: bool
+) -> DataFrame:
     """Pairs of ``node`` and ``other`` that share a region and have a Jaccard similarity of at least ``threshold``.
 
-    ``members`` has a ``region``, a binary ``node`` and its ``elements``. A pair may come more than once. With
-    ``spanning``, the pairs only tie together what links connect, about one for each member however dense the links.
+    ``members`` has a ``region``, a binary ``node`` and the ``size`` of its set. The sets themselves are fetched only to
+    measure distances: ``sets_of`` gives the ``elements`` of at least the nodes of a frame, one row for each. A pair may
+    come more than once. With ``spanning``, the pairs only tie together what links connect, about one for each member
+    however dense the links.
     """
     tasks, settled = [], []
     for depth in count():
         members = materialize(members)
-        loads = summarize(members, ["region"], load=F.sum(_load()))
-        large = materialize(loads.where("load > 1"))
+        large = materialize(summarize(members, ["region"], load=F.sum(_load())).where("load > 1"))
         if large.isEmpty():
             tasks.append(members)
             break
         tasks.append(members.join(large, "region", "left_anti"))
-        placed = materialize(_placed(members.join(large, "region"), threshold, depth))
+        in_large = members.join(large, "region")
+        with materialized(in_large.join(sets_of(in_large), "node")) as loaded:
+            placed = materialize(_placed(loaded, threshold, depth).drop("elements"))
         divisible = materialize(_divisible(placed))
 
         crowded = placed.join(divisible, "region", "left_anti").withColumn("core", F.col("core") & F.lit(spanning))
+        crowded = materialize(crowded)
         settled.append(project(crowded.where("core"), "node", other=F.col("first_pivot")))
         tasks.append(_tiles(crowded))
         if divisible.isEmpty():
@@ -66,17 +72,18 @@ def join_regions(members: DataFrame, threshold: Fraction, spanning: bool) -> Dat
         pairs = np.hstack([np.empty((2, 0), int), *join_sets(Sets.of(region["elements"]), threshold, spanning)])
         return pa.table({"node": nodes.take(pairs[0]), "other": nodes.take(pairs[1])})
 
-    found = reduce(DataFrame.unionByName, tasks).groupBy("region").applyInArrow(join_one, "node binary, other binary")
-    return reduce(DataFrame.unionByName, settled, found)
+    planned = reduce(DataFrame.unionByName, tasks).drop("size")
+    regions = planned.join(sets_of(planned), "node").groupBy("region")
+    return reduce(DataFrame.unionByName, settled, regions.applyInArrow(join_one, "node binary, other binary"))
 
 
 def _load() -> Column:
     """The share of a task that a set takes. However large they are, two sets fit."""
-    return F.least(F.greatest(F.size("elements") / TASK_ELEMENTS, F.lit(1 / TASK_SETS)), F.lit(0.5))
+    return F.least(F.greatest(F.col("size") / TASK_ELEMENTS, F.lit(1 / TASK_SETS)), F.lit(0.5))
 
 
 def _as_members(df: DataFrame, region: Column) -> DataFrame:
-    return df.select(region.alias("region"), "node", "elements")
+    return df.select(region.alias("region"), "node", "size")
 
 
 def _placed(members: DataFrame, threshold: Fraction, depth: int) -> DataFrame:

@@ -102,9 +102,10 @@ def test_a_task_divides_its_region_and_loses_no_link(monkeypatch):
 def test_spark_divides_a_large_region_and_loses_no_link(spark, monkeypatch):
     monkeypatch.setattr(metric_join, "TASK_SETS", 16)
     sets = clustered_sets(3, 30)
-    rows = [(0, bytes([number]), list(own)) for number, own in enumerate(sets)]
-    members = spark.createDataFrame(rows, "region long, node binary, elements array<long>")
-    found = join_regions(members, STRICT.threshold, spanning=False).collect()
+    rows = [(0, bytes([number]), len(own), list(own)) for number, own in enumerate(sets)]
+    table = spark.createDataFrame(rows, "region long, node binary, size long, elements array<long>")
+    members, elements = table.drop("elements"), table.select("node", "elements")
+    found = join_regions(members, lambda _: elements, STRICT.threshold, spanning=False).collect()
     assert {tuple(sorted(node + other)) for node, other in found} == linked_pairs(sets, STRICT.threshold)
 
 
