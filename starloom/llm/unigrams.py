@@ -6,6 +6,8 @@ settles most tokens in place and leaves no hot key in the join that looks up the
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from itertools import accumulate
 from typing import Any
 
 import numpy as np
@@ -63,9 +65,17 @@ def _count_words(batch: pa.RecordBatch) -> dict[str, Any]:
     return {"word": hashes[edges[:-1]].view(np.int64), "count": np.diff(np.flatnonzero(edges))}
 
 
+def _most_frequent(counts: DataFrame) -> DataFrame:
+    """At most ``BROADCAST_WORDS`` words, cut off by a histogram. A top-k would end in a single task."""
+    level = F.floor(4 * F.log2("count"))
+    histogram = sorted(counts.groupBy(level).agg(F.count("*")).collect(), reverse=True)
+    fitting = bisect_right(list(accumulate(words for _, words in histogram)), BROADCAST_WORDS)
+    return counts if fitting == len(histogram) else counts.where(level > histogram[fitting][0])
+
+
 def _with_frequent_words(docs: DataFrame, counts: DataFrame) -> DataFrame:
     """For each row, the number (``known``) and the summed ``logs`` of its frequent words, and the ``rare`` rest."""
-    top = counts.orderBy(F.desc("count"), "word").limit(BROADCAST_WORDS).toArrow()
+    top = _most_frequent(counts).toArrow()
     logs = np.append(np.log10(top["count"].to_numpy() + 1), 0)
     shared = docs.sparkSession.sparkContext.broadcast((pd.Index(top["word"].to_numpy()), logs))
 
