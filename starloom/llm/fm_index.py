@@ -14,6 +14,7 @@ class BitVector:
     """Bits packed 64 to a word, with the number of ones before each word."""
 
     def __init__(self, bits: np.ndarray) -> None:
+        self.size = len(bits)
         padded = np.zeros((len(bits) // 64 + 1) * 64, bool)
         padded[: len(bits)] = bits
         self._words = np.packbits(padded, bitorder="little").view("<u8")
@@ -28,23 +29,46 @@ class BitVector:
 
 
 class WaveletTree:
-    """A sequence in log2(alphabet) bits a symbol. Each level is one bit vector, as in a wavelet matrix."""
+    """A sequence in the shape of its Huffman code, which is within one bit a symbol of its entropy.
+
+    Symbols must be numbered from the rarest to the most frequent. Each level is one bit vector, as in a wavelet matrix.
+    Codes end in the last nodes of a level, so the next is simply shorter (Claude, Navarro and Ordóñez, 2015).
+    """
 
     def __init__(self, symbols: np.ndarray) -> None:
+        counts = np.bincount(symbols)
+        lengths = _code_lengths(np.maximum(counts, 1))
+        self._codes = _codes(lengths)
+        self._alphabets = np.array([np.count_nonzero(lengths > level) for level in range(lengths[0])])
         self._levels = []
-        for level in range(int(symbols.max()).bit_length()):
-            bits = (symbols & (1 << level)) != 0
-            zeros = symbols.compress(~bits)
+        codes = self._codes[symbols]
+        for level, alphabet in enumerate(self._alphabets):
+            codes = codes[: counts[:alphabet].sum()]
+            bits = (codes & (1 << level)) != 0
+            zeros = codes.compress(~bits)
             self._levels.append((BitVector(bits), len(zeros)))
-            symbols = np.concatenate([zeros, symbols.compress(bits)])
+            codes = np.concatenate([zeros, codes.compress(bits)])
+
+    @property
+    def size(self) -> int:
+        """The number of bits in all levels."""
+        return sum(bits.size for bits, _ in self._levels)
 
     def sorted_rank(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The number of all smaller symbols, plus that of each symbol itself before its place."""
-        for level, (bits, zeros) in enumerate(self._levels):
-            ones = bits.rank(places)
-            places = places - ones
-            places += ((symbols >> level) & 1) * (zeros + ones - places)
-        return places
+        order = np.argsort(symbols)
+        symbols, places = symbols[order], places.take(order, axis=-1)
+        codes = self._codes[symbols]
+        for level, going in enumerate(symbols.searchsorted(self._alphabets).tolist()):
+            if not going:
+                break
+            (bits, zeros), moved = self._levels[level], places[..., :going]
+            ones = bits.rank(moved)
+            moved -= ones
+            moved += ((codes[:going] >> level) & 1) * (zeros + ones - moved)
+        ranks = np.empty_like(places)
+        ranks[..., order] = places
+        return ranks
 
 
 class MinimumTree:
@@ -83,7 +107,9 @@ class FMIndex:
     """
 
     def __init__(self, symbols: np.ndarray, origins: np.ndarray, depth: int) -> None:
-        self._size, self._depth, self._last_symbol = len(symbols), depth, symbols.max()
+        self._size, self._depth = len(symbols), depth
+        self._by_frequency = np.argsort(np.argsort(np.bincount(symbols), kind="stable"))
+        symbols = self._by_frequency[symbols]
         order = _suffix_order(symbols, depth + 1)
         self._transform = WaveletTree(symbols[order - 1])
         shared = _shared_prefixes(symbols, order, depth)
@@ -99,7 +125,7 @@ class FMIndex:
         """
         lanes = np.arange(0, len(stream), _LANE)
         padded = np.full(len(lanes) * _LANE + self._depth, SEPARATOR)
-        padded[: len(stream)] = np.where(stream <= self._last_symbol, stream, SEPARATOR)
+        padded[: len(stream)] = np.where(stream < len(self._by_frequency), stream, SEPARATOR)
         lengths, origins = np.zeros(len(padded), np.int32), np.full(len(padded), NOWHERE)
 
         intervals = np.repeat([[0], [self._size]], len(lanes), axis=1)
@@ -116,7 +142,7 @@ class FMIndex:
         """One step of backward search in every lane. A match that cannot grow gives up its end until it can."""
         cut = symbols == SEPARATOR
         intervals[0, cut], intervals[1, cut], matched[cut] = 0, self._size, 0
-        trying = np.flatnonzero(~cut)
+        symbols, trying = self._by_frequency[symbols], np.flatnonzero(~cut)
         while len(trying):
             low, high = self._transform.sorted_rank(symbols[trying], intervals.take(trying, axis=1))
             found = low < high
@@ -135,6 +161,27 @@ class FMIndex:
         intervals[1, lanes] = self._rightward.next_below(intervals[1, lanes], matched[lanes])
 
 
+def _code_lengths(counts: np.ndarray) -> np.ndarray:
+    """Huffman's, for ascending counts. All trees that are no heavier than the two lightest together pair up at once."""
+    weights, tree, lengths = counts, np.arange(len(counts)), np.zeros(len(counts), np.int64)
+    while len(weights) > 1:
+        paired = weights.searchsorted(weights[0] + weights[1], "right") // 2 * 2
+        lengths += tree < paired
+        merged = np.concatenate([weights[:paired:2] + weights[1:paired:2], weights[paired:]])
+        order = np.argsort(merged, kind="stable")
+        weights, tree = merged[order], np.argsort(order)[np.where(tree < paired, tree // 2, tree - paired // 2)]
+    return np.sort(lengths)[::-1]
+
+
+def _codes(lengths: np.ndarray) -> np.ndarray:
+    """Codes of these descending lengths, read from the lowest bit, whose leaves stand in the order of the symbols."""
+    codes, inner = np.zeros(len(lengths), np.int64), np.zeros(1, np.int64)
+    for level in range(lengths[0]):
+        nodes, leaves = np.concatenate([inner, inner | (1 << level)]), np.flatnonzero(lengths == level + 1)
+        inner, codes[leaves] = np.split(nodes, [len(nodes) - len(leaves)])
+    return codes
+
+
 def _suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
     """The rotations, sorted by at least their first ``depth`` symbols, with as many ranks to a key as 63 bits hold."""
     ranks, span = symbols.astype(np.int64), 1

@@ -5,7 +5,8 @@ window is the least hash among its shingles (a minimizer), which equal windows s
 the first block of text that has it. Consecutive windows of a copied passage thus go to one shard, which indexes the
 passages that it gets and streams them through the index. Text whose anchor is unique repeats nothing and stays put.
 
-The windows of an anchor that is too frequent for any one shard are spread and compared by their own hashes instead.
+An anchor that is too frequent for any one shard is first searched where it lies, in an index of each task's own
+passages. The windows that are left are routed by their own hashes. So hashes only route, and the index alone decides.
 """
 
 from __future__ import annotations
@@ -41,13 +42,14 @@ from starloom.plans.scratch import materialize, materialized
 WINDOW = 20
 SHARD_WORDS = 300_000
 MAX_ANCHOR_COPIES = 1_000
+MAX_LOT_COPIES = 1_000
 
 _BLOCK_WORDS = 512
 _SIFTED_BYTES = 2**23
 _INTERVALS = "doc_id long, doc_key long, start long, end long"
 # In the order in which windows are sorted: equal ones together, from the earliest on.
 _HASHED_WINDOW = np.dtype(
-    [("content", "<i8"), ("owner", "<i8"), ("has_id", "?"), ("doc_id", "<i8"), ("doc_key", "<i8"), ("start", "<i4")]
+    [("content", "<i8"), ("has_id", "?"), ("doc_id", "<i8"), ("doc_key", "<i8"), ("start", "<i4")]
 )
 
 
@@ -65,8 +67,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         raise ValueError("a window needs a word")
     texts = identified(docs)
     routes = _routes(texts, window)
-    repeats = _repeats_in_shards(texts, routes.where("NOT hot"), window)
-    repeats = repeats.unionByName(_repeats_of_hot_anchors(texts, routes.where("hot"), window))
+    settled, onward = _sifted(texts, routes.where("hot"), window)
+    repeats = settled.unionByName(_repeats_in_shards(texts, routes.where("NOT hot").unionByName(onward), window))
     by_document = summarize(repeats, IDENTITY, repeats=F.collect_set(F.struct("start", "end")))
     schema = "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, text string"
     return map_slices(join_documents(texts, by_document, "left").drop("doc_key"), _cut, schema)
@@ -80,10 +82,15 @@ def _routes(texts: DataFrame, window: int) -> DataFrame:
         runs = runs.toDF(*IDENTITY, "anchor", "start", "windows")
         block = F.expr(f"shiftleft(coalesce(doc_id, 0), 22) | start div {_BLOCK_WORDS}")
         counted = summarize(runs, ["anchor"], owner=F.min(block), copies=F.count("*")).where("copies > 1")
-        with materialized(project(counted, "anchor", "owner", hot=F.col("copies") > MAX_ANCHOR_COPIES)) as repeated:
-            routed = HashFilter.of(repeated, "anchor").maybe(runs, "anchor").join(repeated, "anchor")
-            in_order = F.sort_array(F.collect_set(F.struct("start", "windows", "owner")))
-            return materialize(summarize(routed, [*IDENTITY, "hot"], runs=in_order, windows=F.sum("windows")))
+        hot = F.col("copies") > MAX_ANCHOR_COPIES
+        owner = F.when(hot, 0).otherwise(F.col("owner"))
+        with materialized(project(counted, "anchor", owner=owner, hot=hot)) as repeated:
+            return _as_routes(HashFilter.of(repeated, "anchor").maybe(runs, "anchor").join(repeated, "anchor"))
+
+
+def _as_routes(runs: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_set(F.struct("start", "windows", "owner")))
+    return materialize(summarize(runs, [*IDENTITY, "hot"], runs=in_order, windows=F.sum("windows")))
 
 
 def _anchor_runs(batch: pa.RecordBatch, window: int) -> dict[str, Any]:
@@ -132,94 +139,101 @@ def _passages(runs: pa.Array) -> _Passages:
     return _Passages(row[heads], start[heads], np.add.reduceat(windows, heads), owner[heads])
 
 
-def _repeats_in_shards(texts: DataFrame, routes: DataFrame, window: int) -> DataFrame:
-    def cut_out(batch: pa.RecordBatch) -> dict[str, Any]:
-        words, passages = Words.of(batch["text"], BY_WHITESPACE), _passages(batch["runs"])
-        first = words.bounds[passages.row] + passages.start
-        edges = zip(words.starts[first].tolist(), words.ends[first + passages.windows + window - 2].tolist())
-        text = [words.data[start:end] for start, end in edges]
-        return {**_identity(batch, passages.row), "start": passages.start, "owner": passages.owner, "text": text}
+def _cut_out(batch: pa.RecordBatch, window: int) -> dict[str, Any]:
+    """The ``text`` of each passage that the ``runs`` of these documents make."""
+    words, passages = Words.of(batch["text"], BY_WHITESPACE), _passages(batch["runs"])
+    first = words.bounds[passages.row] + passages.start
+    edges = zip(words.starts[first].tolist(), words.ends[first + passages.windows + window - 2].tolist())
+    text = [words.data[start:end] for start, end in edges]
+    return {**_identity(batch, passages.row), "start": passages.start, "owner": passages.owner, "text": text}
+
+
+class _Shard:
+    """Passages that were indexed and streamed through their index. A separator follows each of them."""
+
+    def __init__(self, passages: pa.RecordBatch, window: int) -> None:
+        self._passages, self._window = passages, window
+        self._words = words = Words.of(passages["text"], BY_WHITESPACE)
+        self._bounds = bounds_of(words.counts + 1)
+        data = np.frombuffer(words.data, np.uint8)
+        spelled = as_binaries(data[data != ord(" ")], bounds_of(words.ends - words.starts))
+        symbols = np.insert(spelled.dictionary_encode().indices.to_numpy() + 1, words.bounds[1:], SEPARATOR)
+
+        document = np.unique(_sortable_identity(passages), axis=0, return_inverse=True)[1].ravel()
+        origins = ranges((document << 32) + passages["start"].to_numpy(), words.counts + 1)
+        lengths, earliest = FMIndex(symbols, origins, window).matching_statistics(symbols)
+        self._whole, self._came_before = lengths >= window, earliest < origins
+
+    def repeats(self) -> pa.Table:
+        """The intervals of words in which the matching statistics reach a window, with a match that starts earlier."""
+        first, end = _stretches(self._whole & self._came_before)
+        row, start = self._located(first)
+        end = start + (end - first) + self._window - 1
+        return pa.table({**_identity(self._passages, row), "start": start, "end": end})
+
+    def earliest_windows(self) -> np.ndarray:
+        """The hashes and places of the windows that repeat nothing in this shard."""
+        places = np.flatnonzero(self._whole & ~self._came_before)
+        row, start = self._located(places)
+        content = shingle_hashes(self._words.hashes(), self._window)[places - row].view(np.int64)
+        columns = [content, *_sortable_identity(self._passages)[row].T, start]
+        return np.asarray(np.rec.fromarrays(columns, _HASHED_WINDOW))
+
+    def _located(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The passage that each place lies in, and its word in that passage's document."""
+        row = np.searchsorted(self._bounds, places, "right") - 1
+        return row, self._passages["start"].to_numpy()[row] + (places - self._bounds[row])
 
+
+def _repeats_in_shards(texts: DataFrame, routes: DataFrame, window: int) -> DataFrame:
     def search(shard: pa.Table) -> pa.Table:
-        return _search_shard(shard.combine_chunks().to_batches()[0], window)
+        return _Shard(shard.combine_chunks().to_batches()[0], window).repeats()
 
     shards = _shard_count(routes)
     routed = join_documents(texts, routes.select(*IDENTITY, "runs"))
-    passages = map_slices(routed, cut_out, "doc_id long, doc_key long, start int, owner long, text binary")
+    schema = "doc_id long, doc_key long, start int, owner long, text binary"
+    passages = map_slices(routed, lambda batch: _cut_out(batch, window), schema)
     sharded = passages.withColumn("shard", F.pmod(F.xxhash64("owner"), F.lit(shards)).cast("int")).drop("owner")
     by_shard = sharded.repartitionById(shards, "shard").groupBy("shard")
     return by_shard.applyInArrow(search, _INTERVALS)
 
 
-def _search_shard(passages: pa.RecordBatch, window: int) -> pa.Table:
-    """The intervals of words in which the matching statistics reach ``window``, with a match that starts earlier."""
-    words = Words.of(passages["text"], BY_WHITESPACE)
-    data = np.frombuffer(words.data, np.uint8)
-    spelled = as_binaries(data[data != ord(" ")], bounds_of(words.ends - words.starts))
-    symbols = np.insert(spelled.dictionary_encode().indices.to_numpy() + 1, words.bounds[1:], SEPARATOR)
-
-    document = np.unique(_sortable_identity(passages), axis=0, return_inverse=True)[1].ravel()
-    origins = ranges((document << 32) + passages["start"].to_numpy(), words.counts + 1)
-
-    lengths, earliest = FMIndex(symbols, origins, window).matching_statistics(symbols)
-    first, end = _stretches((lengths >= window) & (earliest < origins))
-    start = origins[first] & (2**32 - 1)
-    row = np.searchsorted(bounds_of(words.counts + 1), first, "right") - 1
-    return pa.table({**_identity(passages, row), "start": start, "end": start + (end - first) + window - 1})
-
-
-def _repeats_of_hot_anchors(texts: DataFrame, routes: DataFrame, window: int) -> DataFrame:
-    """Each task settles the repeats among its own windows. Only the earliest of each kind go on, packed by shard."""
+def _sifted(texts: DataFrame, routes: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """The repeats that each task finds among its own passages, and routes for the windows that may still be some."""
     shards = _shard_count(routes)
 
     def sift(batch: pa.RecordBatch) -> dict[str, Any]:
-        windows = np.concatenate([_hashed_windows(batch[rows], window) for rows in slices(batch["text"])])
-        later = _has_earlier_twin(windows)
-        earliest = windows[~later]
+        batch = batch.take(np.unique(_sortable_identity(batch), axis=0, return_index=True)[1])
+        passages = [pa.record_batch(_cut_out(batch[rows], window)) for rows in slices(batch["text"])]
+        shard = _Shard(pa.concat_batches(passages), window)
+        earliest = shard.earliest_windows()
         earliest = earliest[np.argsort(earliest["content"] % shards)]
         numbers, counts = np.unique(earliest["content"] % shards, return_counts=True)
         packs = as_binaries(earliest.view(np.uint8), bounds_of(counts) * earliest.itemsize)
-        parts = {"settled": _intervals(windows[later], window), "packs": pa.table({"shard": numbers, "pack": packs})}
+        parts = {"settled": shard.repeats(), "packs": pa.table({"shard": numbers, "pack": packs})}
         return {name: _as_one_list(table) for name, table in parts.items()}
 
-    def compare(shard: pa.Table) -> pa.Table:
-        windows, _ = from_binaries(shard["pack"].combine_chunks(), _HASHED_WINDOW)
-        return _intervals(windows[_has_earlier_twin(windows)], window)
+    def route(shard: pa.Table) -> pa.Table:
+        return _runs_of_twins(from_binaries(shard["pack"].combine_chunks(), _HASHED_WINDOW)[0])
 
     routed = join_documents(HashFilter.of(routes, "doc_key").maybe(texts, "doc_key"), routes.select(*IDENTITY, "runs"))
     schema = f"settled array<struct<{_INTERVALS}>>, packs array<struct<shard int, pack binary>>"
     sifted = materialize(map_slices(routed, sift, schema, max_bytes=_SIFTED_BYTES))
     by_shard = sifted.select(F.inline("packs")).repartitionById(shards, "shard").groupBy("shard")
-    return sifted.select(F.inline("settled")).union(by_shard.applyInArrow(compare, _INTERVALS))
-
-
-def _hashed_windows(batch: pa.RecordBatch, window: int) -> np.ndarray:
-    words, passages = Words.of(batch["text"], BY_WHITESPACE), _passages(batch["runs"])
-    row, start = np.repeat(passages.row, passages.windows), ranges(passages.start, passages.windows)
-    content = shingle_hashes(words.hashes(), window)[words.bounds[row] + start].view(np.int64)
-    columns = [content, np.repeat(passages.owner, passages.windows), *_sortable_identity(batch)[row].T, start]
-    return np.asarray(np.rec.fromarrays(columns, _HASHED_WINDOW))
-
-
-def _has_earlier_twin(windows: np.ndarray) -> np.ndarray:
-    """A repeated row brings the same window at the same place, which is not earlier."""
-    order = np.lexsort([windows[name] for name in reversed(_HASHED_WINDOW.names)])
-    kinds = windows[["content", "owner"]][order]
-    first = np.ones(len(windows), bool)
-    first[1:] = kinds[1:] != kinds[:-1]
-    earliest = np.empty_like(order)
-    earliest[order] = order[first][np.cumsum(first) - 1]
-    return windows != windows[earliest]
-
-
-def _intervals(windows: np.ndarray, window: int) -> pa.Table:
-    """The words that these windows cover, with one interval for windows that follow each other."""
-    edges = np.ones(len(windows) + 1, bool)
-    edges[1:-1] = (np.diff(windows["start"]) != 1) | (np.diff(windows["doc_key"]) != 0)
-    first, last = windows[edges[:-1]], windows[edges[1:]]
-    doc_id, doc_key, start = (first[name].astype(np.int64) for name in (*IDENTITY, "start"))
-    end = last["start"].astype(np.int64) + window
-    return pa.table({"doc_id": pa.array(doc_id, mask=~first["has_id"]), "doc_key": doc_key, "start": start, "end": end})
+    runs = by_shard.applyInArrow(route, "doc_id long, doc_key long, start int, owner long")
+    return sifted.select(F.inline("settled")), _as_routes(runs.withColumns({"windows": F.lit(1), "hot": F.lit(False)}))
+
+
+def _runs_of_twins(windows: np.ndarray) -> pa.Table:
+    """Send the windows that share a hash to a shard, in lots of bounded size. The earliest goes with every lot."""
+    windows = windows[np.lexsort([windows[name] for name in reversed(_HASHED_WINDOW.names)])]
+    _, firsts, copies = np.unique(windows["content"], return_index=True, return_counts=True)
+    later, earliest = ranges(firsts + 1, copies - 1), np.repeat(firsts, copies - 1)
+    lot, place = np.divmod(later - earliest - 1, MAX_LOT_COPIES)
+    owner = windows["doc_key"][earliest] + (lot << 32) + windows["start"][earliest] // _BLOCK_WORDS
+    sent, owner = np.concatenate([later, earliest[place == 0]]), np.concatenate([owner, owner[place == 0]])
+    doc_id, doc_key, start, has_id = (windows[name][sent] for name in (*IDENTITY, "start", "has_id"))
+    return pa.table({"doc_id": pa.array(doc_id, mask=~has_id), "doc_key": doc_key, "start": start, "owner": owner})
 
 
 def _as_one_list(table: pa.Table) -> pa.Array:

@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starloom.llm import hash_filter, substrings
-from starloom.llm.fm_index import NOWHERE, SEPARATOR, FMIndex
+from starloom.llm.batches import shingle_hashes
+from starloom.llm.fm_index import NOWHERE, SEPARATOR, FMIndex, WaveletTree
 from starloom.llm.queries import repeated_passages
 from starloom.llm.substrings import remove_repeats
 from tests.comparison import in_order, rows_of
@@ -35,6 +36,18 @@ def test_matching_statistics_of_any_stream(text_length, stream_length, alphabet,
     assert origins.tolist() == [text.find(stream[at : at + depth]) if matches(at, depth) else NOWHERE for at in places]
 
 
+def test_the_wavelet_tree_ranks_within_a_bit_of_the_entropy():
+    counts = 20_000 // np.arange(2_000, 0, -1) ** 2 + 1
+    draw = np.random.default_rng(0)
+    symbols = draw.permutation(np.repeat(np.arange(len(counts)), counts))
+    tree, entropy = WaveletTree(symbols), -(counts * np.log2(counts / len(symbols))).sum()
+    assert entropy <= tree.size < entropy + len(symbols)
+
+    asked, places = draw.permutation(len(counts)), draw.integers(0, len(symbols) + 1, len(counts))
+    expected = [(symbols < symbol).sum() + (symbols[:place] == symbol).sum() for symbol, place in zip(asked, places)]
+    assert tree.sorted_rank(asked, places).tolist() == expected
+
+
 def expected_rest(rows, window):
     seen, results = set(), {}
     for row in in_order(set(rows)):
@@ -74,6 +87,18 @@ def test_removal_equals_a_scan_in_order(spark, monkeypatch, repetitive, window,
     assert rests == expected_rest(repetitive, window)
 
 
+@pytest.mark.parametrize("bits", [64, 8], ids=["sound hashes", "colliding hashes"])
+def test_the_index_decides_on_hot_windows_that_many_tasks_find(spark, monkeypatch, repetitive, bits):
+    monkeypatch.setattr(substrings, "MAX_ANCHOR_COPIES", 2)
+    monkeypatch.setattr(substrings, "MAX_LOT_COPIES", 2 if bits == 64 else 1_000)
+    monkeypatch.setattr(substrings, "_SIFTED_BYTES", 2_000)
+    monkeypatch.setattr(substrings, "shingle_hashes", lambda *given: shingle_hashes(*given) >> np.uint64(64 - bits))
+    rows = [row for row in repetitive if len(row[1] or "") < 10_000]
+    found = remove_repeats(frame(spark, rows)).collect()
+    rests = in_order((row.doc_id, row.n_words, row.n_removed, spaced_words(row.text)) for row in found)
+    assert rests == expected_rest(rows, substrings.WINDOW)
+
+
 def test_the_rest_keeps_its_white_space(spark):
     found = remove_repeats(frame(spark, [(2, "Où\n\ta b c  d\n\nend a b c"), (1, "a b c")]), 3)
     removed = [{"start": 1, "end": 4}, {"start": 6, "end": 9}]
