@@ -1,7 +1,8 @@
 """Merkle trees over the paragraphs and sections of a text, with built-in functions only.
 
-A leaf is the SHA-256 of a paragraph, which is a line. A section is the hash of its leaves, and the root is the hash of
-the sections. Equal roots mean equal texts, and an edit is found by descending only into the sections that differ.
+A paragraph, which is a line, is the SHA-256 of its sentences' hashes. A section is the hash of its paragraphs, and the
+root is the hash of the sections. Equal roots mean equal texts, and an edit is found by descending only into the
+sections that differ. The sentences tell how much of a changed paragraph is left, even in a text of a single line.
 
 A section ends at a blank line, or after a paragraph whose hash happens to begin with 0 or 1. Boundaries thus follow
 from content, not from position, and a new paragraph changes one section instead of all later ones.
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from starloom.llm.columns import array_sum, let, or_empty
 
 _DIGEST_LENGTH = 64
+# Up to and including the next closing marks, with the white space that follows them.
+_SENTENCE = r"(?s)(?=.)[^.!?。]*+[.!?。\s]*+"
 
 
 def fingerprint_documents(docs: DataFrame, text: str = "text", tree: str = "tree") -> DataFrame:
@@ -23,26 +26,30 @@ def fingerprint_documents(docs: DataFrame, text: str = "text", tree: str = "tree
 
 
 def merkle_tree(text: Column) -> Column:
-    """The ``root`` and the ``sections``, each with its ``hash``, its ``first`` paragraph (from 0) and its ``leaves``.
+    """The ``root`` and the ``sections``, each with its ``hash``, its ``paragraphs`` and the number of the ``first``.
 
-    A leaf is the paragraph's digest followed by its length, line end included. Null is the empty text, which has one
-    empty paragraph.
+    Paragraphs count from 0 and have a ``hash`` and ``leaves``. A leaf is a sentence's digest followed by its length,
+    and the last includes the line end. Null is the empty text, which has one empty paragraph.
     """
 
-    def leaf(paragraph: Column) -> Column:
-        return F.concat(F.sha2(paragraph, 256), (F.length(paragraph) + 1).cast("string"))
+    def leaf(sentence: Column) -> Column:
+        return F.concat(F.sha2(sentence, 256), F.length(sentence).cast("string"))
+
+    def paragraph(line: Column) -> Column:
+        leaves = F.transform(F.regexp_extract_all(F.concat(line, F.lit("\n")), F.lit(_SENTENCE), 0), leaf)
+        return let(leaves, lambda own: F.struct(_parent("paragraph", own).alias("hash"), own.alias("leaves")))
 
     def tree(sections: Column) -> Column:
         return F.struct(_parent("document", sections["hash"]).alias("root"), sections.alias("sections"))
 
-    def sections_of(paragraphs: Column) -> Column:
-        return let(F.transform(paragraphs, leaf), lambda leaves: _sections(paragraphs, leaves))
+    def sections_of(lines: Column) -> Column:
+        return let(F.transform(lines, paragraph), lambda paragraphs: _sections(lines, paragraphs))
 
     return let(let(F.split(or_empty(text), "\n"), sections_of), tree)
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """From 0 to 1, the share of two texts' characters that lie in paragraphs which both have.
+    """From 0 to 1, the share of two texts' characters that lie in sentences which both have.
 
     It is 1 for equal roots, and also for texts that only reorder or repeat each other's paragraphs.
     """
@@ -50,7 +57,7 @@ def likeness(tree: Column, other: Column) -> Column:
     def characters(leaves: Column) -> Column:
         return array_sum(F.transform(leaves, lambda leaf: F.substr(leaf, F.lit(_DIGEST_LENGTH + 1)).cast("long")))
 
-    mine, theirs = _leaves(tree["sections"]), _leaves(other["sections"])
+    mine, theirs = (F.flatten(_paragraphs(one["sections"])["leaves"]) for one in (tree, other))
     both = characters(F.array_distinct(mine)) + characters(F.array_distinct(theirs))
     return F.when(tree["root"] == other["root"], 1.0).otherwise(2 * characters(F.array_intersect(mine, theirs)) / both)
 
@@ -63,42 +70,43 @@ def changed_paragraphs(old: Column, new: Column) -> Column:
 
     def numbers(sections: Column, kept: Column) -> Column:
         def of_section(section: Column) -> Column:
-            def number(leaf: Column, place: Column) -> Column:
-                return F.when(~F.array_contains(kept, leaf), section["first"] + place)
+            def number(paragraph: Column, place: Column) -> Column:
+                return F.when(~F.array_contains(kept, paragraph["hash"]), section["first"] + place)
 
-            return F.array_compact(F.transform(section["leaves"], number))
+            return F.array_compact(F.transform(section["paragraphs"], number))
 
         return F.flatten(F.transform(sections, of_section))
 
     def within(sections: Column) -> Column:
-        kept = F.array_intersect(_leaves(sections), _leaves(_differing(old, new)))
-        return let(kept, lambda leaves: numbers(sections, leaves))
+        kept = F.array_intersect(_paragraphs(sections)["hash"], _paragraphs(_differing(old, new))["hash"])
+        return let(kept, lambda hashes: numbers(sections, hashes))
 
     return let(_differing(new, old), within)
 
 
-def _sections(paragraphs: Column, leaves: Column) -> Column:
-    def end_after(leaf: Column, place: Column) -> Column:
-        closes = (leaf < "2") | paragraphs[place].rlike(r"^\s*+$") | (place == F.size(leaves) - 1)
+def _sections(lines: Column, paragraphs: Column) -> Column:
+    def end_after(paragraph: Column, place: Column) -> Column:
+        closes = (paragraph["hash"] < "2") | lines[place].rlike(r"^\s*+$") | (place == F.size(lines) - 1)
         return F.when(closes, place + 1)
 
     def between(ends: Column) -> Column:
         def section(end: Column, number: Column) -> Column:
             first = F.coalesce(F.get(ends, number - 1), F.lit(0))
-            own = F.slice(leaves, first + 1, end - first)
-            return F.struct(_parent("section", own).alias("hash"), first.alias("first"), own.alias("leaves"))
+            own = F.slice(paragraphs, first + 1, end - first)
+            digest = _parent("section", own["hash"])
+            return F.struct(digest.alias("hash"), first.alias("first"), own.alias("paragraphs"))
 
         return F.transform(ends, section)
 
-    return let(F.array_compact(F.transform(leaves, end_after)), between)
+    return let(F.array_compact(F.transform(paragraphs, end_after)), between)
 
 
 def _parent(level: str, children: Column) -> Column:
     return F.sha2(F.concat_ws("\n", F.lit(level), children), 256)
 
 
-def _leaves(sections: Column) -> Column:
-    return F.flatten(sections["leaves"])
+def _paragraphs(sections: Column) -> Column:
+    return F.flatten(sections["paragraphs"])
 
 
 def _differing(tree: Column, other: Column) -> Column:

@@ -17,13 +17,24 @@ def digest(*lines):
     return hashlib.sha256("\n".join(lines).encode()).hexdigest()
 
 
+def sentences(line):
+    found, closed = [""], False
+    for character in f"{line}\n":
+        if closed and character not in ".!?。 \t\n\v\f\r":
+            found, closed = [*found, ""], False
+        found[-1] += character
+        closed |= character in ".!?。"
+    return found
+
+
 def plain_root(text):
     sections = [[]]
     for line in (text or "").split("\n"):
-        sections[-1].append(f"{digest(line)}{len(line) + 1}")
-        if digest(line)[0] in "01" or not line.strip(" \t\v\f\r"):
+        paragraph = digest("paragraph", *(f"{digest(sentence)}{len(sentence)}" for sentence in sentences(line)))
+        sections[-1].append(paragraph)
+        if paragraph[0] in "01" or not line.strip(" \t\v\f\r"):
             sections.append([])
-    return digest("document", *(digest("section", *leaves) for leaves in sections if leaves))
+    return digest("document", *(digest("section", *paragraphs) for paragraphs in sections if paragraphs))
 
 
 def compared(spark, pairs):
@@ -36,6 +47,7 @@ def compared(spark, pairs):
 
 def test_roots_are_equal_exactly_for_equal_texts(spark):
     texts = ["a\nb", "b\na", "a\nb\n", "a\n\nb", "a\r\nb", "ab", "\n", "\n".join(prose(random.Random(0), 300))]
+    texts += ["a. b", "a.b", "a.\nb", "a.  b", "... a?! . b。c", "."]
     rows = [*enumerate(texts), *ODD_ROWS]
     found = fingerprint_documents(frame(spark, rows)).select("doc_id", "tree.root")
     assert_native(found)
@@ -63,6 +75,11 @@ def test_an_insertion_into_a_very_long_text_touches_one_section(spark):
     assert 0.999 < near < 1 and changed == [7] and sections <= 2
 
 
+def test_an_edit_within_a_paragraph_leaves_its_other_sentences_alike(spark):
+    pairs = [("One. Two! Old?", "One. Two! New?"), ("One. Two!", "Six. Ten!")]
+    assert compared(spark, pairs) == [(pytest.approx(2 / 3), [0], 1), (0.0, [0], 1)]
+
+
 def test_null_is_the_empty_text(spark):
     assert compared(spark, [(None, ""), (None, "a")]) == [(1.0, [], 0), (0.0, [0], 1)]
 
