@@ -113,6 +113,13 @@ def test_numbering_runs_the_join_beneath_it_once(cluster, plan_of):
     assert final.count("SortMergeJoin") == final.count("ReusedExchange") == 1
 
 
+def test_invoices_aggregate_the_payments_once(cluster, samples, plan_of):
+    invoices = JOBS["customer_invoices"](cluster, str(samples / "sf0.01"))
+    assert invoices.collect()
+    final = plan_of(invoices).split("== Initial Plan ==")[0]
+    assert final.count("Scan parquet") == len(["payments", "customers"]), final
+
+
 def test_keys_are_the_same_when_every_task_fails_once(spark):
     def fail_at_first(batches):
         yield from batches
