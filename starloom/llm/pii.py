@@ -23,6 +23,16 @@ DOUBT = 0.2
 # Words that suggest that a number nearby names a thing, not a person.
 DOUBTING_WORDS = ("build", "dummy", "invoice", "isbn", "order", "sample", "serial", "tracking", "version")
 
+# The countries whose account numbers (ISO 13616) end with a whole group of four, by their length. Only the length tells
+# where such a number stops and a following "EUR" or "BIC" begins.
+_WHOLE_GROUP_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+
 _SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 
 
@@ -58,10 +68,24 @@ def _is_ip(match: Column) -> Column:
     return F.forall(F.split(match, r"\."), lambda part: part.try_cast("int") <= 255)
 
 
+def _is_ipv6(match: Column) -> Column:
+    """Eight groups, or three to seven around one ``::``. Fewer are more likely a name in program code."""
+    groups = F.regexp_count(match, F.lit("[^:]++"))
+    gaps = F.regexp_count(match, F.lit(":(?=:)"))
+    return ((groups == 8) & (gaps == 0)) | (groups.between(3, 7) & (gaps == 1))
+
+
 def _is_phone(match: Column) -> Column:
     return F.length(_digits(match)).between(8, 15)
 
 
+def _iban_pattern() -> str:
+    group = "(?: ?[A-Z0-9]{4})"
+    exact = [f"(?<=(?:{codes})..){group}{{{length // 4 - 1}}}" for length, codes in _WHOLE_GROUP_COUNTRIES.items()]
+    bodies = "|".join([*exact, group + "{2,7}(?: ?[A-Z0-9]{1,3})?"])
+    return rf"[A-Z](?<![A-Za-z0-9]{{2}})[A-Z][0-9]{{2}}(?:{bodies})\b"
+
+
 def _is_iban(match: Column) -> Column:
     return let(F.replace(match, F.lit(" ")), lambda account: F.length(account).between(15, 34) & passes_mod_97(account))
 
@@ -100,16 +124,24 @@ RECOGNIZERS = (
     Recognizer("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", 0.7, ("address", "client", "host", "ip"), _is_ip),
     Recognizer("card", r"[0-9](?:[ -]?[0-9])++", 0.8, ("card", "credit", "mastercard", "visa"), _card_of(16, 19)),
     Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.7, ("call", "fax", "mobile", "phone", "tel"), _is_phone),
+    Recognizer("iban", _iban_pattern(), 0.8, ("account", "bank", "iban", "transfer"), _is_iban),
     Recognizer(
-        "iban",
-        r"[A-Z](?<![A-Za-z0-9]{2})[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-        0.8,
-        ("account", "bank", "iban", "transfer"),
-        _is_iban,
+        "local_phone",
+        r"(?=[(0-9])(?<![\w+)-]|[0-9)][ .])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{3,4}[ .-]?[0-9]{4}\b(?![ .-][0-9])",
+        0.3,
+        ("call", "fax", "mobile", "phone", "tel"),
     ),
     Recognizer("short_card", r"[0-9](?:[ -]?[0-9]){12,}+", 0.3, ("amex", "card", "credit", "diners"), _card_of(13, 15)),
     Recognizer("ssn", r"[0-9](?<![0-9-]{2})[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.3, ("social", "ssn"), _is_ssn),
     Recognizer("secret", r"(?<![\w-])[\w-]{24,}+", 0.3, ("bearer", "key", "password", "secret", "token"), _is_varied),
+    Recognizer(
+        "ipv6",
+        r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}+[0-9A-Fa-f]{1,4}+(?![\w:])",
+        0.7,
+        ("address", "client", "host", "ip"),
+        _is_ipv6,
+        needs=":",
+    ),
 )
 
 

@@ -62,6 +62,26 @@ def test_checksums_confirm_or_dismiss(spark):
     assert finds(spark, texts) == [[("iban", good, 0.8)], [], [("card", texts[2], 0.8)], []]
 
 
+def test_an_account_number_ends_before_a_following_word_in_capitals(spark):
+    accounts = ["BE68 5390 0754 7034", "AT611904300234573201", "ES91 2100 0418 4502 0005 1332", "NO93 8601 1117 947"]
+    texts = [f"{account} {word}" for account in accounts for word in ("BIC", "2024", "EUR 100")]
+    found = [[text for kind, text, _ in spans if kind == "iban"] for spans in finds(spark, texts)]
+    assert found == [[account] for account in accounts for _ in range(3)]
+
+
+def test_a_phone_number_without_a_country_code_needs_a_word_that_says_so(spark):
+    numbers = ["(555) 555-0100", "555.555.0100", "020 7946 0958"]
+    assert finds(spark, [f"Tel: {number}." for number in numbers]) == [[("local_phone", n, 0.65)] for n in numbers]
+    assert not any(finds(spark, [*numbers, "call on 2024-01-02", "call 1234 5678 9012 3456"]))
+    assert finds(spark, ["call +1 (555) 555-0100"]) == [[("phone", "+1 (555) 555-0100", 1.0)]]
+
+
+def test_long_internet_addresses_are_told_from_times_and_program_code(spark):
+    addresses = ["2001:db8::1", "2001:0db8:0:0:0:ff00:42:8329"]
+    assert finds(spark, [f"[{address}]:80" for address in addresses]) == [[("ipv6", a, 0.7)] for a in addresses]
+    assert not any(finds(spark, ["12:30:45", "face::add", "1::2::3", "1:::2:3", "00:1a:2b:3c:4d:5e", "1:" * 9_999]))
+
+
 def test_context_moves_the_score_but_never_dismisses_a_sure_kind(spark):
     key = "0a1b2c3d4e5f60718293a4b5c6d7e8f9"
     texts = [f'TOKEN = "{key}"', f"commit {key}", "ssn 123-45-6789", "123-45-6789", "Amex 378282246310005"]
