@@ -1,14 +1,18 @@
 """Scoring documents with a self-attention language model that is trained on the corpus itself.
 
-Texts are tokenized once and stored as ids. Training is one pass over all training documents, in a few steps: each task
-improves the current weights on its share of the step's documents, and Spark averages what the tasks return. Only the
-weights and one count for each subword are ever collected.
+Texts are tokenized once and stored as ids. Training is one pass over all training documents, in a few steps. A hash
+deals a step's documents into shards of about equal size, each shard improves the current weights, and Spark averages
+what they reach. Every shard is thus a fair mix of the corpus, and the model follows from the documents alone, not from
+their files or the cluster. Only the weights and one count for each subword are ever collected.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -19,16 +23,19 @@ from tokenizers import Tokenizer
 
 from starloom.llm import subwords
 from starloom.llm.attention import Adam, Architecture, Network, Vocabulary, Windows, initial_weights
-from starloom.llm.batches import as_binaries, from_binaries, map_slices, slices
+from starloom.llm.batches import SLICE_BYTES, as_binaries, as_bytes, from_binaries, map_slices, slices
 from starloom.llm.documents import identified
 from starloom.operators.aggregates import summarize
+from starloom.operators.slices import MAX_SLICES
 from starloom.plans.scratch import materialize
 
-# The lots, out of 64, that each training step takes, with its learning rate. Early steps are small, so that the tasks
+# The lots, out of 64, that each training step takes, with its learning rate. Early steps are small, so that the shards
 # agree on what the weights mean before they work apart for long.
 _LOTS = 64
 _STEPS = ((range(0, 2), 0.02), (range(2, 12), 0.01), (range(12, 64), 0.003))
 
+_TOKENS_PER_SHARD = 2**22
+_MIN_SHARDS = 4
 _WINDOWS_PER_BATCH = 128
 _END_TOKEN = "<|endoftext|>"
 # How a byte-level vocabulary writes a space and a line break, and the punctuation that ends a word.
@@ -70,7 +77,7 @@ def score_documents(
     of the whole text) and ``perplexity`` per subword. A null or empty text is the end token alone. Every row counts,
     also with a null or repeated id; other columns are ignored. Without training rows, all subwords are equally likely.
 
-    The weights depend on how the documents are split among tasks, as with any parallel gradient descent.
+    But for the rounding of 32-bit floats, scores do not depend on the rows' order, their partitions or the cores.
     """
     definition = subwords.read_tokenizer(tokenizer_file)
     tokens = Tokenizer.from_str(definition).get_vocab()
@@ -102,18 +109,20 @@ def _encoded(docs: DataFrame, definition: str, tokens: dict[str, int]) -> DataFr
 def _trained(training: DataFrame, tokens: dict[str, int], architecture: Architecture) -> AttentionModel:
     opens_word = np.zeros(len(tokens), bool)
     opens_word[[number for token, number in tokens.items() if token.startswith(_WORD_OPENERS)]] = True
-    vocabulary = Vocabulary.of(_subword_counts(training, len(tokens)), opens_word, architecture)
+    counts = _subword_counts(training, len(tokens))
+    vocabulary = Vocabulary.of(counts, opens_word, architecture)
     model = AttentionModel(architecture, vocabulary, initial_weights(architecture, vocabulary))
     for lots, rate in _STEPS:
-        model = _improved(model, training.where(F.pmod("doc_key", F.lit(_LOTS)).between(lots[0], lots[-1])), rate)
+        model = _improved(model, _shards(training, lots, counts.sum()), rate)
     return model
 
 
 def _subword_counts(training: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
-        for ids, _ in _id_slices(batches, _id_type(size)):
-            counts += np.bincount(ids, minlength=size)
+        for batch in batches:
+            for rows in slices(batch["ids"]):
+                counts += np.bincount(from_binaries(batch["ids"][rows], _id_type(size))[0], minlength=size)
         yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     partial = training.select("ids").mapInArrow(count, "id long, count long")
@@ -121,30 +130,52 @@ def _subword_counts(training: DataFrame, size: int) -> np.ndarray:
     return np.bincount(totals["id"].to_numpy(), totals["count"].to_numpy(), size)
 
 
-def _improved(model: AttentionModel, share: DataFrame, rate: float) -> AttentionModel:
-    """The mean, by tokens, of the weights that the tasks reach from ``model`` on their parts of ``share``."""
+def _shards(training: DataFrame, lots: range, all_tokens: float) -> DataFrame:
+    """The ``shard`` and the ``ids`` of the documents in these lots, with each shard in one task and in a fixed order."""
+    count = max(math.ceil(all_tokens * len(lots) / _LOTS / _TOKENS_PER_SHARD), _MIN_SHARDS)
+    share = training.where(F.pmod("doc_key", F.lit(_LOTS)).between(lots[0], lots[-1]))
+    dealt = share.select(F.pmod(F.xxhash64("doc_key"), F.lit(count)).cast("int").alias("shard"), "doc_key", "ids")
+    placed = dealt.repartitionById(min(count, MAX_SLICES), "shard")
+    return placed.sortWithinPartitions("shard", "doc_key").drop("doc_key")
+
+
+def _improved(model: AttentionModel, shards: DataFrame, rate: float) -> AttentionModel:
+    """The mean, by tokens, of the weights that the shards reach from ``model``."""
 
     def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = Network(model.architecture, model.weights)
-        optimizer, tokens = Adam(network.flat, rate), 0
-        for ids, bounds in _id_slices(batches, model.id_type):
-            windows = Windows.of(ids, bounds, model.vocabulary, model.architecture.context, overlap=0)
-            for batch in windows.shuffled(seed=tokens).batches(_WINDOWS_PER_BATCH):
-                optimizer.step(network.gradient(batch))
-            tokens += len(ids)
-        if tokens:
+        rows = (row for batch in batches for row in zip(batch["shard"].to_numpy(), as_bytes(batch["ids"])))
+        for _, shard in groupby(rows, itemgetter(0)):
+            network = Network(model.architecture, model.weights)
+            optimizer, tokens = Adam(network.flat, rate), 0
+            for run in _runs(ids for _, ids in shard):
+                ids, bounds = from_binaries(run, model.id_type)
+                windows = Windows.of(ids, bounds, model.vocabulary, model.architecture.context, overlap=0)
+                for batch in windows.shuffled(seed=tokens).batches(_WINDOWS_PER_BATCH):
+                    optimizer.step(network.gradient(batch))
+                tokens += len(ids)
             yield pa.record_batch({"tokens": [tokens], "weights": [network.flat]})
 
-    reached = share.select("ids").mapInArrow(descend, "tokens long, weights array<float>")
+    reached = shards.mapInArrow(descend, "tokens long, weights array<float>")
     cells = reached.select("tokens", F.posexplode("weights").alias("cell", "weight"))
-    means = summarize(cells, ["cell"], weight=F.expr("sum(double(weight) * tokens) / sum(tokens)")).toArrow()
+    # Unlike a sum of floats, a sum of decimals is the same in any order.
+    mean = F.expr("double(sum(CAST(weight AS decimal(16, 9)) * tokens)) / sum(tokens)")
+    means = summarize(cells, ["cell"], weight=mean).toArrow()
     weights = model.weights.copy()
     weights[means["cell"].to_numpy()] = means["weight"].to_numpy()
     return replace(model, weights=weights)
 
 
-def _id_slices(batches: Iterable[pa.RecordBatch], id_type: np.dtype) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return (from_binaries(batch["ids"][rows], id_type) for batch in batches for rows in slices(batch["ids"]))
+def _runs(documents: Iterable[bytes]) -> Iterator[pa.Array]:
+    """Consecutive documents of about ``SLICE_BYTES`` together, wherever Spark happened to cut its batches."""
+    run, size = [], 0
+    for document in documents:
+        run.append(document)
+        size += len(document)
+        if size >= SLICE_BYTES:
+            yield pa.array(run)
+            run, size = [], 0
+    if run:
+        yield pa.array(run)
 
 
 def _id_type(vocabulary_size: int) -> np.dtype:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm import unigrams
+from starloom.llm import lm_scoring, unigrams
 from starloom.llm.attention import Adam, Architecture, Network, Vocabulary, Weights, Windows, initial_weights
 from starloom.llm.batches import bounds_of
 from starloom.llm.lm_scoring import AttentionModel, score_documents
@@ -86,6 +86,20 @@ def test_held_out_text_scores_by_its_order_and_is_not_learned(spark):
     assert scores[-1] == scores[-2] and {row.n_subwords for row in found if row.doc_id in (1, 2, 3)} == {31}
 
 
+def test_scores_do_not_depend_on_how_the_work_is_divided(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_TOKENS_PER_SHARD", 5_000)
+    draw = random.Random(0)
+    rows = [*((number, " ".join(prose(draw, 100, 300))) for number in range(300)), *ODD_ROWS]
+
+    def scores(docs):
+        scored = score_documents(docs, F.col("doc_id") % 7 == 0)
+        return [score for _, score in rows_of(scored.select("doc_key", "score"))]
+
+    together = scores(frame(spark, rows).coalesce(1))
+    monkeypatch.setattr(lm_scoring, "MAX_SLICES", 2)
+    assert scores(frame(spark, rows[::-1]).repartition(5)) == pytest.approx(together, rel=1e-6)
+
+
 def test_without_training_rows_all_subwords_are_alike(spark):
     (row,) = score_documents(frame(spark, [(1, "two words")]), F.lit(True)).collect()
     assert row.perplexity == pytest.approx(50_257, rel=1e-4)
