@@ -82,12 +82,15 @@ class Windows(NamedTuple):
     def of(cls, ids: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary, context: int, overlap: int) -> Windows:
         """Windows that count each token once. Every document ends in the same id, which also stands before the first.
 
-        A last window may run on into the next document, but those tokens are neither counted nor attended to.
+        A last window may run on into the next document, but those tokens are neither counted nor attended to. The
+        documents' first windows come first, so that the later batches count nothing within the overlap.
         """
         sizes, stride = np.diff(bounds), context - overlap
         per_document = np.maximum(-((overlap - sizes) // stride), 1)
         document = np.repeat(np.arange(len(sizes)), per_document)
         offsets = ranges(np.zeros_like(sizes), per_document) * stride
+        order = np.argsort(offsets > 0, kind="stable")
+        document, offsets = document[order], offsets[order]
 
         def rows(values: np.ndarray) -> np.ndarray:
             return sliding_window_view(np.pad(values, (0, context)), context)[bounds[document] + offsets]
@@ -160,9 +163,12 @@ class Network:
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural log of the probability of each target's class, and 0 where it is not counted."""
-        odds = self._forward(windows.inputs).odds
-        chances = odds.take(_cells(windows.targets, odds)) / _row_sums(odds)
-        return np.log(chances).reshape(windows.counted.shape) * windows.counted
+        first = windows.counted.any(axis=0).argmax()
+        odds = self._forward(windows.inputs, first).odds
+        chances = odds.take(_cells(windows.targets[:, first:], odds)) / _row_sums(odds)
+        logs = np.zeros(windows.counted.shape, odds.dtype)
+        logs[:, first:] = np.log(chances).reshape(len(logs), -1)
+        return logs * windows.counted
 
     def gradient(self, windows: Windows) -> np.ndarray:
         """That of the summed negative log probabilities, laid out like ``flat``."""
@@ -192,18 +198,20 @@ class Network:
         )
         return np.concatenate(gradients, axis=None, dtype=self.flat.dtype)
 
-    def _forward(self, inputs: np.ndarray) -> _Activations:
+    def _forward(self, inputs: np.ndarray, first: int = 0) -> _Activations:
+        """Predict at the places from ``first`` on. Earlier ones are only attended to."""
         weights = self._weights
         tokens = weights.embedding.take(inputs, axis=0)
         tokens += weights.position
-        queries = (_rows(tokens) @ (self._scale * weights.query_key)).reshape(tokens.shape)
+        asking = np.ascontiguousarray(tokens[:, first:])
+        queries = (_rows(asking) @ (self._scale * weights.query_key)).reshape(asking.shape)
         keys = _transposed(tokens)
         attention = _exp(queries @ keys)
-        attention *= self._causal
+        attention *= self._causal[first:]
         attention /= _row_sums(attention)[..., None]
         gathered = _rows(attention @ tokens)
         hidden = gathered @ weights.value
-        hidden += _rows(tokens)
+        hidden += _rows(asking)
         np.maximum(hidden, 0, out=hidden)
         logits = hidden @ weights.output
         logits += weights.bias
