@@ -7,7 +7,7 @@ next token's class, and the token's share within its class comes from counts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,6 +19,10 @@ from starloom.llm.batches import ranges
 _SAFE_EXPONENT = np.float32(30)
 _SMOOTHING = 0.01
 
+# By how much the bits of a 32-bit float grow for a factor of e, and the bits of 1.0, lowered to centre the error.
+_BITS_PER_NAT = np.float32(2**23 / np.log(2))
+_BITS_OF_ONE = np.int32(127 * 2**23 - 366_393)
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -151,9 +155,13 @@ class _Activations(NamedTuple):
 
 
 class Network:
-    """The model with its own copy of the weights, which are in ``flat``."""
+    """The model with its own copy of the weights, which are in ``flat``.
+
+    A ``rough`` one, for 32-bit weights, approximates its exponentials. That is good enough to train, but not to score.
+    """
 
-    def __init__(self, architecture: Architecture, flat: np.ndarray) -> None:
+    def __init__(self, architecture: Architecture, flat: np.ndarray, rough: bool = False) -> None:
+        self._exp: Callable[[np.ndarray], np.ndarray] = _rough_exp if rough else _exp
         self.flat = flat.copy()
         self._weights = Weights.of(self.flat, architecture)
         # By the width, not its root (Yang et al., 2022): else attention saturates before the values mean anything.
@@ -206,7 +214,7 @@ class Network:
         asking = np.ascontiguousarray(tokens[:, first:])
         queries = (_rows(asking) @ (self._scale * weights.query_key)).reshape(asking.shape)
         keys = _transposed(tokens)
-        attention = _exp(queries @ keys)
+        attention = self._exp(queries @ keys)
         attention *= self._causal[first:]
         attention /= _row_sums(attention)[..., None]
         gathered = _rows(attention @ tokens)
@@ -215,7 +223,7 @@ class Network:
         np.maximum(hidden, 0, out=hidden)
         logits = hidden @ weights.output
         logits += weights.bias
-        return _Activations(tokens, queries, keys, attention, gathered, hidden, _exp(logits))
+        return _Activations(tokens, queries, keys, attention, gathered, hidden, self._exp(logits))
 
 
 class Adam:
@@ -237,9 +245,20 @@ class Adam:
 
 
 def _exp(values: np.ndarray) -> np.ndarray:
+    return np.exp(_clipped(values), out=values)
+
+
+def _rough_exp(values: np.ndarray) -> np.ndarray:
+    """Within 3%, by writing the scaled values into the exponent bits of floats (Schraudolph, 1999)."""
+    bits = np.multiply(_clipped(values), _BITS_PER_NAT, out=values).astype(np.int32)
+    bits += _BITS_OF_ONE
+    return bits.view(np.float32)
+
+
+def _clipped(values: np.ndarray) -> np.ndarray:
     if max(values.max(), -values.min()) > _SAFE_EXPONENT:
         values.clip(-_SAFE_EXPONENT, _SAFE_EXPONENT, out=values)
-    return np.exp(values, out=values)
+    return values
 
 
 def _transposed(matrices: np.ndarray) -> np.ndarray:

@@ -145,7 +145,7 @@ def _improved(model: AttentionModel, shards: DataFrame, rate: float) -> Attentio
     def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(batch["shard"].to_numpy(), as_bytes(batch["ids"])))
         for _, shard in groupby(rows, itemgetter(0)):
-            network = Network(model.architecture, model.weights)
+            network = Network(model.architecture, model.weights, rough=True)
             optimizer, tokens = Adam(network.flat, rate), 0
             for run in _runs(ids for _, ids in shard):
                 ids, bounds = from_binaries(run, model.id_type)

@@ -63,6 +63,14 @@ def test_the_gradient_is_that_of_the_loss(model):
     assert Network(SMALL, model.weights).gradient(windows) == pytest.approx(slopes, abs=1e-5)
 
 
+def test_the_rough_gradient_is_close_to_the_exact_one(model):
+    ids = np.append(np.random.default_rng(0).integers(END, size=500), END)
+    windows = Windows.of(ids, np.array([0, len(ids)]), model.vocabulary, SMALL.context, 0)
+    weights = model.weights.astype(np.float32)
+    exact, rough = (Network(SMALL, weights, rough).gradient(windows) for rough in (False, True))
+    assert 0 < np.linalg.norm(rough - exact) < 0.03 * np.linalg.norm(exact)
+
+
 def test_attention_learns_what_the_last_token_cannot_tell():
     architecture = Architecture(width=16, context=4, classes=12, overlap=0, embeddings=12)
     vocabulary = Vocabulary.of(np.ones(12), np.zeros(12, bool), architecture)
