@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from starloom.llm.batches import as_binaries, bounds_of, from_binaries, ranges
+from starloom.llm.batches import as_binaries, as_bytes, bounds_of, from_binaries, ranges
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 ID_TYPE = "<u4"
@@ -34,7 +34,7 @@ _CLOSING = _byte_set(b".,;:!?")
 _ALPHANUMERIC = _byte_set(bytes(code for code in range(128) if chr(code).isalnum()))
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 _WITHIN_WIDE_SPACE = _byte_set(b"\x80\x81\x9a\xc2")
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 1024
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -95,7 +95,11 @@ class SubwordEncoder:
         """The places of distinct words among the remembered ones, to which new ones are added."""
         # Arrow's default pool would keep the memory of its hash tables, which NumPy could then not use.
         pool = pa.system_memory_pool()
-        numbers = pc.index_in(words, self._words, memory_pool=pool).fill_null(-1).to_numpy().copy()
+        # The hash table is built anew in every call, so it is made of the smaller side.
+        places = pc.index_in(self._words, words, memory_pool=pool).fill_null(-1).to_numpy()
+        met = np.flatnonzero(places >= 0)
+        numbers = np.full(len(words), -1, np.int32)
+        numbers[places[met]] = met
         new = words.filter(numbers < 0)
         numbers[numbers < 0] = np.arange(len(new)) + len(self._words)
         encoded = [self._tokenize(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
@@ -111,11 +115,17 @@ class SubwordEncoder:
         self._ids = self._ids[: self._sizes.sum()]
 
     def _tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words, and how many each has, which follows from the bytes that the tokens stand for."""
-        texts = [words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()]
+        """The ids of all words, and how many each has, which follows from the bytes that the tokens stand for.
+
+        The tokenizer is slow to take up a string, so the words are joined wherever it will cut them apart again.
+        """
+        word_bounds = bounds_of(pc.binary_length(words))
+        data = np.frombuffer(b"".join(as_bytes(words)), np.uint8)
+        breaks = np.setdiff1d(word_bounds, _safe_cuts(data, word_bounds[:0]), assume_unique=True)
+        texts = [as_binaries(data, breaks).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()]
         (encoding,) = self._tokenizer.encode_batch_fast(texts, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, ID_TYPE)
-        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(pc.binary_length(words)))
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds)
         return ids, np.diff(bounds).astype(np.int32)
 
 
