@@ -131,7 +131,7 @@ def _subword_counts(training: DataFrame, size: int) -> np.ndarray:
 
 
 def _shards(training: DataFrame, lots: range, all_tokens: float) -> DataFrame:
-    """The ``shard`` and the ``ids`` of the documents in these lots, with each shard in one task and in a fixed order."""
+    """The ``shard`` and the ``ids`` of the documents in these lots, each shard in one task and in a fixed order."""
     count = max(math.ceil(all_tokens * len(lots) / _LOTS / _TOKENS_PER_SHARD), _MIN_SHARDS)
     share = training.where(F.pmod("doc_key", F.lit(_LOTS)).between(lots[0], lots[-1]))
     dealt = share.select(F.pmod(F.xxhash64("doc_key"), F.lit(count)).cast("int").alias("shard"), "doc_key", "ids")

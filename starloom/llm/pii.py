@@ -127,7 +127,8 @@ RECOGNIZERS = (
     Recognizer("iban", _iban_pattern(), 0.8, ("account", "bank", "iban", "transfer"), _is_iban),
     Recognizer(
         "local_phone",
-        r"(?=[(0-9])(?<![\w+)-]|[0-9)][ .])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{3,4}[ .-]?[0-9]{4}\b(?![ .-][0-9])",
+        r"(?=[(0-9])(?<![\w+)-]|[0-9)][ .])"
+        r"(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{3,4}[ .-]?[0-9]{4}\b(?![ .-][0-9])",
         0.3,
         ("call", "fax", "mobile", "phone", "tel"),
     ),
