@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.values import ColumnOrName, or_zero
+from starloom.operators.slices import slice_count
 
 _PART_GROUPS = 1_024
 
@@ -17,6 +18,18 @@ def summarize(df: DataFrame, by: Sequence[ColumnOrName], **aggregates: Column) -
     return df.groupBy(*by).agg(*(value.alias(name) for name, value in aggregates.items()))
 
 
+def in_small_tasks(df: DataFrame, by: Sequence[str], rows: int) -> DataFrame:
+    """Deal about ``rows`` rows out to tasks of a slice's size, before they are summarized into nearly as many groups.
+
+    A task holds all the groups that it meets, on top of the sorted inputs of any join that feeds it. Rows of a group
+    stay together only if they come from the same task, so a hot group is still reduced by many.
+    """
+    tasks = slice_count(df.sparkSession, rows)
+    if tasks == 1:
+        return df
+    return df.withColumn("_origin", F.spark_partition_id()).repartition(tasks, *by, "_origin").drop("_origin")
+
+
 def summarize_in_parts(df: DataFrame, **aggregates: Column) -> DataFrame:
     """A bounded number of partial results, for the caller to merge.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import elapsed_seconds
 from starloom.functions.values import money, sum_money
-from starloom.operators.aggregates import summarize
+from starloom.operators.aggregates import in_small_tasks, summarize
 from starloom.operators.intervals import overlapping_pairs
 from starloom.operators.projection import project, stack
 from starloom.operators.running import previous, with_running
@@ -74,8 +74,9 @@ def rental_billing_status(spark: SparkSession, source: SourceLike) -> DataFrame:
     )
     # An outer join from the rentals could not split a rental with very many payments; this union can.
     priced = rentals_with_film(tables, "rental_rate").select("rental_id", "rental_rate")
+    sized = [(priced, tables.rentals.count()), (paid, tables.payments.count())]
     totals = summarize(
-        stack([priced, paid]),
+        stack(in_small_tasks(rows, ["rental_id"], size) for rows, size in sized),
         ["rental_id"],
         rental_rate=F.max("rental_rate"),
         payment_count=F.count("amount"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import Period
 from starloom.jobs import JOBS
-from starloom.operators.aggregates import with_group_totals
+from starloom.operators.aggregates import in_small_tasks, with_group_totals
 from starloom.operators.constraints import look_up_parents
 from starloom.operators.joins import enrich, lookup_key
 from starloom.operators.key_filters import having_keys
@@ -120,6 +120,20 @@ def test_invoices_aggregate_the_payments_once(cluster, samples, plan_of):
     assert final.count("Scan parquet") == len(["payments", "customers"]), final
 
 
+def test_small_tasks_share_a_hot_group_and_keep_neighbours_together(cluster):
+    rows = cluster.range(64_000, numPartitions=32).selectExpr("if(id % 2 = 0, -1, id div 4) AS shelf")
+    dealt = in_small_tasks(rows, ["shelf"], 64_000).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(dealt) == 64_000 and dealt.groupby("task").size().max() < 64_000 / 4
+    assert dealt[dealt.shelf >= 0].groupby("shelf").task.nunique().max() == 1
+
+
+def test_billing_totals_are_not_held_by_the_tasks_that_join(cluster, samples, plan_of):
+    plan = plan_of(JOBS["rental_billing_status"](cluster, str(samples / "sf0.01")))
+    above_the_joins = plan.split("SortMergeJoin")[0]
+    assert "Exchange" in above_the_joins.split("HashAggregate")[-1]
+    assert plan.count("REPARTITION_BY_NUM") == len(["rentals", "payments"])
+
+
 def test_keys_are_the_same_when_every_task_fails_once(spark):
     def fail_at_first(batches):
         yield from batches
