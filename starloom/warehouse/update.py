@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import Period
-from starloom.operators.joins import enrich
+from starloom.operators.aggregates import id_block, id_mask, summarize
+from starloom.operators.key_filters import having_keys
 from starloom.operators.keys import assign_keys, highest_key
-from starloom.operators.projection import fill_defaults
+from starloom.operators.projection import fill_defaults, project
 from starloom.operators.running import row_number, with_running
 from starloom.operators.spec import TableSpec
 from starloom.plans.concurrency import concurrently
 from starloom.plans.scratch import materialized, scratch_folder
 from starloom.sources.operational import Source, SourceLike, open_source
 from starloom.warehouse.dimensions import DEFAULTS, MEMBER_DIMENSIONS, described
-from starloom.warehouse.facts import with_fact_columns, with_payment_columns
+from starloom.warehouse.facts import IS_REJECTED, with_fact_columns, with_payment_columns
 from starloom.warehouse.publishing import Warehouse
 from starloom.warehouse.refresh import Refresh, load_report
 from starloom.warehouse.schema import DIM_DATE, DIM_FILM, FACT_PAYMENT, FACT_RENTAL
@@ -32,7 +33,7 @@ class Update(Refresh):
 
     def __init__(self, source: Source, warehouse: Warehouse, optional_bounds: bool = False) -> None:
         self._stored = warehouse.published()
-        if not self._stored.offered(FACT_RENTAL).groupBy("rental_id").count().where("count > 1").isEmpty():
+        if _repeats(self._stored.offered(FACT_RENTAL), "rental_id"):
             raise ValueError("the warehouse repeats rentals by category; rebuild it with film_keys='first'")
         calendar = Period(*self._stored.table(DIM_DATE).agg(F.min("full_date"), F.max("full_date")).first())
         super().__init__(source, warehouse, calendar, "first", optional_bounds)
@@ -62,15 +63,25 @@ class Update(Refresh):
         self._merge(FACT_PAYMENT, rows, self._stored.offered(FACT_PAYMENT), ["payment_id"])
 
     def _merge(self, spec: TableSpec, rows: DataFrame, stored: DataFrame, identity: Sequence[str]) -> None:
+        """One join with the stored keys finds the known, the new and the vanished rows."""
         key = spec.primary_key
-        with materialized(enrich(rows, stored, identity, key)) as matched:
+        needed = [name for name in rows.columns if name in (*spec.columns, *identity) or name.endswith(IS_REJECTED)]
+        offered = project(rows, *needed, _in_source=F.lit(True))
+        with materialized(offered.join(stored.select(*identity, key), list(identity), "full")) as paired:
+            matched = paired.where("_in_source").drop("_in_source")
             first_new = highest_key(self._stored.offered(spec), key) + 1
-            inserted = assign_keys(matched.where(F.isnull(key)), key, identity, first_new)
+            new = matched.where(F.isnull(key))
+            inserted = assign_keys(new, key, identity, first_new, count_like=new)
             current = self._checked(spec, matched.where(F.isnotnull(key)).unionByName(inserted))
-            gone = self._stored.offered(spec).join(matched, key, "left_anti")
+            gone = having_keys(self._stored.offered(spec), paired.where(F.isnull("_in_source")), [key])
             self._load.write(spec, current.unionByName(self._load.judged(spec, gone)))
 
 
+def _repeats(rows: DataFrame, name: str) -> bool:
+    blocks = summarize(rows, [id_block(name)], rows=F.count(name), ids=F.bit_count(id_mask(name)))
+    return not blocks.where("rows > ids").isEmpty()
+
+
 def _by_link(films: DataFrame, order: str) -> DataFrame:
     """A film has a row for each category link, and its n-th link keeps its n-th key."""
     return with_running(films, {"link": row_number()}, partition_by=["film_id"], order_by=[order])

@@ -7,7 +7,8 @@ from decimal import Decimal as D
 import pyarrow.parquet as pq
 import pytest
 
-from starloom.warehouse import corrections
+from starloom.plans.scratch import materialized
+from starloom.warehouse import corrections, update
 from starloom.warehouse.corrections import customer_erasure, quarantine_replay
 from starloom.warehouse.publishing import Warehouse
 from starloom.warehouse.refresh import full_refresh
@@ -59,6 +60,22 @@ def test_an_update_keeps_stored_keys_and_links_what_came_late(spark, tmp_path):
     assert stored(spark, path) == rows
 
 
+def test_an_update_does_not_copy_source_columns_that_the_facts_lack(spark, tmp_path, monkeypatch):
+    copies = []
+
+    def noted(rows):
+        copies.append(set(rows.columns))
+        return materialized(rows)
+
+    monkeypatch.setattr(update, "materialized", noted)
+    source, path = write_tables(tmp_path / "source", SMALL_CHAIN), str(tmp_path / "warehouse")
+    assert rows_of(update_warehouse(spark, source, path)) == rows_of(update_warehouse(spark, source, path))
+    rentals, payments = copies[-2:]
+    assert rentals >= set(FACT_RENTAL.columns) and payments >= set(FACT_PAYMENT.columns)
+    assert not rentals & {"rental_date", "return_date", "last_update", "inventory_id", "customer_id", "staff_id"}
+    assert not payments & {"rental_id", "customer_id", "staff_id"}
+
+
 def test_a_warehouse_with_repeated_rentals_cannot_be_updated(spark, tmp_path):
     source = write_tables(tmp_path / "source", with_rows(SMALL_CHAIN, film_categories=[(100, 5)]))
     full_refresh(spark, source, str(tmp_path / "warehouse"))
