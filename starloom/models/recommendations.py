@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import instant
@@ -21,6 +21,7 @@ from starloom.operators.projection import project, stack
 from starloom.operators.ranges import explode_range
 from starloom.operators.ranking import top_per_group
 from starloom.operators.running import row_number, with_running
+from starloom.operators.slices import slice_count
 from starloom.plans.scratch import materialize
 from starloom.sources.operational import SourceLike, open_source
 from starloom.sources.views import rentals_of_listed_films
@@ -32,6 +33,7 @@ _PRIOR_FILMS = 15
 _CHART = ["in_store", "store_id", "taste"]
 _ANY_TASTE = {"taste": 0}
 _WHOLE_CHAIN = {"in_store": False, "store_id": 0, "taste": 0}
+_FILMS_PER_PAGE = 8
 
 
 def film_recommendations(
@@ -43,16 +45,30 @@ def film_recommendations(
     size = history.count()
     tasted = history.join(film_tastes(history), "film_id")
 
-    wanted = explode_range(_interests(tasted, size), "position", F.lit(1), F.col("seen") + count)
-    offers = wanted.join(_charts(tasted, size), [*_CHART, "position"])
-    rented = history.withColumn("rented", F.lit(True))
-    films = summarize(
-        stack([offers, rented]), ["customer_id", "film_id"], score=F.expr("max(demand * boost)"), seen=F.count("rented")
-    )
+    interests = materialize(_interests(tasted, size)).withColumn("depth", F.col("seen") + count)
+    most_offers = interests.agg(F.sum("depth")).first()[0] or 0
+    pair = ["customer_id", "film_id"]
+    candidates = stack([_offers(interests, _charts(tasted, size)), project(history, *pair, rented=F.lit(True))])
+    # A pair comes once per chart and store at most, so merging pairs before the shuffle would only take up memory.
+    dealt = candidates.repartition(slice_count(spark, most_offers + size), *pair)
+    films = summarize(dealt, pair, score=F.max("score"), seen=F.count("rented"))
     best = top_per_group(films.where("seen = 0"), ["customer_id"], [F.desc("score"), "film_id"], count)
     return best.select("customer_id", "place", "film_id", "score")
 
 
+def _offers(interests: DataFrame, charts: DataFrame) -> DataFrame:
+    """The first ``depth`` films of each interest's chart, scored. They are joined by the page, not one by one."""
+
+    def page_of(position: str) -> Column:
+        return F.expr(f"({position} - 1) div {_FILMS_PER_PAGE}")
+
+    entries = F.collect_list(F.struct("position", "film_id", "demand"))
+    pages = materialize(summarize(charts, [*_CHART, page_of("position").alias("page")], entries=entries))
+    wanted = explode_range(interests, "page", F.lit(0), page_of("depth"))
+    films = wanted.join(pages, [*_CHART, "page"]).select("customer_id", "boost", "depth", F.inline("entries"))
+    return project(films.where("position <= depth"), "customer_id", "film_id", score=F.expr("demand * boost"))
+
+
 def _charts(tasted: DataFrame, size: int) -> DataFrame:
     """The films of each chart with their ``demand`` and ``position``."""
     shelves = summarize(tasted, ["store_id", "taste", "film_id"], renters=F.count("*"))

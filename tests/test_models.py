@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 
 import numpy as np
@@ -171,6 +172,15 @@ def test_the_tops_of_the_charts_give_the_same_lists_as_scoring_every_film(spark,
     assert_same_rows(rows_of(film_recommendations(spark, source)), rows_of(exhaustive))
 
 
+def test_offers_are_dealt_out_by_their_number_before_any_task_merges_them(spark, samples, monkeypatch, capsys):
+    monkeypatch.setattr("starloom.operators.slices.MAX_ROWS_PER_SLICE", 200)
+    lists = film_recommendations(spark, str(samples / "sf0.001"))
+    lists.explain()
+    merged_after_shuffle = r"partial_max\(score.*\n.*Exchange hashpartitioning\(customer_id\S+ film_id\S+ (\d+)\)"
+    (tasks,) = re.findall(merged_after_shuffle, capsys.readouterr().out)
+    assert int(tasks) * 200 >= 2 * len(lists.collect()) > 0
+
+
 def test_recommendations_do_not_depend_on_how_the_work_is_divided(spark, samples, monkeypatch):
     source = str(samples / "sf0.01")
     usual = rows_of(film_recommendations(spark, source))
