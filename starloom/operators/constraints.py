@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.values import or_zero
-from starloom.operators.aggregates import measure_columns, summarize
+from starloom.operators.aggregates import in_small_tasks, measure_columns, summarize
 from starloom.operators.joins import enrich
+from starloom.operators.projection import stack_named
 from starloom.operators.spec import Bound, TableSpec
 
 VIOLATIONS = "violations"
@@ -72,25 +73,26 @@ def with_violations(
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per column of ``keys`` that says how far it is from being a primary key, from one pass.
+    """One row per column of ``keys`` that says how far it is from being a primary key.
 
-    Columns: ``column_name``, ``row_count``, ``null_rows``, ``repeated_values`` and their ``surplus_rows``.
+    Columns: ``column_name``, ``row_count``, ``null_rows``, ``repeated_values`` and their ``surplus_rows``. A key has
+    about as many values as rows, so each is counted by itself in small tasks. A costly ``df`` should be materialized.
     """
-    per_value = df.groupingSets([[key] for key in keys], *keys).agg(
-        F.count("*").alias("_rows"), *((F.grouping(key) == 0).alias(f"_counts_{key}") for key in keys)
-    )
+    size, rows = df.count(), F.col("_rows")
 
-    def findings(key: str) -> dict[str, Column]:
-        rows = F.when(F.col(f"_counts_{key}"), F.col("_rows"))
+    def findings(key: str) -> DataFrame:
+        per_value = summarize(in_small_tasks(df.select(key), [key], size), [key], _rows=F.count("*"))
         filled_rows = F.when(F.isnotnull(key), rows)
-        return {
-            "row_count": or_zero(F.sum(rows)),
-            "null_rows": or_zero(F.sum(F.when(F.isnull(key), rows))),
-            "repeated_values": F.count_if(filled_rows > 1),
-            "surplus_rows": or_zero(F.sum(filled_rows - 1)),
-        }
-
-    return measure_columns(per_value, {key: findings(key) for key in keys})
+        return summarize(
+            per_value,
+            [],
+            row_count=or_zero(F.sum(rows)),
+            null_rows=or_zero(F.sum(F.when(F.isnull(key), rows))),
+            repeated_values=F.count_if(filled_rows > 1),
+            surplus_rows=or_zero(F.sum(filled_rows - 1)),
+        )
+
+    return stack_named("column_name", {key: findings(key) for key in keys})
 
 
 def orphan_values(child: DataFrame, name: str, parent: DataFrame, parent_key: str) -> DataFrame:

@@ -11,9 +11,10 @@ from starloom.functions.dates import Period
 from starloom.operators.constraints import domain_violations, duplicate_keys, null_violations, orphans
 from starloom.operators.projection import stack_named
 from starloom.operators.spec import TableSpec
+from starloom.plans.scratch import materialize
 from starloom.sources.operational import SourceLike
 from starloom.warehouse.loading import built_tables
-from starloom.warehouse.schema import CALENDAR, FACTS, TABLES
+from starloom.warehouse.schema import CALENDAR, FACT_PAYMENT, FACTS, TABLES
 
 
 def _per_table(
@@ -30,6 +31,7 @@ def check_primary_key(spark: SparkSession, source: SourceLike, calendar: Period
     Business keys repeat where a film has several category links; primary keys never should.
     """
     tables = built_tables(spark, source, calendar)
+    tables[FACT_PAYMENT.name] = materialize(tables[FACT_PAYMENT.name])
     return _per_table(tables, lambda rows, spec: duplicate_keys(rows, [spec.primary_key, spec.business_key]))
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType
 
-from starloom.operators import constraints
+from starloom.operators import constraints, slices
 from starloom.operators.conform import conform
 from starloom.operators.spec import Between, Field, MaxLength, TableSpec
 from tests.comparison import rows_of
@@ -75,6 +76,16 @@ def test_duplicate_keys(boxes):
     assert rows_of(found) == [("box", 5, 1, 1, 1), ("label", 5, 1, 0, 0)]
 
 
+def test_each_key_is_counted_in_more_tasks_as_its_table_grows(spark, monkeypatch, capsys):
+    monkeypatch.setattr(slices, "MAX_ROWS_PER_SLICE", 100)
+    for size in (1_000, 3_000):
+        rows = spark.range(size).selectExpr("id AS box", "if(id < 10, NULL, string(id % 2)) AS label")
+        found = constraints.duplicate_keys(rows, ["box", "label"])
+        found.explain()
+        assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out) == [str(size // 100)] * 2
+        assert rows_of(found) == [("box", size, 0, 0, 0), ("label", size, 10, 2, size - 12)]
+
+
 def test_orphans(boxes, parents):
     assert rows_of(constraints.orphans(boxes, BOXES, parents)) == [("shelf", 2, "shelves", 9)]
 
