@@ -28,16 +28,17 @@ def having_keys(df: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFram
     The range of the first key column also reaches the scan, which skips old files where ids grow with time. Over many
     files it is narrowed to the stretches that hold keys, so that one very late row does not open all the years between.
     """
-    first, kind = F.col(key[0]), df.schema[key[0]].dataType
-    ends = [F.min(first).cast("string"), F.max(first).cast("string")]
-    count, *bounds = other.agg(F.count("*"), *ends).first()
-    ranges = [bounds]
-    if bounds[0] != bounds[1] and not isinstance(kind, StringType) and len(df.inputFiles()) > MAX_FILES_FOR_ONE_RANGE:
-        low, high = (_as_number(F.lit(bound).cast(kind), kind) for bound in bounds)
-        stretches = other.groupBy(F.width_bucket(_as_number(first, kind), low, high, _RANGES))
-        ranges = [stretch[1:] for stretch in stretches.agg(*ends).collect()]
-    touched = (first.between(*(F.lit(bound).cast(kind) for bound in each)) for each in ranges)
-    return _join_keys(df.where(reduce(operator.or_, touched, first.isNull())), other, key, count, "left_semi")
+    near, count = _in_key_ranges(df, other, key[0])
+    return _join_keys(near, other, key, count, "left_semi")
+
+
+def covering_keys(df: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least the rows of ``having_keys``, for a join with ``other`` that follows.
+
+    Too many keys to broadcast only narrow the scan, since an exact filter would shuffle as much as that join.
+    """
+    near, count = _in_key_ranges(df, other, key[0])
+    return _join_keys(near, other, key, count, "left_semi") if count <= MAX_BROADCAST_KEYS else near
 
 
 def lacking_keys(df: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -53,8 +54,22 @@ class StandingTable:
         self._is_small = rows.count() <= MAX_BROADCAST_KEYS
 
     def part_for(self, batch: DataFrame) -> DataFrame:
-        """Enough of the table for this batch: all of a small one, and only the matching rows of a large one."""
-        return self._rows if self._is_small else having_keys(self._rows, batch, [self._key])
+        """Enough of the table for this batch: all of a small one, and what covers its keys of a large one."""
+        return self._rows if self._is_small else covering_keys(self._rows, batch, [self._key])
+
+
+def _in_key_ranges(df: DataFrame, other: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """The rows of ``df`` in the ranges that a column of ``other`` touches, and the number of rows of ``other``."""
+    first, kind = F.col(name), df.schema[name].dataType
+    ends = [F.min(first).cast("string"), F.max(first).cast("string")]
+    count, *bounds = other.agg(F.count("*"), *ends).first()
+    ranges = [bounds]
+    if bounds[0] != bounds[1] and not isinstance(kind, StringType) and len(df.inputFiles()) > MAX_FILES_FOR_ONE_RANGE:
+        low, high = (_as_number(F.lit(bound).cast(kind), kind) for bound in bounds)
+        stretches = other.groupBy(F.width_bucket(_as_number(first, kind), low, high, _RANGES))
+        ranges = [stretch[1:] for stretch in stretches.agg(*ends).collect()]
+    touched = (first.between(*(F.lit(bound).cast(kind) for bound in each)) for each in ranges)
+    return df.where(reduce(operator.or_, touched, first.isNull())), count
 
 
 def _as_number(value: Column, kind: DataType) -> Column:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import instant, plus_days
 from starloom.operators.aggregates import summarize
 from starloom.operators.joins import enrich
-from starloom.operators.key_filters import StandingTable, having_keys
+from starloom.operators.key_filters import StandingTable, covering_keys
 from starloom.operators.projection import project, stack
-from starloom.plans.scratch import materialize
+from starloom.plans.scratch import materialize, materialized
 from starloom.sources.operational import Source
 from starloom.sources.tables import KeyedTable, StoredTable
 from starloom.streaming.job import StreamJob
@@ -24,6 +24,8 @@ RENTAL_EVENTS = (
 )
 """A checkout has all but ``return_date``; a return has only that and ``rental_id``."""
 
+_IS_CHECKOUT = "rental_date IS NOT NULL"
+
 
 def _copies(source: Source) -> StandingTable:
     copies = enrich(source.inventory, source.films, "film_id", "rental_duration")
@@ -31,7 +33,7 @@ def _copies(source: Source) -> StandingTable:
 
 
 def _checkouts(events: DataFrame, copies: StandingTable) -> DataFrame:
-    checkouts = events.where("rental_date IS NOT NULL").drop("return_date")
+    checkouts = events.where(_IS_CHECKOUT).drop("return_date")
     return enrich(checkouts, copies.part_for(checkouts), "inventory_id", ["film_id", "store_id", "rental_duration"])
 
 
@@ -74,7 +76,7 @@ class OverdueAlertStream(StreamJob):
 
     Events must come in the order of their times, and the clock is the greatest time so far. The deadline is the
     first instant at which a return would be late. Deadlines and returns are only ever appended. A batch reads the
-    deadlines between the last clock and its own, and the returns of just those rentals.
+    deadlines between the last clock and its own, and holds them and its checkouts against their returns, once each.
     """
 
     def __init__(self, spark: SparkSession, target: str, source: Source) -> None:
@@ -93,23 +95,28 @@ class OverdueAlertStream(StreamJob):
         earlier = instant(self._alerts.progress.get("clock", date.min))
         clock = rows.agg(F.greatest(F.max("rental_date"), F.max("return_date"), earlier).cast("string")).first()[0]
         deadline = plus_days("rental_date", F.col("rental_duration") + 1)
-        begun = _checkouts(rows, self._copies).withColumn("deadline", deadline)
+        begun = _checkouts(rows, self._copies).withColumn("deadline", deadline).select(self._alerts.schema.names)
         passed = F.col("deadline") < instant(clock)
 
         if not self._returns.has_batch(batch):
             self._returns.append(_returns(rows), batch)
-        if not self._deadlines.has_batch(batch):
-            self._deadlines.append(begun.where(~passed), batch)
 
-        due = stack([self._deadlines.read().where(F.col("deadline") >= earlier), begun]).where(passed)
-        returns = project(having_keys(self._returns.read(), due, ["rental_id"]), "return_date", returned="rental_id")
-        in_time = F.expr("returned = rental_id AND return_date < deadline")
-        self._alerts.append(due.join(returns, in_time, "left_anti"), batch, clock=clock)
+        fallen_due = self._deadlines.read().where((F.col("deadline") >= earlier) & passed)
+        unreturned = [self._unreturned(fallen_due, fallen_due), self._unreturned(begun, rows.where(_IS_CHECKOUT))]
+        with materialized(stack(unreturned)) as still_out:
+            if not self._deadlines.has_batch(batch):
+                self._deadlines.append(still_out.where(~passed), batch)
+            self._alerts.append(still_out.where(passed), batch, clock=clock)
 
     def result(self) -> DataFrame:
         """All alerts so far. A later return withdraws none."""
         return self._alerts.read()
 
+    def _unreturned(self, rentals: DataFrame, ids: DataFrame) -> DataFrame:
+        """The rentals without a return before their deadline so far. ``ids`` holds their ids and is cheap to read."""
+        returns = project(covering_keys(self._returns.read(), ids, ["rental_id"]), "return_date", returned="rental_id")
+        return rentals.join(returns, F.expr("returned = rental_id AND return_date < deadline"), "left_anti")
+
 
 class ShelfAvailabilityStream(StreamJob):
     """Keeps the number of copies on the shelf current for each film and store, from a stream of rental rows.
