@@ -21,6 +21,8 @@ MIN_ROWS_PER_SLICE = 500
 MAX_ROWS_PER_SLICE = 4_000_000
 MAX_SLICES = 2**16
 
+# However few the cores, each of n slices holds at most about n times this many rows.
+_GROWTH_PER_SLICE = 10_000
 _SAMPLED_ROWS_PER_SLICE = 100
 _MAX_SAMPLED_ROWS = 1_000_000
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -30,10 +32,12 @@ def slice_count(spark: SparkSession, rows: int) -> int:
     """Into how many tasks to divide that many rows.
 
     The number and the size of slices grow together, so a large cluster does not turn a modest table into thousands
-    of tiny files. There are more slices than cores only where they would otherwise be too large.
+    of tiny files. A small cluster takes them in several waves, because a task holds its whole slice in memory, and
+    holds it twice if it sorts the rows again to write them into partition folders.
     """
     worthwhile = min(math.isqrt(rows // MIN_ROWS_PER_SLICE), spark.sparkContext.defaultParallelism)
-    return min(max(worthwhile, math.ceil(rows / MAX_ROWS_PER_SLICE), 1), MAX_SLICES)
+    needed = max(math.isqrt(rows // _GROWTH_PER_SLICE), math.ceil(rows / MAX_ROWS_PER_SLICE))
+    return min(max(worthwhile, needed, 1), MAX_SLICES)
 
 
 @dataclass(frozen=True)

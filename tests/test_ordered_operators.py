@@ -91,6 +91,12 @@ def test_slices_on_a_large_cluster_are_neither_tiny_nor_countless(monkeypatch, r
     assert slices.slice_count(cluster, rows) == count
 
 
+@pytest.mark.parametrize(("rows", "most"), [(25_000_000, 600_000), (150_000_000, 1_500_000), (10**10, 4_000_000)])
+def test_slices_on_a_small_cluster_grow_far_slower_than_the_table(rows, most):
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=12))
+    assert rows / slices.slice_count(cluster, rows) <= most
+
+
 def test_explode_range(spark):
     ranges = spark.createDataFrame([(1, 5), (7, 7), (3, 2), (4, None)], "first bigint, last bigint")
     numbers = explode_range(ranges, "n", F.col("first"), F.col("last")).select("n")
