@@ -18,6 +18,7 @@ from starloom.operators.constraints import look_up_parents
 from starloom.operators.joins import enrich, lookup_key
 from starloom.operators.key_filters import having_keys
 from starloom.operators.keys import assign_keys
+from starloom.operators.slices import Slices
 from starloom.warehouse.refresh import refresh
 from starloom.warehouse.schema import FACTS
 from tests.comparison import rows_of
@@ -142,3 +143,18 @@ def test_keys_are_the_same_when_every_task_fails_once(spark):
 
     keyed = assign_keys(spark.range(20_000).selectExpr("-id AS id"), "key", ["id"])
     assert rows_of(keyed.mapInArrow(fail_at_first, keyed.schema)) == [(key, key - 20_000) for key in range(1, 20_001)]
+
+
+@pytest.mark.parametrize("name", ["quarantine_replay"])
+def test_a_refresh_numbers_its_facts_in_more_slices_than_there_are_cores(spark, samples, monkeypatch, name):
+    counts, distribute = [], Slices.distribute
+
+    def noted(slices: Slices, labelled: DataFrame) -> DataFrame:
+        if slices.key.names[0] in ("rental_id", "payment_id"):
+            counts.append(slices.count)
+        return distribute(slices, labelled)
+
+    monkeypatch.setattr("starloom.operators.slices._GROWTH_PER_SLICE", 10)
+    monkeypatch.setattr(Slices, "distribute", noted)
+    JOBS[name](spark, str(samples / "sf0.001"))
+    assert min(counts) > spark.sparkContext.defaultParallelism
