@@ -145,7 +145,7 @@ def test_keys_are_the_same_when_every_task_fails_once(spark):
     assert rows_of(keyed.mapInArrow(fail_at_first, keyed.schema)) == [(key, key - 20_000) for key in range(1, 20_001)]
 
 
-@pytest.mark.parametrize("name", ["quarantine_replay", "rejection_impact"])
+@pytest.mark.parametrize("name", ["quarantine_replay", "rejection_impact", "full_refresh_restart"])
 def test_a_refresh_numbers_its_facts_in_more_slices_than_there_are_cores(spark, samples, monkeypatch, name):
     counts, distribute = [], Slices.distribute
 
