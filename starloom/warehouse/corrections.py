@@ -19,6 +19,7 @@ from starloom.operators.constraints import VIOLATIONS
 from starloom.operators.joins import enrich
 from starloom.operators.projection import project, stack_named
 from starloom.operators.ranking import latest_per_key
+from starloom.operators.slices import SLICE, Slices
 from starloom.operators.spec import TableSpec
 from starloom.plans.concurrency import concurrently
 from starloom.plans.scratch import materialize, scratch_folder
@@ -47,7 +48,8 @@ def quarantine_replay(spark: SparkSession, source: SourceLike, warehouse: str |
     def replay(spec: TableSpec) -> None:
         mended = {name: F.when(_is_faulty(name), new).otherwise(F.col(name)) for name, new in _defaults(spec).items()}
         rows = after.judged(spec, before.rejected(spec).withColumns(mended))
-        after.write(spec, before.table(spec).withColumn(VIOLATIONS, F.lit("")).unionByName(rows))
+        slices = Slices.sampled_from(before.rejected(spec).select(spec.primary_key))
+        after.replace_rejected(spec, slices.distribute(slices.label(rows)).drop(SLICE))
 
     for specs in (MEMBER_DIMENSIONS, FACTS):
         concurrently(spark, replay, [spec for spec in specs if not before.rejected(spec).isEmpty()])

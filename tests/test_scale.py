@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import Period
@@ -19,8 +19,9 @@ from starloom.operators.joins import enrich, lookup_key
 from starloom.operators.key_filters import having_keys
 from starloom.operators.keys import assign_keys
 from starloom.operators.slices import Slices
+from starloom.warehouse.publishing import Warehouse
 from starloom.warehouse.refresh import refresh
-from starloom.warehouse.schema import FACTS
+from starloom.warehouse.schema import CALENDAR, FACTS
 from tests.comparison import rows_of
 from tests.test_constraints import BOXES
 
@@ -158,3 +159,20 @@ def test_a_refresh_numbers_its_facts_in_more_slices_than_there_are_cores(spark,
     monkeypatch.setattr(Slices, "distribute", noted)
     JOBS[name](spark, str(samples / "sf0.001"))
     assert min(counts) > spark.sparkContext.defaultParallelism
+
+
+def test_a_replay_sorts_only_the_rejected_rows_into_folders(spark, samples, tmp_path, monkeypatch):
+    source, parted, partition_by = str(samples / "sf0.001"), [], DataFrameWriter.partitionBy
+    before = refresh(spark, source, str(tmp_path))
+
+    def noted(writer: DataFrameWriter, *columns: str) -> DataFrameWriter:
+        parted.append(writer._df.count())
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", noted)
+    replayed = JOBS["quarantine_replay"](spark, source, str(tmp_path))
+    assert sum(parted) == replayed.count() > 0
+    after = Warehouse(spark, str(tmp_path)).published()
+    for spec in FACTS:
+        assert before.table(spec).exceptAll(after.table(spec, CALENDAR)).isEmpty()
+        assert after.offered(spec).count() == before.offered(spec).count()
