@@ -2,7 +2,8 @@
 
 No lookup forces a broadcast, because dimensions grow with the data: Spark broadcasts the right side when its
 measured size allows and shuffles otherwise. In a shuffled lookup, adaptive execution splits the partition of a
-hot key, such as the walk-in customer or a missing id, over many tasks.
+hot key, such as the walk-in customer or a missing id, over many tasks. Given a ``Spread``, a lookup between two
+large tables sizes its own tasks and splits its own hot keys.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from starloom.operators.projection import project, stack
 from starloom.operators.ranking import latest_per_key
 from starloom.operators.running import last_known, with_running
+from starloom.operators.spread import Spread
 
 Names = str | Sequence[str] | Mapping[str, str]
 """Column names, or a mapping from the name on the left (or in the result) to that on the right."""
@@ -37,16 +39,18 @@ def _as_mapping(names: Names) -> dict[str, str]:
     return {name: name for name in ([names] if isinstance(names, str) else names)}
 
 
-def enrich(df: DataFrame, other: DataFrame, on: Names, columns: Names) -> DataFrame:
+def enrich(df: DataFrame, other: DataFrame, on: Names, columns: Names, spread: Spread | None = None) -> DataFrame:
     """Add ``columns`` of the matching row of ``other``, null where there is none.
 
-    A column that ``df`` already has must be given a new name, so a result is never ambiguous.
+    A column that ``df`` already has must be given a new name, so a result is never ambiguous. With the
+    ``spread`` of ``df``, two large tables are joined in tasks of bounded size.
     """
     keys, added = _as_mapping(on), _as_mapping(columns)
     clashes = sorted(added.keys() & set(df.columns))
     if clashes:
         raise ValueError(f"columns {clashes} exist on both sides; rename them")
-    return df.join(project(other, **keys, **added), list(keys), "left")
+    matches = project(other, **keys, **added)
+    return df.join(matches, list(keys), "left") if spread is None else spread.left_join(df, matches, list(keys))
 
 
 def flatten(df: DataFrame, hops: Sequence[Hop]) -> DataFrame:
@@ -75,12 +79,13 @@ def lookup_key(
     default: int | None = 1,
     on_duplicate: OnDuplicate = "fanout",
     carry: Names = (),
+    spread: Spread | None = None,
 ) -> DataFrame:
     """Translate the business key ``on`` into the surrogate ``key``; a miss gives ``default``.
 
     Where a business key has several surrogate keys, ``on_duplicate`` repeats the row for each
     (``fanout``), takes the lowest (``first``) or refuses (``error``). ``carry`` names further columns
-    to take from the matching row; they stay null on a miss.
+    to take from the matching row; they stay null on a miss. ``spread`` is as in ``enrich``.
     """
     taken = {key: key} | _as_mapping(carry)
     if on_duplicate == "first":
@@ -91,7 +96,7 @@ def lookup_key(
             raise ValueError(f"{on} {repeated[on]} has {repeated['count']} values of {key}")
     elif on_duplicate != "fanout":
         raise ValueError(f"unknown on_duplicate {on_duplicate!r}")
-    found = enrich(df, keys, on, taken)
+    found = enrich(df, keys, on, taken, spread)
     return found if default is None else found.withColumn(key, F.coalesce(key, F.lit(default)))
 
 

@@ -20,6 +20,7 @@ from starloom.operators.joins import OnDuplicate, enrich, lookup_key
 from starloom.operators.keys import assign_keys
 from starloom.operators.projection import cast_keys, fill_defaults, project
 from starloom.operators.spec import TableSpec
+from starloom.operators.spread import Spread
 from starloom.plans.scratch import materialize
 from starloom.warehouse.schema import (
     DIM_CUSTOMER,
@@ -78,17 +79,19 @@ def payment_rows(
 
     A payment without a ``rental_id`` is looked up as ``missing_rental_id``, unless that is None.
     """
-    repeated = _with_rental_keys(payments, parents, missing_rental_id)
+    paid = _paid(payments, missing_rental_id)
+    spread = Spread(paid, "payment_id")
+    repeated = _with_rental_keys(paid, parents, spread)
     return _completed(FACT_PAYMENT, payments, repeated, "rental_key", parents, first_key)
 
 
 def with_payment_columns(payments: DataFrame, parents: Parents) -> DataFrame:
     """The rows of ``fact_payment`` without their ``payment_key``."""
-    return _with_people_keys(_with_rental_keys(payments, parents, MISSING_RENTAL_ID), parents)
+    return _with_people_keys(_with_rental_keys(_paid(payments, MISSING_RENTAL_ID), parents), parents)
 
 
-def _with_rental_keys(payments: DataFrame, parents: Parents, missing_rental_id: int | None) -> DataFrame:
-    paid = project(
+def _paid(payments: DataFrame, missing_rental_id: int | None) -> DataFrame:
+    return project(
         cast_keys(payments, "payment_id", "customer_id", "staff_id"),
         "payment_id",
         "customer_id",
@@ -97,7 +100,10 @@ def _with_rental_keys(payments: DataFrame, parents: Parents, missing_rental_id:
         payment_date_key=date_key("payment_date"),
         amount=payments["amount"].cast(MONEY),
     )
-    return lookup_key(paid, parents[FACT_RENTAL.name], "rental_id", "rental_key", default=None)
+
+
+def _with_rental_keys(paid: DataFrame, parents: Parents, spread: Spread | None = None) -> DataFrame:
+    return lookup_key(paid, parents[FACT_RENTAL.name], "rental_id", "rental_key", default=None, spread=spread)
 
 
 def _completed(

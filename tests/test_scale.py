@@ -19,7 +19,8 @@ from starloom.operators.joins import enrich, lookup_key
 from starloom.operators.key_filters import having_keys
 from starloom.operators.keys import assign_keys
 from starloom.operators.slices import Slices
-from starloom.warehouse.publishing import Warehouse
+from starloom.operators.spread import Spread
+from starloom.warehouse.publishing import Load, Warehouse
 from starloom.warehouse.refresh import refresh
 from starloom.warehouse.schema import CALENDAR, FACTS
 from tests.comparison import rows_of
@@ -176,3 +177,45 @@ def test_a_replay_sorts_only_the_rejected_rows_into_folders(spark, samples, tmp_
     for spec in FACTS:
         assert before.table(spec).exceptAll(after.table(spec, CALENDAR)).isEmpty()
         assert after.offered(spec).count() == before.offered(spec).count()
+
+
+@pytest.fixture
+def large_lookups(monkeypatch):
+    """Makes every table count as large. Gives the latest rows that were written to each warehouse table."""
+    written, write = {}, Load.write
+
+    def noted(load, spec, checked):
+        written[spec.name] = checked
+        write(load, spec, checked)
+
+    def switch_on() -> dict[str, DataFrame]:
+        monkeypatch.setattr("starloom.operators.spread.MAX_SMALL_ROWS", 0)
+        monkeypatch.setattr("starloom.operators.slices._GROWTH_PER_SLICE", 20)
+        monkeypatch.setattr(Load, "write", noted)
+        return written
+
+    return switch_on
+
+
+def join_tasks(plan: str, key: str) -> list[int]:
+    return [int(tasks) for tasks in re.findall(rf"hashpartitioning\({key}#[^)]*, (\d+)\), REPARTITION_BY_NUM", plan)]
+
+
+def test_a_large_lookup_shares_out_hot_and_null_keys_and_keeps_every_match(spark, large_lookups):
+    large_lookups()
+    shelf = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END AS shelf"
+    rows = spark.range(20_000).selectExpr("nullif(id div 2, 4) AS box", shelf)
+    keys = spark.range(20_000).selectExpr("nullif(id div 2, 3) AS shelf", "id AS key")
+    joined = enrich(rows, keys, "shelf", "key", Spread(rows, "box"))
+    assert rows_of(joined) == rows_of(enrich(rows, keys, "shelf", "key"))
+    sizes = joined.withColumn("task", F.spark_partition_id()).toPandas().groupby("task").size()
+    assert sizes.max() < sizes.sum() / 16
+
+
+def test_payments_find_their_rentals_in_tasks_sized_by_rows(spark, samples, large_lookups, plan_of):
+    source = str(samples / "sf0.001")
+    expected = rows_of(JOBS["rejection_impact"](spark, source))
+    written = large_lookups()
+    assert rows_of(JOBS["rejection_impact"](spark, source)) == expected
+    left, right = join_tasks(plan_of(written["fact_payment"]), "rental_id")[:2]
+    assert left == right > spark.sparkContext.defaultParallelism
