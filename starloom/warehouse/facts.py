@@ -63,13 +63,15 @@ def rental_rows(
     rentals: DataFrame, inventory: DataFrame, parents: Parents, film_keys: OnDuplicate = "fanout"
 ) -> DataFrame:
     """The rows of ``fact_rental``, numbered by rental and film key. A rental's store is that of its copy."""
-    repeated = _with_copies(rentals, materialize(_copy_keys(inventory, parents, film_keys)))
-    return _completed(FACT_RENTAL, rentals, repeated, "film_key", parents)
+    timed = _timed(rentals)
+    spread = Spread(timed, "rental_id")
+    repeated = _with_copies(timed, materialize(_copy_keys(inventory, parents, film_keys)), spread)
+    return _numbered(FACT_RENTAL, rentals, _with_people_keys(repeated, parents, spread), "film_key")
 
 
 def with_fact_columns(rentals: DataFrame, inventory: DataFrame, parents: Parents) -> DataFrame:
     """Add all columns of ``fact_rental`` but ``rental_key``. A rental takes its film's lowest key and stays one row."""
-    return _with_people_keys(_with_copies(rentals, _copy_keys(inventory, parents, "first")), parents)
+    return _with_people_keys(_with_copies(_timed(rentals), _copy_keys(inventory, parents, "first")), parents)
 
 
 def payment_rows(
@@ -82,7 +84,7 @@ def payment_rows(
     paid = _paid(payments, missing_rental_id)
     spread = Spread(paid, "payment_id")
     repeated = _with_rental_keys(paid, parents, spread)
-    return _completed(FACT_PAYMENT, payments, repeated, "rental_key", parents, first_key)
+    return _numbered(FACT_PAYMENT, payments, _with_people_keys(repeated, parents, spread), "rental_key", first_key)
 
 
 def with_payment_columns(payments: DataFrame, parents: Parents) -> DataFrame:
@@ -106,11 +108,10 @@ def _with_rental_keys(paid: DataFrame, parents: Parents, spread: Spread | None =
     return lookup_key(paid, parents[FACT_RENTAL.name], "rental_id", "rental_key", default=None, spread=spread)
 
 
-def _completed(
-    spec: TableSpec, source_rows: DataFrame, repeated: DataFrame, repeated_by: str, parents: Parents, first_key: int = 1
+def _numbered(
+    spec: TableSpec, source_rows: DataFrame, rows: DataFrame, repeated_by: str, first_key: int = 1
 ) -> DataFrame:
-    """Add the customer, clerk and primary keys. Numbering comes last, so that the files are sorted by id."""
-    rows = _with_people_keys(repeated, parents)
+    """Add the primary key. Numbering comes last, so that the files are sorted by id."""
     return assign_keys(
         rows.select(*spec.columns[1:], *(name for name in rows.columns if name.endswith(IS_REJECTED))),
         spec.primary_key,
@@ -128,22 +129,30 @@ def _copy_keys(inventory: DataFrame, parents: Parents, film_keys: OnDuplicate) -
     return _with_key(copies, parents, DIM_STORE).drop("film_id", "store_id")
 
 
-def _with_copies(rentals: DataFrame, copies: DataFrame) -> DataFrame:
-    timed = cast_keys(rentals, "rental_id", "inventory_id", "customer_id", "staff_id").withColumns(rental_times())
-    found = enrich(timed, copies, "inventory_id", copies.drop("inventory_id").columns)
+def _timed(rentals: DataFrame) -> DataFrame:
+    return cast_keys(rentals, "rental_id", "inventory_id", "customer_id", "staff_id").withColumns(rental_times())
+
+
+def _with_copies(timed: DataFrame, copies: DataFrame, spread: Spread | None = None) -> DataFrame:
+    found = enrich(timed, copies, "inventory_id", copies.drop("inventory_id").columns, spread)
     flagged = found.withColumn("is_late_return", late_return_flag())
     return fill_defaults(flagged, {"film_key": FALLBACK_KEY, "store_key": FALLBACK_KEY})
 
 
-def _with_people_keys(df: DataFrame, parents: Parents) -> DataFrame:
-    return _with_key(_with_key(df, parents, DIM_STAFF), parents, DIM_CUSTOMER)
+def _with_people_keys(df: DataFrame, parents: Parents, spread: Spread | None = None) -> DataFrame:
+    return _with_key(_with_key(df, parents, DIM_STAFF, spread=spread), parents, DIM_CUSTOMER, spread=spread)
 
 
 def _with_key(
-    df: DataFrame, parents: Parents, spec: TableSpec, *attributes: str, on_duplicate: OnDuplicate = "fanout"
+    df: DataFrame,
+    parents: Parents,
+    spec: TableSpec,
+    *attributes: str,
+    on_duplicate: OnDuplicate = "fanout",
+    spread: Spread | None = None,
 ) -> DataFrame:
     dimension = parents[spec.name]
     carry = {name: name for name in attributes}
     if IS_REJECTED in dimension.columns:
         carry[parent_is_rejected(spec)] = IS_REJECTED
-    return lookup_key(df, dimension, spec.business_key, spec.primary_key, FALLBACK_KEY, on_duplicate, carry)
+    return lookup_key(df, dimension, spec.business_key, spec.primary_key, FALLBACK_KEY, on_duplicate, carry, spread)

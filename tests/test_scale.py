@@ -219,3 +219,14 @@ def test_payments_find_their_rentals_in_tasks_sized_by_rows(spark, samples, larg
     assert rows_of(JOBS["rejection_impact"](spark, source)) == expected
     left, right = join_tasks(plan_of(written["fact_payment"]), "rental_id")[:2]
     assert left == right > spark.sparkContext.defaultParallelism
+
+
+def test_facts_find_their_copies_and_customers_in_tasks_sized_by_rows(spark, samples, large_lookups, plan_of):
+    source = str(samples / "sf0.001")
+    expected = refresh(spark, source)
+    written = large_lookups()
+    JOBS["full_refresh_restart"](spark, source)
+    for spec, keys in zip(FACTS, (["inventory_id", "customer_id"], ["customer_id"])):
+        assert rows_of(written[spec.name]) == rows_of(expected.offered(spec).drop("verdict"))
+        plan = plan_of(written[spec.name])
+        assert all(min(join_tasks(plan, key), default=0) > spark.sparkContext.defaultParallelism for key in keys)
